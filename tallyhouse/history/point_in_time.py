@@ -4,7 +4,6 @@ Validity is half-open: a version holds from ``valid_from`` up to, but not at, ``
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from tallyhouse.functions.money import AMOUNT
 from tallyhouse.functions.times import instant
 from tallyhouse.models.core import lines_with_order
 from tallyhouse.operators.joins import lookup
+from tallyhouse.settings import Settings
 
 PROFILE_COLUMNS = ("email", "country", "city", "marketing_channel", "is_active")
 
@@ -69,10 +69,10 @@ def prices_at_order_time(stg_order_items: DataFrame, stg_orders: DataFrame, scd2
     return priced.select(*lines.columns, *listed.values(), gap.alias("price_gap"))
 
 
-def catalog_at(scd2_products: DataFrame, moment: datetime) -> DataFrame:
-    """What each product in the catalogue at ``moment`` cost then, beside its price now."""
+def past_catalog(scd2_products: DataFrame, settings: Settings) -> DataFrame:
+    """What each product in the catalogue at the start of the as-of date cost then, beside its latest price."""
     then = F.struct("opened_at", "sku", "unit_price", "unit_cost", "updated_at")
-    was_in_force, is_open = valid_at(instant(moment)), F.isnull("valid_to")
+    was_in_force, is_open = valid_at(instant(settings.as_of)), F.isnull("valid_to")
     return (
         scd2_products.where(was_in_force | is_open)
         .groupBy("product_id")

@@ -1,12 +1,13 @@
 """The histories and the questions about the past as one call each, over a folder with the archived extracts."""
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.history import point_in_time, segments
 from tallyhouse.history.snapshots import CUSTOMER_HISTORY, PRODUCT_HISTORY, Snapshot
 from tallyhouse.models.catalog import Models
+from tallyhouse.settings import Settings
 from tallyhouse.sources.formats import read_input
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -35,9 +36,10 @@ def pit_product_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.apply(point_in_time.prices_at_order_time, scd2_products=history)
 
 
-def pit_catalog_on_date(spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 8, 15)) -> DataFrame:
-    """The catalogue's prices at a past ``moment``, beside today's."""
-    return point_in_time.catalog_at(PRODUCT_HISTORY.replay(read_input(spark, data_dir, "product_extracts")), moment)
+def pit_catalog_on_date(spark: SparkSession, data_dir: str, day: date = date(2024, 8, 15)) -> DataFrame:
+    """The catalogue's prices at the start of a past ``day``, beside today's."""
+    history = PRODUCT_HISTORY.replay(read_input(spark, data_dir, "product_extracts"))
+    return point_in_time.past_catalog(history, Settings(as_of=day))
 
 
 def pit_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """The probability model that the predictions share."""
 
 from pyspark.ml import Transformer
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.storage.scratch import scratch_folder
+
 MIN_EXAMPLES_PER_OUTCOME = 10
 
 # The penalty on coefficients weighs as much as this many examples, so it fades as the history grows.
@@ -24,5 +26,11 @@ def with_probability(rows: DataFrame, examples: DataFrame, encoder: Transformer,
     if min(positives, cases - positives) < MIN_EXAMPLES_PER_OUTCOME:
         return rows.withColumn(name, F.lit((positives + 1) / (cases + 2)))
     regression = LogisticRegression(weightCol="weight", regParam=PRIOR_EXAMPLES / cases, maxIter=50, tol=1e-5)
-    model = regression.fit(encoder.transform(examples).withColumn("label", F.col("label").cast("double")))
-    return model.transform(encoder.transform(rows)).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    fitted = regression.fit(encoder.transform(examples).withColumn("label", F.col("label").cast("double")))
+
+    # A freshly fitted model takes its training summary, and through it the session, along to every task. That
+    # fails once the session has observed any metric. A stored model is only its coefficients.
+    path = f"{scratch_folder(rows.sparkSession, 'model').path}/{name}"
+    fitted.save(path)
+    scored = LogisticRegressionModel.load(path).transform(encoder.transform(rows))
+    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))

@@ -39,6 +39,11 @@ def expose_staging_views(models: Models) -> None:
         models[name].createOrReplaceTempView(name)
 
 
+def built_marts(warehouse: Warehouse) -> list[str]:
+    """The marts that ``warehouse`` holds."""
+    return [name for name in MARTS if stored_name(name) in warehouse.tables]
+
+
 def stage_mart(models: Models, warehouse: Warehouse, name: str) -> TableVersion:
     """Write one mart with its descriptions, uncommitted. From then on ``models`` reads it from those files."""
     model, rows = MODELS[name], described(name, models[name])
@@ -66,7 +71,7 @@ def rebuild_from(models: Models, warehouse: Warehouse, name: str) -> list[str]:
     if name not in MODELS and name not in INPUTS:
         raise LookupError(f"There is no model or source called {name}.")
     stale = [model for model in downstream_of([name]) if model in MARTS]
-    current = [mart for mart in MARTS if mart not in stale and stored_name(mart) in warehouse.tables]
+    current = [mart for mart in built_marts(warehouse) if mart not in stale]
     refresh_marts(models.with_marts_of(warehouse, current), warehouse, stale)
     return stale
 
