@@ -25,8 +25,14 @@ def ordered_funnel(stg_web_sessions: DataFrame, stg_web_events: DataFrame) -> Da
     reached = events_of(first).groupBy("session_id").agg(F.min("event_ts").alias(first))
     sessions = stg_web_sessions.join(reached, "session_id", "left")
     for before, stage in zip(FUNNEL_COUNTS, later):
-        in_order = F.col("event_ts") >= F.col(before)
-        following = lookup(events_of(stage), reached, ["session_id"], spread_by=["event_id"], condition=in_order)
+        following = lookup(
+            events_of(stage),
+            reached,
+            ["session_id"],
+            spread_by=["event_id"],
+            condition=F.col("event_ts") >= F.col(before),
+            skew_like=stg_web_events,
+        )
         reached = following.groupBy("session_id").agg(F.min("event_ts").alias(stage))
         sessions = sessions.join(reached, "session_id", "left")
     return sessions.groupBy("session_date").agg(

@@ -4,20 +4,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WORD_OR_GAP = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
-_STARTS_WORD = r"^[\p{L}\p{N}]"
+_ONE_WORD = r"\A[\p{L}\p{N}]+\z"
 
 
 def title_case(text: Column | str) -> Column:
     """Capitalise every run of letters and digits: ``o'neil-smith`` becomes ``O'Neil-Smith``.
 
-    Spark's ``initcap`` starts a word only after a space, which is wrong for such names.
+    Spark's ``initcap`` starts a word only after a space, which is wrong for such names. Most names are a single
+    word and skip the splitting.
     """
 
-    def capitalise(piece: Column) -> Column:
+    def capitalised_or(piece: Column | str, otherwise: Column) -> Column:
         word = F.concat(F.upper(F.substring(piece, 1, 1)), F.lower(F.substr(piece, F.lit(2))))
-        return F.when(piece.rlike(_STARTS_WORD), word).otherwise(piece)
+        return F.when(F.rlike(piece, F.lit(_ONE_WORD)), word).otherwise(otherwise)
 
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_WORD_OR_GAP), 0), capitalise), "")
+    pieces = F.regexp_extract_all(text, F.lit(_WORD_OR_GAP), 0)
+    return capitalised_or(text, F.array_join(F.transform(pieces, lambda piece: capitalised_or(piece, piece)), ""))
 
 
 def folded(text: Column | str) -> Column:

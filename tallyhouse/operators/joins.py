@@ -1,6 +1,7 @@
 """Joins from many rows to few that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 
 _SALT = "_salt"
+_searches: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
 
 
 def lookup(
@@ -38,7 +40,8 @@ def lookup(
     hot = [] if is_broadcastable(table) or is_broadcastable(probe) else _hot_key_hashes(probe, keys)
     if hot:
         ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(F.xxhash64(*keys).isin(hot), ways).otherwise(1).cast("bigint")
+        key_hash = F.xxhash64(*(F.col(key).try_cast(probe.schema[key].dataType) for key in keys))
+        salts = F.when(key_hash.isin(hot), ways).otherwise(1).cast("bigint")
         rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
         table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append(_SALT)
@@ -57,9 +60,13 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    sampled = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    hot = sampled.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-    return [row.key for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    """Hashes of the most frequent keys in a sample. Joins that share a DataFrame share one search of it."""
+    found = _searches.setdefault(rows, {})
+    if tuple(keys) not in found:
+        sampled = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
+        hot = sampled.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION).orderBy(F.desc("count"))
+        found[tuple(keys)] = [row.key for row in hot.take(MAX_HOT_KEYS)]
+    return found[tuple(keys)]
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import GRAND_TOTAL, or_zero
 from tallyhouse.models.catalog import MARTS, MODELS, STAGING_VIEWS, Models, downstream_of, stored_name
 from tallyhouse.models.glossary import described
-from tallyhouse.quality.checks import Check, Relationship
+from tallyhouse.quality.checks import Check
 from tallyhouse.quality.counting import count_failures
 from tallyhouse.quality.suites import ALL_CHECKS
 from tallyhouse.session import run_concurrently, small_frame, union_all
-from tallyhouse.sources.schemas import INPUTS
+from tallyhouse.sources.schemas import CURRENCY_RATES, INPUTS, RAW_TABLES
 from tallyhouse.storage.warehouse import TableVersion, Warehouse
 
 # The column of each mart whose sum is compared between builds and with the books.
@@ -84,13 +84,13 @@ def build_checked(models: Models, warehouse: Warehouse, checks: Iterable[Check]
     (passed, failed or skipped), its check counts and, if it was skipped, the failures that it waits for.
     """
     checks = list(checks)
-    graph = _check_graph(checks)
+    graph = {table.name: [] for table in (*RAW_TABLES, CURRENCY_RATES)}
+    graph |= {name: model.inputs for name, model in MODELS.items()}
     blockers: dict[str, set[str]] = {}
     versions, outcomes = [], []
     for layer in _layers(graph):
         for name in layer:
-            inputs = MODELS[name].inputs if name in MODELS else []
-            blockers[name] = set().union(*(blockers[source] for source in inputs))
+            blockers[name] = set().union(*(blockers[source] for source in graph[name]))
         ready = [name for name in layer if not blockers[name]]
         marts = [name for name in ready if name in MARTS]
         staged = run_concurrently(models.spark, lambda name: stage_mart(models, warehouse, name), marts)
@@ -142,17 +142,6 @@ def table_sizes(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     return union_all(map(size, names))
 
 
-def _check_graph(checks: Iterable[Check]) -> dict[str, set[str]]:
-    """What each source and model waits for: its inputs, and the marts that its keys are checked against."""
-    graph = {name: set(model.inputs) for name, model in MODELS.items()}
-    for source in sorted(set().union(*graph.values()).union(check.table for check in checks)):
-        graph.setdefault(source, set())
-    for check in checks:
-        if isinstance(check, Relationship) and check.parent in MARTS and check.parent not in downstream_of([check.table]):
-            graph[check.table].add(check.parent)
-    return graph
-
-
 def _layers(inputs: Mapping[str, Iterable[str]]) -> Iterator[list[str]]:
     """The keys of ``inputs`` in groups, each of which needs only the groups before it."""
     sorter = TopologicalSorter({name: [need for need in needs if need in inputs] for name, needs in inputs.items()})

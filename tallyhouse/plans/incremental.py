@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import instant
 from tallyhouse.models import core, intermediate, staging
 from tallyhouse.models.catalog import MODELS, Models, stored_name
-from tallyhouse.models.glossary import described
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.build import stage_mart
 from tallyhouse.session import union_all
@@ -27,17 +26,36 @@ from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.updates import stage_upsert
 from tallyhouse.storage.warehouse import Warehouse
 
-Sources = Mapping[str, DataFrame]
+
+@dataclass(frozen=True)
+class Batch:
+    """The source rows that have ``arrived`` so far, and the ``mark`` after which they are new."""
+
+    arrived: Mapping[str, DataFrame]
+    mark: datetime | None
+
+    def new(self, source: str) -> DataFrame:
+        """The rows of ``source`` that the fact has not taken in."""
+        rows = self.arrived[source]
+        return rows if self.mark is None else rows.where(F.col(INGESTED_AT) > instant(self.mark))
+
+    def earlier(self, source: str) -> DataFrame:
+        """The rows of ``source`` that had landed by the mark."""
+        return self.arrived[source].where(F.col(INGESTED_AT) <= instant(self.mark))
+
+    def new_values(self, column: str) -> DataFrame:
+        """A column that all sources share, from all of their new rows."""
+        return union_all(self.new(source).select(column) for source in self.arrived)
 
 
 @dataclass(frozen=True)
 class IncrementalFact:
-    """A mart with a ``key``, and the function that gives its affected rows from (arrived, new, stored) rows."""
+    """A mart with a ``key``, and the function that recomputes what a batch affects, given the stored rows."""
 
     name: str
     key: str
     sources: tuple[str, ...]
-    affected_rows: Callable[[Sources, Sources, DataFrame], DataFrame]
+    affected_rows: Callable[[Batch, DataFrame], DataFrame]
 
     def mark(self, warehouse: Warehouse) -> datetime | None:
         """The latest load time that the stored fact has taken in, or None if it has to be built in full."""
@@ -47,57 +65,51 @@ class IncrementalFact:
 
     def update(self, models: Models, warehouse: Warehouse, landed_before: date | datetime | None = None) -> None:
         """Take in the source rows that landed after the mark and, if given, before ``landed_before``."""
-        arrived = {name: models[name] for name in self.sources}
-        if landed_before is not None:
-            arrived = {name: rows.where(F.col(INGESTED_AT) < instant(landed_before)) for name, rows in arrived.items()}
-        mark = self.mark(warehouse)
-        is_new = F.lit(True) if mark is None else F.col(INGESTED_AT) > instant(mark)
-        new = {name: rows.where(is_new) for name, rows in arrived.items()}
-        (latest,) = union_all(rows.select(INGESTED_AT) for rows in new.values()).agg(F.max(INGESTED_AT)).first()
+        in_time = F.lit(True) if landed_before is None else F.col(INGESTED_AT) < instant(landed_before)
+        batch = Batch({source: models[source].where(in_time) for source in self.sources}, self.mark(warehouse))
+        (latest,) = batch.new_values(INGESTED_AT).agg(F.max(INGESTED_AT)).first()
 
         table = stored_name(self.name)
-        if mark is None:
-            version = stage_mart(Models(models.spark, arrived.__getitem__, models.settings), warehouse, self.name)
+        if batch.mark is None:
+            version = stage_mart(Models(models.spark, batch.new, models.settings), warehouse, self.name)
         elif latest is not None:
-            rows = described(self.name, self.affected_rows(arrived, new, warehouse.read(table)))
+            rows = self.affected_rows(batch, warehouse.read(table))
             version = stage_upsert(warehouse, table, rows, [self.key], MODELS[self.name].partition_by)
         else:
             return
         warehouse.commit(version.with_properties(ingested_through=latest and latest.isoformat()))
 
 
-def _affected_orders(arrived: Sources, new: Sources, stored: DataFrame) -> DataFrame:
+def _affected_orders(batch: Batch, stored: DataFrame) -> DataFrame:
     """Orders that a new row names, and stored orders that turn new or repeat as their customer's first day moves."""
-    named = union_all(rows.select("order_id") for rows in new.values()).distinct()
-    owners = union_all(rows.select("order_id", "customer_id") for rows in (arrived["raw_orders"], stored))
-    customers = materialize(owners.join(named, "order_id", "left_semi").select("customer_id").distinct())
+    orders, named = batch.arrived["raw_orders"], batch.new_values("order_id").distinct()
+    owners = stored.join(named, "order_id", "left_semi").select("customer_id")
+    customers = materialize(owners.union(batch.new("raw_orders").select("customer_id")).distinct())
 
-    def of_customers(orders: DataFrame) -> DataFrame:
-        return lookup(orders, customers, ["customer_id"], "left_semi", spread_by=["order_id"])
+    def of_customers(rows: DataFrame) -> DataFrame:
+        return lookup(rows, customers, ["customer_id"], "left_semi", spread_by=["order_id"], skew_like=orders)
 
-    first_orders = materialize(
-        intermediate.int_customer_first_order(staging.stg_orders(of_customers(arrived["raw_orders"])))
-    )
+    first_orders = materialize(intermediate.int_customer_first_order(staging.stg_orders(of_customers(orders))))
     types = stored.select("order_id", "customer_id", "order_date", F.col("customer_order_type").alias("stored_type"))
     retyped = core.with_order_type(of_customers(types), first_orders).where("customer_order_type != stored_type")
     affected = materialize(named.union(retyped.select("order_id")).distinct())
 
-    def of_affected(name: str) -> DataFrame:
-        return lookup(arrived[name], affected, ["order_id"], "left_semi", spread_by=[INPUTS[name].key])
+    def of_affected(source: str) -> DataFrame:
+        return lookup(batch.arrived[source], affected, ["order_id"], "left_semi", spread_by=[INPUTS[source].key])
 
     models = Models(stored.sparkSession, of_affected)
     models["int_customer_first_order"] = first_orders
     return models["fct_orders"]
 
 
-def _affected_lines(arrived: Sources, new: Sources, _stored: DataFrame) -> DataFrame:
-    """The lines of every order that a new row names. A line that came before its order waits in the source."""
-    named = materialize(union_all(rows.select("order_id") for rows in new.values()).distinct())
+def _affected_lines(batch: Batch, _stored: DataFrame) -> DataFrame:
+    """New lines whose order has arrived, and earlier lines of new orders; until then those wait in the source."""
 
-    def of_named(name: str) -> DataFrame:
-        return lookup(arrived[name], named, ["order_id"], "left_semi", spread_by=[INPUTS[name].key])
+    def fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
+        return core.fct_order_items(staging.stg_order_items(lines), staging.stg_orders(orders))
 
-    return Models(named.sparkSession, of_named)["fct_order_items"]
+    new_lines = fact(batch.new("raw_order_items"), batch.arrived["raw_orders"])
+    return new_lines.union(fact(batch.earlier("raw_order_items"), batch.new("raw_orders")))
 
 
 ORDER_FACT = IncrementalFact(

@@ -17,35 +17,44 @@ def periods_in(rows: DataFrame, period: Column) -> set[str]:
 
 
 def stage_append(warehouse: Warehouse, name: str, rows: DataFrame, partition_by: str) -> TableVersion:
-    """The table with ``rows`` added. A period that many appends have left in pieces is rewritten as one."""
+    """The table with ``rows`` added."""
     stored = warehouse.extendable(name)
-    parts = stored.parts if stored else {}
-    scattered = [period for period, folders in parts.items() if len(folders) >= MAX_FOLDERS_PER_PERIOD]
-    if scattered:
-        rows = rows.unionByName(warehouse.load(stored, scattered))
-    return warehouse.stage_partitioned(name, rows, partition_by).on_top_of(stored, dropping=scattered)
+    if stored is None:
+        return warehouse.stage_partitioned(name, rows, partition_by)
+    return stage_change(warehouse, stored, add=rows)
 
 
 def stage_upsert(
     warehouse: Warehouse, name: str, rows: DataFrame, keys: Sequence[str], partition_by: str
 ) -> TableVersion:
-    """The table with ``rows`` in place of the stored rows that have the same ``keys``."""
+    """The table with ``rows`` added, in place of the stored rows that have the same ``keys``."""
     stored = warehouse.extendable(name)
     if stored is None:
         return warehouse.stage_partitioned(name, rows, partition_by)
     with materialized(rows) as changes:
         # Unless the key fixes the period, a corrected row may be leaving another period, which must be found.
         old = changes if partition_by in keys else warehouse.load(stored).join(changes, list(keys), "left_semi")
-        return stage_exchange(warehouse, stored, remove=old, add=changes, keys=keys)
+        return stage_change(warehouse, stored, add=changes, remove=old, keys=keys)
 
 
-def stage_exchange(
-    warehouse: Warehouse, stored: TableVersion, *, remove: DataFrame, add: DataFrame, keys: Sequence[str]
+def stage_change(
+    warehouse: Warehouse,
+    stored: TableVersion,
+    *,
+    add: DataFrame,
+    remove: DataFrame | None = None,
+    keys: Sequence[str] = (),
 ) -> TableVersion:
-    """``stored`` without the rows ``remove``, matched on ``keys``, and with the rows ``add``."""
-    moments = remove.select(stored.partition_by).union(add.select(stored.partition_by))
-    touched = periods_in(moments, stored.period)
-    kept = warehouse.load(stored, touched).join(remove.select(*keys), list(keys), "left_anti")
-    rewritten = kept.unionByName(add).select(*stored.schema.names)
-    version = warehouse.stage_partitioned(stored.name, rewritten, stored.partition_by)
-    return version.on_top_of(stored, dropping=touched)
+    """``stored`` without the rows ``remove``, matched on ``keys``, and with the rows ``add``.
+
+    A period that only gains rows gains a folder. It is rewritten when it loses rows, or when many small
+    changes have left it in pieces.
+    """
+    rewritten = {period for period, folders in stored.parts.items() if len(folders) >= MAX_FOLDERS_PER_PERIOD}
+    if remove is not None:
+        rewritten |= periods_in(remove, stored.period)
+    kept = warehouse.load(stored, rewritten)
+    if remove is not None:
+        kept = kept.join(remove.select(*keys), list(keys), "left_anti")
+    rows = kept.unionByName(add).select(*stored.schema.names)
+    return warehouse.stage_partitioned(stored.name, rows, stored.partition_by).on_top_of(stored, dropping=rewritten)

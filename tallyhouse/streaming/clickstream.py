@@ -11,7 +11,7 @@ from tallyhouse.models.staging import stg_web_events
 from tallyhouse.operators.intervals import merge_intervals
 from tallyhouse.quality.monitors import EVENT_IDENTITY
 from tallyhouse.storage.scratch import materialized
-from tallyhouse.storage.updates import stage_append, stage_exchange
+from tallyhouse.storage.updates import stage_append, stage_change
 from tallyhouse.storage.warehouse import TableVersion, Warehouse
 from tallyhouse.streaming.runner import follow
 
@@ -92,7 +92,7 @@ def track_activity(events: DataFrame, warehouse: Warehouse, every: str | None =
             return [warehouse.stage_partitioned(ACTIVITY_SPELLS, merged(pieces), "spell_start")]
         with materialized(pieces) as new, materialized(_spells_near(warehouse.load(stored), new, gap)) as near:
             spells = merged(new.unionByName(near))
-            return [stage_exchange(warehouse, stored, remove=near, add=spells, keys=["session_id", "spell_start"])]
+            return [stage_change(warehouse, stored, add=spells, remove=near, keys=["session_id", "spell_start"])]
 
     follow(stg_web_events(events), warehouse, ACTIVITY_SPELLS, stage, every=every)
 

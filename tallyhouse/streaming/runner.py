@@ -1,6 +1,7 @@
 """Reading a source as a stream, and applying each batch to the warehouse exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,13 +29,14 @@ def follow(
     name: str,
     stage_batch: Callable[[DataFrame], Sequence[TableVersion]],
     *,
-    output_mode: str = "append",
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Keep the table ``name`` current, until the stream is drained or, given ``every`` ("1 minute"), for good.
 
     ``stage_batch`` writes what a batch changes. That is committed together with the batch's number, so the batch
-    that Spark repeats after a stop is recognised and skipped.
+    that Spark repeats after a stop is recognised and skipped. A stream that aggregates gives the number of its
+    ``state_partitions``; its batches then hold the groups that changed.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
@@ -45,16 +47,29 @@ def follow(
         if number > applied or stored is None:
             warehouse.commit(*(version.with_properties(batch=number) for version in stage_batch(batch)))
 
-    query = (
-        stream.writeStream.outputMode(output_mode)
+    writer = (
+        stream.writeStream.outputMode("update" if state_partitions else "append")
         .foreachBatch(apply)
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .start()
     )
+    with _shuffle_partitions(stream.sparkSession, state_partitions):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
     if name not in warehouse.tables:
         apply(small_frame(warehouse.spark, [], stream.schema), -1)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, and keeps one state store per shuffle partition."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -22,6 +22,9 @@ CONFIRMED_CAPTURES = "live.confirmed_captures"
 SEEN_ORDERS = "live.seen_orders"
 UNMATCHED_CAPTURES = "live.unmatched_captures"
 
+# Orders are added up before the shuffle, so the revenue state is small whatever the size of the cluster.
+REVENUE_STATE_PARTITIONS = 4
+
 
 def track_revenue(orders: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
     """Keep completed revenue per day and channel current. A late order restates the day that it was placed on.
@@ -44,7 +47,7 @@ def track_revenue(orders: DataFrame, warehouse: Warehouse, every: str | None = N
     def stage(changed_days: DataFrame) -> list[TableVersion]:
         return [stage_upsert(warehouse, DAILY_REVENUE, changed_days, ["order_date", "order_channel"], "order_date")]
 
-    follow(daily, warehouse, DAILY_REVENUE, stage, output_mode="update", every=every)
+    follow(daily, warehouse, DAILY_REVENUE, stage, every=every, state_partitions=REVENUE_STATE_PARTITIONS)
 
 
 def track_products(changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
