@@ -14,7 +14,7 @@ def product_pairs(stg_order_items: DataFrame, stg_orders: DataFrame, min_orders:
     A lift of 1 is what chance would give; above 1, buyers of one product favour the other.
     """
     lines = lines_with_order(stg_order_items, stg_orders.where("is_completed").select("order_id"))
-    contents = materialize(lines.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item")).distinct())
+    contents = materialize(lines.select("order_id", "product_id").distinct().toDF("basket", "item"))
     all_baskets = contents.select("basket").distinct().count()
     pairs = frequent_pairs(contents, min_orders).toDF("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")

@@ -15,6 +15,7 @@ from tallyhouse.history.snapshots import CUSTOMER_HISTORY, PRODUCT_HISTORY
 from tallyhouse.learning import churn, clusters, forecast, intent, recommendations
 from tallyhouse.models.catalog import MODELS, Models
 from tallyhouse.plans import build as builds
+from tallyhouse.plans import inspection
 from tallyhouse.plans.daily import run_daily
 from tallyhouse.plans.incremental import ORDER_FACT, ORDER_LINE_FACT
 from tallyhouse.quality import gate as gates
@@ -27,6 +28,7 @@ from tallyhouse.settings import Settings
 from tallyhouse.sources import landing, schemas
 from tallyhouse.sources.extracts import MergedTable
 from tallyhouse.sources.formats import SOURCE_FORMATS, table_path
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.views import register_views
 from tallyhouse.storage.warehouse import FORMATS, PERIOD_PATTERNS, Warehouse
 from tallyhouse.streaming import clickstream, sales
@@ -35,7 +37,7 @@ from tallyhouse.streaming.runner import read_feed
 log = logging.getLogger(__name__)
 
 CHECKS_FAILED = 3
-ROWS_SHOWN = 150
+ROWS_SHOWN = 200
 
 REPORTS = {
     report.__name__: report
@@ -50,6 +52,7 @@ REPORTS = {
         marketing.rfm_summary,
         marketing.top_of_segment,
         marketing.lifetime_value_by_channel,
+        marketing.channel_payback,
         marketing.retention_rates,
         marketing.cohort_heatmap,
         marketing.funnel_waterfall,
@@ -58,6 +61,10 @@ REPORTS = {
         merchandising.dead_inventory,
         merchandising.childless_categories,
         operations.fulfilment_times,
+        operations.overdue_orders,
+        monitors.load_volumes,
+        monitors.link_health,
+        monitors.revenue_agreement,
         monitors.duplicate_records,
         point_in_time.prices_at_order_time,
         point_in_time.profiles_at_order_time,
@@ -146,14 +153,12 @@ def snapshot(run: Run) -> None:
 def build(run: Run) -> int | None:
     """Build marts without publishing them."""
     if run.options.checked:
-        outcomes = builds.build_checked(run.models(), run.warehouse)
-        _show(outcomes)
-        return 0 if outcomes.where("status != 'passed'").isEmpty() else CHECKS_FAILED
+        return _outcome(builds.build_checked(run.models(), run.warehouse), failing="status != 'passed'")
     if run.options.start:
         print("Rebuilt:", *builds.rebuild_from(run.models(), run.warehouse, run.options.start))
     else:
         builds.refresh_marts(run.models(), run.warehouse)
-        _show(builds.control_totals(run.warehouse))
+        _show(inspection.control_totals(run.warehouse))
     return None
 
 
@@ -181,10 +186,17 @@ def gate(run: Run) -> int:
 
 def freshness(run: Run) -> int:
     """Report how old each source's newest row is."""
-    models = run.models()
-    ages = monitors.freshness({table.name: models[table.name] for table in schemas.RAW_TABLES}, run.settings).cache()
-    _show(ages)
-    return 0 if ages.where("status = 'error'").isEmpty() else CHECKS_FAILED
+    return _outcome(materialize(run.models().apply(monitors.freshness)), failing="status = 'error'")
+
+
+def verify(run: Run) -> int:
+    """Recompute the stored marts from the sources, and report those that differ."""
+    return _outcome(inspection.verify_marts(run.models(), run.warehouse), failing="not is_same")
+
+
+def docs(run: Run) -> None:
+    """List every column of the published marts with its meaning, checks, nulls and inputs."""
+    _deliver(inspection.data_dictionary(run.warehouse.published()).orderBy("table_name", "position"), run)
 
 
 def report(run: Run) -> None:
@@ -260,7 +272,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for function in (daily, land, merge):
         command(function, needs_source=True)
-    for function in (gate, freshness, superseded):
+    for function in (gate, freshness, verify, superseded):
         command(function)
     command(seed).add_argument("file")
     command(snapshot).add_argument("--backfill", action="store_true", help="apply the source's archived extracts")
@@ -283,7 +295,7 @@ def _parser() -> argparse.ArgumentParser:
     reporting, querying = command(report), command(sql)
     reporting.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
     querying.add_argument("statement")
-    for answering in (reporting, querying):
+    for answering in (reporting, querying, command(docs)):
         answering.add_argument("--output", help="new folder for the whole result (default: show its first rows)")
     return parser
 
@@ -296,6 +308,11 @@ def _verdict(results: Results) -> int:
     return CHECKS_FAILED if failed else 0
 
 
+def _outcome(rows: DataFrame, failing: str) -> int:
+    _show(rows)
+    return 0 if rows.where(failing).isEmpty() else CHECKS_FAILED
+
+
 def _deliver(rows: DataFrame, run: Run) -> None:
     if run.options.output:
         rows.write.format(run.options.storage_format).save(run.options.output)

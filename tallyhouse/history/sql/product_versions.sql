@@ -8,7 +8,8 @@ standing as (
     select product_id, run, extracted_at as opened_at, updated_at as valid_from
     from seen anti join seen earlier on earlier.product_id = seen.product_id and earlier.run = seen.run - 1
     union all
-    select seen.product_id, seen.run, if(updated_at > valid_from, extracted_at, opened_at), greatest(updated_at, valid_from)
+    select seen.product_id, seen.run, if(updated_at > valid_from, extracted_at, opened_at),
+        greatest(updated_at, valid_from)
     from standing join seen on seen.product_id = standing.product_id and seen.run = standing.run + 1
 ),
 spans as (select product_id, opened_at, valid_from, max(run) + 1 as run from standing group by all)

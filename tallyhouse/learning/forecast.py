@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
+from tallyhouse.operators.intervals import fill_days
 from tallyhouse.settings import Settings
 
 # The days at the end of the history that set the level from which the forecast starts.
@@ -51,20 +52,11 @@ def _factor(like_days: Column) -> Column:
 
 def _daily_series(orders: DataFrame, start: date, end: date) -> DataFrame:
     """For each channel that sold before ``start``, its revenue on every day from its first sale to ``end``."""
-    sales = (
-        orders.where(F.col("is_completed") & (F.col("order_date") <= end))
-        .groupBy("order_channel", "order_date")
-        .agg(F.sum("gross_amount").alias("revenue"))
-    )
-    in_order = Window.partitionBy("order_channel").orderBy("order_date")
-    until = F.coalesce(F.date_sub(F.lead("order_date").over(in_order), 1), F.lit(end))
+    completed = orders.where("is_completed")
+    sales = completed.groupBy("order_channel", "order_date").agg(F.sum("gross_amount").alias("revenue"))
     return (
-        sales.withColumns({"opened": F.first("order_date").over(in_order), "until": until})
+        fill_days(sales, "order_channel", "order_date", "revenue", through=end)
+        .withColumn("opened", F.min("order_date").over(Window.partitionBy("order_channel")))
         .where(F.col("opened") < start)
-        .withColumn("day", F.explode(F.sequence("order_date", "until")))
-        .select(
-            "order_channel",
-            F.col("day").alias("order_date"),
-            or_zero(F.when(F.col("day") == F.col("order_date"), F.col("revenue"))).alias("actual_revenue"),
-        )
+        .select("order_channel", "order_date", or_zero("revenue").alias("actual_revenue"))
     )

@@ -63,7 +63,8 @@ def _candidates(owned: DataFrame, products: DataFrame, slots: int) -> DataFrame:
     stretches = materialize(
         lookup(tastes, shelves, ["shelf"], spread_by=["customer_id"], skew_like=bought)
         .withColumns({"weight": own_weight + PRIOR_PRODUCTS / (shop_buyers or 1), "last": last})
-        .select("customer_id", "weight", "last", F.explode(F.sequence("top", "last", F.lit(PLACES_PER_ROW))).alias("first"))
+        .withColumn("first", F.explode(F.sequence("top", "last", F.lit(PLACES_PER_ROW))))
+        .select("customer_id", "weight", "first", "last")
     )
     positions = F.sequence("first", F.least(F.col("first") + PLACES_PER_ROW - 1, "last"))
     places = stretches.select("customer_id", "weight", F.explode(positions).alias("position"))

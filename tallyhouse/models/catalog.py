@@ -129,8 +129,11 @@ class Models:
         self._frames[name] = rows
 
     def apply(self, function: Callable[..., DataFrame], **options: object) -> DataFrame:
-        """Call a model or report with the tables that its parameters name. Those with defaults are ``options``."""
-        given = {"spark": self.spark, "settings": self.settings}
+        """Call a model or report with the tables that its parameters name. Those with defaults are ``options``.
+
+        A report that goes over many tables takes them all as one parameter, ``tables``.
+        """
+        given = {"spark": self.spark, "settings": self.settings, "tables": self}
         inputs = {
             name: given[name] if name in given else self[name]
             for name, parameter in inspect.signature(function).parameters.items()

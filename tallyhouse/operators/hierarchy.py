@@ -32,8 +32,10 @@ def roll_up(nodes: DataFrame, key: str, parent: str, values: Sequence[str]) -> D
         )
     )
     span, earlier_targets = 1, None
-    # Once the set of nodes pointed at stops shrinking only loops are left, and none is longer than that set.
-    while (targets := state.agg(F.count_distinct("ahead")).first()[0]) and (targets != earlier_targets or span < targets):
+    while targets := state.agg(F.count_distinct("ahead")).first()[0]:
+        # Once the set of nodes pointed at stops shrinking only loops are left, and none is longer than that set.
+        if targets == earlier_targets and span >= targets:
+            break
         state = materialize(_doubled(state, span, values))
         span, earlier_targets = 2 * span, targets
 

@@ -1,7 +1,7 @@
-"""Merging stretches of time that overlap or nearly touch."""
+"""Stretches of time: merging those that overlap or nearly touch, and filling the gaps in a daily series."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,3 +24,18 @@ def merge_intervals(
         .agg(F.min(start).alias(start), F.max(end).alias(end), *aggregates)
         .drop("_run")
     )
+
+
+def fill_days(daily: DataFrame, key: str, day: str, value: str, through: date) -> DataFrame:
+    """Each key's ``value`` on every day from its first up to ``through``; null on the days that ``daily`` lacks.
+
+    ``daily`` has one row per key and day, so the calendar bounds the window. Each row makes the empty days after
+    it, which spares a cross join of keys and calendar.
+    """
+    next_day = F.lead(day).over(Window.partitionBy(key).orderBy(day))
+    return (
+        daily.where(F.col(day) <= through)
+        .withColumn("_until", F.coalesce(F.date_sub(next_day, 1), F.lit(through)))
+        .select(key, value, F.posexplode(F.sequence(day, "_until")).alias("_days_later", day))
+        .select(key, day, F.when(F.col("_days_later") == 0, F.col(value)).alias(value))
+    )

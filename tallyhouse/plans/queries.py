@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models.catalog import Models, stored_name
-from tallyhouse.plans.build import build_checked, control_totals, expose_staging_views, refresh_marts, table_sizes
+from tallyhouse.plans.build import build_checked, expose_staging_views, refresh_marts
 from tallyhouse.plans.daily import DAILY_TABLES, run_daily
 from tallyhouse.plans.incremental import ORDER_FACT, ORDER_LINE_FACT, IncrementalFact
+from tallyhouse.plans.inspection import control_totals, data_dictionary, table_sizes, verify_marts
 from tallyhouse.quality.gate import passed
 from tallyhouse.settings import DEFAULTS
 from tallyhouse.storage.warehouse import Warehouse
@@ -32,6 +33,20 @@ def build_with_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_checked(Models.over(spark, data_dir), Warehouse.temporary(spark))
 
 
+def mart_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts, and list every column's type, meaning, checks and nulls."""
+    warehouse = Warehouse.temporary(spark)
+    refresh_marts(Models.over(spark, data_dir), warehouse)
+    return data_dictionary(warehouse)
+
+
+def dq_determinism(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts, compute each a second time straight from the sources, and compare the two."""
+    warehouse = Warehouse.temporary(spark)
+    refresh_marts(Models.over(spark, data_dir), warehouse)
+    return verify_marts(Models.over(spark, data_dir), warehouse)
+
+
 def incremental_fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact as built two months ago and updated monthly since."""
     return _update_monthly(ORDER_FACT, Models.over(spark, data_dir))

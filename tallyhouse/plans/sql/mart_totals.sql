@@ -1,5 +1,6 @@
 select 'mart_' || area as schema_name, table_name, row_count, ifnull(total, 0)::decimal(18, 2) as control_total
-from (select 'core' as area, 'dim_dates' as table_name, count(*) as row_count, sum(day_of_month)::bigint as total from dim_dates
+from (select 'core' as area, 'dim_dates' as table_name, count(*) as row_count,
+    sum(day_of_month)::bigint as total from dim_dates
       union all select 'core', 'dim_customers', count(*), sum(lifetime_revenue) from dim_customers
       union all select 'core', 'dim_products', count(*), sum(revenue_lifetime) from dim_products
       union all select 'core', 'fct_orders', count(*), sum(gross_revenue) from fct_orders

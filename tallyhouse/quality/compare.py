@@ -30,6 +30,8 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str], figures: Ma
 
 def fingerprint(rows: DataFrame) -> DataFrame:
     """One row, ``row_count`` and ``checksum``, that is the same for the same rows in any order or partitioning."""
+    # The last digits of a floating-point mean depend on the order of its terms, so they are left out.
+    values = [F.col(name).cast("float") if kind == "double" else F.col(name) for name, kind in rows.dtypes]
     # The hash skips nulls, so without the flags a value could move to a neighbouring empty column unnoticed.
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20,0)")
+    row_hash = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20,0)")
     return rows.agg(F.count("*").alias("row_count"), F.zeroifnull(F.sum(row_hash)).alias("checksum"))

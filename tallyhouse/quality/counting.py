@@ -32,6 +32,21 @@ def count_failures(checks: Sequence[Check], tables: Tables) -> Results:
     return {check: found.get(number, 0) for number, check in enumerate(checks)}
 
 
+def linked_values(checks: dict[int, Relationship], tables: Tables) -> DataFrame:
+    """For each numbered ``check`` and key value: its number of ``children`` and whether it ``has_parent``.
+
+    Children and parents meet in one aggregation, which shrinks a hot key where it is read; a join would not.
+    """
+    sides = union_all(
+        _key_values(tables[table], check.column).withColumns({"check": F.lit(number), "is_parent": F.lit(is_parent)})
+        for number, check in checks.items()
+        for table, is_parent in ((check.table, False), (check.parent, True))
+    )
+    return sides.groupBy("check", "number", "text").agg(
+        F.count_if(~F.col("is_parent")).alias("children"), F.bool_or("is_parent").alias("has_parent")
+    )
+
+
 def _broken_rows(checks: dict[int, RowCheck], tables: Tables) -> DataFrame:
     """One scan per table. Its filter reaches the files, whose statistics rule out clean row groups unread."""
     rules_by_table: dict[str, dict[int, Column]] = defaultdict(dict)
@@ -76,19 +91,7 @@ def _count_repeated_values(check: Unique, tables: Tables) -> int:
 
 
 def _orphans(checks: dict[int, Relationship], tables: Tables) -> DataFrame:
-    """Children and parents meet in one aggregation, which shrinks a hot key where it is read; a join would not."""
-    sides = union_all(
-        _key_values(tables[table], check.column).withColumns({"check": F.lit(number), "is_parent": F.lit(is_parent)})
-        for number, check in checks.items()
-        for table, is_parent in ((check.table, False), (check.parent, True))
-    )
-    return (
-        sides.groupBy("check", "number", "text")
-        .agg(F.count("*").alias("rows"), F.bool_or("is_parent").alias("has_parent"))
-        .where(~F.col("has_parent"))
-        .groupBy("check")
-        .agg(F.sum("rows"))
-    )
+    return linked_values(checks, tables).where(~F.col("has_parent")).groupBy("check").agg(F.sum("children"))
 
 
 def _violations(checks: dict[int, Invariant], tables: Tables) -> DataFrame:

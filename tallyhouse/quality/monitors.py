@@ -1,25 +1,34 @@
-"""Reports on the health of the sources that inform people but do not block a publication."""
+"""Reports on the health of the sources and marts that inform people but do not block a publication."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import HOUR, instant, micros_between
-from tallyhouse.session import union_all
+from tallyhouse.functions.money import GRAND_TOTAL, or_zero, ratio
+from tallyhouse.functions.times import HOUR, instant, micros_between, month_of
+from tallyhouse.operators.intervals import fill_days
+from tallyhouse.quality.checks import Relationship, Tables
+from tallyhouse.quality.counting import linked_values
+from tallyhouse.quality.suites import SOURCE
+from tallyhouse.session import small_frame, union_all
 from tallyhouse.settings import Settings
-from tallyhouse.sources.schemas import INGESTED_AT
+from tallyhouse.sources.schemas import INGESTED_AT, RAW_TABLES
 
 # What makes two staged events the same event, whatever their ids.
 EVENT_IDENTITY = ("session_id", "event_ts", "event_name", "product_id", "order_id")
 
+# Links between sources that the gate does not check, because the marts cope with their orphans.
+UNGATED_LINKS = (
+    Relationship("raw_products", "category_id", "raw_categories"),
+    Relationship("raw_web_sessions", "customer_id", "raw_customers"),
+    Relationship("raw_web_events", "product_id", "raw_products"),
+    Relationship("raw_web_events", "order_id", "raw_orders"),
+)
+
 
-def freshness(sources: Mapping[str, DataFrame], settings: Settings) -> DataFrame:
+def freshness(tables: Tables, settings: Settings) -> DataFrame:
     """Each source's size and the age of its newest row, rated pass, warn or error. An empty source is an error."""
-    sizes = union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), F.max(INGESTED_AT).alias("newest"))
-        for name, rows in sources.items()
-    )
+    figures = (F.count("*").alias("row_count"), F.max(INGESTED_AT).alias("newest"))
+    sizes = union_all(tables[table.name].agg(F.lit(table.name).alias("table_name"), *figures) for table in RAW_TABLES)
     age = micros_between("newest", instant(settings.run_time))
     status = (
         F.when(age <= settings.stale_warn_hours * HOUR, "pass")
@@ -35,6 +44,82 @@ def freshness(sources: Mapping[str, DataFrame], settings: Settings) -> DataFrame
     )
 
 
+def load_volumes(tables: Tables, settings: Settings, days: int = 28, factor: int = 4) -> DataFrame:
+    """The rows that landed per source and day, beside the daily mean of the ``days`` before.
+
+    Freshness sees only the latest load; this shows a lost or swollen one anywhere in the past. A day is
+    'missing' without rows, and 'low' or 'high' when it is off by more than ``factor``. A source that usually
+    brings fewer than ``factor`` rows a day is too 'quiet' to judge.
+    """
+    stamps = union_all(
+        tables[table.name].select(F.lit(table.name).alias("table_name"), F.to_date(INGESTED_AT).alias("load_date"))
+        for table in RAW_TABLES
+    )
+    loads = stamps.groupBy("table_name", "load_date").agg(F.count("*").alias("rows_landed"))
+    daily = fill_days(loads, "table_name", "load_date", "rows_landed", through=settings.as_of).fillna(0)
+    landed, usual = F.col("rows_landed"), F.col("usual_rows")
+    status = (
+        F.when(F.zeroifnull(usual) < factor, "quiet")
+        .when(landed == 0, "missing")
+        .when(landed * factor < usual, "low")
+        .when(landed > usual * factor, "high")
+        .otherwise("normal")
+    )
+    before = Window.partitionBy("table_name").orderBy("load_date").rowsBetween(-days, -1)
+    return daily.withColumn("usual_rows", F.avg(landed).over(before)).withColumn("status", status)
+
+
+def link_health(spark: SparkSession, tables: Tables) -> DataFrame:
+    """For every link between two sources: the rows that use it, the orphans among them and the keys they miss.
+
+    Many orphans of few keys point to deleted parents; about as many keys as orphans, to a load that was cut short.
+    """
+    gated = [check for check in SOURCE if isinstance(check, Relationship)]
+    links = dict(enumerate([*gated, *UNGATED_LINKS]))
+    names = small_frame(
+        spark,
+        [(number, link.table, link.column, link.parent, link in gated) for number, link in links.items()],
+        "check int, table_name string, column_name string, parent_table string, is_gated boolean",
+    )
+    is_missing = ~F.col("has_parent")
+    figures = {
+        "linked_rows": F.sum("children"),
+        "orphan_rows": F.sum(F.when(is_missing, F.col("children"))),
+        "missing_keys": F.count_if(is_missing),
+    }
+    counts = linked_values(links, tables).groupBy("check").agg(*(count.alias(name) for name, count in figures.items()))
+    health = names.join(counts, "check", "left").drop("check").fillna(0)
+    return health.withColumn("orphan_share", ratio("orphan_rows", "linked_rows"))
+
+
+def revenue_agreement(
+    fct_orders: DataFrame,
+    fct_revenue_daily: DataFrame,
+    fct_channel_attribution: DataFrame,
+    fct_customer_cohorts: DataFrame,
+) -> DataFrame:
+    """Each month's completed revenue as the order fact and the three marts built on it state it.
+
+    Finance and marketing must see one number. The marts part ways when one was rebuilt without the others.
+    """
+    cohort_month = F.add_months("cohort_month", "months_since_first_order")
+    statements = {
+        "by_order": fct_orders.where("is_completed").select(month_of("order_date"), "gross_revenue"),
+        "by_day": fct_revenue_daily.select(month_of("order_date"), "gross_revenue"),
+        "by_campaign": fct_channel_attribution.select(month_of("order_date"), "attributed_revenue"),
+        "by_cohort": fct_customer_cohorts.select(cohort_month, "cohort_revenue"),
+    }
+    stated = (rows.toDF("month_start", "amount").withColumn("view", F.lit(view)) for view, rows in statements.items())
+    return (
+        union_all(stated)
+        .groupBy("month_start")
+        .pivot("view", list(statements))
+        .sum("amount")
+        .withColumns({view: or_zero(view, GRAND_TOTAL) for view in statements})
+        .withColumn("agree", F.least(*statements) == F.greatest(*statements))
+    )
+
+
 def duplicate_records(
     stg_customers: DataFrame, stg_payments: DataFrame, stg_shipments: DataFrame, stg_web_events: DataFrame
 ) -> DataFrame:

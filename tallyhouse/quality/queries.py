@@ -12,7 +12,7 @@ from tallyhouse.quality import gate, invariants, monitors, suites
 from tallyhouse.quality.checks import AcceptedValues, Between, Check, Relationship
 from tallyhouse.quality.compare import differences
 from tallyhouse.quality.counting import count_failures
-from tallyhouse.sources.schemas import INGESTED_AT, RAW_TABLES
+from tallyhouse.sources.schemas import INGESTED_AT
 from tallyhouse.storage.warehouse import Warehouse
 
 
@@ -75,8 +75,22 @@ def dq_funnel_monotonic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source table's size and age."""
-    models = Models.over(spark, data_dir)
-    return monitors.freshness({table.name: models[table.name] for table in RAW_TABLES}, models.settings)
+    return Models.over(spark, data_dir).apply(monitors.freshness)
+
+
+def dq_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that landed per source and day, rated against the weeks before."""
+    return Models.over(spark, data_dir).apply(monitors.load_volumes)
+
+
+def dq_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orphans and missing keys on every link between two sources."""
+    return Models.over(spark, data_dir).apply(monitors.link_health)
+
+
+def dq_revenue_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue as each of four marts states it."""
+    return Models.over(spark, data_dir).apply(monitors.revenue_agreement)
 
 
 def dq_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:

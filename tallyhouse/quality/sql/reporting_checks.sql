@@ -27,7 +27,8 @@ from (
         ('customer_id', 'unique', len(list_filter(map_values(histogram(customer_id)), lambda n: n > 1))),
         ('customer_id', 'not_null', count(*) - count(customer_id)),
         ('rfm_segment', 'accepted_values',
-         count_if(rfm_segment not in ('Champions', 'Loyal', 'Recent', 'At Risk', 'Cannot Lose Them', 'Hibernating', 'Needs Attention'))),
+         count_if(rfm_segment not in ('Champions', 'Loyal', 'Recent', 'At Risk',
+             'Cannot Lose Them', 'Hibernating', 'Needs Attention'))),
         ('r_score', 'between', count_if(r_score not between 1 and 5))
     ]) from dim_customers_rfm
     union all

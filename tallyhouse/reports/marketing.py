@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import GRAND_TOTAL, ratio, total
+from tallyhouse.functions.money import GRAND_TOTAL, or_zero, ratio, total
+from tallyhouse.functions.times import month_of, months_apart
 from tallyhouse.models.marketing import FUNNEL_COUNTS, customer_months
 from tallyhouse.settings import Settings
 
@@ -37,6 +38,42 @@ def lifetime_value_by_channel(dim_customers: DataFrame) -> DataFrame:
     )
 
 
+def channel_payback(stg_customers: DataFrame, fct_orders: DataFrame, settings: Settings) -> DataFrame:
+    """The margin that an account from each channel has brought, on average, by each month after signing up.
+
+    A channel has paid back once ``margin_to_date`` passes what it costs to win an account there. Lifetime value
+    flatters the channels that were used first; here each month counts only the accounts old enough to have
+    finished it. An order dated before the sign-up counts in month 0.
+    """
+    this_month = F.lit(settings.month_start())
+    accounts = stg_customers.where(F.col("signup_date") < this_month).select(
+        "customer_id", "acquisition_channel", month_of("signup_date").alias("signup_month")
+    )
+    finished_months = F.sequence(F.lit(0), months_apart("signup_month", this_month) - 1)
+    observed = (
+        accounts.groupBy("acquisition_channel", "signup_month")
+        .count()
+        .withColumn("months_since_signup", F.explode(finished_months))
+        .groupBy("acquisition_channel", "months_since_signup")
+        .agg(F.sum("count").alias("accounts"))
+    )
+    age = F.greatest(months_apart("signup_month", "order_month"), F.lit(0)).alias("months_since_signup")
+    earned = (
+        fct_orders.where(F.col("is_completed") & (F.col("order_date") < this_month))
+        .groupBy("customer_id", month_of("order_date").alias("order_month"))
+        .agg(F.sum("gross_margin").alias("margin"))
+        .join(accounts, "customer_id")
+        .groupBy("acquisition_channel", age)
+        .agg(F.sum("margin").alias("margin"))
+    )
+    so_far = Window.partitionBy("acquisition_channel").orderBy("months_since_signup")
+    return (
+        observed.join(earned, ["acquisition_channel", "months_since_signup"], "left")
+        .withColumn("margin", or_zero("margin", GRAND_TOTAL))
+        .withColumn("margin_to_date", F.sum(F.col("margin").cast("double") / F.col("accounts")).over(so_far))
+    )
+
+
 def retention_rates(fct_customer_cohorts: DataFrame) -> DataFrame:
     """The share of each cohort that orders again, per month since the first order."""
     founders = F.when(F.col("months_since_first_order") == 0, F.col("active_customers"))

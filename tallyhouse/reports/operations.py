@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import DAY, micros_between, month_of
+from tallyhouse.functions.times import DAY, instant, micros_between, month_of
+from tallyhouse.settings import Settings
 
 
-def fulfilment_times(fct_orders: DataFrame, ship_within_days: int = 3, deliver_within_days: int = 7) -> DataFrame:
+def fulfilment_times(fct_orders: DataFrame, settings: Settings) -> DataFrame:
     """Days to ship and days in transit per month and channel, with the orders that missed each target."""
     days_to_ship = micros_between("order_ts", "shipped_at") / DAY
     return (
@@ -17,7 +18,24 @@ def fulfilment_times(fct_orders: DataFrame, ship_within_days: int = 3, deliver_w
             F.count_if(F.isnull("shipped_at")).alias("unshipped_orders"),
             F.avg(days_to_ship).alias("avg_days_to_ship"),
             F.avg("transit_days").alias("avg_transit_days"),
-            F.count_if(days_to_ship > ship_within_days).alias("slow_to_ship"),
-            F.count_if(F.col("transit_days") > deliver_within_days).alias("slow_in_transit"),
+            F.count_if(days_to_ship > settings.ship_within_days).alias("slow_to_ship"),
+            F.count_if(F.col("transit_days") > settings.deliver_within_days).alias("slow_in_transit"),
         )
     )
+
+
+def overdue_orders(fct_orders: DataFrame, settings: Settings) -> DataFrame:
+    """Completed orders of which nothing has arrived and that are past a target now: the ones to chase today."""
+    has_left = F.isnotnull("shipped_at")
+    waiting_since = F.coalesce("shipped_at", "order_ts")
+    target = F.when(has_left, settings.deliver_within_days).otherwise(settings.ship_within_days)
+    days_overdue = micros_between(waiting_since, instant(settings.run_time)) / DAY - target
+    return fct_orders.where(F.col("is_completed") & F.isnull("delivered_at") & (days_overdue > 0)).select(
+        "order_id",
+        "customer_id",
+        "order_channel",
+        "gross_revenue",
+        F.when(has_left, "in_transit").otherwise("not_shipped").alias("stuck_at"),
+        waiting_since.alias("waiting_since"),
+        days_overdue.alias("days_overdue"),
+    )

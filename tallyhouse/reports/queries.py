@@ -59,6 +59,11 @@ def bi_ltv_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models.over(spark, data_dir).apply(marketing.lifetime_value_by_channel)
 
 
+def bi_channel_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The margin per account that each acquisition channel has brought by each month after sign-up."""
+    return Models.over(spark, data_dir).apply(marketing.channel_payback)
+
+
 def bi_retention_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each cohort that orders again, month by month."""
     return Models.over(spark, data_dir).apply(marketing.retention_rates)
@@ -97,3 +102,8 @@ def leaf_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def bi_fulfilment_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipping and delivery times per month and channel."""
     return Models.over(spark, data_dir).apply(operations.fulfilment_times)
+
+
+def bi_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that should have left or arrived by now."""
+    return Models.over(spark, data_dir).apply(operations.overdue_orders)

@@ -21,6 +21,10 @@ class Settings:
     fast_mover_days: int = 30
     dead_inventory_days: int = 180
 
+    # Days from order to dispatch, and from dispatch to delivery, beyond which an order is slow.
+    ship_within_days: int = 3
+    deliver_within_days: int = 7
+
     # The date dimension runs from its start up to, but not including, its end.
     calendar_start: date = date(2022, 1, 1)
     calendar_end: date = date(2026, 12, 31)

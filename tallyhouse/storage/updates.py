@@ -11,9 +11,9 @@ from tallyhouse.storage.warehouse import TableVersion, Warehouse
 MAX_FOLDERS_PER_PERIOD = 32
 
 
-def periods_in(rows: DataFrame, period: Column) -> set[str]:
-    """The values that ``period`` takes in ``rows``: at most one per day of the calendar."""
-    return {name for (name,) in rows.select(period).distinct().collect()}
+def parts_in(rows: DataFrame, part: Column) -> set[str]:
+    """The names of the table parts that ``rows`` fall into: at most one per day of the calendar or range of ids."""
+    return {name for (name,) in rows.select(part).distinct().collect()}
 
 
 def stage_append(warehouse: Warehouse, name: str, rows: DataFrame, partition_by: str) -> TableVersion:
@@ -52,7 +52,7 @@ def stage_change(
     """
     rewritten = {period for period, folders in stored.parts.items() if len(folders) >= MAX_FOLDERS_PER_PERIOD}
     if remove is not None:
-        rewritten |= periods_in(remove, stored.period)
+        rewritten |= parts_in(remove, stored.period)
     kept = warehouse.load(stored, rewritten)
     if remove is not None:
         kept = kept.join(remove.select(*keys), list(keys), "left_anti")

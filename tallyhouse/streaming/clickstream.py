@@ -23,17 +23,20 @@ ACTIVITY_SPELLS = "live.activity_spells"
 def land_events(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
     """Land the cleaned clickstream, storing an event that was fired twice once, however late its copy comes.
 
-    Copies share their time, so a batch is compared only with the stored events of the days that it mentions.
+    Copies share their time, so a batch meets only the stored events of the days that it mentions. One aggregation
+    finds both the copies within the batch and those of stored events.
     """
 
     def stage(batch: DataFrame) -> list[TableVersion]:
-        distinct = batch.groupBy("event_date", *EVENT_IDENTITY).agg(F.min("event_id").alias("event_id"))
-        with materialized(distinct.select(batch.columns)) as new:
-            if stored := warehouse.tables.get(LANDED_EVENTS):
-                periods = dict(new.select("event_date", stored.period).distinct().collect())
-                known = warehouse.load(stored, periods.values()).where(F.col("event_date").isin(list(periods)))
-                new = new.join(known, [new[column].eqNullSafe(known[column]) for column in EVENT_IDENTITY], "left_anti")
-            return [stage_append(warehouse, LANDED_EVENTS, new, "event_date")]
+        sightings = batch.withColumn("is_new", F.lit(True))
+        if stored := warehouse.tables.get(LANDED_EVENTS):
+            periods = dict(batch.select("event_date", stored.period).distinct().collect())
+            known = warehouse.load(stored, periods.values()).where(F.col("event_date").isin(list(periods)))
+            sightings = sightings.unionByName(known.withColumn("is_new", F.lit(False)))
+        distinct = sightings.groupBy("event_date", *EVENT_IDENTITY).agg(
+            F.min("event_id").alias("event_id"), F.bool_and("is_new").alias("is_new")
+        )
+        return [stage_append(warehouse, LANDED_EVENTS, distinct.where("is_new").select(batch.columns), "event_date")]
 
     follow(stg_web_events(events), warehouse, LANDED_EVENTS, stage, every=every)
 

@@ -12,7 +12,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.schemas import EXTRACTED_AT
 from tallyhouse.storage.scratch import materialized
-from tallyhouse.storage.updates import periods_in, stage_append, stage_upsert
+from tallyhouse.storage.updates import parts_in, stage_append, stage_upsert
 from tallyhouse.storage.warehouse import TableVersion, Warehouse
 from tallyhouse.streaming.runner import follow
 
@@ -25,6 +25,11 @@ UNMATCHED_CAPTURES = "live.unmatched_captures"
 # Orders are added up before the shuffle, so the revenue state is small whatever the size of the cluster.
 REVENUE_STATE_PARTITIONS = 4
 
+# A million neighbouring product ids are stored together. The ranges wrap around, so scattered ids cannot make
+# a folder each.
+ID_RANGE_BITS = 20
+MAX_ID_RANGES = 64
+
 
 def track_revenue(orders: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
     """Keep completed revenue per day and channel current. A late order restates the day that it was placed on.
@@ -51,13 +56,19 @@ def track_revenue(orders: DataFrame, warehouse: Warehouse, every: str | None = N
 
 
 def track_products(changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
-    """Keep each product's newest row from a change feed that may repeat rows or deliver them out of order."""
+    """Keep each product's newest row from a change feed that may repeat rows or deliver them out of order.
+
+    The table is kept in ranges of product ids, and a batch rewrites only the ranges that it mentions.
+    """
+    id_range = F.pmod(F.shiftright("product_id", ID_RANGE_BITS), MAX_ID_RANGES).cast("string")
+    newest = F.max_by(F.struct(*changes.columns), F.struct("updated_at", EXTRACTED_AT))
 
     def stage(batch: DataFrame) -> list[TableVersion]:
-        if CURRENT_PRODUCTS in warehouse.tables:
-            batch = warehouse.read(CURRENT_PRODUCTS).unionByName(batch)
-        newest = F.max_by(F.struct(*batch.columns), F.struct("updated_at", EXTRACTED_AT))
-        return [warehouse.stage(CURRENT_PRODUCTS, batch.groupBy("product_id").agg(newest.alias("row")).select("row.*"))]
+        stored = warehouse.extendable(CURRENT_PRODUCTS)
+        touched = parts_in(batch, id_range) if stored else set()
+        candidates = warehouse.load(stored, touched).unionByName(batch) if stored else batch
+        current = candidates.groupBy("product_id").agg(newest.alias("row")).select("row.*")
+        return [warehouse.stage_parts(CURRENT_PRODUCTS, current, id_range).on_top_of(stored, dropping=touched)]
 
     follow(changes, warehouse, CURRENT_PRODUCTS, stage, every=every)
 
@@ -82,7 +93,7 @@ def confirm_captures(
             return like.where(F.lit(False))
         days = F.sequence(F.to_date(time), F.to_date(F.col(time) + F.lit(reach)))
         reached = partners.select(F.explode(days).alias("day"))
-        return warehouse.load(stored, periods_in(reached, stored.period_of(F.col("day"))))
+        return warehouse.load(stored, parts_in(reached, stored.period_of(F.col("day"))))
 
     def match(captures: DataFrame, candidates: DataFrame, how: str) -> DataFrame:
         in_time = F.col("paid_at").between(F.col("order_ts"), F.col("order_ts") + F.lit(window))
@@ -107,4 +118,5 @@ def confirm_captures(
 
 def _confirmations(pairs: DataFrame) -> DataFrame:
     delay = F.floor(micros_between("order_ts", "paid_at") / SECOND).alias("seconds_to_capture")
-    return pairs.select("payment_id", "order_id", "customer_id", "order_ts", "paid_at", "payment_method", "amount", delay)
+    columns = ("payment_id", "order_id", "customer_id", "order_ts", "paid_at", "payment_method", "amount")
+    return pairs.select(*columns, delay)

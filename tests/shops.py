@@ -29,8 +29,8 @@ def write_rows(path: Path, table: SourceTable, rows: Iterable[dict]) -> None:
     records = []
     for number, row in enumerate(rows, start=1):
         assert set(row) <= set(table.schema.names), f"{table.name} has no {set(row) - set(table.schema.names)}"
-        filled = {column.name: _filler(column.name, column.dataType, number) for column in table.schema if not column.nullable}
-        filled |= row
+        required = (column for column in table.schema if not column.nullable)
+        filled = {column.name: _filler(column.name, column.dataType, number) for column in required} | row
         records.append({name: _typed(value, table.schema[name].dataType) for name, value in filled.items()})
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema.toNullable())), path)
