@@ -24,6 +24,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches the glob ``pattern``. Only that one name is fetched from the JVM."""
+        matches = self._file_system.globStatus(self._child(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of the file ``name``."""
         stream = self._file_system.open(self._child(name))
@@ -32,16 +37,15 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create the file ``name`` whole or not at all, by writing a draft and renaming it."""
+    def create_text(self, name: str, text: str) -> bool:
+        """Create the file ``name`` whole, by writing a draft and renaming it; false if the name is taken."""
         draft, target = self._child(f"{uuid4().hex}.draft"), self._child(name)
         stream = self._file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._file_system.exists(target) or not self._file_system.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        return not self._file_system.exists(target) and self._file_system.rename(draft, target)
 
     def _child(self, name: str):
         return self._hadoop.Path(self._location, name)

@@ -25,6 +25,7 @@ from tallyhouse.storage.scratch import scratch_folder
 FORMATS = ("parquet", "orc")
 PERIOD_PATTERNS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
 WHOLE_TABLE = "all"
+COMMIT_ATTEMPTS = 10
 
 _PART = "part"
 
@@ -73,7 +74,7 @@ class Warehouse:
     """The tables under ``root``, as they stood when it was opened plus this object's own commits.
 
     ``file_format`` and ``grain`` (the period that one partition covers) apply to tables written anew.
-    One job writes at a time; a second writer's commit fails instead of hiding the first one's.
+    Jobs that write different tables may run side by side. Of two that write the same one, the later fails.
     """
 
     def __init__(
@@ -94,7 +95,7 @@ class Warehouse:
         self.grain = grain
         self._manifests = Folder(spark, f"{self.root}/_manifests/{series}")
         self._commit_lock = Lock()
-        self._commits, self.tables = self._read_latest_manifest()
+        _, self.tables = self._read_latest_manifest()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -149,11 +150,17 @@ class Warehouse:
 
     def commit(self, *versions: TableVersion) -> None:
         """Make all ``versions`` current in one step."""
+        changes = {version.name: version for version in versions}
         with self._commit_lock:
-            tables = self.tables | {version.name: version for version in versions}
-            manifest = json.dumps([asdict(version) for version in tables.values()])
-            self._manifests.create_text(f"{self._commits + 1:010d}.json", manifest)
-            self._commits, self.tables = self._commits + 1, tables
+            for _ in range(COMMIT_ATTEMPTS):
+                number, latest = self._read_latest_manifest()
+                if overtaken := [name for name in changes if latest.get(name) != self.tables.get(name)]:
+                    raise RuntimeError(f"Another job has changed {', '.join(overtaken)} meanwhile.")
+                manifest = json.dumps([asdict(version) for version in (latest | changes).values()])
+                if self._manifests.create_text(f"{number + 1:010d}.json", manifest):
+                    self.tables = self.tables | changes
+                    return
+        raise RuntimeError(f"Could not add a manifest to {self._manifests.path}.")
 
     def published(self) -> "Warehouse":
         """The warehouse as dashboards see it: only tables that passed the checks."""
@@ -187,7 +194,7 @@ class Warehouse:
         return replace(version, parts={child.removeprefix(prefix): [f"{folder}/{child}"] for child in written})
 
     def _read_latest_manifest(self) -> tuple[int, dict[str, TableVersion]]:
-        latest = max((name for name in self._manifests.names() if name.endswith(".json")), default=None)
+        latest = self._manifests.last_name("*.json")
         if latest is None:
             return 0, {}
         entries = json.loads(self._manifests.read_text(latest))

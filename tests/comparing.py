@@ -51,6 +51,17 @@ def assert_same(actual: DataFrame, expected: DataFrame) -> None:
     assert_rows(actual, [row.asDict() for row in expected.collect()])
 
 
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples of ``columns``, or of all columns; nulls come last."""
+    found = [tuple(row) for row in rows.select(*(columns or rows.columns)).collect()]
+    return sorted(found, key=lambda row: [(value is None, value) for value in row])
+
+
+def named(parameter: object) -> str | None:
+    """A readable test id for a parameter that is a function."""
+    return getattr(parameter, "__name__", None)
+
+
 def _close(got: float | None, wanted: float | None) -> bool:
     if got is None or wanted is None:
         return got is wanted

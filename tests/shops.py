@@ -17,6 +17,39 @@ from tallyhouse.sources.schemas import INPUTS, SourceTable
 ORDINARY_VALUES = {"status": "paid", "payment_status": "captured", "payment_method": "card", "event_name": "page_view"}
 
 
+def rows_of(columns: str, *values: tuple) -> list[dict]:
+    """Rows from space-separated column names and one tuple of values each."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in values]
+
+
+TIDY_SHOP = {
+    "raw_customers": rows_of("customer_id first_name", (1, "ada"), (2, "bo"), (3, None)),
+    "raw_categories": rows_of("category_id category_name parent_id", (1, "home", None), (2, "lamps", 1)),
+    "raw_products": rows_of("product_id category_id unit_price unit_cost", (1, 2, 10, 6), (2, 1, 20, 5)),
+    "raw_orders": rows_of(
+        "order_id customer_id order_ts status channel subtotal grand_total",
+        (1, 1, "2025-01-15T09:00", "delivered", "web", 20, 22),
+        (2, 1, "2025-04-30T10:00", "paid", "web", 30, 33),
+        (3, 2, "2025-04-30T11:00", "cancelled", "mobile", 10, 11),
+    ),
+    "raw_order_items": rows_of(
+        "order_id product_id quantity unit_price unit_cost line_total",
+        (1, 1, 2, 10, 6, 20),
+        (2, 1, 1, 10, 6, 10),
+        (2, 2, 1, 20, 5, 20),
+        (3, 1, 1, 10, 6, 10),
+    ),
+    "raw_payments": rows_of("order_id amount paid_at", (1, 22, "2025-01-15T09:01"), (2, 33, "2025-04-30T10:01")),
+    "raw_shipments": rows_of("order_id shipped_at delivered_at", (1, "2025-01-16", "2025-01-18T12:00")),
+    "raw_web_sessions": rows_of("session_id customer_id started_at utm_source", ("a", 1, "2025-04-30T09:50", "Ads")),
+    "raw_web_events": [
+        {"session_id": "a", "event_name": name, "order_id": 2 if name == "purchase" else None}
+        for name in ("page_view", "view_product", "add_to_cart", "checkout_start", "purchase")
+    ],
+    "currency_rates": rows_of("currency_code rate rate_date", ("USD", 1, "2024-01-01")),
+}
+
+
 def write_shop(folder: Path, **tables: Iterable[dict]) -> str:
     """Write every input table to ``folder``; those not given are empty. See ``write_rows`` for the rows."""
     for name, table in INPUTS.items():
