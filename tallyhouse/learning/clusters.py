@@ -29,7 +29,8 @@ def rfm_clusters(dim_customers: DataFrame, settings: Settings, clusters: int = 7
     stages = [
         VectorAssembler(inputCols=list(axes), outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=clusters, seed=0, maxIter=60, tol=0.01, predictionCol="cluster_id"),
+        # The block solver fails when there are fewer distinct points than clusters.
+        KMeans(k=clusters, seed=0, maxIter=60, tol=0.01, solver="row", predictionCol="cluster_id"),
     ]
     points = buyers.withColumns(axes)
     return Pipeline(stages=stages).fit(points).transform(points).select(*measures, "cluster_id")

@@ -46,6 +46,9 @@ def follow(
             raise RuntimeError(f"{name} holds batch {applied} but was offered batch {number}; its checkpoint is lost.")
         if number > applied or stored is None:
             warehouse.commit(*(version.with_properties(batch=number) for version in stage_batch(batch)))
+        elif state_partitions:
+            # The table has this batch, but the state store takes it in only when its rows are computed.
+            batch.write.format("noop").mode("overwrite").save()
 
     writer = (
         stream.writeStream.outputMode("update" if state_partitions else "append")
