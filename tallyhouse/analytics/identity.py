@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import GRAND_TOTAL, or_zero
+from tallyhouse.functions.money import GRAND_TOTAL, or_zero, total
 from tallyhouse.functions.text import folded
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
@@ -21,7 +21,8 @@ def identity_groups(raw_customers: DataFrame, stg_orders: DataFrame) -> DataFram
     """
     links = union_all(_links(raw_customers, columns) for columns in IDENTIFIERS)
     persons = connected_components(links).toDF("customer_id", "person_id")
-    spend = stg_orders.where("is_completed").groupBy("customer_id").agg(F.sum("gross_amount").alias("spend"))
+    completed = stg_orders.where("is_completed")
+    spend = completed.groupBy("customer_id").agg(total("gross_amount", GRAND_TOTAL).alias("spend"))
     accounts = materialize(
         raw_customers.join(persons, "customer_id", "left")
         .join(spend, "customer_id", "left")

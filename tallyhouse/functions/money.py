@@ -1,5 +1,7 @@
 """Exact sums and ratios of money and counts."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -11,8 +13,18 @@ GRAND_TOTAL = DecimalType(18, 2)
 
 
 def total(amount: Column | str, as_type: DecimalType = TOTAL) -> Column:
-    """The sum of ``amount``; null when there is nothing to add."""
-    return F.sum(amount).cast(as_type)
+    """The sum of an ``amount`` with two decimals; null when there is nothing to add.
+
+    Whole cents are added as 64-bit integers. Spark would widen a sum of decimals beyond 18 digits, which is
+    slower to add and four times as large in a shuffle.
+    """
+    cents = (_column(amount) * 100).cast("bigint")
+    return (F.sum(cents) * Decimal("0.01")).cast(as_type)
+
+
+def total_where(condition: Column | str, amount: Column | str, as_type: DecimalType = TOTAL) -> Column:
+    """The sum of ``amount`` over the rows that meet ``condition``; null when none does."""
+    return total(F.when(_column(condition), _column(amount)), as_type)
 
 
 def or_zero(amount: Column | str, as_type: DecimalType | str = TOTAL) -> Column:

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import or_zero
+from tallyhouse.functions.money import or_zero, total_where
 from tallyhouse.functions.times import instant
 from tallyhouse.models.core import customer_segment
 from tallyhouse.models.staging import is_completed
@@ -27,7 +27,7 @@ def segments_as_known(customer_extracts: DataFrame, raw_orders: DataFrame, setti
         .groupBy("customer_id")
         .agg(
             *(F.max(F.when(counts, F.col("order_ts"))).alias(f"latest_{view}") for view, counts in views.items()),
-            *(F.sum(F.when(counts, F.col("grand_total"))).alias(f"spend_{view}") for view, counts in views.items()),
+            *(total_where(counts, "grand_total").alias(f"spend_{view}") for view, counts in views.items()),
         )
     )
     profile = ["customer_id", "country", "marketing_channel"]

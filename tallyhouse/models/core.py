@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import or_zero, share_or_zero
+from tallyhouse.functions.money import or_zero, share_or_zero, total, total_where
 from tallyhouse.functions.times import instant, month_of, recency_band
 from tallyhouse.models.intermediate import STATUS_FLAGS
 from tallyhouse.operators.joins import lookup
@@ -57,9 +57,9 @@ def dim_customers(stg_customers: DataFrame, fct_orders: DataFrame, settings: Set
             F.min(F.when(completed, F.col("order_date"))).alias("first_order_date"),
             F.max(F.when(completed, F.col("order_ts"))).alias("last_order_ts"),
             F.count_if(completed).alias("orders"),
-            F.sum(F.when(completed, F.col("gross_revenue"))).alias("revenue"),
-            F.sum(F.when(completed, F.col("gross_margin"))).alias("margin"),
-            F.sum(F.when(~completed, F.col("gross_revenue"))).alias("refunded"),
+            total_where(completed, "gross_revenue").alias("revenue"),
+            total_where(completed, "gross_margin").alias("margin"),
+            total_where(~completed, "gross_revenue").alias("refunded"),
         )
     )
     return stg_customers.join(lifetime, "customer_id", "left").select(
@@ -106,8 +106,8 @@ def dim_products(
         .groupBy("product_id")
         .agg(
             F.sum("quantity").alias("units"),
-            F.sum("line_revenue").alias("revenue"),
-            F.sum("line_margin").alias("margin"),
+            total("line_revenue").alias("revenue"),
+            total("line_margin").alias("margin"),
             F.max("order_ts").alias("last_sold_at"),
         )
     )

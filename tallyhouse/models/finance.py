@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import or_zero, ratio, share_or_zero, total
+from tallyhouse.functions.money import or_zero, ratio, share_or_zero, total, total_where
 from tallyhouse.settings import Settings
 
 
@@ -41,7 +41,7 @@ def fct_margin_by_category(fct_order_items: DataFrame, dim_products: DataFrame)
     product_days = (
         fct_order_items.where("is_completed")
         .groupBy("order_date", "product_id")
-        .agg(F.sum("quantity").alias("units"), *(F.sum(f"line_{figure}").alias(figure) for figure in figures))
+        .agg(F.sum("quantity").alias("units"), *(total(f"line_{figure}").alias(figure) for figure in figures))
     )
     return (
         product_days.join(dim_products.select("product_id", "parent_category_name"), "product_id")
@@ -56,7 +56,7 @@ def fct_payments_summary(stg_payments: DataFrame, settings: Settings) -> DataFra
     payment_date = F.coalesce(F.to_date("paid_at"), F.lit(settings.as_of)).alias("payment_date")
     counts = [F.count_if(f"is_{outcome}").alias(f"{outcome}_count") for outcome in ("captured", "failed", "refunded")]
     amounts = [
-        or_zero(F.sum(F.when(F.col(f"is_{outcome}"), F.col("amount")))).alias(f"{outcome}_amount")
+        or_zero(total_where(f"is_{outcome}", "amount")).alias(f"{outcome}_amount")
         for outcome in ("captured", "refunded")
     ]
     return (

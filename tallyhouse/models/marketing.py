@@ -52,7 +52,7 @@ def customer_months(fct_orders: DataFrame) -> DataFrame:
     return (
         fct_orders.where("is_completed")
         .groupBy("customer_id", month_of("order_date").alias("order_month"))
-        .agg(F.count("*").alias("orders"), F.sum("gross_revenue").alias("revenue"))
+        .agg(F.count("*").alias("orders"), total("gross_revenue").alias("revenue"))
         .withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_id")))
         .withColumn("months_since_first_order", months_apart("cohort_month", "order_month"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import AMOUNT, GRAND_TOTAL, TOTAL, or_zero, ratio, total
+from tallyhouse.functions.money import AMOUNT, GRAND_TOTAL, TOTAL, or_zero, ratio, total, total_where
 from tallyhouse.functions.times import month_of
 from tallyhouse.history.point_in_time import valid_at
 from tallyhouse.settings import Settings
@@ -95,8 +95,8 @@ def monthly_books(fct_orders: DataFrame, dim_dates: DataFrame) -> DataFrame:
     traded = fct_orders.groupBy(month_of("order_date").alias("month_start")).agg(
         F.count_if(completed).alias("orders_count"),
         F.count_distinct(F.when(completed, F.col("customer_id"))).alias("unique_customers"),
-        *(F.sum(F.when(completed, F.col(column))).alias(line) for line, column in booked.items()),
-        F.sum(F.when(F.col("is_refunded"), F.col("gross_revenue"))).alias("refunded"),
+        *(total_where(completed, column, GRAND_TOTAL).alias(line) for line, column in booked.items()),
+        total_where("is_refunded", "gross_revenue", GRAND_TOTAL).alias("refunded"),
     )
     calendar = dim_dates.select(F.col("month_start_date").alias("month_start")).distinct()
     books = calendar.join(traded, "month_start", "full").select(
@@ -113,7 +113,7 @@ def unreconciled_payments(stg_orders: DataFrame, stg_payments: DataFrame, settin
     captures = (
         stg_payments.where("is_captured")
         .groupBy("order_id")
-        .agg(F.count("*").alias("capture_count"), F.sum("amount").alias("captured"))
+        .agg(F.count("*").alias("capture_count"), total("amount").alias("captured"))
     )
     due, captured = or_zero("gross_amount", AMOUNT), or_zero("captured")
     difference = (captured - due).cast(TOTAL)
