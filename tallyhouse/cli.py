@@ -4,235 +4,30 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
-
-from tallyhouse.analytics import attribution, baskets, categories, estimates, funnels, identity
-from tallyhouse.history import point_in_time, segments
-from tallyhouse.history.snapshots import CUSTOMER_HISTORY, PRODUCT_HISTORY
-from tallyhouse.learning import churn, clusters, forecast, intent, recommendations
-from tallyhouse.models.catalog import MODELS, Models
-from tallyhouse.plans import build as builds
-from tallyhouse.plans import inspection
-from tallyhouse.plans.daily import run_daily
-from tallyhouse.plans.incremental import ORDER_FACT, ORDER_LINE_FACT
-from tallyhouse.quality import gate as gates
-from tallyhouse.quality import monitors
-from tallyhouse.quality.counting import Results, count_failures
-from tallyhouse.quality.suites import ALL_CHECKS, SUITES
-from tallyhouse.reports import finance, marketing, merchandising, operations
+from tallyhouse import commands
+from tallyhouse.models.catalog import MARTS, MODELS
+from tallyhouse.quality.suites import SUITES, select_checks
 from tallyhouse.session import start_session
 from tallyhouse.settings import Settings
-from tallyhouse.sources import landing, schemas
-from tallyhouse.sources.extracts import MergedTable
-from tallyhouse.sources.formats import SOURCE_FORMATS, table_path
-from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.views import register_views
-from tallyhouse.storage.warehouse import FORMATS, PERIOD_PATTERNS, Warehouse
-from tallyhouse.streaming import clickstream, sales
-from tallyhouse.streaming.runner import read_feed
+from tallyhouse.sources.formats import SOURCE_FORMATS
+from tallyhouse.sources.landing import RejectedBatch
+from tallyhouse.sources.schemas import INPUTS, RAW_TABLES
+from tallyhouse.storage.warehouse import FORMATS, GRAINS, Warehouse
 
 log = logging.getLogger(__name__)
 
-CHECKS_FAILED = 3
-ROWS_SHOWN = 200
-
-REPORTS = {
-    report.__name__: report
-    for report in (
-        finance.revenue_yesterday,
-        finance.revenue_trend,
-        finance.recent_margin_by_category,
-        finance.capture_rate_by_method,
-        finance.revenue_in_usd,
-        finance.monthly_books,
-        finance.unreconciled_payments,
-        marketing.rfm_summary,
-        marketing.top_of_segment,
-        marketing.lifetime_value_by_channel,
-        marketing.channel_payback,
-        marketing.retention_rates,
-        marketing.cohort_heatmap,
-        marketing.funnel_waterfall,
-        marketing.recent_attribution,
-        merchandising.top_products,
-        merchandising.dead_inventory,
-        merchandising.childless_categories,
-        operations.fulfilment_times,
-        operations.overdue_orders,
-        monitors.load_volumes,
-        monitors.link_health,
-        monitors.revenue_agreement,
-        monitors.duplicate_records,
-        point_in_time.prices_at_order_time,
-        point_in_time.profiles_at_order_time,
-        point_in_time.past_catalog,
-        segments.segments_as_known,
-        segments.segment_transitions,
-        attribution.linear_attribution,
-        attribution.markov_attribution,
-        baskets.product_pairs,
-        categories.revenue_by_subtree,
-        funnels.ordered_funnel,
-        funnels.cart_abandonment,
-        identity.identity_groups,
-        estimates.trailing_active_customers,
-        estimates.rfm_cutoffs,
-        estimates.transit_percentiles,
-        churn.churn_backtest,
-        intent.purchase_backtest,
-        clusters.rfm_clusters,
-        recommendations.next_best_products,
-        forecast.revenue_backtest,
-    )
-}
-
-# Each stream's job and the tables that feed it.
-STREAMS = {
-    "events": (clickstream.land_events, [schemas.WEB_EVENTS]),
-    "sessions": (clickstream.track_sessions, [schemas.WEB_EVENTS]),
-    "activity": (clickstream.track_activity, [schemas.WEB_EVENTS]),
-    "revenue": (sales.track_revenue, [schemas.ORDERS]),
-    "captures": (sales.confirm_captures, [schemas.ORDERS, schemas.PAYMENTS]),
-    "products": (sales.track_products, [schemas.PRODUCT_EXTRACTS]),
-}
-
-ARCHIVES = {CUSTOMER_HISTORY: schemas.CUSTOMER_EXTRACTS, PRODUCT_HISTORY: schemas.PRODUCT_EXTRACTS}
-
-
-@dataclass(frozen=True)
-class Run:
-    """What a command works with."""
-
-    options: argparse.Namespace
-    warehouse: Warehouse
-    settings: Settings
-
-    def models(self) -> Models:
-        """Models over ``--source`` if it was given, or else over the tables landed in the warehouse."""
-        if self.options.source:
-            return Models.over(self.warehouse.spark, self.options.source, self.settings, self.options.source_format)
-        return Models.landed_in(self.warehouse, self.settings)
-
-
-def daily(run: Run) -> int:
-    """Land a batch, extend the histories, build the marts, and publish them if all checks pass."""
-    return _verdict(run_daily(run.options.source, run.warehouse, run.settings, run.options.source_format))
-
-
-def land(run: Run) -> None:
-    """Replace the nine raw tables with a batch, all or nothing."""
-    loads = landing.land_sources(run.options.source, run.warehouse, run.settings.run_time, run.options.source_format)
-    _show(landing.load_report(run.warehouse.spark, loads, run.settings.run_time))
-
-
-def seed(run: Run) -> int:
-    """Replace the exchange rates with a CSV file."""
-    return _verdict(landing.load_currency_rates(run.options.file, run.warehouse))
-
-
-def merge(run: Run) -> None:
-    """Merge the customer extracts that are not merged yet into the merged customer table."""
-    customers = MergedTable(run.warehouse, schemas.CUSTOMERS)
-    customers.catch_up(run.models()[schemas.CUSTOMER_EXTRACTS.name])
-    print(*customers.merge_log(), sep="\n")
-
-
-def snapshot(run: Run) -> None:
-    """Extend the customer and product histories."""
-    models = run.models()
-    for history, archive in ARCHIVES.items():
-        if run.options.backfill:
-            history.backfill(run.warehouse, models[archive.name])
-        else:
-            history.take(run.warehouse, models[history.source.name], run.settings.run_time)
-
-
-def build(run: Run) -> int | None:
-    """Build marts without publishing them."""
-    if run.options.checked:
-        return _outcome(builds.build_checked(run.models(), run.warehouse), failing="status != 'passed'")
-    if run.options.start:
-        print("Rebuilt:", *builds.rebuild_from(run.models(), run.warehouse, run.options.start))
-    else:
-        builds.refresh_marts(run.models(), run.warehouse)
-        _show(inspection.control_totals(run.warehouse))
-    return None
-
-
-def update(run: Run) -> None:
-    """Bring the order and order-line facts up to date with the rows landed since their marks."""
-    for fact in (ORDER_FACT, ORDER_LINE_FACT):
-        fact.update(run.models(), run.warehouse, run.options.landed_before)
-
-
-def check(run: Run) -> int:
-    """Run checks without publishing. Marts that have been built are checked as stored."""
-    checks = SUITES[run.options.suite] if run.options.suite else ALL_CHECKS
-    if run.options.only:
-        checks = [check for check in checks if check.name == run.options.only]
-    models = run.models().with_marts_of(run.warehouse, builds.built_marts(run.warehouse))
-    if run.options.store_failures:
-        gates.store_failures(checks, models, run.warehouse)
-    return _verdict(count_failures(checks, models))
-
-
-def gate(run: Run) -> int:
-    """Run every check on the built marts, and publish them if all pass."""
-    return _verdict(gates.run_gate(run.models(), run.warehouse))
-
-
-def freshness(run: Run) -> int:
-    """Report how old each source's newest row is."""
-    return _outcome(materialize(run.models().apply(monitors.freshness)), failing="status = 'error'")
-
-
-def verify(run: Run) -> int:
-    """Recompute the stored marts from the sources, and report those that differ."""
-    return _outcome(inspection.verify_marts(run.models(), run.warehouse), failing="not is_same")
-
-
-def docs(run: Run) -> None:
-    """List every column of the published marts with its meaning, checks, nulls and inputs."""
-    _deliver(inspection.data_dictionary(run.warehouse.published()).orderBy("table_name", "position"), run)
-
-
-def report(run: Run) -> None:
-    """Run a report, analysis or learned model: over the published marts or, with --source, straight over that."""
-    models = run.models() if run.options.source else run.models().with_marts_of(run.warehouse.published())
-    for history in ARCHIVES:
-        if history.name in run.warehouse.tables:
-            models[history.name.split(".")[1]] = run.warehouse.read(history.name)
-    _deliver(models.apply(REPORTS[run.options.name]), run)
-
-
-def sql(run: Run) -> None:
-    """Register the published marts as catalog views and run a statement on them."""
-    register_views(run.warehouse.published())
-    _deliver(run.warehouse.spark.sql(run.options.statement), run)
-
-
-def stream(run: Run) -> None:
-    """Follow the files that arrive in the source's table folders."""
-    job, tables = STREAMS[run.options.name]
-    folder, file_format = run.options.source, run.options.source_format
-    feeds = [
-        read_feed(run.warehouse.spark, table, table_path(folder, table.name, file_format), file_format)
-        for table in tables
-    ]
-    job(*feeds, run.warehouse, every=run.options.every)
-
-
-def superseded(run: Run) -> None:
-    """List the written folders that no current or published table uses, so that they can be retired."""
-    print(*run.warehouse.superseded_folders(), sep="\n")
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command is commands.report:
+        try:
+            options.parameters = _parameters(commands.REPORTS[options.name], options.set)
+        except ValueError as problem:
+            parser.error(str(problem))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     run_time = options.run_time or datetime.now()
     settings = Settings(
@@ -243,10 +38,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     )
     warehouse = Warehouse(start_session(), options.warehouse, options.storage_format, options.grain)
     try:
-        return options.command(Run(options, warehouse, settings)) or 0
-    except landing.RejectedBatch as problem:
+        return options.command(commands.Run(options, warehouse, settings)) or 0
+    except RejectedBatch as problem:
         log.error("The batch was refused: %s", problem)
-        return CHECKS_FAILED
+        return commands.CHECKS_FAILED
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -254,71 +49,74 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--warehouse", required=True, help="folder or URL of the warehouse")
     shared.add_argument("--source-format", choices=SOURCE_FORMATS, default="parquet")
     shared.add_argument("--storage-format", choices=FORMATS, default="parquet")
-    shared.add_argument("--grain", choices=PERIOD_PATTERNS, default="month", help="period that a partition covers")
+    shared.add_argument("--grain", choices=GRAINS, default="month", help="period that a partition covers")
     shared.add_argument("--run-time", type=datetime.fromisoformat, help="time of the run (default: now)")
     shared.add_argument("--as-of", type=date.fromisoformat, help="business date (default: that of the run)")
     shared.add_argument("--rfm-best-is-five", action="store_true", help="score the best RFM quintile 5, not 1")
     shared.add_argument("--last-touch", action="store_true", help="credit an order's last purchase event")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
 
-    def command(function: Callable[[Run], int | None], needs_source: bool = False) -> argparse.ArgumentParser:
+    def command(function: Callable[[commands.Run], int | None], needs_source: bool = False) -> argparse.ArgumentParser:
         summary = inspect.getdoc(function)
-        added = commands.add_parser(function.__name__, parents=[shared], help=summary, description=summary)
+        added = subparsers.add_parser(function.__name__, parents=[shared], help=summary, description=summary)
         added.add_argument("--source", required=needs_source, help="folder with a <table>.<format> for each source")
         added.set_defaults(command=function)
         return added
 
-    for function in (daily, land, merge):
+    for function in (commands.daily, commands.land, commands.merge):
         command(function, needs_source=True)
-    for function in (gate, freshness, verify, superseded):
+    for function in (commands.gate, commands.freshness, commands.verify, commands.superseded):
         command(function)
-    command(seed).add_argument("file")
-    command(snapshot).add_argument("--backfill", action="store_true", help="apply the source's archived extracts")
-    command(update).add_argument("--landed-before", type=datetime.fromisoformat, help="leave later rows for next time")
-
-    scope = command(build).add_mutually_exclusive_group()
-    scope.add_argument("--from", dest="start", choices=[*schemas.INPUTS, *MODELS], metavar="MODEL")
+    command(commands.seed).add_argument("file")
+    command(commands.snapshot).add_argument("--backfill", action="store_true", help="apply the archived extracts")
+    command(commands.update).add_argument("--landed-before", type=datetime.fromisoformat, help="leave out later rows")
+
+    appending = command(commands.append)
+    appending.add_argument("table", choices=[table.name for table in RAW_TABLES], metavar="TABLE")
+    appending.add_argument("path", help="file or folder of the delivery")
+    appending.add_argument("--label", help="a delivery replaces an earlier one of the same label (default: its path)")
+
+    scope = command(commands.build).add_mutually_exclusive_group()
+    scope.add_argument("--only", nargs="+", choices=MARTS, metavar="MART", help="build just these marts")
+    scope.add_argument("--from", dest="start", choices=[*INPUTS, *MODELS], metavar="MODEL", help="build its dependents")
     scope.add_argument("--checked", action="store_true", help="skip whatever depends on a failed check")
 
-    checking = command(check)
+    checking = command(commands.check)
     checking.add_argument("--store-failures", action="store_true", help="write failing rows to the audit schema")
     selection = checking.add_mutually_exclusive_group()
     selection.add_argument("--suite", choices=SUITES)
-    selection.add_argument("--only", choices=[check.name for check in ALL_CHECKS], metavar="CHECK")
+    selection.add_argument("--only", type=_selector, metavar="NAME", help="a check, a table or a kind of check")
 
-    streaming = command(stream, needs_source=True)
-    streaming.add_argument("name", choices=STREAMS)
+    streaming = command(commands.stream, needs_source=True)
+    streaming.add_argument("name", choices=commands.STREAMS)
     streaming.add_argument("--every", help="keep running, with a batch this often (default: stop when drained)")
 
-    reporting, querying = command(report), command(sql)
-    reporting.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
+    reporting, querying, comparing = command(commands.report), command(commands.sql), command(commands.compare)
+    reporting.add_argument("name", choices=commands.REPORTS, metavar="NAME", help=", ".join(commands.REPORTS))
+    reporting.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="such as days=7")
     querying.add_argument("statement")
-    for answering in (reporting, querying, command(docs)):
+    comparing.add_argument("mart", choices=MARTS, metavar="MART")
+    questions = (reporting, querying, command(commands.docs))
+    for question in questions:
+        question.add_argument("--unpublished", action="store_true", help="read what was last built, checked or not")
+    for answering in (*questions, comparing):
         answering.add_argument("--output", help="new folder for the whole result (default: show its first rows)")
     return parser
 
 
-def _verdict(results: Results) -> int:
-    failed = {check.name: failures for check, failures in results.items() if failures}
-    for name, failures in failed.items():
-        print(f"FAILED {name}: {failures}")
-    print(f"{len(results) - len(failed)} of {len(results)} checks passed")
-    return CHECKS_FAILED if failed else 0
-
-
-def _outcome(rows: DataFrame, failing: str) -> int:
-    _show(rows)
-    return 0 if rows.where(failing).isEmpty() else CHECKS_FAILED
-
-
-def _deliver(rows: DataFrame, run: Run) -> None:
-    if run.options.output:
-        rows.write.format(run.options.storage_format).save(run.options.output)
-    else:
-        _show(rows)
+def _selector(name: str) -> str:
+    if not select_checks(name):
+        raise argparse.ArgumentTypeError(f"no check, checked table or kind of check is called {name}")
+    return name
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(ROWS_SHOWN, truncate=80)
+def _parameters(report: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    """A report's optional parameters from ``name=value`` texts, each in the type of its default."""
+    parameters = inspect.signature(report).parameters.values()
+    types = {option.name: type(option.default) for option in parameters if option.default is not option.empty}
+    texts = {name: value for name, _, value in (assignment.partition("=") for assignment in assignments)}
+    if unknown := [name for name in texts if name not in types]:
+        raise ValueError(f"{report.__name__} takes {', '.join(types) or 'no parameters'}, not {', '.join(unknown)}")
+    return {name: types[name](value) for name, value in texts.items()}

@@ -4,6 +4,7 @@ import inspect
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +17,11 @@ from tallyhouse.storage.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Model:
-    """A model's function, its schema in the warehouse and, for a large fact, the date it is partitioned by."""
+    """A model's function and schema. A mart has a ``key``, and a large fact a date that it is partitioned by."""
 
     build: Callable[..., DataFrame]
     schema: str
+    key: tuple[str, ...] = ()
     partition_by: str | None = None
 
     @property
@@ -54,18 +56,18 @@ MODELS = {
         Model(intermediate.int_orders_enriched, "intermediate"),
         Model(intermediate.int_customer_first_order, "intermediate"),
         Model(intermediate.int_session_funnel, "intermediate"),
-        Model(core.dim_dates, "mart_core"),
-        Model(core.fct_orders, "mart_core", partition_by="order_date"),
-        Model(core.fct_order_items, "mart_core", partition_by="order_date"),
-        Model(core.dim_customers, "mart_core"),
-        Model(core.dim_products, "mart_core"),
-        Model(finance.fct_revenue_daily, "mart_finance"),
-        Model(finance.fct_margin_by_category, "mart_finance"),
-        Model(finance.fct_payments_summary, "mart_finance"),
-        Model(marketing.fct_customer_cohorts, "mart_marketing"),
-        Model(marketing.dim_customers_rfm, "mart_marketing"),
-        Model(marketing.fct_funnel_daily, "mart_marketing"),
-        Model(marketing.fct_channel_attribution, "mart_marketing"),
+        Model(core.dim_dates, "mart_core", ("date_day",)),
+        Model(core.fct_orders, "mart_core", ("order_id",), partition_by="order_date"),
+        Model(core.fct_order_items, "mart_core", ("order_item_id",), partition_by="order_date"),
+        Model(core.dim_customers, "mart_core", ("customer_id",)),
+        Model(core.dim_products, "mart_core", ("product_id",)),
+        Model(finance.fct_revenue_daily, "mart_finance", ("order_date", "order_channel")),
+        Model(finance.fct_margin_by_category, "mart_finance", ("order_date", "parent_category_name")),
+        Model(finance.fct_payments_summary, "mart_finance", ("payment_date", "payment_method")),
+        Model(marketing.fct_customer_cohorts, "mart_marketing", ("cohort_month", "months_since_first_order")),
+        Model(marketing.dim_customers_rfm, "mart_marketing", ("customer_id",)),
+        Model(marketing.fct_funnel_daily, "mart_marketing", ("session_date", "utm_source", "device")),
+        Model(marketing.fct_channel_attribution, "mart_marketing", ("order_date", *marketing.CAMPAIGN_TAGS)),
     )
 }
 
@@ -92,7 +94,8 @@ def downstream_of(names: Iterable[str]) -> list[str]:
 class Models:
     """Source tables and models by name, as lazy DataFrames: ``models["fct_orders"]``.
 
-    A model is composed from its inputs, unless a stored copy has been assigned to its name.
+    A model is composed from its inputs, unless a stored copy has been assigned to its name. It is composed once,
+    also when several threads ask for it.
     """
 
     def __init__(self, spark: SparkSession, read_source: Callable[[str], DataFrame], settings: Settings = DEFAULTS):
@@ -100,6 +103,7 @@ class Models:
         self.settings = settings
         self._read_source = read_source
         self._frames: dict[str, DataFrame] = {}
+        self._locks: dict[str, Lock] = {}
 
     @classmethod
     def over(
@@ -121,9 +125,10 @@ class Models:
         return models
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            self._frames[name] = self.apply(MODELS[name].build) if name in MODELS else self._read_source(name)
-        return self._frames[name]
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._frames:
+                self._frames[name] = self.apply(MODELS[name].build) if name in MODELS else self._read_source(name)
+            return self._frames[name]
 
     def __setitem__(self, name: str, rows: DataFrame) -> None:
         self._frames[name] = rows

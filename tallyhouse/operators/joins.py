@@ -1,17 +1,14 @@
 """Joins from many rows to few that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_FRACTION = 0.001
-HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 1_000
+from tallyhouse.operators.skew import hot_key_test
+from tallyhouse.optimizer import is_broadcastable
 
 _SALT = "_salt"
-_searches: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
 
 
 def lookup(
@@ -36,39 +33,16 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
     keys = list(keys)
-    probe = rows if skew_like is None else skew_like
-    hot = [] if is_broadcastable(table) or is_broadcastable(probe) else _hot_key_hashes(probe, keys)
-    if hot:
+    is_hot = None if is_broadcastable(table) else hot_key_test(rows if skew_like is None else skew_like, keys)
+    if is_hot is not None:
         ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        key_hash = F.xxhash64(*(F.col(key).try_cast(probe.schema[key].dataType) for key in keys))
-        salts = F.when(key_hash.isin(hot), ways).otherwise(1).cast("bigint")
+        salts = F.when(is_hot, ways).otherwise(1).cast("bigint")
         rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
         table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append(_SALT)
     return _join(rows, table, keys, how, condition).drop(_SALT)
 
 
-def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether the optimizer's estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``rows``, which it takes from file sizes without running a job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys in a sample. Joins that share a DataFrame share one search of it."""
-    found = _searches.setdefault(rows, {})
-    if tuple(keys) not in found:
-        sampled = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-        hot = sampled.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION).orderBy(F.desc("count"))
-        found[tuple(keys)] = [row.key for row in hot.take(MAX_HOT_KEYS)]
-    return found[tuple(keys)]
-
-
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:
     """Join on ``keys`` and ``condition``, leaving the columns of ``rows`` in their order."""
     aliases = {key: f"_table_{key}" for key in keys}

@@ -1,6 +1,6 @@
 """Building marts into the warehouse: all of them, some of them, or as far as the checks allow."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
@@ -45,16 +45,18 @@ def refresh_marts(models: Models, warehouse: Warehouse, names: Iterable[str] = M
     warehouse.commit(*versions)
 
 
-def rebuild_from(models: Models, warehouse: Warehouse, name: str) -> list[str]:
-    """Replace the marts that depend on the source or model ``name``, itself included, and return their names.
+def rebuild(models: Models, warehouse: Warehouse, marts: Sequence[str]) -> None:
+    """Replace ``marts``. All others keep their files, and are read from them where a rebuilt mart needs them."""
+    current = [mart for mart in built_marts(warehouse) if mart not in marts]
+    refresh_marts(models.with_marts_of(warehouse, current), warehouse, marts)
 
-    All other marts keep their files, and are read from them where a rebuilt mart needs them.
-    """
+
+def rebuild_from(models: Models, warehouse: Warehouse, name: str) -> list[str]:
+    """Rebuild the marts that depend on the source or model ``name``, itself included, and return their names."""
     if name not in MODELS and name not in INPUTS:
         raise LookupError(f"There is no model or source called {name}.")
     stale = [model for model in downstream_of([name]) if model in MARTS]
-    current = [mart for mart in built_marts(warehouse) if mart not in stale]
-    refresh_marts(models.with_marts_of(warehouse, current), warehouse, stale)
+    rebuild(models, warehouse, stale)
     return stale
 
 

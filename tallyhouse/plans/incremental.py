@@ -50,10 +50,9 @@ class Batch:
 
 @dataclass(frozen=True)
 class IncrementalFact:
-    """A mart with a ``key``, and the function that recomputes what a batch affects, given the stored rows."""
+    """A mart, its sources, and the function that recomputes what a batch affects, given the stored rows."""
 
     name: str
-    key: str
     sources: tuple[str, ...]
     affected_rows: Callable[[Batch, DataFrame], DataFrame]
 
@@ -74,7 +73,7 @@ class IncrementalFact:
             version = stage_mart(Models(models.spark, batch.new, models.settings), warehouse, self.name)
         elif latest is not None:
             rows = self.affected_rows(batch, warehouse.read(table))
-            version = stage_upsert(warehouse, table, rows, [self.key], MODELS[self.name].partition_by)
+            version = stage_upsert(warehouse, table, rows, MODELS[self.name].key, MODELS[self.name].partition_by)
         else:
             return
         warehouse.commit(version.with_properties(ingested_through=latest and latest.isoformat()))
@@ -113,8 +112,6 @@ def _affected_lines(batch: Batch, _stored: DataFrame) -> DataFrame:
 
 
 ORDER_FACT = IncrementalFact(
-    "fct_orders", "order_id", ("raw_orders", "raw_order_items", "raw_payments", "raw_shipments"), _affected_orders
-)
-ORDER_LINE_FACT = IncrementalFact(
-    "fct_order_items", "order_item_id", ("raw_order_items", "raw_orders"), _affected_lines
+    "fct_orders", ("raw_orders", "raw_order_items", "raw_payments", "raw_shipments"), _affected_orders
 )
+ORDER_LINE_FACT = IncrementalFact("fct_order_items", ("raw_order_items", "raw_orders"), _affected_lines)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import GRAND_TOTAL, or_zero
 from tallyhouse.models.catalog import MODELS, Models, stored_name
 from tallyhouse.plans.build import built_marts
-from tallyhouse.quality.compare import fingerprint
+from tallyhouse.quality.compare import differences, fingerprint
 from tallyhouse.quality.suites import ALL_CHECKS
 from tallyhouse.session import run_concurrently, small_frame, union_all
 from tallyhouse.storage.warehouse import Warehouse
@@ -37,9 +37,9 @@ def table_sizes(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Each stored mart's number of rows and the sum of its control column."""
+    totals = {mart: or_zero(F.sum(CONTROL_COLUMNS[mart]), GRAND_TOTAL) for mart in built_marts(warehouse)}
     return union_all(
-        _summary(warehouse, stored_name(mart), or_zero(F.sum(column), GRAND_TOTAL).alias("control_total"))
-        for mart, column in CONTROL_COLUMNS.items()
+        _summary(warehouse, stored_name(mart), total.alias("control_total")) for mart, total in totals.items()
     )
 
 
@@ -83,6 +83,14 @@ def verify_marts(models: Models, warehouse: Warehouse) -> DataFrame:
     return small_frame(warehouse.spark, run_concurrently(warehouse.spark, compare, sides), columns)
 
 
+def unpublished_changes(warehouse: Warehouse, mart: str) -> DataFrame:
+    """The rows that publishing the built ``mart`` would add, remove or change, with every old and new value."""
+    published, built = warehouse.published().read(stored_name(mart)), warehouse.read(stored_name(mart))
+    key = MODELS[mart].key
+    shared = [column for column in built.columns if column in published.columns and column not in key]
+    return differences(published, built, key, {column: column for column in shared})
+
+
 def _summary(warehouse: Warehouse, name: str, *figures: Column) -> DataFrame:
     schema_name, table_name = name.split(".")
     labels = (F.lit(schema_name).alias("schema_name"), F.lit(table_name).alias("table_name"))

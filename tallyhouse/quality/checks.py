@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.catalog import Models
 from tallyhouse.operators.joins import lookup
+from tallyhouse.optimizer import is_broadcastable
+from tallyhouse.storage.scratch import materialize
 
 
 class Tables(Protocol):
@@ -91,28 +93,56 @@ class Between(RowCheck):
 
 
 @dataclass(frozen=True)
-class Unique(Check):
+class KeyCheck(Check):
+    """A rule that is decided by how many rows of one table or two have each value of the column."""
+
+    @property
+    def tables_read(self) -> tuple[str, ...]:
+        """The tables whose rows must be counted."""
+        return (self.table,)
+
+    @abstractmethod
+    def failures(self) -> Column:
+        """The number of failures, as an aggregate over one row per value with a count named after each table."""
+
+
+@dataclass(frozen=True)
+class Unique(KeyCheck):
     """No value occurs twice. Each repeated value counts as one failure, however often it occurs."""
 
     kind = "unique"
 
+    def failures(self) -> Column:
+        return F.count_if(F.col(self.table) > 1)
+
     def failing_rows(self, tables: Tables) -> DataFrame:
         rows = tables[self.table]
         repeated = rows.groupBy(self.column).agg(F.count("*").alias("_copies")).where("_copies > 1")
-        return lookup(rows, repeated.select(self.column), [self.column], "left_semi", spread_by=rows.columns)
+        return _rows_with(rows, repeated.select(self.column))
 
 
 @dataclass(frozen=True)
-class Relationship(Check):
+class Relationship(KeyCheck):
     """Every value also occurs in the column of the same name in the table ``parent``."""
 
     kind = "relationships"
     parent: str
 
+    @property
+    def tables_read(self) -> tuple[str, ...]:
+        return self.table, self.parent
+
+    def failures(self) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col(self.parent) == 0, F.col(self.table))))
+
     def failing_rows(self, tables: Tables) -> DataFrame:
         children = tables[self.table].where(F.isnotnull(self.column))
         parents = tables[self.parent].select(self.column)
-        return lookup(children, parents, [self.column], "left_anti", spread_by=children.columns)
+        if is_broadcastable(parents):
+            return children.join(parents, self.column, "left_anti").select(children.columns)
+        sides = parents.withColumn("_is_parent", F.lit(True)).union(children.select(self.column, F.lit(False)))
+        values = sides.groupBy(self.column).agg(F.bool_or("_is_parent").alias("_has_parent"))
+        return _rows_with(children, values.where("not _has_parent").select(self.column))
 
 
 @dataclass(frozen=True)
@@ -124,3 +154,8 @@ class Invariant(Check):
 
     def failing_rows(self, tables: Models) -> DataFrame:
         return tables.apply(self.find)
+
+
+def _rows_with(rows: DataFrame, bad_values: DataFrame) -> DataFrame:
+    """The values are stored first. If they prove few, as they usually do, the whole rows are never shuffled."""
+    return lookup(rows, materialize(bad_values), bad_values.columns, "left_semi", spread_by=rows.columns)

@@ -1,7 +1,7 @@
-"""Counting the failures of many checks with one Spark job per kind of check, not one per check."""
+"""Counting the failures of many checks with a few Spark jobs, in which each key column is shuffled once."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tallyhouse.quality.checks import Check, Invariant, Relationship, RowCheck, Tables, Unique
+from tallyhouse.optimizer import is_same_query
+from tallyhouse.quality.checks import Check, KeyCheck, Relationship, RowCheck, Tables, Unique
 from tallyhouse.session import run_concurrently, union_all
 
 Results = dict[Check, int]
@@ -19,90 +20,110 @@ def count_failures(checks: Sequence[Check], tables: Tables) -> Results:
     """Run all ``checks``, whatever the others find, and give each one's number of failures."""
     if not checks:
         return {}
-    counters = {RowCheck: _broken_rows, Unique: _repeats, Relationship: _orphans, Invariant: _violations}
-    jobs = []
-    for kind, counter in counters.items():
-        if of_kind := {number: check for number, check in enumerate(checks) if isinstance(check, kind)}:
-            jobs.append(counter(of_kind, tables))
-    counts = run_concurrently(jobs[0].sparkSession, DataFrame.collect, jobs)
-    found = {number: failures for rows in counts for number, failures in rows}
-    for number in found:
-        if isinstance(checks[number], Unique):
-            found[number] = _count_repeated_values(checks[number], tables)
-    return {check: found.get(number, 0) for number, check in enumerate(checks)}
-
-
-def linked_values(checks: dict[int, Relationship], tables: Tables) -> DataFrame:
-    """For each numbered ``check`` and key value: its number of ``children`` and whether it ``has_parent``.
+    linking_columns = {check.column for check in checks if isinstance(check, Relationship)}
+    jobs: dict[tuple[Callable[..., Results], str | None], list[Check]] = defaultdict(list)
+    for check in checks:
+        if isinstance(check, KeyCheck) and check.column in linking_columns:
+            jobs[_count_by_value, check.column].append(check)
+        elif isinstance(check, Unique):
+            jobs[_count_repeats, None].append(check)
+        else:
+            jobs[_count_broken_rows if isinstance(check, RowCheck) else _count_failing_rows, None].append(check)
+    spark = tables[checks[0].table].sparkSession
+    counted = run_concurrently(spark, lambda job: job[0](jobs[job], tables), jobs)
+    return reduce(or_, counted, dict.fromkeys(checks, 0))
+
+
+def rows_per_value(checks: Sequence[KeyCheck], tables: Tables) -> DataFrame:
+    """For checks on one key: each ``value`` of it, and its number of rows in a column for each table they read.
 
     Children and parents meet in one aggregation, which shrinks a hot key where it is read; a join would not.
     """
-    sides = union_all(
-        _key_values(tables[table], check.column).withColumns({"check": F.lit(number), "is_parent": F.lit(is_parent)})
-        for number, check in checks.items()
-        for table, is_parent in ((check.table, False), (check.parent, True))
+    sides = dict(enumerate(_distinct_columns(checks, tables)))
+    return (
+        union_all(values.withColumn("side", F.lit(side)) for side, (values, _) in sides.items())
+        .groupBy("value")
+        .agg(*(F.count_if(F.col("side") == side).alias(name) for side, (_, names) in sides.items() for name in names))
     )
-    return sides.groupBy("check", "number", "text").agg(
-        F.count_if(~F.col("is_parent")).alias("children"), F.bool_or("is_parent").alias("has_parent")
+
+
+def by_column(checks: Iterable[KeyCheck]) -> dict[str, list[KeyCheck]]:
+    """``checks`` grouped by the name of the key that they are about."""
+    groups = defaultdict(list)
+    for check in checks:
+        groups[check.column].append(check)
+    return groups
+
+
+def _count_by_value(checks: Sequence[KeyCheck], tables: Tables) -> Results:
+    counts = rows_per_value(checks, tables).agg(*(check.failures() for check in checks)).first()
+    return dict(zip(checks, counts, strict=True))
+
+
+def _count_repeats(checks: Sequence[Unique], tables: Tables) -> Results:
+    """Uniqueness of keys that nothing links to, settled without shuffling every key. Only failures are counted."""
+    columns = [
+        (values, [Unique(name, column) for name in names])
+        for column, on_column in by_column(checks).items()
+        for values, names in _distinct_columns(on_column, tables)
+    ]
+    repeating = (
+        union_all(_as_bits(values, number) for number, (values, _) in enumerate(columns))
+        .groupBy("number", "word", "text")
+        .agg((F.count("*") > F.bit_count(F.bit_or("bit"))).alias("has_repeat"))
+        .where("has_repeat")
+        .select("number")
+        .distinct()
     )
+    return reduce(or_, (_count_by_value(columns[number][1], tables) for (number,) in repeating.collect()), {})
+
+
+def _as_bits(values: DataFrame, number: int) -> DataFrame:
+    """Each integer as one ``bit`` in a ``word`` of 64 neighbours, and any other value as a word by itself.
+
+    Serial ids thus shrink up to 64-fold where they are read. A word with more rows than bits holds a repeat.
+    """
+    if isinstance(values.schema["value"].dataType, IntegralType):
+        columns = ("shiftright(bigint(value), 6) as word", "'' as text", "shiftleft(1L, int(value & 63)) as bit")
+    else:
+        columns = ("0L as word", "string(value) as text", "1L as bit")
+    return values.selectExpr(f"{number} as number", *columns)
 
 
-def _broken_rows(checks: dict[int, RowCheck], tables: Tables) -> DataFrame:
+def _count_broken_rows(checks: Sequence[RowCheck], tables: Tables) -> Results:
     """One scan per table. Its filter reaches the files, whose statistics rule out clean row groups unread."""
     rules_by_table: dict[str, dict[int, Column]] = defaultdict(dict)
-    for number, check in checks.items():
+    for number, check in enumerate(checks):
         rules_by_table[check.table][number] = check.is_broken()
     breaches = union_all(
         tables[table]
         .where(reduce(or_, rules.values()))
-        .select(F.explode(F.array(*(F.when(broken, number) for number, broken in rules.items()))).alias("check"))
+        .select(F.explode(F.array(*(F.when(broken, number) for number, broken in rules.items()))).alias("number"))
         for table, rules in rules_by_table.items()
     )
-    return breaches.where(F.isnotnull("check")).groupBy("check").count()
+    return _tally(checks, breaches.where(F.isnotnull("number")))
 
 
-def _repeats(checks: dict[int, Unique], tables: Tables) -> DataFrame:
-    """The uniqueness checks that fail, found without shuffling every key.
+def _count_failing_rows(checks: Sequence[Check], tables: Tables) -> Results:
+    rows = (check.failing_rows(tables).select(F.lit(number).alias("number")) for number, check in enumerate(checks))
+    return _tally(checks, union_all(rows))
 
-    An integer key becomes one bit in a word of 64 neighbouring ids, so serial ids shrink up to 64-fold where
-    they are read. A word with more rows than bits holds a repeat. Any other key is a word by itself.
-    """
-
-    def words(number: int, check: Unique) -> DataFrame:
-        return _key_values(tables[check.table], check.column).select(
-            F.lit(number).alias("check"),
-            F.shiftright("number", 6).alias("word"),
-            "text",
-            F.expr("shiftleft(1L, int(coalesce(number, 0) & 63))").alias("bit"),
-        )
-
-    return (
-        union_all(words(number, check) for number, check in checks.items())
-        .groupBy("check", "word", "text")
-        .agg((F.count("*") > F.bit_count(F.bit_or("bit"))).alias("has_repeat"))
-        .where("has_repeat")
-        .groupBy("check")
-        .count()
-    )
 
+def _tally(checks: Sequence[Check], breaches: DataFrame) -> Results:
+    return {checks[number]: failures for number, failures in breaches.groupBy("number").count().collect()}
 
-def _count_repeated_values(check: Unique, tables: Tables) -> int:
-    return _key_values(tables[check.table], check.column).groupBy("number", "text").count().where("count > 1").count()
 
+def _distinct_columns(checks: Sequence[KeyCheck], tables: Tables) -> list[tuple[DataFrame, list[str]]]:
+    """The non-null values that checks on one key read, each with the tables that have exactly those.
 
-def _orphans(checks: dict[int, Relationship], tables: Tables) -> DataFrame:
-    return linked_values(checks, tables).where(~F.col("has_parent")).groupBy("check").agg(F.sum("children"))
-
-
-def _violations(checks: dict[int, Invariant], tables: Tables) -> DataFrame:
-    rows = (check.failing_rows(tables).select(F.lit(number).alias("check")) for number, check in checks.items())
-    return union_all(rows).groupBy("check").count()
-
-
-def _key_values(rows: DataFrame, column: str) -> DataFrame:
-    """A column's non-null values in a shape that keys of all types share: as ``number`` or as ``text``."""
-    is_integer = isinstance(rows.schema[column].dataType, IntegralType)
-    number, text = (F.col(column), F.lit(None)) if is_integer else (F.lit(None), F.col(column))
-    return rows.where(F.isnotnull(column)).select(
-        number.cast("bigint").alias("number"), text.cast("string").alias("text")
-    )
+    A view that hands its source's key on unchanged is the same query to Spark, so one scan answers for both.
+    """
+    column = checks[0].column
+    found: list[tuple[DataFrame, list[str]]] = []
+    for name in dict.fromkeys(name for check in checks for name in check.tables_read):
+        values = tables[name].select(F.col(column).alias("value")).where("value is not null")
+        if sharers := next((names for known, names in found if is_same_query(known, values)), None):
+            sharers.append(name)
+        else:
+            found.append((values, [name]))
+    return found

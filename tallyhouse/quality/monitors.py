@@ -1,15 +1,15 @@
 """Reports on the health of the sources and marts that inform people but do not block a publication."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import GRAND_TOTAL, or_zero, ratio
 from tallyhouse.functions.times import HOUR, instant, micros_between, month_of
 from tallyhouse.operators.intervals import fill_days
 from tallyhouse.quality.checks import Relationship, Tables
-from tallyhouse.quality.counting import linked_values
+from tallyhouse.quality.counting import by_column, rows_per_value
 from tallyhouse.quality.suites import SOURCE
-from tallyhouse.session import small_frame, union_all
+from tallyhouse.session import union_all
 from tallyhouse.settings import Settings
 from tallyhouse.sources.schemas import INGESTED_AT, RAW_TABLES
 
@@ -24,6 +24,17 @@ UNGATED_LINKS = (
     Relationship("raw_web_events", "order_id", "raw_orders"),
 )
 
+# The model in which each source's rows end up, and its column that counts them; without one, a row is a row.
+ROW_DESTINATIONS = {
+    "raw_customers": ("dim_customers", None),
+    "raw_products": ("dim_products", None),
+    "raw_orders": ("fct_orders", None),
+    "raw_order_items": ("fct_order_items", None),
+    "raw_payments": ("fct_payments_summary", "attempt_count"),
+    "raw_web_sessions": ("fct_funnel_daily", "sessions"),
+    "raw_web_events": ("int_session_funnel", "event_count"),
+}
+
 
 def freshness(tables: Tables, settings: Settings) -> DataFrame:
     """Each source's size and the age of its newest row, rated pass, warn or error. An empty source is an error."""
@@ -69,29 +80,51 @@ def load_volumes(tables: Tables, settings: Settings, days: int = 28, factor: int
     return daily.withColumn("usual_rows", F.avg(landed).over(before)).withColumn("status", status)
 
 
-def link_health(spark: SparkSession, tables: Tables) -> DataFrame:
+def link_health(tables: Tables) -> DataFrame:
     """For every link between two sources: the rows that use it, the orphans among them and the keys they miss.
 
     Many orphans of few keys point to deleted parents; about as many keys as orphans, to a load that was cut short.
     """
     gated = [check for check in SOURCE if isinstance(check, Relationship)]
-    links = dict(enumerate([*gated, *UNGATED_LINKS]))
-    names = small_frame(
-        spark,
-        [(number, link.table, link.column, link.parent, link in gated) for number, link in links.items()],
-        "check int, table_name string, column_name string, parent_table string, is_gated boolean",
+
+    def figures(link: Relationship) -> Column:
+        return F.struct(
+            F.lit(link.table).alias("table_name"),
+            F.lit(link.column).alias("column_name"),
+            F.lit(link.parent).alias("parent_table"),
+            F.lit(link in gated).alias("is_gated"),
+            F.zeroifnull(F.sum(link.table)).alias("linked_rows"),
+            link.failures().alias("orphan_rows"),
+            F.count_if((F.col(link.table) > 0) & (F.col(link.parent) == 0)).alias("missing_keys"),
+        )
+
+    health = union_all(
+        rows_per_value(links, tables).agg(F.array(*map(figures, links)).alias("links")).select(F.inline("links"))
+        for links in by_column([*gated, *UNGATED_LINKS]).values()
     )
-    is_missing = ~F.col("has_parent")
-    figures = {
-        "linked_rows": F.sum("children"),
-        "orphan_rows": F.sum(F.when(is_missing, F.col("children"))),
-        "missing_keys": F.count_if(is_missing),
-    }
-    counts = linked_values(links, tables).groupBy("check").agg(*(count.alias(name) for name, count in figures.items()))
-    health = names.join(counts, "check", "left").drop("check").fillna(0)
     return health.withColumn("orphan_share", ratio("orphan_rows", "linked_rows"))
 
 
+def row_counts(tables: Tables) -> DataFrame:
+    """Each source's rows beside those that its model accounts for.
+
+    Only lines of unknown orders and events of unknown sessions should be lost. Any other loss means a stale mart
+    or a wrong join, and a negative loss a join that multiplies rows.
+    """
+    counts = []
+    for source, (model, counter) in ROW_DESTINATIONS.items():
+        names = (F.lit(source).alias("table_name"), F.lit(model).alias("model_name"))
+        accounted = F.zeroifnull(F.sum(counter)) if counter else F.count("*")
+        counts.append(tables[source].agg(*names, F.count("*").alias("source_rows"), F.lit(0).alias("model_rows")))
+        counts.append(tables[model].agg(*names, F.lit(0).alias("source_rows"), accounted.alias("model_rows")))
+    return (
+        union_all(counts)
+        .groupBy("table_name", "model_name")
+        .agg(*(F.sum(side).alias(side) for side in ("source_rows", "model_rows")))
+        .withColumn("rows_lost", F.col("source_rows") - F.col("model_rows"))
+    )
+
+
 def revenue_agreement(
     fct_orders: DataFrame,
     fct_revenue_daily: DataFrame,

@@ -88,6 +88,11 @@ def dq_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models.over(spark, data_dir).apply(monitors.link_health)
 
 
+def dq_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's rows beside those that reach its model."""
+    return Models.over(spark, data_dir).apply(monitors.row_counts)
+
+
 def dq_revenue_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue as each of four marts states it."""
     return Models.over(spark, data_dir).apply(monitors.revenue_agreement)

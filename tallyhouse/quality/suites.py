@@ -165,3 +165,8 @@ INVARIANTS = [
 SUITES = {"source": SOURCE, "staging": STAGING, "core": CORE, "reporting": REPORTING, "invariants": INVARIANTS}
 
 ALL_CHECKS = [check for suite in SUITES.values() for check in suite]
+
+
+def select_checks(selector: str) -> list[Check]:
+    """The check called ``selector``, or all checks on the table or of the kind that it names."""
+    return [check for check in ALL_CHECKS if selector in (check.name, check.table, check.kind)]

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.settings import DEFAULTS
-from tallyhouse.sources.extracts import MergedTable
 from tallyhouse.sources.formats import read_input
 from tallyhouse.sources.landing import land_sources, load_report
+from tallyhouse.sources.merging import MergedTable
 from tallyhouse.sources.schemas import CUSTOMER_EXTRACTS, CUSTOMERS
 from tallyhouse.storage.warehouse import Warehouse
 

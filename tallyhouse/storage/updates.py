@@ -1,6 +1,6 @@
 """Changing part of a time-partitioned table. Periods that a change does not touch keep their files."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ MAX_FOLDERS_PER_PERIOD = 32
 
 def parts_in(rows: DataFrame, part: Column) -> set[str]:
     """The names of the table parts that ``rows`` fall into: at most one per day of the calendar or range of ids."""
-    return {name for (name,) in rows.select(part).distinct().collect()}
+    return {str(name) for (name,) in rows.select(part).distinct().collect()}
 
 
 def stage_append(warehouse: Warehouse, name: str, rows: DataFrame, partition_by: str) -> TableVersion:
@@ -34,7 +34,8 @@ def stage_upsert(
     with materialized(rows) as changes:
         # Unless the key fixes the period, a corrected row may be leaving another period, which must be found.
         old = changes if partition_by in keys else warehouse.load(stored).join(changes, list(keys), "left_semi")
-        return stage_change(warehouse, stored, add=changes, remove=old, keys=keys)
+        periods = parts_in(old, stored.period)
+        return stage_change(warehouse, stored, add=changes, remove=changes.select(*keys), from_periods=periods)
 
 
 def stage_change(
@@ -43,18 +44,17 @@ def stage_change(
     *,
     add: DataFrame,
     remove: DataFrame | None = None,
-    keys: Sequence[str] = (),
+    from_periods: Iterable[str] = (),
 ) -> TableVersion:
-    """``stored`` without the rows ``remove``, matched on ``keys``, and with the rows ``add``.
+    """``stored`` with the rows ``add``, and without those in ``from_periods`` that match a row of ``remove``.
 
     A period that only gains rows gains a folder. It is rewritten when it loses rows, or when many small
     changes have left it in pieces.
     """
-    rewritten = {period for period, folders in stored.parts.items() if len(folders) >= MAX_FOLDERS_PER_PERIOD}
-    if remove is not None:
-        rewritten |= parts_in(remove, stored.period)
+    in_pieces = {period for period, folders in stored.parts.items() if len(folders) >= MAX_FOLDERS_PER_PERIOD}
+    rewritten = in_pieces.union(from_periods)
     kept = warehouse.load(stored, rewritten)
     if remove is not None:
-        kept = kept.join(remove.select(*keys), list(keys), "left_anti")
+        kept = kept.join(remove, remove.columns, "left_anti")
     rows = kept.unionByName(add).select(*stored.schema.names)
     return warehouse.stage_partitioned(stored.name, rows, stored.partition_by).on_top_of(stored, dropping=rewritten)

@@ -19,13 +19,20 @@ def register_views(warehouse: Warehouse) -> None:
         spark.sql(f"create or replace view {name} ({columns}) comment {description} as {_scan(warehouse, version)}")
 
 
+def register_session_views(warehouse: Warehouse) -> None:
+    """Make each table readable under its bare name in this session only, so that no dashboard is affected."""
+    for name in warehouse.tables:
+        warehouse.read(name).createOrReplaceTempView(name.split(".")[1])
+
+
 def _scan(warehouse: Warehouse, version: TableVersion) -> str:
     folders = ",".join(folder for folders in version.parts.values() for folder in folders)
     if not folders:
         nulls = (f"cast(null as {column.dataType.simpleString()}) as `{column.name}`" for column in version.schema)
         return f"select {', '.join(nulls)} where false"
     columns = ", ".join(f"`{name}`" for name in version.schema.names)
-    return f"select {columns} from {version.file_format}.`{warehouse.root}/{{{folders}}}`"
+    home = _literal(f"{warehouse.root}/{version.home}")
+    return f"select {columns} from {version.file_format}.`{warehouse.root}/{{{folders}}}` with (basePath = {home})"
 
 
 def _literal(text: str) -> str:

@@ -1,7 +1,7 @@
 """Tables as folders of files, switched from one version to the next all at once.
 
 Spark's overwrite mode deletes a table before it writes the new one, and covers one table at a time. Here every
-write goes to a new folder, ``<root>/<schema>/<table>/<write id>``, and shows only once a small manifest names
+write goes to a new folder, ``<root>/<schema>/<table>/write=<id>``, and shows only once a small manifest names
 it. A job that stops halfway therefore changes nothing, and several tables can change together.
 
 There are two series of manifests: ``built`` is what the jobs last wrote, ``published`` what last passed the checks.
@@ -16,14 +16,14 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from tallyhouse.session import small_frame
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.scratch import scratch_folder
 
 FORMATS = ("parquet", "orc")
-PERIOD_PATTERNS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
+GRAINS = ("year", "month", "day")
 WHOLE_TABLE = "all"
 COMMIT_ATTEMPTS = 10
 
@@ -47,14 +47,20 @@ class TableVersion:
         """The table's columns with their types and descriptions."""
         return StructType.fromJson(self.columns)
 
+    @property
+    def home(self) -> str:
+        """The folder, below the warehouse's root, that holds every write of the table."""
+        return self.name.replace(".", "/")
+
     @property
     def period(self) -> Column:
-        """For a partitioned table, the name of the part that a row belongs to."""
+        """For a partitioned table, the part that a row belongs to."""
         return self.period_of(F.col(self.partition_by))
 
     def period_of(self, moment: Column) -> Column:
-        """For a partitioned table, the name of the part that covers ``moment``."""
-        return F.date_format(F.to_date(moment), PERIOD_PATTERNS[self.grain])
+        """For a partitioned table, the first day of the period that covers ``moment``; it names that part."""
+        day = F.to_date(moment)
+        return day if self.grain == "day" else F.trunc(day, self.grain)
 
     def with_properties(self, **properties: Any) -> "TableVersion":
         """This version with facts, such as a progress mark, that are committed together with its rows."""
@@ -87,8 +93,8 @@ class Warehouse:
     ):
         if file_format not in FORMATS:
             raise ValueError(f"Unknown storage format {file_format!r}; choose from {FORMATS}.")
-        if grain not in PERIOD_PATTERNS:
-            raise ValueError(f"Unknown partition grain {grain!r}; choose from {tuple(PERIOD_PATTERNS)}.")
+        if grain not in GRAINS:
+            raise ValueError(f"Unknown partition grain {grain!r}; choose from {GRAINS}.")
         self.spark = spark
         self.root = root.rstrip("/")
         self.file_format = file_format
@@ -114,7 +120,10 @@ class Warehouse:
         paths = [f"{self.root}/{folder}" for part in chosen for folder in version.parts.get(part, [])]
         if not paths:
             return small_frame(self.spark, [], version.schema)
-        return self.spark.read.format(version.file_format).schema(version.schema).load(paths)
+        reader = self.spark.read.format(version.file_format).schema(version.schema)
+        if version.grain != "day":
+            return reader.load(paths)
+        return reader.load(paths, basePath=f"{self.root}/{version.home}").to(version.schema)
 
     def stage(self, name: str, rows: DataFrame, part: str = WHOLE_TABLE) -> TableVersion:
         """Write ``rows`` as one part of a new version, which nobody sees until it is committed."""
@@ -125,18 +134,21 @@ class Warehouse:
     def stage_parts(self, name: str, rows: DataFrame, part: Column) -> TableVersion:
         """Like ``stage``, with each row going to the part that the expression ``part`` names."""
         version, folder = self._new_version(name, rows)
-        return self._write_parts(version, folder, rows.withColumn(_PART, part))
+        return self._write_parts(version, folder, rows.withColumn(_PART, part), _PART)
 
     def stage_partitioned(self, name: str, rows: DataFrame, partition_by: str) -> TableVersion:
         """Like ``stage``, with one part for each period of the date or time column ``partition_by``.
 
         Rebalancing gives a quiet period one file and spreads a busy one over many tasks. Files are sorted
-        by time, so a date filter skips row groups inside a period as well.
+        by time, so a date filter skips their row groups. Where a part is exactly one value of a date column,
+        that column names the folders, and a filter on it skips them without opening a file.
         """
         version, folder = self._new_version(name, rows)
         version = replace(version, partition_by=partition_by, grain=self.grain)
+        if self.grain == "day" and rows.schema[partition_by].dataType == DateType():
+            return self._write_parts(version, folder, rows.hint("rebalance", partition_by), partition_by)
         by_period = rows.withColumn(_PART, version.period).hint("rebalance", _PART)
-        return self._write_parts(version, folder, by_period.sortWithinPartitions(_PART, partition_by))
+        return self._write_parts(version, folder, by_period.sortWithinPartitions(_PART, partition_by), _PART)
 
     def extendable(self, name: str) -> TableVersion | None:
         """The committed version of a table that is about to be added to, or None if there is none yet."""
@@ -178,18 +190,17 @@ class Warehouse:
             for folders in version.parts.values()
             for folder in folders
         }
-        homes = sorted(name.replace(".", "/") for name in self.tables)
+        homes = sorted(version.home for version in self.tables.values())
         written = [f"{home}/{write}" for home in homes for write in Folder(self.spark, f"{self.root}/{home}").names()]
         return [f"{self.root}/{folder}" for folder in written if folder not in in_use]
 
     def _new_version(self, name: str, rows: DataFrame) -> tuple[TableVersion, str]:
-        schema_name, table_name = name.split(".")
         version = TableVersion(name, rows.schema.toNullable().jsonValue(), self.file_format, parts={})
-        return version, f"{schema_name}/{table_name}/{uuid4().hex}"
+        return version, f"{version.home}/write={uuid4().hex}"
 
-    def _write_parts(self, version: TableVersion, folder: str, rows: DataFrame) -> TableVersion:
-        path, prefix = f"{self.root}/{folder}", f"{_PART}="
-        rows.write.format(version.file_format).partitionBy(_PART).save(path)
+    def _write_parts(self, version: TableVersion, folder: str, rows: DataFrame, column: str) -> TableVersion:
+        path, prefix = f"{self.root}/{folder}", f"{column}="
+        rows.write.format(version.file_format).partitionBy(column).save(path)
         written = [child for child in Folder(self.spark, path).names() if child.startswith(prefix)]
         return replace(version, parts={child.removeprefix(prefix): [f"{folder}/{child}"] for child in written})
 

@@ -9,9 +9,10 @@ from tallyhouse.functions.times import instant
 from tallyhouse.models.intermediate import FUNNEL_EVENTS, session_progress
 from tallyhouse.models.staging import stg_web_events
 from tallyhouse.operators.intervals import merge_intervals
+from tallyhouse.optimizer import is_broadcastable
 from tallyhouse.quality.monitors import EVENT_IDENTITY
 from tallyhouse.storage.scratch import materialized
-from tallyhouse.storage.updates import stage_append, stage_change
+from tallyhouse.storage.updates import parts_in, stage_append, stage_change
 from tallyhouse.storage.warehouse import TableVersion, Warehouse
 from tallyhouse.streaming.runner import follow
 
@@ -23,15 +24,17 @@ ACTIVITY_SPELLS = "live.activity_spells"
 def land_events(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
     """Land the cleaned clickstream, storing an event that was fired twice once, however late its copy comes.
 
-    Copies share their time, so a batch meets only the stored events of the days that it mentions. One aggregation
-    finds both the copies within the batch and those of stored events.
+    Copies share their time, so a batch meets only the stored events of the days that it mentions, and a small batch
+    only those of its very instants. One aggregation finds both the copies within the batch and those of stored events.
     """
 
     def stage(batch: DataFrame) -> list[TableVersion]:
         sightings = batch.withColumn("is_new", F.lit(True))
         if stored := warehouse.tables.get(LANDED_EVENTS):
             periods = dict(batch.select("event_date", stored.period).distinct().collect())
-            known = warehouse.load(stored, periods.values()).where(F.col("event_date").isin(list(periods)))
+            known = warehouse.load(stored, map(str, periods.values())).where(F.col("event_date").isin(list(periods)))
+            if is_broadcastable(times := batch.select("event_ts")):
+                known = known.join(times, "event_ts", "left_semi")
             sightings = sightings.unionByName(known.withColumn("is_new", F.lit(False)))
         distinct = sightings.groupBy("event_date", *EVENT_IDENTITY).agg(
             F.min("event_id").alias("event_id"), F.bool_and("is_new").alias("is_new")
@@ -95,7 +98,8 @@ def track_activity(events: DataFrame, warehouse: Warehouse, every: str | None =
             return [warehouse.stage_partitioned(ACTIVITY_SPELLS, merged(pieces), "spell_start")]
         with materialized(pieces) as new, materialized(_spells_near(warehouse.load(stored), new, gap)) as near:
             spells = merged(new.unionByName(near))
-            return [stage_change(warehouse, stored, add=spells, remove=near, keys=["session_id", "spell_start"])]
+            replaced, periods = near.select("session_id", "spell_start"), parts_in(near, stored.period)
+            return [stage_change(warehouse, stored, add=spells, remove=replaced, from_periods=periods)]
 
     follow(stg_web_events(events), warehouse, ACTIVITY_SPELLS, stage, every=every)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.analytics import attribution
-from tallyhouse.operators import cooccurrence, joins
+from tallyhouse.operators import cooccurrence, skew
 from tallyhouse.session import start_session
 from tallyhouse.storage.warehouse import Warehouse
 from tests.shops import TIDY_SHOP, write_awkward_shop, write_shop
@@ -34,8 +34,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Send small data down the routes of large data: nothing is broadcast, and a few rows make a key hot."""
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
     monkeypatch.setattr(cooccurrence, "BLOCK_ITEMS", 3)
     monkeypatch.setattr(attribution, "MAX_LISTED_SESSIONS", 3)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

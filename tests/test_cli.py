@@ -1,7 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import cli
+from tallyhouse.commands import ARCHIVES, CHECKS_FAILED, REPORTS
 from tallyhouse.models.catalog import MARTS, Models
+from tallyhouse.sources.formats import read_input
 from tallyhouse.sources.schemas import ORDERS
 from tallyhouse.storage.warehouse import Warehouse
 from tests.comparing import values
@@ -14,8 +17,8 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "start_session", lambda: spark)
 
 
-def run(warehouse: Warehouse, *arguments: str) -> int:
-    return cli.main([*arguments, "--warehouse", warehouse.root, "--run-time", "2025-05-01T07:00"])
+def run(warehouse: Warehouse, *arguments: str, at: str = "2025-05-01T07:00") -> int:
+    return cli.main([*arguments, "--warehouse", warehouse.root, "--run-time", at])
 
 
 def test_a_day_from_landing_to_dashboards(spark, tidy_shop, warehouse, tmp_path, capsys):
@@ -38,19 +41,57 @@ def test_the_exit_status_tells_bad_data(warehouse, tmp_path, capsys):
     shop = write_shop(tmp_path / "shop", **TIDY_SHOP | {"raw_shipments": [{"order_id": 99}]})
     assert run(warehouse, "check", "--source", shop, "--suite", "invariants") == 0
     orphans = "relationships_raw_shipments_order_id"
-    assert run(warehouse, "check", "--source", shop, "--only", orphans, "--store-failures") == cli.CHECKS_FAILED
+    assert run(warehouse, "check", "--source", shop, "--only", orphans, "--store-failures") == CHECKS_FAILED
     assert f"FAILED {orphans}: 1" in capsys.readouterr().out
     assert values(reopened(warehouse).read(f"audit.{orphans}"), "order_id") == [(99,)]
-    assert run(warehouse, "freshness", "--source", shop) == cli.CHECKS_FAILED
+    assert run(warehouse, "sql", f"select order_id + 1000 from {orphans}", "--unpublished") == 0
+    assert "1099" in capsys.readouterr().out
+    assert run(warehouse, "check", "--source", shop, "--only", "raw_shipments") == CHECKS_FAILED
+    assert "3 of 4 checks passed" in capsys.readouterr().out
+    assert run(warehouse, "freshness", "--source", shop) == CHECKS_FAILED
 
     twins = write_shop(tmp_path / "twins", raw_orders=[{"order_id": 1}, {"order_id": 1}])
-    assert run(warehouse, "land", "--source", twins) == cli.CHECKS_FAILED
+    assert run(warehouse, "land", "--source", twins) == CHECKS_FAILED
+
+
+def test_a_delivery_with_a_new_column_reaches_the_facts_and_shows_as_a_change(spark, tidy_shop, warehouse, tmp_path):
+    assert run(warehouse, "land", "--source", tidy_shop) == 0
+    assert run(warehouse, "update", "--grain", "day") == 0
+    reopened(warehouse).publish(["mart_core.fct_orders"])
+
+    delivery, changes = str(tmp_path / "delivery"), str(tmp_path / "changes")
+    earlier = {"order_id": F.lit(4).cast("long"), "order_ts": F.expr("order_ts - interval 1 day"), "gift": F.lit(True)}
+    read_input(spark, tidy_shop, "raw_orders").where("order_id = 1").withColumns(earlier).write.parquet(delivery)
+    for _ in range(2):
+        assert run(warehouse, "append", "raw_orders", delivery, at="2025-05-02T07:00") == 0
+    assert values(reopened(warehouse).read("raw.raw_orders"), "gift") == [(True,), (None,), (None,), (None,)]
+
+    assert run(warehouse, "update", "--grain", "day") == 0
+    assert run(warehouse, "compare", "fct_orders", "--output", changes) == 0
+    changed = values(spark.read.parquet(changes), "order_id", "difference", "new_customer_order_type")
+    assert changed == [(1, "changed", "repeat"), (4, "added", "new")]
+
+
+def test_a_report_takes_its_parameters_from_the_command_line(spark, tidy_shop, warehouse, tmp_path):
+    report = ("report", "top_products", "--source", tidy_shop, "--output", str(tmp_path / "top"))
+    assert run(warehouse, *report, "--set", "days=365", "--set", "top=1") == 0
+    assert values(spark.read.parquet(str(tmp_path / "top")), "sku", "revenue") == [("sku-1", 30)]
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    ["report top_products --set weeks=1", "report top_products --set days=many", "check --only raw_nothing"],
+)
+def test_wrong_arguments_are_refused_before_any_job_runs(warehouse, arguments):
+    with pytest.raises(SystemExit, match="2"):
+        run(warehouse, *arguments.split())
 
 
 def test_jobs_outside_the_daily_run(awkward_shop, warehouse, tmp_path):
     assert run(warehouse, "snapshot", "--backfill", "--source", awkward_shop) == 0
     assert run(warehouse, "merge", "--source", awkward_shop) == 0
     assert run(warehouse, "update", "--source", awkward_shop) == 0
+    assert run(warehouse, "build", "--only", "fct_revenue_daily", "--source", awkward_shop) == 0
     assert run(warehouse, "verify", "--source", awkward_shop) == 0
     write_rows(tmp_path / "feeds/raw_orders.parquet/0.parquet", ORDERS, TIDY_SHOP["raw_orders"])
     assert run(warehouse, "stream", "revenue", "--source", str(tmp_path / "feeds")) == 0
@@ -58,16 +99,17 @@ def test_jobs_outside_the_daily_run(awkward_shop, warehouse, tmp_path):
         "live.revenue_daily",
         "mart_core.fct_order_items",
         "mart_core.fct_orders",
+        "mart_finance.fct_revenue_daily",
         "raw.raw_customers_merged",
         "snapshots.scd2_customers",
         "snapshots.scd2_products",
     ]
 
 
-@pytest.mark.parametrize("name", cli.REPORTS)
+@pytest.mark.parametrize("name", REPORTS)
 def test_every_report_runs_on_an_empty_shop(spark, empty_shop, name):
     models = Models.over(spark, empty_shop)
-    for history, archive in cli.ARCHIVES.items():
+    for history, archive in ARCHIVES.items():
         models[history.name.split(".")[1]] = history.replay(models[archive.name])
     fixed_rows = {"monthly_books": 60, "funnel_waterfall": 5, "link_health": 10}
-    assert len(models.apply(cli.REPORTS[name]).collect()) == fixed_rows.get(name, 0)
+    assert len(models.apply(REPORTS[name]).collect()) == fixed_rows.get(name, 0)

@@ -17,6 +17,7 @@ from tallyhouse.operators.hierarchy import roll_up
 from tallyhouse.operators.intervals import fill_days, merge_intervals
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import with_position, with_previous, with_running_totals, with_tiles
+from tallyhouse.operators.skew import without_hot_copies
 from tallyhouse.session import small_frame
 from tests.comparing import assert_same, values
 
@@ -57,6 +58,11 @@ def test_a_lookup_refuses_joins_that_copying_would_falsify(skewed):
         lookup(skewed, skewed, ["key"], "full", spread_by=["id"])
 
 
+def test_only_the_copies_under_a_hot_key_are_thinned(spark, as_if_large):
+    rows = small_frame(spark, [(0, "a")] * 9 + [(0, None)] * 2 + [(1, "a"), (None, "a")] * 2, "key int, text string")
+    assert values(without_hot_copies(rows, ["key"])) == [(0, "a"), (0, None), *[(1, "a")] * 2, *[(None, "a")] * 2]
+
+
 def test_positions_count_through_all_slices(many_partitions, skewed):
     expected = skewed.withColumn("position", F.row_number().over(Window.orderBy(F.desc("key"), "id")) - 1)
     assert_same(with_position(skewed, [F.desc("key"), "id"]), expected)

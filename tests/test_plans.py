@@ -146,7 +146,7 @@ def test_an_update_resumes_from_its_mark_and_leaves_other_months_alone(spark, wa
     for fact in (ORDER_FACT, ORDER_LINE_FACT):
         fact.update(models, warehouse, landed_before=date(2025, 1, 15))
     assert values(warehouse.read("mart_core.fct_order_items"), "order_id") == [(2,)]
-    july = warehouse.tables["mart_core.fct_orders"].parts["2024-07"]
+    july = warehouse.tables["mart_core.fct_orders"].parts["2024-07-01"]
 
     with stopping_at_commit(1):
         ORDER_FACT.update(models, warehouse)
@@ -157,7 +157,7 @@ def test_an_update_resumes_from_its_mark_and_leaves_other_months_alone(spark, wa
     stored = values(warehouse.read("mart_core.fct_orders"), "order_id", "customer_order_type", "items_revenue")
     assert stored == [(1, "repeat", None), (2, "new", 7), (3, "new", 5)]
     assert values(warehouse.read("mart_core.fct_order_items"), "order_id") == [(2,), (3,)]
-    assert warehouse.tables["mart_core.fct_orders"].parts["2024-07"] == july
+    assert warehouse.tables["mart_core.fct_orders"].parts["2024-07-01"] == july
 
     current = warehouse.tables
     ORDER_FACT.update(models, warehouse)

@@ -8,7 +8,7 @@ from tallyhouse.models.catalog import Models
 from tallyhouse.quality import monitors, queries
 from tallyhouse.quality.checks import AcceptedValues, Between, NotNull, Relationship, Unique
 from tallyhouse.quality.compare import differences, fingerprint
-from tallyhouse.quality.counting import count_failures
+from tallyhouse.quality.counting import count_failures, rows_per_value
 from tallyhouse.quality.gate import audit_table, store_failures
 from tallyhouse.quality.suites import ALL_CHECKS, SUITES
 from tallyhouse.session import small_frame
@@ -29,6 +29,7 @@ STATEMENTS = {
     queries.dq_freshness: "freshness",
     queries.dq_load_volumes: "load_volumes",
     queries.dq_referential_integrity: "link_health",
+    queries.dq_row_counts: "row_counts",
     queries.dq_revenue_agreement: "revenue_agreement",
     queries.dq_duplicate_records: "duplicate_records",
     queries.dq_compare_builds: "restated_revenue",
@@ -82,6 +83,22 @@ def test_each_kind_of_check_counts_planted_failures(planted_tables):
     assert count_failures(list(PLANTED), planted_tables) == {check: count for check, (count, _) in PLANTED.items()}
 
 
+def test_keys_that_nothing_links_to_count_the_same_repeats(planted_tables):
+    checks = [check for check in PLANTED if isinstance(check, Unique)]
+    assert count_failures(checks, planted_tables) == {check: PLANTED[check][0] for check in checks}
+
+
+def test_a_view_shares_the_scan_of_its_source_only_if_it_keeps_the_key(spark, tidy_shop, capsys):
+    models = Models.over(spark, tidy_shop)
+    models["halved"] = models["stg_orders"].withColumn("order_id", F.expr("order_id div 2"))
+    checks = [Unique(table, "order_id") for table in ("raw_orders", "stg_orders", "int_orders_enriched", "halved")]
+    rows_per_value(checks, models).explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+    assert list(count_failures(checks, models).values()) == [0, 0, 0, 1]
+    links = [Relationship(table, "order_id", "raw_orders") for table in ("stg_orders", "halved")]
+    assert list(count_failures(checks + links, models).values()) == [0, 0, 0, 1, 0, 1]
+
+
 @pytest.mark.parametrize("check", PLANTED, ids=lambda check: check.name)
 def test_each_kind_of_check_lists_the_rows_that_break_it(as_if_large, planted_tables, check):
     assert [row for (row,) in values(check.failing_rows(planted_tables), "row")] == PLANTED[check][1]

@@ -54,7 +54,9 @@ def test_a_second_writer_of_one_table_is_refused(warehouse, sales):
     assert values(reopened(warehouse).read(SALES)) == [(1, JANUARY)]
 
 
-@pytest.mark.parametrize(("file_format", "grain", "part"), [("parquet", "day", "2025-01-10"), ("orc", "year", "2025")])
+@pytest.mark.parametrize(
+    ("file_format", "grain", "part"), [("parquet", "day", "2025-01-10"), ("orc", "year", "2025-01-01")]
+)
 def test_formats_and_grains(spark, tmp_path, sales, file_format, grain, part):
     warehouse = Warehouse(spark, str(tmp_path), file_format, grain)
     warehouse.commit(warehouse.stage_partitioned(SALES, sales((1, JANUARY)), "day"))
@@ -64,21 +66,38 @@ def test_formats_and_grains(spark, tmp_path, sales, file_format, grain, part):
         stage_append(Warehouse(spark, str(tmp_path)), SALES, sales((2, MARCH)), "day")
 
 
+def test_a_date_filter_never_opens_the_folders_of_other_days(spark, tmp_path, sales):
+    warehouse = Warehouse(spark, str(tmp_path), grain="day")
+    for batch in (sales((1, JANUARY), (2, FEBRUARY)), sales((3, JANUARY), (2, MARCH))):
+        rows = batch.select("day", "id").withMetadata("day", {"comment": "The day."})
+        warehouse.commit(stage_upsert(warehouse, SALES, rows, ["id"], "day"))
+    register_views(warehouse)
+    assert warehouse.read(SALES).schema == rows.schema
+    for table in (warehouse.read(SALES), spark.table(SALES)):
+        assert values(table) == [(JANUARY, 1), (JANUARY, 3), (MARCH, 2)]
+
+    (march,) = warehouse.tables[SALES].parts[str(MARCH)]
+    for file in (tmp_path / march).glob("*.parquet"):
+        file.write_text("ruined on purpose for this test")
+    for table in (warehouse.read(SALES), spark.table(SALES)):
+        assert values(table.where("day < '2025-03-01'"), "id") == [(1,), (3,)]
+
+
 def test_an_upsert_rewrites_only_the_periods_that_lose_rows(warehouse, sales):
     warehouse.commit(stage_append(warehouse, SALES, sales((1, JANUARY), (2, JANUARY), (3, FEBRUARY)), "day"))
     before = warehouse.tables[SALES].parts
     warehouse.commit(stage_upsert(warehouse, SALES, sales((1, MARCH), (4, FEBRUARY)), ["id"], "day"))
     after = warehouse.tables[SALES].parts
     assert values(warehouse.read(SALES)) == [(1, MARCH), (2, JANUARY), (3, FEBRUARY), (4, FEBRUARY)]
-    assert after["2025-01"] != before["2025-01"]
-    assert after["2025-02"][0] == before["2025-02"][0]
+    assert after["2025-01-01"] != before["2025-01-01"]
+    assert after["2025-02-01"][0] == before["2025-02-01"][0]
 
 
 def test_many_appends_to_a_period_are_compacted(warehouse, sales, monkeypatch):
     monkeypatch.setattr(updates, "MAX_FOLDERS_PER_PERIOD", 2)
     for number in range(3):
         warehouse.commit(stage_append(warehouse, SALES, sales((number, JANUARY)), "day"))
-    assert len(warehouse.tables[SALES].parts["2025-01"]) == 1
+    assert len(warehouse.tables[SALES].parts["2025-01-01"]) == 1
     assert values(warehouse.read(SALES), "id") == [(0,), (1,), (2,)]
 
 
