@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import or_zero
+from tallyhouse.functions.money import or_zero, total
 from tallyhouse.operators.intervals import fill_days
 from tallyhouse.settings import Settings
 
@@ -19,14 +19,13 @@ PRIOR_DAYS = 14
 def revenue_backtest(stg_orders: DataFrame, settings: Settings) -> DataFrame:
     """Each channel's revenue on each day of the last whole month, as forecast before it and as it turned out.
 
-    The forecast is a linear trend times factors for the weekday, the month of the year and the recent level,
-    each fitted to what the ones before it leave unexplained. A channel's series has one row per day.
+    The number of orders is forecast as a linear trend times factors for the weekday, the month of the year and
+    the recent level, each fitted to what the ones before it leave unexplained. It is priced at the channel's mean
+    order value, so that one huge order does not pass for a season. A channel's series has one row per day.
     """
     start, end = settings.month_start(1), settings.month_start() - timedelta(days=1)
     day = F.datediff("order_date", F.lit(start))
-    series = _daily_series(stg_orders, start, end).withColumn(
-        "known", F.when(day < 0, F.greatest(F.col("actual_revenue").cast("double"), F.lit(0.0)))
-    )
+    series = _daily_series(stg_orders, start, end).withColumn("known", F.when(day < 0, F.col("orders")))
 
     channel = Window.partitionBy("order_channel")
     history_days = F.count("known").over(channel)
@@ -36,13 +35,17 @@ def revenue_backtest(stg_orders: DataFrame, settings: Settings) -> DataFrame:
     series = series.withColumn("fit", F.greatest(F.col("mean") + slope * (day - midpoint), F.lit(0.0)))
     for like_days in (F.dayofweek("order_date"), F.month("order_date"), day >= -LEVEL_DAYS):
         series = series.withColumn("fit", F.col("fit") * _factor(like_days))
-    return series.where(day >= 0).select(
-        "order_date", "order_channel", "actual_revenue", F.col("fit").alias("forecast_revenue")
+    known_revenue = F.sum(F.when(day < 0, F.col("actual_revenue"))).over(channel).cast("double")
+    order_value = F.greatest(known_revenue / F.sum("known").over(channel), F.lit(0.0))
+    return (
+        series.withColumn("forecast_revenue", F.col("fit") * order_value)
+        .where(day >= 0)
+        .select("order_date", "order_channel", "actual_revenue", "forecast_revenue")
     )
 
 
 def _factor(like_days: Column) -> Column:
-    """Known revenue over fitted revenue on the channel's days that agree in ``like_days``."""
+    """Known orders over fitted orders on the channel's days that agree in ``like_days``."""
     alike = Window.partitionBy("order_channel", like_days)
     prior = F.col("mean") * PRIOR_DAYS
     known = F.zeroifnull(F.sum("known").over(alike))
@@ -51,12 +54,12 @@ def _factor(like_days: Column) -> Column:
 
 
 def _daily_series(orders: DataFrame, start: date, end: date) -> DataFrame:
-    """For each channel that sold before ``start``, its revenue on every day from its first sale to ``end``."""
-    completed = orders.where("is_completed")
-    sales = completed.groupBy("order_channel", "order_date").agg(F.sum("gross_amount").alias("revenue"))
+    """For each channel that sold before ``start``, its sales on every day from its first sale to ``end``."""
+    figures = F.struct(F.count("*").alias("orders"), total("gross_amount").alias("revenue"))
+    daily = orders.where("is_completed").groupBy("order_channel", "order_date").agg(figures.alias("sales"))
     return (
-        fill_days(sales, "order_channel", "order_date", "revenue", through=end)
+        fill_days(daily, "order_channel", "order_date", "sales", through=end)
         .withColumn("opened", F.min("order_date").over(Window.partitionBy("order_channel")))
         .where(F.col("opened") < start)
-        .select("order_channel", "order_date", or_zero("revenue").alias("actual_revenue"))
+        .withColumns({"orders": F.zeroifnull("sales.orders"), "actual_revenue": or_zero("sales.revenue")})
     )

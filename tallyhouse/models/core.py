@@ -116,7 +116,7 @@ def dim_products(
         F.col("last_sold_at"), instant(settings.as_of), bands, older="dead_inventory", never="never_sold"
     )
     return (
-        stg_products.join(category_rollup(stg_categories), "category_id", "left")
+        lookup(stg_products, category_rollup(stg_categories), ["category_id"], "left", spread_by=["product_id"])
         .join(sales, "product_id", "left")
         .select(
             "product_id",

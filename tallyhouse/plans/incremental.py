@@ -1,8 +1,9 @@
 """Keeping the two large facts current by recomputing only the rows that newly landed data affects.
 
-Each fact stores a mark: the latest ``_ingested_at`` that it has taken in. Rows and mark are committed together,
-so a stopped update is repeated from the mark and a repeated update finds nothing to do. The affected rows are
-computed by the same model functions as a full build, which is what keeps the two equal.
+A fact stores a mark for each source: the latest ``_ingested_at`` that it has taken in. So a source whose load
+trails the others loses nothing. Rows and marks are committed together; a stopped update is repeated from the
+marks, and a repeated update finds nothing to do. The affected rows are computed by the same model functions as
+a full build, which is what keeps the two equal.
 
 This suits sources that add rows, or land a changed row again under a new stamp. A row that a source deletes
 leaves no trace to follow; that takes a full refresh.
@@ -12,7 +13,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant
@@ -29,23 +30,29 @@ from tallyhouse.storage.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Batch:
-    """The source rows that have ``arrived`` so far, and the ``mark`` after which they are new."""
+    """The source rows that have ``arrived`` so far, and the ``marks`` after which they are new."""
 
     arrived: Mapping[str, DataFrame]
-    mark: datetime | None
+    marks: Mapping[str, datetime]
 
     def new(self, source: str) -> DataFrame:
         """The rows of ``source`` that the fact has not taken in."""
-        rows = self.arrived[source]
-        return rows if self.mark is None else rows.where(F.col(INGESTED_AT) > instant(self.mark))
+        return self.arrived[source].where(self._is_new(source))
 
     def earlier(self, source: str) -> DataFrame:
-        """The rows of ``source`` that had landed by the mark."""
-        return self.arrived[source].where(F.col(INGESTED_AT) <= instant(self.mark))
+        """The rows of ``source`` that had landed by its mark."""
+        return self.arrived[source].where(~self._is_new(source))
 
     def new_values(self, column: str) -> DataFrame:
-        """A column that all sources share, from all of their new rows."""
-        return union_all(self.new(source).select(column) for source in self.arrived)
+        """A column that all sources share, from all of their new rows, beside the name of its ``source``."""
+        return union_all(self.new(source).select(F.lit(source).alias("source"), column) for source in self.arrived)
+
+    def new_marks(self) -> dict[str, datetime]:
+        """The latest load time of each source that has new rows."""
+        return dict(self.new_values(INGESTED_AT).groupBy("source").agg(F.max(INGESTED_AT)).collect())
+
+    def _is_new(self, source: str) -> Column:
+        return F.col(INGESTED_AT) > instant(self.marks[source]) if source in self.marks else F.lit(True)
 
 
 @dataclass(frozen=True)
@@ -56,32 +63,33 @@ class IncrementalFact:
     sources: tuple[str, ...]
     affected_rows: Callable[[Batch, DataFrame], DataFrame]
 
-    def mark(self, warehouse: Warehouse) -> datetime | None:
-        """The latest load time that the stored fact has taken in, or None if it has to be built in full."""
+    def marks(self, warehouse: Warehouse) -> dict[str, datetime]:
+        """The latest load time of each source that the stored fact has taken in. Without any it is built in full."""
         stored = warehouse.tables.get(stored_name(self.name))
-        mark = stored and stored.properties.get("ingested_through")
-        return datetime.fromisoformat(mark) if mark else None
+        marks = stored.properties.get("ingested_through", {}) if stored else {}
+        return {source: datetime.fromisoformat(mark) for source, mark in marks.items()}
 
     def update(self, models: Models, warehouse: Warehouse, landed_before: date | datetime | None = None) -> None:
-        """Take in the source rows that landed after the mark and, if given, before ``landed_before``."""
+        """Take in the source rows that landed after the marks and, if given, before ``landed_before``."""
         in_time = F.lit(True) if landed_before is None else F.col(INGESTED_AT) < instant(landed_before)
-        batch = Batch({source: models[source].where(in_time) for source in self.sources}, self.mark(warehouse))
-        (latest,) = batch.new_values(INGESTED_AT).agg(F.max(INGESTED_AT)).first()
+        batch = Batch({source: models[source].where(in_time) for source in self.sources}, self.marks(warehouse))
+        new_marks = batch.new_marks()
 
-        table = stored_name(self.name)
-        if batch.mark is None:
+        model, table = MODELS[self.name], stored_name(self.name)
+        if not batch.marks:
             version = stage_mart(Models(models.spark, batch.new, models.settings), warehouse, self.name)
-        elif latest is not None:
+        elif new_marks:
             rows = self.affected_rows(batch, warehouse.read(table))
-            version = stage_upsert(warehouse, table, rows, MODELS[self.name].key, MODELS[self.name].partition_by)
+            version = stage_upsert(warehouse, table, rows, model.key, model.partition_by)
         else:
             return
-        warehouse.commit(version.with_properties(ingested_through=latest and latest.isoformat()))
+        marks = {source: mark.isoformat() for source, mark in {**batch.marks, **new_marks}.items()}
+        warehouse.commit(version.with_properties(ingested_through=marks))
 
 
 def _affected_orders(batch: Batch, stored: DataFrame) -> DataFrame:
     """Orders that a new row names, and stored orders that turn new or repeat as their customer's first day moves."""
-    orders, named = batch.arrived["raw_orders"], batch.new_values("order_id").distinct()
+    orders, named = batch.arrived["raw_orders"], batch.new_values("order_id").drop("source").distinct()
     owners = stored.join(named, "order_id", "left_semi").select("customer_id")
     customers = materialize(owners.union(batch.new("raw_orders").select("customer_id")).distinct())
 

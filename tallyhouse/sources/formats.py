@@ -44,7 +44,10 @@ def read_files(spark: SparkSession, path: str, schema: StructType, file_format:
 
 
 def export_files(rows: DataFrame, path: str, file_format: str) -> None:
-    """Write ``rows`` to the new folder ``path`` in a form that ``read_files`` gives back exactly."""
+    """Write ``rows`` to the new folder ``path`` in a form that ``read_files`` gives back exactly.
+
+    The one exception is the NUL character, which does not always survive CSV.
+    """
     rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {})).save(path)
 
 

@@ -1,6 +1,7 @@
 """Changing part of a time-partitioned table. Periods that a change does not touch keep their files."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.storage.scratch import materialized
 from tallyhouse.storage.warehouse import TableVersion, Warehouse
 
-MAX_FOLDERS_PER_PERIOD = 32
+MAX_LOOSE_FOLDERS = 32
 
 
 def parts_in(rows: DataFrame, part: Column) -> set[str]:
@@ -16,6 +17,13 @@ def parts_in(rows: DataFrame, part: Column) -> set[str]:
     return {str(name) for (name,) in rows.select(part).distinct().collect()}
 
 
+def rows_on_days(warehouse: Warehouse, stored: TableVersion, days: DataFrame) -> DataFrame:
+    """The rows of a partitioned table that fall on ``days``, a column of dates. No other period is opened."""
+    periods = dict(days.toDF("day").select("day", stored.period_of(F.col("day"))).distinct().collect())
+    rows = warehouse.load(stored, map(str, periods.values()))
+    return rows.where(F.to_date(stored.partition_by).isin(list(periods)))
+
+
 def stage_append(warehouse: Warehouse, name: str, rows: DataFrame, partition_by: str) -> TableVersion:
     """The table with ``rows`` added."""
     stored = warehouse.extendable(name)
@@ -44,17 +52,21 @@ def stage_change(
     *,
     add: DataFrame,
     remove: DataFrame | None = None,
-    from_periods: Iterable[str] = (),
+    from_periods: Collection[str] = (),
 ) -> TableVersion:
     """``stored`` with the rows ``add``, and without those in ``from_periods`` that match a row of ``remove``.
 
-    A period that only gains rows gains a folder. It is rewritten when it loses rows, or when many small
-    changes have left it in pieces.
+    A period that loses rows is rewritten. One that only gains rows gains a loose folder. Many loose folders are
+    merged into one, which is then left alone, so a row that a stream appends is written at most twice.
     """
-    in_pieces = {period for period, folders in stored.parts.items() if len(folders) >= MAX_FOLDERS_PER_PERIOD}
-    rewritten = in_pieces.union(from_periods)
-    kept = warehouse.load(stored, rewritten)
+    settled = {period: count for period, count in stored.settled.items() if period not in from_periods}
+    loose = {period: folders[settled.get(period, 0) :] for period, folders in stored.parts.items()}
+    rewritten = {period for period in loose if period in from_periods or len(loose[period]) >= MAX_LOOSE_FOLDERS}
+
+    kept = warehouse.load(replace(stored, parts=loose), rewritten)
     if remove is not None:
         kept = kept.join(remove, remove.columns, "left_anti")
     rows = kept.unionByName(add).select(*stored.schema.names)
-    return warehouse.stage_partitioned(stored.name, rows, stored.partition_by).on_top_of(stored, dropping=rewritten)
+    untouched = stored.without_folders(folder for period in rewritten for folder in loose[period])
+    version = warehouse.stage_partitioned(stored.name, rows, stored.partition_by).on_top_of(untouched)
+    return replace(version, settled=settled | {period: len(version.parts.get(period, [])) for period in rewritten})

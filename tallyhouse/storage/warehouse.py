@@ -32,7 +32,10 @@ _PART = "part"
 
 @dataclass(frozen=True)
 class TableVersion:
-    """One state of a table: its columns, and the folders that hold each of its named parts."""
+    """One state of a table: its columns, and the folders that hold each of its named parts, oldest first.
+
+    ``settled`` says how many of a part's first folders have been merged from smaller ones already.
+    """
 
     name: str
     columns: dict[str, Any]
@@ -40,6 +43,7 @@ class TableVersion:
     parts: dict[str, list[str]]
     partition_by: str | None = None
     grain: str | None = None
+    settled: dict[str, int] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
 
     @property
@@ -66,6 +70,12 @@ class TableVersion:
         """This version with facts, such as a progress mark, that are committed together with its rows."""
         return replace(self, properties=self.properties | properties)
 
+    def without_folders(self, folders: Iterable[str]) -> "TableVersion":
+        """This version less the rows in ``folders``."""
+        dropped = set(folders)
+        parts = {part: [folder for folder in held if folder not in dropped] for part, held in self.parts.items()}
+        return replace(self, parts={part: held for part, held in parts.items() if held})
+
     def on_top_of(self, earlier: "TableVersion | None", *, dropping: Iterable[str] = ()) -> "TableVersion":
         """This version plus the rows and properties of ``earlier``, less its parts named in ``dropping``."""
         if earlier is None:

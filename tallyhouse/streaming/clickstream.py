@@ -12,7 +12,7 @@ from tallyhouse.operators.intervals import merge_intervals
 from tallyhouse.optimizer import is_broadcastable
 from tallyhouse.quality.monitors import EVENT_IDENTITY
 from tallyhouse.storage.scratch import materialized
-from tallyhouse.storage.updates import parts_in, stage_append, stage_change
+from tallyhouse.storage.updates import parts_in, rows_on_days, stage_append, stage_change
 from tallyhouse.storage.warehouse import TableVersion, Warehouse
 from tallyhouse.streaming.runner import follow
 
@@ -31,8 +31,7 @@ def land_events(events: DataFrame, warehouse: Warehouse, every: str | None = Non
     def stage(batch: DataFrame) -> list[TableVersion]:
         sightings = batch.withColumn("is_new", F.lit(True))
         if stored := warehouse.tables.get(LANDED_EVENTS):
-            periods = dict(batch.select("event_date", stored.period).distinct().collect())
-            known = warehouse.load(stored, map(str, periods.values())).where(F.col("event_date").isin(list(periods)))
+            known = rows_on_days(warehouse, stored, batch.select("event_date"))
             if is_broadcastable(times := batch.select("event_ts")):
                 known = known.join(times, "event_ts", "left_semi")
             sightings = sightings.unionByName(known.withColumn("is_new", F.lit(False)))

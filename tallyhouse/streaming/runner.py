@@ -18,9 +18,12 @@ def read_feed(
     file_format: str = "parquet",
     files_per_batch: int = 1_000,
 ) -> DataFrame:
-    """The files of ``table`` that arrive in ``folder``, oldest first, as a stream with the declared schema."""
+    """The files of ``table`` that arrive in ``folder``, oldest first, as a stream with the declared schema.
+
+    Spark would silently pass over a file dated a week before the newest, as one restored from a backup is.
+    """
     reader = spark.readStream.format(file_format).schema(table.schema).options(**read_options(file_format))
-    return reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
+    return reader.load(folder, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def follow(

@@ -12,7 +12,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.schemas import EXTRACTED_AT
 from tallyhouse.storage.scratch import materialized
-from tallyhouse.storage.updates import parts_in, stage_append, stage_upsert
+from tallyhouse.storage.updates import parts_in, rows_on_days, stage_append, stage_upsert
 from tallyhouse.storage.warehouse import TableVersion, Warehouse
 from tallyhouse.streaming.runner import follow
 
@@ -80,7 +80,7 @@ def confirm_captures(
 
     Either side may be late by any time, so a stream-stream join would hold both streams in its state for ever.
     Instead orders, and captures that found none, are appended to tables by event time, and a batch looks only
-    at the periods within reach of its own rows. A pair is matched in the batch that completes it, so only once.
+    at the days within reach of its own rows. A pair is matched in the batch that completes it, so only once.
     """
     window = timedelta(minutes=within_minutes)
     placed = stg_orders(orders).select(F.struct("order_id", "customer_id", "order_ts").alias("placed"))
@@ -92,8 +92,7 @@ def confirm_captures(
         if stored is None:
             return like.where(F.lit(False))
         days = F.sequence(F.to_date(time), F.to_date(F.col(time) + F.lit(reach)))
-        reached = partners.select(F.explode(days).alias("day"))
-        return warehouse.load(stored, parts_in(reached, stored.period_of(F.col("day"))))
+        return rows_on_days(warehouse, stored, partners.select(F.explode(days)))
 
     def match(captures: DataFrame, candidates: DataFrame, how: str) -> DataFrame:
         in_time = F.col("paid_at").between(F.col("order_ts"), F.col("order_ts") + F.lit(window))

@@ -162,3 +162,16 @@ def test_an_update_resumes_from_its_mark_and_leaves_other_months_alone(spark, wa
     current = warehouse.tables
     ORDER_FACT.update(models, warehouse)
     assert reopened(warehouse).tables == current
+
+
+@pytest.mark.parametrize("fact", [ORDER_FACT, ORDER_LINE_FACT], ids=lambda fact: fact.name)
+def test_an_update_takes_in_a_trailing_source_and_a_corrected_order(spark, warehouse, tmp_path, fact):
+    columns = "order_id customer_id order_ts _ingested_at"
+    orders = rows_of(columns, (1, 1, "2024-06-01", "2025-01-01"), (2, 1, "2024-07-01", "2025-01-02"))
+    lines = rows_of("order_id line_total _ingested_at", (1, 5, "2025-01-01"), (2, 7, "2025-01-02"))
+    early = write_shop(tmp_path / "early", raw_orders=orders, raw_order_items=lines[:1])
+    corrected = rows_of(columns, (1, 2, "2024-08-01", "2025-01-03"))
+    later = write_shop(tmp_path / "later", raw_orders=corrected + orders[1:], raw_order_items=lines)
+    for shop in (early, later):
+        fact.update(Models.over(spark, shop), warehouse)
+        assert_matches_sql(warehouse.read(stored_name(fact.name)), statement(fact.name), shop)

@@ -93,13 +93,20 @@ def test_an_upsert_rewrites_only_the_periods_that_lose_rows(warehouse, sales):
     assert after["2025-02-01"][0] == before["2025-02-01"][0]
 
 
-def test_many_appends_to_a_period_are_compacted(warehouse, sales, monkeypatch):
-    monkeypatch.setattr(updates, "MAX_FOLDERS_PER_PERIOD", 2)
+def test_many_appends_to_a_period_are_merged_once(warehouse, sales, monkeypatch):
+    monkeypatch.setattr(updates, "MAX_LOOSE_FOLDERS", 2)
     for number in range(3):
         warehouse.commit(stage_append(warehouse, SALES, sales((number, JANUARY)), "day"))
     assert len(warehouse.tables[SALES].parts["2025-01-01"]) == 1
     assert values(warehouse.read(SALES), "id") == [(0,), (1,), (2,)]
 
+    (merged,) = warehouse.tables[SALES].parts["2025-01-01"]
+    for number in range(3, 6):
+        warehouse.commit(stage_append(reopened(warehouse), SALES, sales((number, JANUARY)), "day"))
+    assert warehouse.tables[SALES].parts["2025-01-01"][:-1] == [merged]
+    warehouse.commit(stage_upsert(warehouse, SALES, sales((0, MARCH)), ["id"], "day"))
+    assert values(warehouse.read(SALES)) == [(0, MARCH), *((number, JANUARY) for number in range(1, 6))]
+
 
 def test_superseded_folders_spare_the_built_and_the_published(warehouse, sales):
     old, published, built = (warehouse.stage(SALES, sales((number, JANUARY))) for number in range(3))

@@ -145,3 +145,12 @@ def test_a_feed_without_files_leaves_an_empty_table(spark, warehouse, tmp_path):
     (tmp_path / "feed").mkdir()
     sales.track_revenue(read_feed(spark, ORDERS, str(tmp_path / "feed")), warehouse)
     assert values(warehouse.read(sales.DAILY_REVENUE)) == []
+
+
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, warehouse, tmp_path):
+    feed = tmp_path / "feed"
+    write_rows(feed / "today.parquet", WEB_EVENTS, [{"session_id": "a"}])
+    for _ in range(2):
+        clickstream.track_sessions(read_feed(spark, WEB_EVENTS, str(feed)), warehouse)
+        deliver(feed, WEB_EVENTS, [{"session_id": "a"}])
+    assert values(clickstream.session_funnel(warehouse), "event_count") == [(2,)]
