@@ -4,17 +4,18 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from tallyhouse import commands
 from tallyhouse.models.catalog import MARTS, MODELS
 from tallyhouse.quality.suites import SUITES, select_checks
 from tallyhouse.session import start_session
-from tallyhouse.settings import Settings
+from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.formats import SOURCE_FORMATS
 from tallyhouse.sources.landing import RejectedBatch
 from tallyhouse.sources.schemas import INPUTS, RAW_TABLES
-from tallyhouse.storage.warehouse import FORMATS, GRAINS, Warehouse
+from tallyhouse.storage.warehouse import FORMATS, GRAINS, MissingTable, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -28,20 +29,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
             options.parameters = _parameters(commands.REPORTS[options.name], options.set)
         except ValueError as problem:
             parser.error(str(problem))
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     run_time = options.run_time or datetime.now()
-    settings = Settings(
-        as_of=options.as_of or run_time.date(),
-        run_time=run_time,
-        rfm_best_is_five=options.rfm_best_is_five,
-        last_touch=options.last_touch,
-    )
+    settings = replace(options.settings, as_of=options.as_of or run_time.date(), run_time=run_time)
     warehouse = Warehouse(start_session(), options.warehouse, options.storage_format, options.grain)
     try:
         return options.command(commands.Run(options, warehouse, settings)) or 0
     except RejectedBatch as problem:
         log.error("The batch was refused: %s", problem)
         return commands.CHECKS_FAILED
+    except MissingTable as problem:
+        log.error("%s", problem)
+        return 1
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -52,8 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--grain", choices=GRAINS, default="month", help="period that a partition covers")
     shared.add_argument("--run-time", type=datetime.fromisoformat, help="time of the run (default: now)")
     shared.add_argument("--as-of", type=date.fromisoformat, help="business date (default: that of the run)")
-    shared.add_argument("--rfm-best-is-five", action="store_true", help="score the best RFM quintile 5, not 1")
-    shared.add_argument("--last-touch", action="store_true", help="credit an order's last purchase event")
+    shared.add_argument("--settings", type=_settings, default=DEFAULTS, help="TOML file of business thresholds")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
@@ -67,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for function in (commands.daily, commands.land, commands.merge):
         command(function, needs_source=True)
-    for function in (commands.gate, commands.freshness, commands.verify, commands.superseded):
+    for function in (commands.gate, commands.freshness, commands.verify, commands.views, commands.superseded):
         command(function)
     command(commands.seed).add_argument("file")
     command(commands.snapshot).add_argument("--backfill", action="store_true", help="apply the archived extracts")
@@ -106,6 +105,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _settings(path: str) -> Settings:
+    try:
+        return Settings.from_file(path)
+    except (OSError, ValueError) as problem:
+        raise argparse.ArgumentTypeError(problem) from problem
+
+
 def _selector(name: str) -> str:
     if not select_checks(name):
         raise argparse.ArgumentTypeError(f"no check, checked table or kind of check is called {name}")

@@ -27,7 +27,7 @@ from tallyhouse.sources.formats import table_path
 from tallyhouse.sources.merging import MergedTable
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.views import register_session_views, register_views
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import Warehouse, bare_name
 from tallyhouse.streaming import clickstream, sales
 from tallyhouse.streaming.runner import read_feed
 
@@ -53,11 +53,13 @@ REPORTS = {
         marketing.funnel_waterfall,
         marketing.recent_attribution,
         merchandising.top_products,
+        merchandising.refund_rates,
         merchandising.dead_inventory,
         merchandising.childless_categories,
         operations.fulfilment_times,
         operations.overdue_orders,
         monitors.load_volumes,
+        monitors.arrival_lags,
         monitors.link_health,
         monitors.row_counts,
         monitors.revenue_agreement,
@@ -65,6 +67,7 @@ REPORTS = {
         point_in_time.prices_at_order_time,
         point_in_time.profiles_at_order_time,
         point_in_time.past_catalog,
+        point_in_time.unrecorded_product_changes,
         segments.segments_as_known,
         segments.segment_transitions,
         attribution.linear_attribution,
@@ -213,19 +216,22 @@ def docs(run: Run) -> None:
 def report(run: Run) -> None:
     """Run a report, analysis or learned model: over the published marts or, with --source, straight over that."""
     models = run.models() if run.options.source else run.models().with_marts_of(run.marts())
-    for history in ARCHIVES:
-        if history.name in run.warehouse.tables:
-            models[history.name.split(".")[1]] = run.warehouse.read(history.name)
+    models.use_stored(run.warehouse, (history.name for history in ARCHIVES))
     _deliver(models.apply(REPORTS[run.options.name], **run.options.parameters), run)
 
 
 def sql(run: Run) -> None:
     """Run a statement on the published marts, as schema.table; with --unpublished, on any table by its bare name."""
-    if run.options.unpublished:
-        register_session_views(run.warehouse)
-    else:
-        register_views(run.warehouse.published())
-    _deliver(run.warehouse.spark.sql(run.options.statement), run)
+    warehouse, statement = run.marts(), run.options.statement
+    register = register_session_views if run.options.unpublished else register_views
+    register(warehouse, [name for name in warehouse.tables if bare_name(name) in statement.lower()])
+    _deliver(warehouse.spark.sql(statement), run)
+
+
+def views(run: Run) -> None:
+    """Point the catalog's views at the published marts, for dashboards that share the metastore."""
+    published = run.warehouse.published()
+    register_views(published, published.tables)
 
 
 def stream(run: Run) -> None:

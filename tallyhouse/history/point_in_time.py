@@ -13,6 +13,7 @@ from tallyhouse.functions.times import instant
 from tallyhouse.models.core import lines_with_order
 from tallyhouse.operators.joins import lookup
 from tallyhouse.settings import Settings
+from tallyhouse.sources.schemas import PRODUCTS
 
 PROFILE_COLUMNS = ("email", "country", "city", "marketing_channel", "is_active")
 
@@ -92,6 +93,29 @@ def past_catalog(scd2_products: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def unrecorded_product_changes(scd2_products: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """Each value that differs between a product and its open version although ``updated_at`` has not advanced.
+
+    The history trusts that column, so no run will ever record these changes, and lookups give the old value.
+    """
+    columns = [column for column in PRODUCTS.columns if column not in (PRODUCTS.key, "updated_at")]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(PRODUCTS.key, F.struct("updated_at", *columns).alias(name))
+
+    def both_values(column: str) -> Column:
+        texts = (F.col(name)[column].cast("string").alias(f"{name}_value") for name in ("recorded", "source"))
+        return F.struct(F.lit(column).alias("column_name"), *texts)
+
+    return (
+        side(scd2_products.where(F.isnull("valid_to")), "recorded")
+        .join(side(raw_products, "source"), PRODUCTS.key)
+        .where("source.updated_at <= recorded.updated_at and source != recorded")
+        .select(PRODUCTS.key, "recorded.updated_at", F.inline(F.array(*map(both_values, columns))))
+        .where("recorded_value is distinct from source_value")
+    )
+
+
 def profiles_at_order_time(stg_orders: DataFrame, scd2_customers: DataFrame) -> DataFrame:
     """Each order with the customer's profile as it was on record when the order was placed."""
     orders = stg_orders.select("order_id", "customer_id", "order_ts")

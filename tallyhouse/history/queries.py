@@ -42,6 +42,13 @@ def pit_catalog_on_date(spark: SparkSession, data_dir: str, day: date = date(202
     return point_in_time.past_catalog(history, Settings(as_of=day))
 
 
+def dq_unrecorded_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes to products that their history has missed because ``updated_at`` did not advance."""
+    models = Models.over(spark, data_dir)
+    history = PRODUCT_HISTORY.replay(models["product_extracts"])
+    return models.apply(point_in_time.unrecorded_product_changes, scd2_products=history)
+
+
 def pit_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the customer's profile at the time."""
     models = Models.over(spark, data_dir)

@@ -12,7 +12,7 @@ from tallyhouse.models import core, finance, intermediate, marketing, staging
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.formats import read_input
 from tallyhouse.sources.schemas import CURRENCY_RATES
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import Warehouse, bare_name
 
 
 @dataclass(frozen=True)
@@ -102,6 +102,7 @@ class Models:
         self.spark = spark
         self.settings = settings
         self._read_source = read_source
+        self._stored: dict[str, Callable[[], DataFrame]] = {}
         self._frames: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
 
@@ -120,14 +121,17 @@ class Models:
     def with_marts_of(self, warehouse: Warehouse, marts: Iterable[str] = MARTS) -> "Models":
         """Models over the same sources that read ``marts`` from ``warehouse`` instead of computing them."""
         models = Models(self.spark, self.__getitem__, self.settings)
-        for name in marts:
-            models[name] = warehouse.read(stored_name(name))
+        models.use_stored(warehouse, map(stored_name, marts))
         return models
 
+    def use_stored(self, warehouse: Warehouse, tables: Iterable[str]) -> None:
+        """Offer each ``schema.table`` under its bare name. Its files are listed only if it is asked for."""
+        self._stored |= {bare_name(table): partial(warehouse.read, table) for table in tables}
+
     def __getitem__(self, name: str) -> DataFrame:
         with self._locks.setdefault(name, Lock()):
             if name not in self._frames:
-                self._frames[name] = self.apply(MODELS[name].build) if name in MODELS else self._read_source(name)
+                self._frames[name] = self._open(name)
             return self._frames[name]
 
     def __setitem__(self, name: str, rows: DataFrame) -> None:
@@ -145,3 +149,8 @@ class Models:
             if parameter.default is parameter.empty and name not in options
         }
         return function(**inputs, **options)
+
+    def _open(self, name: str) -> DataFrame:
+        if name in self._stored:
+            return self._stored[name]()
+        return self.apply(MODELS[name].build) if name in MODELS else self._read_source(name)

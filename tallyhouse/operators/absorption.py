@@ -34,8 +34,9 @@ def _solve_in_memory(states: DataFrame, moves: DataFrame) -> DataFrame:
     place = {row.state: index for index, row in enumerate(rows)}
     start, goal = np.array([row.start for row in rows]), np.array([row.goal for row in rows])
     step = np.zeros((len(rows), len(rows)))
-    for origin, target, probability in moves.select("origin", "target", "p").collect():
-        step[place[origin], place[target]] = probability
+    known = moves.select("origin", "target", "p").toArrow()
+    origins, targets = ([place[state] for state in known[end].to_pylist()] for end in ("origin", "target"))
+    step[origins, targets] = known["p"].to_numpy()
     visits = np.linalg.inv(np.eye(len(rows)) - step)
     success = start @ visits @ goal
     through = (start @ visits) * (visits @ goal) / visits.diagonal()

@@ -24,6 +24,15 @@ UNGATED_LINKS = (
     Relationship("raw_web_events", "order_id", "raw_orders"),
 )
 
+# When a source's row happened: the first of these columns that is filled.
+BUSINESS_TIMES = {
+    "raw_orders": ("order_ts",),
+    "raw_payments": ("paid_at",),
+    "raw_shipments": ("delivered_at", "shipped_at"),
+    "raw_web_sessions": ("started_at",),
+    "raw_web_events": ("event_ts",),
+}
+
 # The model in which each source's rows end up, and its column that counts them; without one, a row is a row.
 ROW_DESTINATIONS = {
     "raw_customers": ("dim_customers", None),
@@ -60,7 +69,7 @@ def load_volumes(tables: Tables, settings: Settings, days: int = 28, factor: int
 
     Freshness sees only the latest load; this shows a lost or swollen one anywhere in the past. A day is
     'missing' without rows, and 'low' or 'high' when it is off by more than ``factor``. A source that usually
-    brings fewer than ``factor`` rows a day is too 'quiet' to judge.
+    brings fewer than ``factor`` rows a day is too 'quiet' to rate.
     """
     stamps = union_all(
         tables[table.name].select(F.lit(table.name).alias("table_name"), F.to_date(INGESTED_AT).alias("load_date"))
@@ -80,6 +89,25 @@ def load_volumes(tables: Tables, settings: Settings, days: int = 28, factor: int
     return daily.withColumn("usual_rows", F.avg(landed).over(before)).withColumn("status", status)
 
 
+def arrival_lags(tables: Tables) -> DataFrame:
+    """Per source and number of days: the rows that landed that long after they happened, and the share in by then.
+
+    It tells how long a day's figures keep moving, and so when a month can be closed. Undated rows are left out.
+    """
+    lags = union_all(
+        tables[name].select(F.lit(name), F.datediff(INGESTED_AT, F.coalesce(*times))).toDF("table_name", "lag_days")
+        for name, times in BUSINESS_TIMES.items()
+    )
+    source = Window.partitionBy("table_name")
+    landed_by_then, all_rows = (F.sum("row_count").over(rows) for rows in (source.orderBy("lag_days"), source))
+    return (
+        lags.dropna()
+        .groupBy("table_name", "lag_days")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("share_landed", ratio(landed_by_then, all_rows))
+    )
+
+
 def link_health(tables: Tables) -> DataFrame:
     """For every link between two sources: the rows that use it, the orphans among them and the keys they miss.
 

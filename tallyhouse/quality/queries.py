@@ -83,6 +83,11 @@ def dq_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models.over(spark, data_dir).apply(monitors.load_volumes)
 
 
+def dq_arrival_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after they happen each source's rows land."""
+    return Models.over(spark, data_dir).apply(monitors.arrival_lags)
+
+
 def dq_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orphans and missing keys on every link between two sources."""
     return Models.over(spark, data_dir).apply(monitors.link_health)

@@ -1,9 +1,10 @@
-"""Reports for merchandising: what sells, what does not, and where products can be shelved."""
+"""Reports for merchandising: what sells, what does not, what comes back, and where products can be shelved."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import GRAND_TOTAL, total
+from tallyhouse.functions.money import GRAND_TOTAL, or_zero, ratio, total, total_where
+from tallyhouse.functions.times import month_of
 from tallyhouse.settings import Settings
 
 
@@ -27,6 +28,24 @@ def top_products(
     )
 
 
+def refund_rates(fct_order_items: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Per month of ordering and parent category: the line revenue that was sold, and the share refunded since.
+
+    A refunded order leaves the revenue marts without a trace, so they cannot show which goods come back.
+    """
+    product_months = (
+        fct_order_items.where("is_completed or is_refunded")
+        .groupBy(month_of("order_date").alias("order_month"), "product_id")
+        .agg(total("line_revenue").alias("sold"), total_where("is_refunded", "line_revenue").alias("refunded"))
+    )
+    return (
+        product_months.join(dim_products.select("product_id", "parent_category_name"), "product_id")
+        .groupBy("order_month", "parent_category_name")
+        .agg(*(or_zero(F.sum(figure), GRAND_TOTAL).alias(figure) for figure in ("sold", "refunded")))
+        .withColumn("refund_rate", ratio("refunded", "sold"))
+    )
+
+
 def dead_inventory(dim_products: DataFrame) -> DataFrame:
     """Products that once sold but no longer do."""
     dead = dim_products.where(F.col("product_velocity") == "dead_inventory")

@@ -89,6 +89,11 @@ def bi_top_products_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models.over(spark, data_dir).apply(merchandising.top_products)
 
 
+def bi_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refunded share of each month's sales per parent category."""
+    return Models.over(spark, data_dir).apply(merchandising.refund_rates)
+
+
 def bi_dead_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that have not sold for half a year."""
     return Models.over(spark, data_dir).apply(merchandising.dead_inventory)

@@ -16,24 +16,30 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
-# Results are the same without these; they only make the jobs cheaper.
-TUNING = {
+# Results are the same without either group of settings; they only make the jobs cheaper.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One daily run generates several times the 100 classes that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+QUERY_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting once every partition of one side has proved this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 
 def start_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
-    """A session with the library's tuning. Cluster size, memory and partition counts are left to the caller."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map=TUNING | (conf or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with the library's tuning. Query settings that the cluster makes itself are left as they are."""
+    builder = SparkSession.builder.appName("tallyhouse").config(map=STARTUP_SETTINGS | (conf or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in QUERY_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

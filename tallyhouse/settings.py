@@ -1,6 +1,7 @@
 """The dates and business thresholds of a run."""
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import dataclass, fields
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -42,6 +43,16 @@ class Settings:
     # Credit an order to its latest purchase event instead of its earliest.
     last_touch: bool = False
 
+    @classmethod
+    def from_file(cls, path: str) -> "Settings":
+        """The defaults, changed by a TOML file with lines such as ``churn_days = 60``. It cannot date a run."""
+        with open(path, "rb") as file:
+            chosen = tomllib.load(file, parse_float=Decimal)
+        types = {setting.name: setting.type for setting in fields(cls) if setting.name not in ("as_of", "run_time")}
+        if wrong := [name for name, value in chosen.items() if type(value) is not types.get(name)]:
+            raise ValueError(f"{path} has unknown or wrongly typed settings: {', '.join(wrong)}")
+        return cls(**chosen)
+
     def days_ago(self, days: int) -> date:
         """The date that lies ``days`` before ``as_of``."""
         return self.as_of - timedelta(days=days)

@@ -1,16 +1,18 @@
 """Making warehouse tables readable by SQL under their names, such as ``mart_finance.fct_revenue_daily``."""
 
-from tallyhouse.storage.warehouse import TableVersion, Warehouse
+from collections.abc import Iterable
 
+from tallyhouse.storage.warehouse import TableVersion, Warehouse, bare_name
 
-def register_views(warehouse: Warehouse) -> None:
+
+def register_views(warehouse: Warehouse, names: Iterable[str]) -> None:
     """Point a catalog view, with the table's and its columns' descriptions, at each table's current files.
 
     With a shared metastore this is how dashboard tools find the marts: call it after each publication.
     """
     spark = warehouse.spark
-    for name, version in warehouse.tables.items():
-        schema_name = name.split(".")[0]
+    for name in names:
+        version, schema_name = warehouse.tables[name], name.split(".")[0]
         spark.sql(f"create schema if not exists {schema_name} location {_literal(f'{warehouse.root}/{schema_name}')}")
         columns = ", ".join(
             f"`{column.name}` comment {_literal(column.metadata.get('comment', ''))}" for column in version.schema
@@ -19,10 +21,10 @@ def register_views(warehouse: Warehouse) -> None:
         spark.sql(f"create or replace view {name} ({columns}) comment {description} as {_scan(warehouse, version)}")
 
 
-def register_session_views(warehouse: Warehouse) -> None:
+def register_session_views(warehouse: Warehouse, names: Iterable[str]) -> None:
     """Make each table readable under its bare name in this session only, so that no dashboard is affected."""
-    for name in warehouse.tables:
-        warehouse.read(name).createOrReplaceTempView(name.split(".")[1])
+    for name in names:
+        warehouse.read(name).createOrReplaceTempView(bare_name(name))
 
 
 def _scan(warehouse: Warehouse, version: TableVersion) -> str:

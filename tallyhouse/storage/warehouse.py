@@ -8,6 +8,7 @@ There are two series of manifests: ``built`` is what the jobs last wrote, ``publ
 """
 
 import json
+import logging
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 from threading import Lock
@@ -22,6 +23,8 @@ from tallyhouse.session import small_frame
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 FORMATS = ("parquet", "orc")
 GRAINS = ("year", "month", "day")
 WHOLE_TABLE = "all"
@@ -30,6 +33,15 @@ COMMIT_ATTEMPTS = 10
 _PART = "part"
 
 
+class MissingTable(LookupError):
+    """A table has not been written, or not been published, yet."""
+
+
+def bare_name(name: str) -> str:
+    """The name ``schema.table`` without its schema."""
+    return name.split(".")[1]
+
+
 @dataclass(frozen=True)
 class TableVersion:
     """One state of a table: its columns, and the folders that hold each of its named parts, oldest first.
@@ -109,6 +121,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.file_format = file_format
         self.grain = grain
+        self._series = series
         self._manifests = Folder(spark, f"{self.root}/_manifests/{series}")
         self._commit_lock = Lock()
         _, self.tables = self._read_latest_manifest()
@@ -121,7 +134,7 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The committed rows of the table ``schema.table``."""
         if name not in self.tables:
-            raise LookupError(f"{self._manifests.path} lists no table {name}.")
+            raise MissingTable(f"{self._manifests.path} lists no table {name}.")
         return self.load(self.tables[name])
 
     def load(self, version: TableVersion, parts: Iterable[str] | None = None) -> DataFrame:
@@ -181,6 +194,7 @@ class Warehouse:
                 manifest = json.dumps([asdict(version) for version in (latest | changes).values()])
                 if self._manifests.create_text(f"{number + 1:010d}.json", manifest):
                     self.tables = self.tables | changes
+                    log.info("Now %s: %s", self._series, ", ".join(changes))
                     return
         raise RuntimeError(f"Could not add a manifest to {self._manifests.path}.")
 

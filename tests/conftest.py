@@ -51,7 +51,7 @@ def sample_shop() -> str:
 
 @pytest.fixture(scope="session")
 def large_shop() -> str:
-    """A realistic shop with enough history to judge a learned model by."""
+    """A realistic shop with enough history to measure a learned model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -6,7 +6,7 @@ from tallyhouse.commands import ARCHIVES, CHECKS_FAILED, REPORTS
 from tallyhouse.models.catalog import MARTS, Models
 from tallyhouse.sources.formats import read_input
 from tallyhouse.sources.schemas import ORDERS
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import Warehouse, bare_name
 from tests.comparing import values
 from tests.shops import TIDY_SHOP, write_rows, write_shop
 from tests.stops import reopened
@@ -31,6 +31,8 @@ def test_a_day_from_landing_to_dashboards(spark, tidy_shop, warehouse, tmp_path,
     assert run(warehouse, "report", "profiles_at_order_time") == 0
     assert run(warehouse, "sql", "select sum(gross_revenue) from mart_finance.fct_revenue_daily") == 0
     assert "55.00" in capsys.readouterr().out
+    assert run(warehouse, "views") == 0
+    assert spark.table("mart_core.fct_orders").count() == 3
     assert run(warehouse, "docs") == 0
     assert "Stock-keeping unit." in capsys.readouterr().out
     assert run(warehouse, "build", "--from", "stg_payments", "--storage-format", "orc") == 0
@@ -78,6 +80,23 @@ def test_a_report_takes_its_parameters_from_the_command_line(spark, tidy_shop, w
     assert values(spark.read.parquet(str(tmp_path / "top")), "sku", "revenue") == [("sku-1", 30)]
 
 
+def test_thresholds_come_from_a_settings_file(spark, tidy_shop, warehouse, tmp_path):
+    settings, output = tmp_path / "shop.toml", str(tmp_path / "overdue")
+    report = ("report", "overdue_orders", "--source", tidy_shop, "--settings", str(settings), "--output", output)
+    settings.write_text("ship_within_days = 0\nmoney_tolerance = 0.05\ncalendar_end = 2030-01-01")
+    assert run(warehouse, *report) == 0
+    assert values(spark.read.parquet(output), "order_id") == [(2,)]
+    for mistake in ("ship_within_weeks = 1", "ship_within_days = 'one'"):
+        settings.write_text(mistake)
+        with pytest.raises(SystemExit, match="2"):
+            run(warehouse, *report)
+
+
+def test_a_report_before_any_publication_names_the_missing_mart(warehouse, caplog):
+    assert run(warehouse, "report", "dead_inventory") == 1
+    assert "no table mart_core.dim_products" in caplog.text
+
+
 @pytest.mark.parametrize(
     "arguments",
     ["report top_products --set weeks=1", "report top_products --set days=many", "check --only raw_nothing"],
@@ -110,6 +129,6 @@ def test_jobs_outside_the_daily_run(awkward_shop, warehouse, tmp_path):
 def test_every_report_runs_on_an_empty_shop(spark, empty_shop, name):
     models = Models.over(spark, empty_shop)
     for history, archive in ARCHIVES.items():
-        models[history.name.split(".")[1]] = history.replay(models[archive.name])
-    fixed_rows = {"monthly_books": 60, "funnel_waterfall": 5, "link_health": 10}
+        models[bare_name(history.name)] = history.replay(models[archive.name])
+    fixed_rows = {"monthly_books": 60, "funnel_waterfall": 5, "link_health": 10, "row_counts": 7}
     assert len(models.apply(REPORTS[name]).collect()) == fixed_rows.get(name, 0)

@@ -29,6 +29,7 @@ STATEMENTS = {
     queries.dq_freshness: "freshness",
     queries.dq_load_volumes: "load_volumes",
     queries.dq_referential_integrity: "link_health",
+    queries.dq_arrival_lags: "arrival_lags",
     queries.dq_row_counts: "row_counts",
     queries.dq_revenue_agreement: "revenue_agreement",
     queries.dq_duplicate_records: "duplicate_records",

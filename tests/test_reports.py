@@ -24,6 +24,7 @@ STATEMENTS = {
     queries.bi_funnel_waterfall_30d: "funnel_waterfall",
     queries.bi_attribution_30d: "recent_attribution",
     queries.bi_top_products_30d: "top_products",
+    queries.bi_refund_rates: "refund_rates",
     queries.bi_dead_inventory: "dead_inventory",
     queries.leaf_categories: "childless_categories",
     queries.bi_fulfilment_days: "fulfilment_times",

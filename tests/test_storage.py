@@ -71,7 +71,7 @@ def test_a_date_filter_never_opens_the_folders_of_other_days(spark, tmp_path, sa
     for batch in (sales((1, JANUARY), (2, FEBRUARY)), sales((3, JANUARY), (2, MARCH))):
         rows = batch.select("day", "id").withMetadata("day", {"comment": "The day."})
         warehouse.commit(stage_upsert(warehouse, SALES, rows, ["id"], "day"))
-    register_views(warehouse)
+    register_views(warehouse, warehouse.tables)
     assert warehouse.read(SALES).schema == rows.schema
     for table in (warehouse.read(SALES), spark.table(SALES)):
         assert values(table) == [(JANUARY, 1), (JANUARY, 3), (MARCH, 2)]
@@ -122,7 +122,7 @@ def test_views_carry_rows_and_descriptions(spark, warehouse, sales):
         warehouse.stage_partitioned(SALES, rows, "day").with_properties(description="What was sold."),
         warehouse.stage_partitioned("shop.returns", sales(), "day"),
     )
-    register_views(warehouse)
+    register_views(warehouse, warehouse.tables)
     assert values(spark.table(SALES)) == [(1, JANUARY), (2, MARCH)]
     assert spark.table("shop.returns").count() == 0
     assert spark.catalog.getTable(SALES).description == "What was sold."
