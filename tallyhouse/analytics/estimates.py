@@ -11,8 +11,8 @@ from tallyhouse.settings import Settings
 # 2^14 registers: a standard error of 0.8% in at most 16 KB.
 SKETCH_BITS = 14
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+# A quantile's rank is off by at most one part in this many. Sketches grow in step, and one task merges a group's.
+QUANTILE_ACCURACY = 1_000
 
 
 def trailing_active_customers(stg_orders: DataFrame, days: int = 30) -> DataFrame:

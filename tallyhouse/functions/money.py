@@ -12,14 +12,18 @@ TOTAL = DecimalType(14, 2)
 GRAND_TOTAL = DecimalType(18, 2)
 
 
+def in_cents(amount: Column | str) -> Column:
+    """An ``amount`` with two decimals as a whole number of cents."""
+    return (_column(amount) * 100).cast("bigint")
+
+
 def total(amount: Column | str, as_type: DecimalType = TOTAL) -> Column:
     """The sum of an ``amount`` with two decimals; null when there is nothing to add.
 
     Whole cents are added as 64-bit integers. Spark would widen a sum of decimals beyond 18 digits, which is
     slower to add and four times as large in a shuffle.
     """
-    cents = (_column(amount) * 100).cast("bigint")
-    return (F.sum(cents) * Decimal("0.01")).cast(as_type)
+    return (F.sum(in_cents(amount)) * Decimal("0.01")).cast(as_type)
 
 
 def total_where(condition: Column | str, amount: Column | str, as_type: DecimalType = TOTAL) -> Column:

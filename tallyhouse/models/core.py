@@ -144,7 +144,8 @@ def dim_products(
 def with_order_type(orders: DataFrame, first_orders: DataFrame) -> DataFrame:
     """Add ``customer_order_type``: 'new' on the day of the customer's first completed order, else 'repeat'.
 
-    The day is part of the join key, which spreads a guest account's orders over the whole calendar.
+    The day is part of the join key, which spreads a guest account's orders over the whole calendar. Should they
+    crowd into one day, adaptive execution splits that.
     """
     first_days = first_orders.select(
         "customer_id", F.col("first_order_date").alias("order_date"), F.lit("new").alias("customer_order_type")

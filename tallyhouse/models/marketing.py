@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import ratio, total
+from tallyhouse.functions.money import in_cents, ratio, total
 from tallyhouse.functions.times import month_of, months_apart
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import with_tiles
@@ -101,7 +101,7 @@ def dim_customers_rfm(dim_customers: DataFrame, settings: Settings) -> DataFrame
     By default the best quintile scores 1, although the segment labels read as if it scored 5. Existing
     dashboards rely on that; ``Settings.rfm_best_is_five`` makes scores and labels agree.
     """
-    best_first = {"r_score": F.col("recency_days"), "f_score": -F.col("frequency"), "m_score": -F.col("monetary")}
+    best_first = {"r_score": F.col("recency_days"), "f_score": -F.col("frequency"), "m_score": -in_cents("monetary")}
     scored = with_tiles(materialize(rfm_measures(dim_customers, settings)), best_first, "customer_id", RFM_TILES)
     if settings.rfm_best_is_five:
         scored = scored.withColumns({score: RFM_TILES + 1 - F.col(score) for score in best_first})

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import small_frame
 from tallyhouse.storage.scratch import materialize
 
 _SLICE = "_slice"
@@ -96,7 +97,7 @@ def _numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> tupl
     sliced = _sliced(rows, order)
     shifts, rows_before = [], 0
     for index, first_serial, size in sorted(sliced.groupBy(_SLICE).agg(F.min(_SERIAL), F.count("*")).collect()):
-        shifts += [0] * (index - len(shifts)) + [rows_before - first_serial]
+        shifts.append((index, rows_before - first_serial))
         rows_before += size
-    position = F.col(_SERIAL) + F.get(F.lit(shifts).cast("array<bigint>"), _SLICE)
-    return sliced.select(*rows.columns, position.alias(name)), rows_before
+    shifted = sliced.join(F.broadcast(small_frame(rows.sparkSession, shifts, f"{_SLICE} int, _shift long")), _SLICE)
+    return shifted.select(*rows.columns, (F.col(_SERIAL) + F.col("_shift")).alias(name)), rows_before

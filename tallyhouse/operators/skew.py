@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.optimizer import is_broadcastable
 
 SAMPLE_FRACTION = 0.001
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 20_000
 
 # A key that is not among this many largest holds too small a share of the rows to matter.
 MAX_HOT_KEYS = 1_000

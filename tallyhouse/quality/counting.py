@@ -1,9 +1,9 @@
 """Counting the failures of many checks with a few Spark jobs, in which each key column is shuffled once."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
+from operator import call, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,20 +18,11 @@ Results = dict[Check, int]
 
 def count_failures(checks: Sequence[Check], tables: Tables) -> Results:
     """Run all ``checks``, whatever the others find, and give each one's number of failures."""
-    if not checks:
-        return {}
-    linking_columns = {check.column for check in checks if isinstance(check, Relationship)}
-    jobs: dict[tuple[Callable[..., Results], str | None], list[Check]] = defaultdict(list)
-    for check in checks:
-        if isinstance(check, KeyCheck) and check.column in linking_columns:
-            jobs[_count_by_value, check.column].append(check)
-        elif isinstance(check, Unique):
-            jobs[_count_repeats, None].append(check)
-        else:
-            jobs[_count_broken_rows if isinstance(check, RowCheck) else _count_failing_rows, None].append(check)
-    spark = tables[checks[0].table].sparkSession
-    counted = run_concurrently(spark, lambda job: job[0](jobs[job], tables), jobs)
-    return reduce(or_, counted, dict.fromkeys(checks, 0))
+    results = dict.fromkeys(checks, 0)
+    if jobs := [partial(count, group, tables) for count, group in _counted_together(checks) if group]:
+        for found in run_concurrently(tables[checks[0].table].sparkSession, call, jobs):
+            results |= found
+    return results
 
 
 def rows_per_value(checks: Sequence[KeyCheck], tables: Tables) -> DataFrame:
@@ -55,13 +46,26 @@ def by_column(checks: Iterable[KeyCheck]) -> dict[str, list[KeyCheck]]:
     return groups
 
 
+def _counted_together(checks: Sequence[Check]) -> Iterator[tuple[Callable[..., Results], list[Check]]]:
+    """The groups of checks that share a job, each with the function that counts it. That may leave out passes."""
+    unlinked = []
+    for on_key in by_column(check for check in checks if isinstance(check, KeyCheck)).values():
+        if any(isinstance(check, Relationship) for check in on_key):
+            yield _count_by_value, on_key
+        else:
+            unlinked += on_key
+    yield _count_repeats, unlinked
+    yield _count_broken_rows, [check for check in checks if isinstance(check, RowCheck)]
+    yield _count_failing_rows, [check for check in checks if not isinstance(check, KeyCheck | RowCheck)]
+
+
 def _count_by_value(checks: Sequence[KeyCheck], tables: Tables) -> Results:
     counts = rows_per_value(checks, tables).agg(*(check.failures() for check in checks)).first()
     return dict(zip(checks, counts, strict=True))
 
 
 def _count_repeats(checks: Sequence[Unique], tables: Tables) -> Results:
-    """Uniqueness of keys that nothing links to, settled without shuffling every key. Only failures are counted."""
+    """Uniqueness of keys that nothing links to, settled without shuffling every key unless one repeats."""
     columns = [
         (values, [Unique(name, column) for name in names])
         for column, on_column in by_column(checks).items()

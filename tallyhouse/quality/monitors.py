@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import GRAND_TOTAL, or_zero, ratio
 from tallyhouse.functions.times import HOUR, instant, micros_between, month_of
+from tallyhouse.models.staging import EVENT_IDENTITY
 from tallyhouse.operators.intervals import fill_days
 from tallyhouse.quality.checks import Relationship, Tables
 from tallyhouse.quality.counting import by_column, rows_per_value
@@ -13,9 +14,6 @@ from tallyhouse.session import union_all
 from tallyhouse.settings import Settings
 from tallyhouse.sources.schemas import INGESTED_AT, RAW_TABLES
 
-# What makes two staged events the same event, whatever their ids.
-EVENT_IDENTITY = ("session_id", "event_ts", "event_name", "product_id", "order_id")
-
 # Links between sources that the gate does not check, because the marts cope with their orphans.
 UNGATED_LINKS = (
     Relationship("raw_products", "category_id", "raw_categories"),

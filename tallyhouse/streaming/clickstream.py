@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant
 from tallyhouse.models.intermediate import FUNNEL_EVENTS, session_progress
-from tallyhouse.models.staging import stg_web_events
+from tallyhouse.models.staging import EVENT_IDENTITY, stg_web_events
 from tallyhouse.operators.intervals import merge_intervals
 from tallyhouse.optimizer import is_broadcastable
-from tallyhouse.quality.monitors import EVENT_IDENTITY
 from tallyhouse.storage.scratch import materialized
 from tallyhouse.storage.updates import parts_in, rows_on_days, stage_append, stage_change
 from tallyhouse.storage.warehouse import TableVersion, Warehouse

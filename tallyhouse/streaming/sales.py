@@ -67,7 +67,8 @@ def track_products(changes: DataFrame, warehouse: Warehouse, every: str | None =
         stored = warehouse.extendable(CURRENT_PRODUCTS)
         touched = parts_in(batch, id_range) if stored else set()
         candidates = warehouse.load(stored, touched).unionByName(batch) if stored else batch
-        current = candidates.groupBy("product_id").agg(newest.alias("row")).select("row.*")
+        current = candidates.groupBy("product_id").agg(newest.alias("row")).withColumn("id_range", id_range)
+        current = current.hint("rebalance", "id_range").select("row.*")
         return [warehouse.stage_parts(CURRENT_PRODUCTS, current, id_range).on_top_of(stored, dropping=touched)]
 
     follow(changes, warehouse, CURRENT_PRODUCTS, stage, every=every)

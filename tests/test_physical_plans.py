@@ -1,14 +1,22 @@
 """Properties of the plans that small data cannot show but large data depends on."""
 
 import re
+from collections import Counter
+from collections.abc import Iterator
+from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import instant
+from tallyhouse.history.snapshots import CUSTOMER_HISTORY
 from tallyhouse.models.catalog import MODELS, STAGING_VIEWS, Models
 from tallyhouse.quality import invariants
 from tallyhouse.reports import merchandising
 
+GUEST = -1
+
 
 @pytest.fixture
 def models(spark, tidy_shop) -> Models:
@@ -24,6 +32,33 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def rush_day(spark, sample_shop, as_if_large) -> Iterator[Models]:
+    """A third of all orders placed by one account on one day, with Spark's size limits scaled down to the shop."""
+    conf = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    usual = {name: spark.conf.get(name) for name in conf}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    models, in_rush = Models.over(spark, sample_shop), F.col("order_id") % 3 == 0
+    rush = {"customer_id": F.lit(GUEST), "order_ts": instant(date(2024, 11, 29))}
+    models["raw_orders"] = models["raw_orders"].withColumns(
+        {column: F.when(in_rush, value).otherwise(F.col(column)) for column, value in rush.items()}
+    )
+    yield models
+    for name, value in usual.items():
+        spark.conf.set(name, value)
+
+
+def guest_share_of_largest(rows: DataFrame, piece: Column) -> float:
+    sizes = Counter(row.piece for row in rows.withColumn("piece", piece).collect() if row.customer_id == GUEST)
+    return max(sizes.values()) / sizes.total()
+
+
 def tables_read(plan: str) -> set[str]:
     return set(re.findall(r"Location: .*/(\w+)\.parquet", plan))
 
@@ -56,3 +91,17 @@ def test_a_filter_reaches_the_files_through_the_order_fact(models, plan_of):
 
 def test_a_top_list_is_not_a_full_sort(models, plan_of):
     assert "TakeOrderedAndProject" in plan_of(models.apply(merchandising.top_products))
+
+
+def test_a_history_shuffles_its_extracts_once(spark, sample_shop, plan_of):
+    plan = plan_of(CUSTOMER_HISTORY.replay(Models.over(spark, sample_shop)["customer_extracts"]))
+    assert plan.count("hashpartitioning") == 1
+
+
+def test_one_accounts_rush_is_typed_in_many_tasks(rush_day):
+    assert guest_share_of_largest(rush_day["fct_orders"], F.spark_partition_id()) < 0.25
+
+
+def test_a_busy_period_is_written_by_many_tasks(rush_day, warehouse):
+    stored = warehouse.load(warehouse.stage_partitioned("shop.orders", rush_day["fct_orders"], "order_date"))
+    assert guest_share_of_largest(stored, F.input_file_name()) < 0.25

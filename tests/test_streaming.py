@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.quality.monitors import EVENT_IDENTITY
+from tallyhouse.models.staging import EVENT_IDENTITY
 from tallyhouse.sources.schemas import ORDERS, PAYMENTS, PRODUCT_EXTRACTS, WEB_EVENTS, SourceTable
 from tallyhouse.statements import statement
 from tallyhouse.storage.warehouse import Warehouse
