@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -89,11 +89,13 @@ def _parser() -> argparse.ArgumentParser:
     selection.add_argument("--only", type=_selector, metavar="NAME", help="a check, a table or a kind of check")
 
     streaming = command(commands.stream, needs_source=True)
-    streaming.add_argument("name", choices=commands.STREAMS)
+    streaming.add_argument("name", choices=commands.STREAMS, metavar="NAME")
+    _list_in_help(streaming, {name: job for name, (job, _) in commands.STREAMS.items()})
     streaming.add_argument("--every", help="keep running, with a batch this often (default: stop when drained)")
 
     reporting, querying, comparing = command(commands.report), command(commands.sql), command(commands.compare)
-    reporting.add_argument("name", choices=commands.REPORTS, metavar="NAME", help=", ".join(commands.REPORTS))
+    reporting.add_argument("name", choices=commands.REPORTS, metavar="NAME")
+    _list_in_help(reporting, commands.REPORTS)
     reporting.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="such as days=7")
     querying.add_argument("statement")
     comparing.add_argument("mart", choices=MARTS, metavar="MART")
@@ -105,6 +107,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _list_in_help(parser: argparse.ArgumentParser, jobs: Mapping[str, Callable]) -> None:
+    """End the parser's help with what each of ``jobs`` does."""
+    entries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(["NAME is one of:", *entries])
+
+
 def _settings(path: str) -> Settings:
     try:
         return Settings.from_file(path)

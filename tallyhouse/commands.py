@@ -13,6 +13,7 @@ from tallyhouse.learning import churn, clusters, forecast, intent, recommendatio
 from tallyhouse.models.catalog import MARTS, Models, stored_name
 from tallyhouse.plans import build as builds
 from tallyhouse.plans import inspection
+from tallyhouse.plans.checked import build_checked
 from tallyhouse.plans.daily import run_daily
 from tallyhouse.plans.incremental import ORDER_FACT, ORDER_LINE_FACT
 from tallyhouse.quality import gate as gates
@@ -164,7 +165,7 @@ def snapshot(run: Run) -> None:
 def build(run: Run) -> int | None:
     """Build marts without publishing them."""
     if run.options.checked:
-        return _outcome(builds.build_checked(run.models(), run.warehouse), failing="status != 'passed'")
+        return _outcome(build_checked(run.models(), run.warehouse), failing="status != 'passed'")
     if run.options.start:
         print("Rebuilt:", *builds.rebuild_from(run.models(), run.warehouse, run.options.start))
     else:

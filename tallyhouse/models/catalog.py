@@ -1,9 +1,10 @@
 """Which models there are, where they belong, and how each gets its inputs."""
 
 import inspect
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from graphlib import TopologicalSorter
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +83,20 @@ def stored_name(name: str) -> str:
     return f"staging.{name}" if name == CURRENCY_RATES.name else f"raw.{name}"
 
 
+def inputs_of(name: str) -> list[str]:
+    """The source tables and models that a model reads; none for a source."""
+    return MODELS[name].inputs if name in MODELS else []
+
+
+def in_layers(names: Sequence[str]) -> Iterator[list[str]]:
+    """Sources and models in groups, each of which reads, of ``names``, only the groups before it."""
+    sorter = TopologicalSorter({name: set(inputs_of(name)).intersection(names) for name in names})
+    sorter.prepare()
+    while layer := sorted(sorter.get_ready()):
+        yield layer
+        sorter.done(*layer)
+
+
 def downstream_of(names: Iterable[str]) -> list[str]:
     """The models among ``names`` and all that read them, directly or not, in the order they are built."""
     affected = set(names)

@@ -1,17 +1,12 @@
-"""Building marts into the warehouse: all of them, some of them, or as far as the checks allow."""
+"""Building marts into the warehouse: all of them, or only some."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from graphlib import TopologicalSorter
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
-
-from tallyhouse.models.catalog import MARTS, MODELS, STAGING_VIEWS, Models, downstream_of, stored_name
+from tallyhouse.models.catalog import MARTS, MODELS, STAGING_VIEWS, Models, downstream_of, in_layers, stored_name
 from tallyhouse.models.glossary import described
-from tallyhouse.quality.checks import Check
-from tallyhouse.quality.counting import count_failures
-from tallyhouse.quality.suites import ALL_CHECKS
-from tallyhouse.session import run_concurrently, small_frame
-from tallyhouse.sources.schemas import CURRENCY_RATES, INPUTS, RAW_TABLES
+from tallyhouse.session import run_concurrently
+from tallyhouse.sources.schemas import INPUTS
 from tallyhouse.storage.warehouse import TableVersion, Warehouse
 
 
@@ -37,11 +32,11 @@ def stage_mart(models: Models, warehouse: Warehouse, name: str) -> TableVersion:
     return version.with_properties(description=model.description)
 
 
-def refresh_marts(models: Models, warehouse: Warehouse, names: Iterable[str] = MARTS) -> None:
+def refresh_marts(models: Models, warehouse: Warehouse, names: Sequence[str] = MARTS) -> None:
     """Replace the marts ``names`` together. Each is computed once; the marts built on it read its files."""
     versions = []
-    for layer in _layers({name: MODELS[name].inputs for name in names}):
-        versions += run_concurrently(models.spark, lambda name: stage_mart(models, warehouse, name), layer)
+    for layer in in_layers(names):
+        versions += run_concurrently(models.spark, partial(stage_mart, models, warehouse), layer)
     warehouse.commit(*versions)
 
 
@@ -58,50 +53,3 @@ def rebuild_from(models: Models, warehouse: Warehouse, name: str) -> list[str]:
     stale = [model for model in downstream_of([name]) if model in MARTS]
     rebuild(models, warehouse, stale)
     return stale
-
-
-def build_checked(models: Models, warehouse: Warehouse, checks: Iterable[Check] = ALL_CHECKS) -> DataFrame:
-    """Check each source, then build and check each model, skipping whatever depends on a failure.
-
-    Bad rows thus stop where they are found, while unrelated marts are still refreshed. A mart that fails its own
-    checks does not replace the stored one. The result has one row per source and model, with its ``status``
-    (passed, failed or skipped), its check counts and, if it was skipped, the failures that it waits for.
-    """
-    checks = list(checks)
-    graph = {table.name: [] for table in (*RAW_TABLES, CURRENCY_RATES)}
-    graph |= {name: model.inputs for name, model in MODELS.items()}
-    blockers: dict[str, set[str]] = {}
-    versions, outcomes = [], []
-    for layer in _layers(graph):
-        for name in layer:
-            blockers[name] = set().union(*(blockers[source] for source in graph[name]))
-        ready = [name for name in layer if not blockers[name]]
-        marts = [name for name in ready if name in MARTS]
-        staged = run_concurrently(models.spark, lambda name: stage_mart(models, warehouse, name), marts)
-        results = count_failures([check for check in checks if check.table in ready], models)
-        for name in layer:
-            found = {check.name: failures for check, failures in results.items() if check.table == name}
-            failed = [check for check, failures in found.items() if failures]
-            status = "skipped" if blockers[name] else "failed" if failed else "passed"
-            counts = (len(found), len(failed), sum(found.values()))
-            causes = (", ".join(failed) or None, ", ".join(sorted(blockers[name])) or None)
-            outcomes.append((len(outcomes) + 1, *stored_name(name).split("."), status, *counts, *causes))
-            if failed:
-                blockers[name] = {name}
-        versions += [version for name, version in zip(marts, staged, strict=True) if not blockers[name]]
-    warehouse.commit(*versions)
-    return small_frame(
-        models.spark,
-        outcomes,
-        "build_order int, schema_name string, model_name string, status string, checks_run bigint, "
-        "checks_failed bigint, failures bigint, failed_checks string, blocked_by string",
-    )
-
-
-def _layers(inputs: Mapping[str, Iterable[str]]) -> Iterator[list[str]]:
-    """The keys of ``inputs`` in groups, each of which needs only the groups before it."""
-    sorter = TopologicalSorter({name: [need for need in needs if need in inputs] for name, needs in inputs.items()})
-    sorter.prepare()
-    while layer := sorted(sorter.get_ready()):
-        yield layer
-        sorter.done(*layer)

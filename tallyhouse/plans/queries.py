@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models.catalog import Models, stored_name
-from tallyhouse.plans.build import build_checked, expose_staging_views, refresh_marts
+from tallyhouse.plans.build import expose_staging_views, refresh_marts
+from tallyhouse.plans.checked import build_checked
 from tallyhouse.plans.daily import DAILY_TABLES, run_daily
 from tallyhouse.plans.incremental import ORDER_FACT, ORDER_LINE_FACT, IncrementalFact
 from tallyhouse.plans.inspection import control_totals, data_dictionary, table_sizes, verify_marts

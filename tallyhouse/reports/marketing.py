@@ -61,7 +61,7 @@ def channel_payback(stg_customers: DataFrame, fct_orders: DataFrame, settings: S
     earned = (
         fct_orders.where(F.col("is_completed") & (F.col("order_date") < this_month))
         .groupBy("customer_id", month_of("order_date").alias("order_month"))
-        .agg(total("gross_margin").alias("margin"))
+        .agg(total("gross_margin", GRAND_TOTAL).alias("margin"))
         .join(accounts, "customer_id")
         .groupBy("acquisition_channel", age)
         .agg(F.sum("margin").alias("margin"))

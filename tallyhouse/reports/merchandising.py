@@ -36,7 +36,10 @@ def refund_rates(fct_order_items: DataFrame, dim_products: DataFrame) -> DataFra
     product_months = (
         fct_order_items.where("is_completed or is_refunded")
         .groupBy(month_of("order_date").alias("order_month"), "product_id")
-        .agg(total("line_revenue").alias("sold"), total_where("is_refunded", "line_revenue").alias("refunded"))
+        .agg(
+            total("line_revenue", GRAND_TOTAL).alias("sold"),
+            total_where("is_refunded", "line_revenue", GRAND_TOTAL).alias("refunded"),
+        )
     )
     return (
         product_months.join(dim_products.select("product_id", "parent_category_name"), "product_id")

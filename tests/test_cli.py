@@ -106,6 +106,13 @@ def test_wrong_arguments_are_refused_before_any_job_runs(warehouse, arguments):
         run(warehouse, *arguments.split())
 
 
+@pytest.mark.parametrize(("command", "text"), [("report", "Products that once sold"), ("stream", "Cut each session")])
+def test_the_help_says_what_each_choice_does(capsys, command, text):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main([command, "--help"])
+    assert text in capsys.readouterr().out
+
+
 def test_jobs_outside_the_daily_run(awkward_shop, warehouse, tmp_path):
     assert run(warehouse, "snapshot", "--backfill", "--source", awkward_shop) == 0
     assert run(warehouse, "merge", "--source", awkward_shop) == 0

@@ -6,7 +6,8 @@ import pytest
 from tallyhouse.history.snapshots import CUSTOMER_HISTORY
 from tallyhouse.models.catalog import MARTS, STAGING_VIEWS, Models, stored_name
 from tallyhouse.plans import queries
-from tallyhouse.plans.build import build_checked, built_marts, rebuild_from, refresh_marts
+from tallyhouse.plans.build import built_marts, rebuild_from, refresh_marts
+from tallyhouse.plans.checked import build_checked
 from tallyhouse.plans.daily import DAILY_TABLES, run_daily
 from tallyhouse.plans.incremental import ORDER_FACT, ORDER_LINE_FACT
 from tallyhouse.plans.inspection import data_dictionary, table_sizes, verify_marts

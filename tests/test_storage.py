@@ -76,9 +76,10 @@ def test_a_date_filter_never_opens_the_folders_of_other_days(spark, tmp_path, sa
     for table in (warehouse.read(SALES), spark.table(SALES)):
         assert values(table) == [(JANUARY, 1), (JANUARY, 3), (MARCH, 2)]
 
+    # One day's files are ruined on purpose, for the test: opening them would fail.
     (march,) = warehouse.tables[SALES].parts[str(MARCH)]
     for file in (tmp_path / march).glob("*.parquet"):
-        file.write_text("ruined on purpose for this test")
+        file.write_text("not parquet")
     for table in (warehouse.read(SALES), spark.table(SALES)):
         assert values(table.where("day < '2025-03-01'"), "id") == [(1,), (3,)]
 
