@@ -247,8 +247,8 @@ def stream(run: Run) -> None:
 
 
 def superseded(run: Run) -> None:
-    """List the written folders that no current or published table uses, so that they can be retired."""
-    print(*run.warehouse.superseded_folders(), sep="\n")
+    """List the folders and manifests that no current or published table uses, so that they can be retired."""
+    print(*run.warehouse.superseded_folders(), *run.warehouse.superseded_manifests(), sep="\n")
 
 
 def _verdict(results: Results) -> int:

@@ -110,13 +110,16 @@ def _affected_orders(batch: Batch, stored: DataFrame) -> DataFrame:
 
 
 def _affected_lines(batch: Batch, _stored: DataFrame) -> DataFrame:
-    """New lines whose order has arrived, and earlier lines of new orders; until then those wait in the source."""
+    """New lines whose order has arrived, and earlier lines of new orders; until then those wait in the source.
+
+    The new rows are stored first. That tells Spark their size, so a small batch shuffles neither whole source.
+    """
 
     def fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
         return core.fct_order_items(staging.stg_order_items(lines), staging.stg_orders(orders))
 
-    new_lines = fact(batch.new("raw_order_items"), batch.arrived["raw_orders"])
-    return new_lines.union(fact(batch.earlier("raw_order_items"), batch.new("raw_orders")))
+    new_lines, new_orders = (materialize(batch.new(source)) for source in ("raw_order_items", "raw_orders"))
+    return fact(new_lines, batch.arrived["raw_orders"]).union(fact(batch.earlier("raw_order_items"), new_orders))
 
 
 ORDER_FACT = IncrementalFact(

@@ -218,6 +218,11 @@ class Warehouse:
         written = [f"{home}/{write}" for home in homes for write in Folder(self.spark, f"{self.root}/{home}").names()]
         return [f"{self.root}/{folder}" for folder in written if folder not in in_use]
 
+    def superseded_manifests(self) -> list[str]:
+        """All manifests of this series but the latest. Every commit, and so every batch of a stream, adds one."""
+        names = [name for name in self._manifests.names() if name.endswith(".json")]
+        return [f"{self._manifests.path}/{name}" for name in names[:-1]]
+
     def _new_version(self, name: str, rows: DataFrame) -> tuple[TableVersion, str]:
         version = TableVersion(name, rows.schema.toNullable().jsonValue(), self.file_format, parts={})
         return version, f"{version.home}/write={uuid4().hex}"

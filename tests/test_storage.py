@@ -115,6 +115,7 @@ def test_superseded_folders_spare_the_built_and_the_published(warehouse, sales):
     warehouse.publish([SALES])
     warehouse.commit(built)
     assert warehouse.superseded_folders() == [f"{warehouse.root}/{old.parts['all'][0]}"]
+    assert warehouse.superseded_manifests() == [f"{warehouse.root}/_manifests/built/0000000001.json"]
 
 
 def test_views_carry_rows_and_descriptions(spark, warehouse, sales):
