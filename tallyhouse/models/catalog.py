@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models import core, finance, intermediate, marketing, staging
 from tallyhouse.settings import DEFAULTS, Settings
-from tallyhouse.sources.formats import read_input
+from tallyhouse.sources.formats import read_input_if_needed
 from tallyhouse.sources.schemas import CURRENCY_RATES
 from tallyhouse.storage.warehouse import Warehouse, bare_name
 
@@ -126,7 +126,7 @@ class Models:
         cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS, file_format: str = "parquet"
     ) -> "Models":
         """Models over a folder of landed source tables."""
-        return cls(spark, partial(read_input, spark, folder, file_format=file_format), settings)
+        return cls(spark, partial(read_input_if_needed, spark, folder, file_format=file_format), settings)
 
     @classmethod
     def landed_in(cls, warehouse: Warehouse, settings: Settings = DEFAULTS) -> "Models":

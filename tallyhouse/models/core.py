@@ -88,9 +88,11 @@ def category_rollup(stg_categories: DataFrame) -> DataFrame:
     parents = stg_categories.select(
         F.col("category_id").alias("parent_category_id"), F.col("category_name").alias("parent_name")
     )
-    return stg_categories.join(parents, "parent_category_id", "left").select(
+    named = stg_categories.join(parents, "parent_category_id", "left").select(
         "category_id", "category_name", F.coalesce("parent_name", "category_name").alias("parent_category_name")
     )
+    # The ids are unique already. Saying so lets Spark drop the join for a reader who wants no category name.
+    return named.dropDuplicates(["category_id"])
 
 
 def dim_products(

@@ -3,9 +3,11 @@
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.schemas import INPUTS
+from tallyhouse.storage.files import Folder
 
 SOURCE_FORMATS = ("parquet", "orc", "csv", "json")
 SELF_DESCRIBING_FORMATS = ("parquet", "orc")
@@ -59,3 +61,16 @@ def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
 def read_input(spark: SparkSession, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
     """The input table ``name``, with the load or extract time that its rows already carry."""
     return read_files(spark, table_path(folder, name, file_format), INPUTS[name].schema, file_format)
+
+
+def read_input_if_needed(spark: SparkSession, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """Like ``read_input``, but a missing table fails only the jobs that turn out to need its rows.
+
+    Spark drops the joins whose columns a job does not use, so revenue can be reported without, say, the shipments.
+    """
+    path = table_path(folder, name, file_format)
+    if Folder(spark, path).exists():
+        return read_input(spark, folder, name, file_format)
+    failure = F.raise_error(f"This job needs {path}, which does not exist.")
+    columns = (failure.cast(column.dataType).alias(column.name) for column in INPUTS[name].schema)
+    return spark.range(1, numPartitions=1).where(failure.cast("boolean")).select(*columns)

@@ -18,9 +18,13 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether there is a folder, or a file, at this path."""
+        return self._file_system.exists(self._location)
+
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""
-        if not self._file_system.exists(self._location):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
 

@@ -1,6 +1,7 @@
 """Properties of the plans that small data cannot show but large data depends on."""
 
 import re
+import shutil
 from collections import Counter
 from collections.abc import Iterator
 from datetime import date
@@ -13,7 +14,10 @@ from tallyhouse.functions.times import instant
 from tallyhouse.history.snapshots import CUSTOMER_HISTORY
 from tallyhouse.models.catalog import MODELS, STAGING_VIEWS, Models
 from tallyhouse.quality import invariants
+from tallyhouse.quality.checks import NotNull
+from tallyhouse.quality.counting import count_failures
 from tallyhouse.reports import merchandising
+from tallyhouse.sources.formats import table_path
 
 GUEST = -1
 
@@ -82,6 +86,19 @@ def test_joins_whose_columns_go_unused_are_dropped(models, plan_of, name, tables
     assert tables_read(plan_of(models[name])) == tables
 
 
+def test_a_missing_table_fails_only_the_jobs_that_read_it(spark, tidy_shop, tmp_path):
+    for name in ("raw_orders", "raw_order_items", "raw_products"):
+        shutil.copy(table_path(tidy_shop, name), tmp_path)
+    models = Models.over(spark, str(tmp_path))
+    assert len(models["fct_revenue_daily"].collect()) == 2
+    assert models.apply(merchandising.dead_inventory).collect() == []
+    for action in (models["fct_orders"].collect, models["raw_payments"].count, models["fct_payments_summary"].isEmpty):
+        with pytest.raises(Exception, match=r"raw_(payments|shipments)\.parquet, which does not exist"):
+            action()
+    with pytest.raises(Exception, match="raw_payments"):
+        count_failures([NotNull("stg_payments", "payment_id")], models)
+
+
 def test_a_filter_reaches_the_files_through_the_order_fact(models, plan_of):
     plan = plan_of(models.apply(invariants.future_orders))
     assert "Exchange" not in plan
