@@ -23,7 +23,8 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
       Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning" (2006).
     * What is left of a bulky basket is cut into blocks, which are matched in separate tasks.
     """
-    items = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
+    items = contents.groupBy("item").agg(F.count("*").alias("baskets"))
+    items = materialize(items.where(F.col("baskets") >= min_baskets))
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     bulky = materialize(sizes.where(F.col("size") > BLOCK_ITEMS))
     frequent = lookup(contents, items.select("item"), ["item"], "left_semi", spread_by=["basket"])
@@ -33,7 +34,7 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     if bulky.isEmpty():
         pairs = _counted(meetings)
     else:
-        pairs = _with_bulky(meetings, lines.where(F.isnotnull("size")), min_baskets)
+        pairs = _with_bulky(meetings, materialize(lines.where(F.isnotnull("size"))), min_baskets)
     pairs = pairs.where(F.col("together") >= min_baskets)
     for side, other in (("a", "b"), ("b", "a")):
         support = items.toDF(f"item_{side}", f"baskets_{side}")
@@ -65,7 +66,7 @@ def _with_bulky(small_meetings: DataFrame, bulky_lines: DataFrame, min_baskets:
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     ranked = bulky_lines.withColumn("rank", F.row_number().over(largest_first))
     held = ranked.where(F.col("rank") < min_baskets).groupBy("item").agg(F.collect_list("basket").alias("held"))
-    held, bulky_lines = materialize(held), materialize(bulky_lines)
+    held = materialize(held)
     with_held = lookup(bulky_lines, held, ["item"], "left", spread_by=["basket"])
     paired_lines = with_held.where(F.isnull("held") | ~F.array_contains("held", F.col("basket")))
     candidates = materialize(_counted(small_meetings.union(_meetings_in_blocks(paired_lines))))
