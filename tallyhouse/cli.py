@@ -74,8 +74,7 @@ def _parser() -> argparse.ArgumentParser:
 
     appending = command(commands.append)
     appending.add_argument("table", choices=[table.name for table in RAW_TABLES], metavar="TABLE")
-    appending.add_argument("path", help="file or folder of the delivery")
-    appending.add_argument("--label", help="a delivery replaces an earlier one of the same label (default: its path)")
+    appending.add_argument("path", help="file or folder of the delivery; given again, it replaces its earlier rows")
 
     scope = command(commands.build).add_mutually_exclusive_group()
     scope.add_argument("--only", nargs="+", choices=MARTS, metavar="MART", help="build just these marts")

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyhouse.analytics import attribution, baskets, categories, estimates, funnels, identity
-from tallyhouse.functions.times import instant
 from tallyhouse.history import point_in_time, segments
 from tallyhouse.history.snapshots import CUSTOMER_HISTORY, PRODUCT_HISTORY
 from tallyhouse.learning import churn, clusters, forecast, intent, recommendations
@@ -23,7 +22,7 @@ from tallyhouse.quality.suites import ALL_CHECKS, SUITES, select_checks
 from tallyhouse.reports import finance, marketing, merchandising, operations
 from tallyhouse.settings import Settings
 from tallyhouse.sources import landing, schemas
-from tallyhouse.sources.drift import land_delivery
+from tallyhouse.sources.drift import append_files
 from tallyhouse.sources.formats import table_path
 from tallyhouse.sources.merging import MergedTable
 from tallyhouse.storage.scratch import materialize
@@ -134,10 +133,8 @@ def land(run: Run) -> None:
 
 def append(run: Run) -> None:
     """Add one delivery to a raw table, widening the table if the delivery has new columns."""
-    spark, table, path = run.warehouse.spark, schemas.INPUTS[run.options.table], run.options.path
-    rows = landing.read_delivery(spark, table, path, run.options.source_format, keep_new_columns=True)
-    stamped = rows.withColumn(schemas.INGESTED_AT, instant(run.settings.run_time))
-    land_delivery(run.warehouse, stored_name(table.name), run.options.label or path, stamped)
+    table = schemas.INPUTS[run.options.table]
+    append_files(run.warehouse, table, run.options.path, run.settings.run_time, run.options.source_format)
 
 
 def seed(run: Run) -> int:

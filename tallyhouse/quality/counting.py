@@ -47,7 +47,7 @@ def by_column(checks: Iterable[KeyCheck]) -> dict[str, list[KeyCheck]]:
 
 
 def _counted_together(checks: Sequence[Check]) -> Iterator[tuple[Callable[..., Results], list[Check]]]:
-    """The groups of checks that share a job, each with the function that counts it. That may leave out passes."""
+    """The groups of checks that share a job, each with the function that finds its failures."""
     unlinked = []
     for on_key in by_column(check for check in checks if isinstance(check, KeyCheck)).values():
         if any(isinstance(check, Relationship) for check in on_key):

@@ -2,12 +2,16 @@
 
 import logging
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tallyhouse.sources.landing import RejectedBatch
+from tallyhouse.functions.times import instant
+from tallyhouse.models.catalog import stored_name
+from tallyhouse.sources.landing import RejectedBatch, read_delivery
+from tallyhouse.sources.schemas import INGESTED_AT, SourceTable
 from tallyhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -15,6 +19,14 @@ log = logging.getLogger(__name__)
 DELIVERY = "_delivery"
 
 
+def append_files(
+    warehouse: Warehouse, table: SourceTable, path: str, load_time: datetime, file_format: str = "parquet"
+) -> list[str]:
+    """Add the delivery at ``path`` to a raw table, stamped with ``load_time``, and return the columns that are new."""
+    rows = read_delivery(warehouse.spark, table, path, file_format, keep_new_columns=True)
+    return land_delivery(warehouse, stored_name(table.name), path, rows.withColumn(INGESTED_AT, instant(load_time)))
+
+
 def land_delivery(warehouse: Warehouse, name: str, delivery: str, rows: DataFrame) -> list[str]:
     """Add ``rows`` to the table ``name`` under the label ``delivery``, and return the columns that are new.
 
@@ -26,12 +38,13 @@ def land_delivery(warehouse: Warehouse, name: str, delivery: str, rows: DataFram
     stored = warehouse.extendable(name)
     known = stored.schema if stored else rows.schema
     added = _added_columns(name, known, rows.schema)
-    for column in added:
+    news = [column for column in added if column.name != DELIVERY]
+    for column in news:
         log.warning("%s gains the column %s with the delivery %s", name, column.simpleString(), delivery)
     widened = StructType([*known, *added]).toNullable()
     version = warehouse.stage(name, rows, part=delivery).on_top_of(stored, dropping=[delivery])
     warehouse.commit(replace(version, columns=widened.jsonValue()))
-    return [column.name for column in added]
+    return [column.name for column in news]
 
 
 def _added_columns(name: str, known: StructType, delivered: StructType) -> list[StructField]:
