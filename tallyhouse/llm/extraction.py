@@ -33,7 +33,8 @@ NOISE_SHARE = 0.35
 _BOXES = ("div", "form", "section", "table", "td")
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-_OUTLINES = """page_id long, url string, layout long, blocks array<struct<node: int, text: string, linked: int>>,
+_OUTLINES = """page_id long, url string, layout long,
+    blocks array<struct<node: int, text: string, linked: int, is_repeat: boolean>>,
     nodes array<struct<key: long, style: long, parent: int, tag: string, is_furniture: boolean, has_headline: boolean>>
 """
 
@@ -114,14 +115,15 @@ class _Branch:
     def main_child(self) -> "_Branch | None":
         """The child that holds the article, or None if the article is this node."""
         boxes = [child for child in self.children if child.weight >= 0.2 * self.weight]
-        landmarks = [child for child in self.children if child.has_landmark]
+        articles = [child for child in self.children if child.has_landmark and child.has_headline]
         headed = [child for child in boxes if child.has_headline]
-        if self.tag == "article" or not (boxes or landmarks):
+        landmarks = [child for child in self.children if child.has_landmark]
+        if self.tag == "article" or not (candidates := articles or headed or landmarks or boxes):
             return None
-        best = max(headed or landmarks or boxes, key=lambda child: child.weight)
-        best = next((child for child in landmarks if child.has_headline and not best.has_headline), best)
+        best = max(candidates, key=lambda child: child.weight)
         if best.has_landmark:
-            return best if best.has_headline or not self.has_headline else None
+            owns_headline = self.has_headline and not any(child.has_headline for child in self.children)
+            return None if owns_headline else best
         holds_prose = self.tag == "main" or self.chars * self.content >= 0.2 * self.weight
         is_enough = best.has_headline if self.has_headline else best.weight >= 0.5 * self.weight
         has_peers = best.tag == "section" and sum(child.tag == "section" for child in self.children) > 1
@@ -168,7 +170,9 @@ def _outline_pages(rows: Iterator[tuple]) -> Iterator[tuple]:
             key = _hash(f"{nodes[node.parent][0]}/{node.label}" if nodes else str(site))
             style = _hash("/".join(node.children))
             nodes.append((key, style, node.parent, node.tag, node.is_furniture, node.has_headline))
-        yield page_id, url, _hash(repr(nodes)), outline.blocks, nodes
+        firsts = {}
+        blocks = [(*block, firsts.setdefault(block, place) < place) for place, block in enumerate(outline.blocks)]
+        yield page_id, url, _hash(repr(nodes)), blocks, nodes
 
 
 def _hash(text: str) -> int:
@@ -177,9 +181,9 @@ def _hash(text: str) -> int:
 
 def _distinct_pages(outlines: DataFrame) -> DataFrame:
     """Each different page as its ``layout`` and ``features``: a hash and the lengths of each block, under its node."""
-    features = """array_distinct(transform(blocks, block -> struct(
+    features = """transform(filter(blocks, block -> not block.is_repeat), block -> struct(
         nodes[block.node].key as key, hash(block.text) as feature, length(block.text) as chars, block.linked as linked
-    )))"""
+    ))"""
     return outlines.select("layout", F.expr(features).alias("features")).distinct()
 
 
