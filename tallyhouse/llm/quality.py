@@ -63,6 +63,8 @@ def train(documents: DataFrame, labels: DataFrame, training: Training = Training
     sample = documents.select("doc_id", "text").join(F.broadcast(drawn.limit(training.max_examples)), "doc_id")
     sample = sample.repartition(1).sortWithinPartitions(*order, "text").select("text", "label")
     weights = sample.mapInArrow(partial(_train_task, training), "embeddings binary, output binary").first()
+    if weights is None:
+        return fit([], training)
     embeddings, output = (np.frombuffer(packed, np.float32) for packed in weights)
     return QualityModel(embeddings.reshape(-1, training.dimensions), output.reshape(training.dimensions, 2))
 
