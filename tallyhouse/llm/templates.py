@@ -181,7 +181,7 @@ def _expression(text: str, names: dict[str, Node]) -> Node:
         raise TemplateError(f"{ast.unparse(syntax)!r} is not available here.")
 
     try:
-        return convert(ast.parse(f"({text}\n)", mode="eval").body)
+        return convert(ast.parse(text and f"({text}\n)", mode="eval").body)
     except SyntaxError as error:
         raise TemplateError(f"{text!r} is not an expression.") from error
 
