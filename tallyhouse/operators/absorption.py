@@ -2,19 +2,30 @@
 
 With the fundamental matrix N = (I - T)^-1, a walk visits state s on average v[s] times and, from there, reaches
 the goal with probability x[s]. It gets to s at all with probability v[s] / N[s, s], so the chance of reaching
-the goal by way of s is v[s] * x[s] / N[s, s]. One inversion thus serves every state.
+the goal by way of s is v[s] * x[s] / N[s, s]. That needs only column s of N. So the states are dealt over the
+tasks, and each task finds its own columns, a block at a time, by iterating over the sparse moves. N is never formed.
 """
 
+import math
+import sys
+from collections.abc import Callable
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
-from tallyhouse.session import small_frame
-from tallyhouse.storage.scratch import materialize
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Every task holds the distinct moves. A chain with more than this many is refused, not cut down.
+MAX_MOVES = 20_000_000
 
-MAX_STATES_IN_MEMORY = 2_000
-NEGLIGIBLE = 1e-15
+MIN_STATES_PER_TASK = 64
+BLOCK_CELLS = 1 << 19
+STEPS_PER_LEAP = 8
+NEGLIGIBLE = 1e-16
 
 
 def success_through(states: DataFrame, moves: DataFrame) -> DataFrame:
@@ -22,55 +33,57 @@ def success_through(states: DataFrame, moves: DataFrame) -> DataFrame:
 
     ``states`` has the text ``state``, the probability ``start`` of starting there and the probability ``goal`` of
     stepping from there to the goal. ``moves`` has ``origin``, ``target`` and the probability ``p`` of that step.
-    Every walk must end. A chain of few states is inverted in memory, a larger one by joins.
+    Every walk must end. The work is the number of states times the number of moves, spread over all tasks.
+    """
+    if (move_count := moves.count()) > MAX_MOVES:
+        raise ValueError(f"A chain of {move_count} distinct moves does not fit in a task; merge similar states first.")
+    partitions = int(states.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(1, min(partitions, math.ceil(states.count() / MIN_STATES_PER_TASK)))
+    every_task = F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("task")
+    dealt_states = states.select(every_task, "state", "start", "goal").repartition(tasks, "task")
+    dealt_moves = moves.select(every_task, "origin", "target", "p").repartition(tasks, "task")
+    chains = dealt_states.groupBy("task").cogroup(dealt_moves.groupBy("task"))
+    return chains.applyInArrow(lambda left, right: _solve_share(left, right, tasks), "state string, share double")
+
+
+def _solve_share(states: pa.Table, moves: pa.Table, tasks: int) -> pa.Table:
+    states = states.sort_by("state")
+    start, goal, size = states["start"].to_numpy(), states["goal"].to_numpy(), states.num_rows
+    origins, targets = (pc.index_in(moves[end], states["state"]).to_numpy() for end in ("origin", "target"))
+    order = np.lexsort((targets, origins))
+    targets, chances = targets[order], moves["p"].to_numpy()[order]
+    movers, firsts = np.unique(origins[order], return_index=True)
+
+    def step(columns: np.ndarray) -> np.ndarray:
+        stepped = np.zeros_like(columns)
+        stepped[:, movers] = np.add.reduceat(columns.take(targets, axis=1) * chances, firsts, axis=1)
+        return stepped
+
+    (wins,) = _sum_of_steps(step, goal[None])
+    own = np.arange(states["task"][0].as_py(), size, tasks)
+    width, through = max(1, BLOCK_CELLS // (len(order) + STEPS_PER_LEAP * size)), []
+    for block in np.split(own, range(width, len(own), width)):
+        visits = _sum_of_steps(step, (block[:, None] == np.arange(size)).astype(float))
+        through.append(visits @ start * wins[block] / visits[np.arange(len(block)), block])
+    shares = np.clip(np.concatenate(through) / (start @ wins), 0, 1) if start @ wins else pa.nulls(len(own), "float64")
+    return pa.table({"state": states["state"].take(own), "share": shares})
+
+
+def _sum_of_steps(step: Callable[[np.ndarray], np.ndarray], first: np.ndarray) -> np.ndarray:
+    """N times each row of ``first``: the sum of it and all its further steps, until what is left is negligible.
+
+    Walks that circle for long would take as many steps. So after every few, the solver leaps by the combination of
+    them that cancels most of what is left, wherever that leaves less.
     """
-    if states.count() <= MAX_STATES_IN_MEMORY:
-        return _solve_in_memory(states, moves)
-    return _solve_by_squaring(states, moves)
-
-
-def _solve_in_memory(states: DataFrame, moves: DataFrame) -> DataFrame:
-    rows = sorted(states.select("state", "start", "goal").collect())
-    place = {row.state: index for index, row in enumerate(rows)}
-    start, goal = np.array([row.start for row in rows]), np.array([row.goal for row in rows])
-    step = np.zeros((len(rows), len(rows)))
-    known = moves.select("origin", "target", "p").toArrow()
-    origins, targets = ([place[state] for state in known[end].to_pylist()] for end in ("origin", "target"))
-    step[origins, targets] = known["p"].to_numpy()
-    visits = np.linalg.inv(np.eye(len(rows)) - step)
-    success = start @ visits @ goal
-    through = (start @ visits) * (visits @ goal) / visits.diagonal()
-    shares = [(state, float(through[index] / success) if goal.any() else None) for state, index in place.items()]
-    return small_frame(states.sparkSession, shares, "state string, share double")
-
-
-def _solve_by_squaring(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """Uses N = (I + T)(I + T^2)(I + T^4)..., in which each factor doubles the length of the walks covered."""
-    visits = states.select(F.col("state").alias("origin"), F.col("state").alias("target"), F.lit(1.0).alias("p"))
-    power = materialize(moves.select("origin", "target", "p"))
-    while (power.agg(F.sum("p")).first()[0] or 0.0) > NEGLIGIBLE:
-        visits = materialize(_added(visits.union(_products(visits, power))))
-        power = materialize(_added(_products(power, power)))
-
-    starts = states.select(F.col("state").alias("origin"), "start")
-    goals = states.select(F.col("state").alias("target"), "goal")
-    from_start = lookup(visits, starts, ["origin"], spread_by=["target"])
-    arrivals = from_start.groupBy(F.col("target").alias("state")).agg(
-        F.sum(F.col("start") * F.col("p")).alias("visits"),
-        F.sum(F.when(F.col("origin") == F.col("target"), F.col("p"))).alias("revisits"),
-    )
-    to_goal = lookup(visits, goals, ["target"], spread_by=["origin"])
-    prospects = to_goal.groupBy(F.col("origin").alias("state")).agg(F.sum(F.col("p") * F.col("goal")).alias("wins"))
-    solved = materialize(states.join(arrivals, "state").join(prospects, "state"))
-    (success,) = solved.agg(F.sum(F.col("start") * F.col("wins"))).first()
-    through = F.col("visits") * F.col("wins") / F.col("revisits")
-    return solved.select("state", F.try_divide(through, F.lit(success)).alias("share"))
-
-
-def _products(left: DataFrame, right: DataFrame) -> DataFrame:
-    joined = left.toDF("origin", "via", "first").join(right.toDF("via", "target", "second"), "via")
-    return joined.select("origin", "target", (F.col("first") * F.col("second")).alias("p"))
-
-
-def _added(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("origin", "target").agg(F.sum("p").alias("p"))
+    total, left = np.zeros_like(first), first
+    while np.abs(left).max() > NEGLIGIBLE * first.max():
+        terms = [left]
+        for _ in range(STEPS_PER_LEAP):
+            terms.append(step(terms[-1]))
+        taken, cancelled = np.stack(terms[:-1], axis=2), -np.diff(np.stack(terms, axis=2))
+        weights = np.linalg.pinv(cancelled, 1e-10) @ terms[-1][:, :, None]
+        after_leap = terms[-1] - (cancelled @ weights)[:, :, 0]
+        helps = np.abs(after_leap).max(axis=1, keepdims=True) < np.abs(terms[-1]).max(axis=1, keepdims=True) / 2
+        total += taken.sum(axis=2) + helps * (taken @ weights)[:, :, 0]
+        left = np.where(helps, after_leap, terms[-1])
+    return total

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from datetime import date, datetime, timedelta
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -142,14 +143,39 @@ def test_days_are_filled_from_each_keys_first(spark):
     assert values(filled) == [rows[0], ("a", days[1], None), rows[1], ("a", days[3], None), rows[3]]
 
 
-@pytest.mark.parametrize("states_in_memory", [10, 0])
-def test_share_of_successes_through_each_state(spark, monkeypatch, states_in_memory):
-    monkeypatch.setattr(absorption, "MAX_STATES_IN_MEMORY", states_in_memory)
-    # From "a" the goal is reached with 0.25 / 0.9 directly and with 0.2 * 0.5 / 0.9 by way of "b".
-    states = [("a", 1.0, 0.25), ("b", 0.0, 0.5), ("c", 0.0, 0.0)]
-    moves = [("a", "a", 0.1), ("a", "b", 0.2), ("a", "c", 0.1)]
+def shares_through(spark, states: list[tuple], moves: list[tuple]) -> dict[str, float]:
     shares = absorption.success_through(
         small_frame(spark, states, "state string, start double, goal double"),
         small_frame(spark, moves, "origin string, target string, p double"),
     )
-    assert dict(values(shares)) == pytest.approx({"a": 1, "b": 0.1 / 0.35, "c": 0})
+    return dict(values(shares))
+
+
+def test_share_of_successes_through_each_state(spark):
+    # From "a" the goal is reached with 0.25 / 0.9 directly and with 0.2 * 0.5 / 0.9 by way of "b".
+    states = [("a", 1.0, 0.25), ("b", 0.0, 0.5), ("c", 0.0, 0.0)]
+    moves = [("a", "a", 0.1), ("a", "b", 0.2), ("a", "c", 0.1)]
+    assert shares_through(spark, states, moves) == pytest.approx({"a": 1, "b": 0.1 / 0.35, "c": 0})
+
+
+def test_hundreds_of_states_around_a_hub_equal_removing_each_in_turn(spark):
+    chance, size = np.random.default_rng(0), 300
+    counts = chance.integers(1, 9, (size, size + 2)) * (chance.random((size, size + 2)) < 0.02)
+    counts[:, 0], counts[0], counts[::3, -2], counts[:, -1] = 5, 1, 2, 1
+    steps = counts / counts.sum(axis=1, keepdims=True)
+
+    def success(without: int | None) -> float:
+        left = np.arange(size) != without
+        return np.linalg.solve(np.eye(size) - steps[:, :size] * left[:, None], steps[:, size] * left).mean()
+
+    states = [(str(state), 1 / size, steps[state, size]) for state in range(size)]
+    moves = [(str(origin), str(target), steps[origin, target]) for origin, target in np.argwhere(steps[:, :size])]
+    whole = success(None)
+    expected = {str(state): 1 - success(state) / whole for state in range(size)}
+    assert shares_through(spark, states, moves) == pytest.approx(expected, abs=1e-12)
+
+
+def test_a_walk_that_circles_a_million_times_is_solved(spark):
+    states = [("a", 0.5, 1e-6), ("b", 0.0, 0.0), ("c", 0.5, 0.5)]
+    shares = shares_through(spark, states, [("a", "b", 1 - 1e-6), ("b", "a", 1.0)])
+    assert shares == pytest.approx({"a": 2 / 3, "b": 2 / 3 * (1 - 1e-6), "c": 1 / 3}, abs=1e-9)
