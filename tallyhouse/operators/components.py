@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import LoopState
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,12 +17,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     grows, a chain takes logarithmically many steps, and neighbourhoods are only ever aggregated, not gathered.
     """
     links = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
-    links = materialize(links.where("high != low"))
+    state = LoopState()
+    links = state.store(links.where("high != low"))
     steps, quiet_steps = cycle((_large_star, _small_star)), 0
     while quiet_steps < 2:
         moves = Observation()
         rewired = next(steps)(links).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        links = materialize(rewired.observe(moves, F.count_if("moved").alias("count")).drop("moved"))
+        links = state.store(rewired.observe(moves, F.count_if("moved").alias("count")).drop("moved"))
         quiet_steps = 0 if moves.get["count"] else quiet_steps + 1
     return links.toDF("node", "component")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import LoopState
 
 
 def roll_up(nodes: DataFrame, key: str, parent: str, values: Sequence[str]) -> DataFrame:
@@ -19,8 +19,32 @@ def roll_up(nodes: DataFrame, key: str, parent: str, values: Sequence[str]) -> D
     descendants fewer than s levels down. That takes log(depth) steps with one row per node, whereas listing all
     pairs of ancestor and descendant would take depth rows per node.
     """
+    state, has_loops = _walk_to_the_end(nodes, key, parent, values)
+    ends = F.isnull("ahead")
+    return (_with_loop_totals(state, values) if has_loops else state).select(
+        F.col("node").alias(key),
+        F.when(ends, F.col("last")).alias("root_id"),
+        F.when(ends, F.col("steps")).alias("depth"),
+        *values,
+    )
+
+
+def trace_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
+    """Each node with its ``root_id`` as in ``roll_up``, and ``in_loop``: whether its parents lead back to it."""
+    state, _ = _walk_to_the_end(nodes.select(key, parent, F.lit(0).alias("nothing")), key, parent, ["nothing"])
+    looping = state.select(F.col("ahead").alias("node"), F.lit(True).alias("in_loop")).distinct()
+    return state.join(looping, "node", "left").select(
+        F.col("node").alias(key),
+        F.when(F.isnull("ahead"), F.col("last")).alias("root_id"),
+        F.isnotnull("in_loop").alias("in_loop"),
+    )
+
+
+def _walk_to_the_end(nodes: DataFrame, key: str, parent: str, values: Sequence[str]) -> tuple[DataFrame, bool]:
+    """Each node's walk once it has ended, or has only loops left ``ahead``; and whether there are any loops."""
     known = nodes.select(F.col(key).alias(parent), F.col(key).alias("ahead"))
-    state = materialize(
+    walks = LoopState()
+    state = walks.store(
         lookup(nodes, known, [parent], "left", spread_by=[key]).select(
             F.col(key).alias("node"),
             "ahead",
@@ -36,16 +60,9 @@ def roll_up(nodes: DataFrame, key: str, parent: str, values: Sequence[str]) -> D
         # Once the set of nodes pointed at stops shrinking only loops are left, and none is longer than that set.
         if targets == earlier_targets and span >= targets:
             break
-        state = materialize(_doubled(state, span, values))
+        state = walks.store(_doubled(state, span, values))
         span, earlier_targets = 2 * span, targets
-
-    ends = F.isnull("ahead")
-    return (_with_loop_totals(state, values) if targets else state).select(
-        F.col("node").alias(key),
-        F.when(ends, F.col("last")).alias("root_id"),
-        F.when(ends, F.col("steps")).alias("depth"),
-        *values,
-    )
+    return state, targets > 0
 
 
 def _doubled(state: DataFrame, span: int, values: Sequence[str]) -> DataFrame:

@@ -14,10 +14,23 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all the files behind ``rows`` are together within the advisory size of one shuffle partition."""
+    spark, leaves = rows.sparkSession, _plan(rows).collectLeaves()
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    limit = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
+    return sum(int(str(leaves.apply(leaf).stats().sizeInBytes())) for leaf in range(leaves.size())) <= limit
+
+
 def is_same_query(first: DataFrame, second: DataFrame) -> bool:
     """Whether both come down to one plan, as a table's column does with the same column of a view of that table."""
     return _plan(first).sameResult(_plan(second))
 
 
+def query_hash(rows: DataFrame) -> int:
+    """A number that is equal for DataFrames that are the same query, and rarely otherwise."""
+    return _plan(rows).semanticHash()
+
+
 def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()

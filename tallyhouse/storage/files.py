@@ -14,6 +14,7 @@ class Folder:
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._location = self._hadoop.Path(self.path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._created: list[str] = []
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
@@ -49,21 +50,37 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._file_system.exists(target) and self._file_system.rename(draft, target)
+        if self._file_system.exists(target) or not self._file_system.rename(draft, target):
+            return False
+        self._created.append(name)
+        return True
+
+    def remove_created(self, keep: int) -> None:
+        """Remove the files that this very object created, except for the last ``keep``."""
+        while len(self._created) > keep:
+            self._file_system.delete(self._child(self._created.pop(0)), False)
 
     def _child(self, name: str):
         return self._hadoop.Path(self._location, name)
 
 
-class TemporaryFolder(Folder):
-    """A new folder with a random name inside ``parent``. It is removed when the application ends, if not before."""
+class NewFolder(Folder):
+    """A folder that this object makes inside ``parent``, under ``prefix`` and a random name. Only these are removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self.name = f"{prefix}{uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder and what was written into it."""
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, f"{prefix}-")
+        self._file_system.deleteOnExit(self._location)

@@ -14,13 +14,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     return TemporaryFolder(spark, _shared_root(spark), purpose)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that instead.
 
     This cuts the lineage, fixes values that a recomputation might change, and gives the optimizer the
-    true size of the result.
+    true size of the result. A filter on the column ``partition_by`` opens only the files of its values.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "step"))
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "step"), partition_by)
 
 
 @contextmanager
@@ -33,9 +33,24 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-def _write_and_read(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+class LoopState:
+    """``materialize`` for a loop that needs only its latest result: storing one frees the one before."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows``, which may read the previous result, and return them in its place."""
+        previous, self._folder = self._folder, scratch_folder(rows.sparkSession, "step")
+        stored = _write_and_read(rows, self._folder)
+        if previous:
+            previous.remove()
+        return stored
+
+
+def _write_and_read(rows: DataFrame, folder: TemporaryFolder, partition_by: str | None = None) -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -13,7 +13,7 @@ MAX_LOOSE_FOLDERS = 32
 
 
 def parts_in(rows: DataFrame, part: Column) -> set[str]:
-    """The names of the table parts that ``rows`` fall into: at most one per day of the calendar or range of ids."""
+    """The names of the table parts that ``rows`` fall into: at most one per day of the calendar."""
     return {str(name) for (name,) in rows.select(part).distinct().collect()}
 
 
@@ -68,5 +68,5 @@ def stage_change(
         kept = kept.join(remove, remove.columns, "left_anti")
     rows = kept.unionByName(add).select(*stored.schema.names)
     untouched = stored.without_folders(folder for period in rewritten for folder in loose[period])
-    version = warehouse.stage_partitioned(stored.name, rows, stored.partition_by).on_top_of(untouched)
+    version = warehouse.stage_partitioned(stored.name, rows, stored.partition_by, stored.grain).on_top_of(untouched)
     return replace(version, settled=settled | {period: len(version.parts.get(period, [])) for period in rewritten})

@@ -1,14 +1,18 @@
 """Making warehouse tables readable by SQL under their names, such as ``mart_finance.fct_revenue_daily``."""
 
+from __future__ import annotations
+
 from collections.abc import Iterable
+from typing import TYPE_CHECKING
 
-from tallyhouse.storage.warehouse import TableVersion, Warehouse, bare_name
+if TYPE_CHECKING:
+    from tallyhouse.storage.warehouse import TableVersion, Warehouse
 
 
 def register_views(warehouse: Warehouse, names: Iterable[str]) -> None:
     """Point a catalog view, with the table's and its columns' descriptions, at each table's current files.
 
-    With a shared metastore this is how dashboard tools find the marts: call it after each publication.
+    With a shared metastore this is how dashboard tools find the marts. Publishing calls it.
     """
     spark = warehouse.spark
     for name in names:
@@ -22,9 +26,15 @@ def register_views(warehouse: Warehouse, names: Iterable[str]) -> None:
 
 
 def register_session_views(warehouse: Warehouse, names: Iterable[str]) -> None:
-    """Make each table readable under its bare name in this session only, so that no dashboard is affected."""
+    """Make each table readable as ``session_view_name`` in this session only, so that no dashboard is affected."""
     for name in names:
-        warehouse.read(name).createOrReplaceTempView(bare_name(name))
+        warehouse.read(name).createOrReplaceTempView(session_view_name(name))
+
+
+def session_view_name(name: str) -> str:
+    """``schema.table`` without its schema, except that the two parts of a split source become ``schema_table``."""
+    schema, table = name.split(".")
+    return f"{schema}_{table}" if schema in ("kept", "quarantine") else table
 
 
 def _scan(warehouse: Warehouse, version: TableVersion) -> str:

@@ -9,19 +9,22 @@ There are two series of manifests: ``built`` is what the jobs last wrote, ``publ
 
 import json
 import logging
+from collections import defaultdict, deque
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from threading import Lock
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from tallyhouse.optimizer import reads_little
 from tallyhouse.session import small_frame
-from tallyhouse.storage.files import Folder
+from tallyhouse.storage.files import Folder, NewFolder
 from tallyhouse.storage.scratch import scratch_folder
+from tallyhouse.storage.views import register_views
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +32,7 @@ FORMATS = ("parquet", "orc")
 GRAINS = ("year", "month", "day")
 WHOLE_TABLE = "all"
 COMMIT_ATTEMPTS = 10
+KEPT_MANIFESTS = 100
 
 _PART = "part"
 
@@ -68,6 +72,11 @@ class TableVersion:
         """The folder, below the warehouse's root, that holds every write of the table."""
         return self.name.replace(".", "/")
 
+    @property
+    def writes(self) -> set[str]:
+        """The folders, one per write, in which its files lie."""
+        return {"/".join(folder.split("/")[:3]) for folders in self.parts.values() for folder in folders}
+
     @property
     def period(self) -> Column:
         """For a partitioned table, the part that a row belongs to."""
@@ -103,6 +112,9 @@ class Warehouse:
 
     ``file_format`` and ``grain`` (the period that one partition covers) apply to tables written anew.
     Jobs that write different tables may run side by side. Of two that write the same one, the later fails.
+
+    With ``keep_versions``, a job that lives through many builds or batches frees what it wrote itself, once that is
+    neither published nor among the table's last so many versions. Files of any other job are never removed.
     """
 
     def __init__(
@@ -112,6 +124,7 @@ class Warehouse:
         file_format: str = "parquet",
         grain: str = "month",
         series: str = "built",
+        keep_versions: int | None = None,
     ):
         if file_format not in FORMATS:
             raise ValueError(f"Unknown storage format {file_format!r}; choose from {FORMATS}.")
@@ -124,18 +137,31 @@ class Warehouse:
         self._series = series
         self._manifests = Folder(spark, f"{self.root}/_manifests/{series}")
         self._commit_lock = Lock()
+        self._keep_versions = keep_versions
+        self._recent: dict[str, deque[TableVersion]] = defaultdict(lambda: deque(maxlen=keep_versions))
+        self._behind_views: dict[str, list[TableVersion]] = defaultdict(list)
+        self._staged: dict[str, NewFolder] = {}
+        self._freeable: dict[str, NewFolder] = {}
         _, self.tables = self._read_latest_manifest()
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, keep_versions: int | None = None) -> "Warehouse":
         """An empty warehouse in the shared scratch space, for runs whose tables need not outlive the session."""
-        return cls(spark, scratch_folder(spark, "warehouse").path)
+        return cls(spark, scratch_folder(spark, "warehouse").path, keep_versions=keep_versions)
 
-    def read(self, name: str) -> DataFrame:
-        """The committed rows of the table ``schema.table``."""
+    def version_of(self, name: str) -> TableVersion:
+        """The committed version of the table ``schema.table``."""
         if name not in self.tables:
             raise MissingTable(f"{self._manifests.path} lists no table {name}.")
-        return self.load(self.tables[name])
+        return self.tables[name]
+
+    def read(self, name: str, since: date | None = None) -> DataFrame:
+        """The committed rows of a table. Of a partitioned one, no period that ends before ``since`` is listed."""
+        version = self.version_of(name)
+        if since is None or version.grain is None:
+            return self.load(version)
+        first = {"day": since, "month": since.replace(day=1), "year": since.replace(month=1, day=1)}[version.grain]
+        return self.load(version, (part for part in version.parts if part >= str(first)))
 
     def load(self, version: TableVersion, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of a version, committed or not. With ``parts``, no other folder is listed or opened."""
@@ -151,7 +177,7 @@ class Warehouse:
     def stage(self, name: str, rows: DataFrame, part: str = WHOLE_TABLE) -> TableVersion:
         """Write ``rows`` as one part of a new version, which nobody sees until it is committed."""
         version, folder = self._new_version(name, rows)
-        rows.write.format(version.file_format).save(f"{self.root}/{folder}")
+        rows.write.save(f"{self.root}/{folder}", version.file_format, mode="append")
         return replace(version, parts={part: [folder]})
 
     def stage_parts(self, name: str, rows: DataFrame, part: Column) -> TableVersion:
@@ -159,7 +185,9 @@ class Warehouse:
         version, folder = self._new_version(name, rows)
         return self._write_parts(version, folder, rows.withColumn(_PART, part), _PART)
 
-    def stage_partitioned(self, name: str, rows: DataFrame, partition_by: str) -> TableVersion:
+    def stage_partitioned(
+        self, name: str, rows: DataFrame, partition_by: str, grain: str | None = None
+    ) -> TableVersion:
         """Like ``stage``, with one part for each period of the date or time column ``partition_by``.
 
         Rebalancing gives a quiet period one file and spreads a busy one over many tasks. Files are sorted
@@ -167,19 +195,18 @@ class Warehouse:
         that column names the folders, and a filter on it skips them without opening a file.
         """
         version, folder = self._new_version(name, rows)
-        version = replace(version, partition_by=partition_by, grain=self.grain)
-        if self.grain == "day" and rows.schema[partition_by].dataType == DateType():
-            return self._write_parts(version, folder, rows.hint("rebalance", partition_by), partition_by)
-        by_period = rows.withColumn(_PART, version.period).hint("rebalance", _PART)
+        version = replace(version, partition_by=partition_by, grain=grain or self.grain)
+        if version.grain == "day" and rows.schema[partition_by].dataType == DateType():
+            return self._write_parts(version, folder, _dealt_by(partition_by, rows), partition_by)
+        by_period = _dealt_by(_PART, rows.withColumn(_PART, version.period))
         return self._write_parts(version, folder, by_period.sortWithinPartitions(_PART, partition_by), _PART)
 
     def extendable(self, name: str) -> TableVersion | None:
         """The committed version of a table that is about to be added to, or None if there is none yet."""
         version = self.tables.get(name)
-        if version and (version.file_format != self.file_format or version.grain not in (None, self.grain)):
+        if version and version.file_format != self.file_format:
             raise ValueError(
-                f"{name} is stored with format {version.file_format} and grain {version.grain}; "
-                "open the warehouse the same way to add to it."
+                f"{name} is stored as {version.file_format}; open the warehouse the same way to add to it."
             )
         return version
 
@@ -195,6 +222,7 @@ class Warehouse:
                 if self._manifests.create_text(f"{number + 1:010d}.json", manifest):
                     self.tables = self.tables | changes
                     log.info("Now %s: %s", self._series, ", ".join(changes))
+                    self._free_superseded(versions)
                     return
         raise RuntimeError(f"Could not add a manifest to {self._manifests.path}.")
 
@@ -203,17 +231,20 @@ class Warehouse:
         return Warehouse(self.spark, self.root, self.file_format, self.grain, series="published")
 
     def publish(self, names: Iterable[str]) -> None:
-        """Show the current versions of the tables ``names`` to dashboards, all at once. No data is copied."""
-        self.published().commit(*(self.tables[name] for name in names))
+        """Publish the current versions of ``names`` at once, and move the catalog's views. Nothing is copied."""
+        published, versions = self.published(), {name: self.tables[name] for name in names}
+        for name, version in versions.items():
+            self._behind_views[name].append(version)
+        published.commit(*versions.values())
+        register_views(published, versions)
+        with self._commit_lock:
+            self._behind_views |= {name: [version] for name, version in versions.items()}
+            self._free_superseded([])
 
     def superseded_folders(self) -> list[str]:
         """Written folders that neither series uses any more. Removing them is left to the storage's owner."""
-        in_use = {
-            "/".join(folder.split("/")[:3])
-            for version in (*self.tables.values(), *self.published().tables.values())
-            for folders in version.parts.values()
-            for folder in folders
-        }
+        versions = (*self.tables.values(), *self.published().tables.values())
+        in_use = {write for version in versions for write in version.writes}
         homes = sorted(version.home for version in self.tables.values())
         written = [f"{home}/{write}" for home in homes for write in Folder(self.spark, f"{self.root}/{home}").names()]
         return [f"{self.root}/{folder}" for folder in written if folder not in in_use]
@@ -225,11 +256,27 @@ class Warehouse:
 
     def _new_version(self, name: str, rows: DataFrame) -> tuple[TableVersion, str]:
         version = TableVersion(name, rows.schema.toNullable().jsonValue(), self.file_format, parts={})
-        return version, f"{version.home}/write={uuid4().hex}"
+        folder = NewFolder(self.spark, f"{self.root}/{version.home}", "write=")
+        write = f"{version.home}/{folder.name}"
+        if self._keep_versions:
+            self._staged[write] = folder
+        return version, write
+
+    def _free_superseded(self, committed: Iterable[TableVersion]) -> None:
+        if not self._keep_versions:
+            return
+        for version in committed:
+            self._recent[version.name].append(version)
+            self._freeable |= {write: self._staged.pop(write) for write in version.writes if write in self._staged}
+        needed = [*self._recent.values(), *self._behind_views.values(), self.published().tables.values()]
+        in_use = {write for versions in needed for version in versions for write in version.writes}
+        for write in self._freeable.keys() - in_use:
+            self._freeable.pop(write).remove()
+        self._manifests.remove_created(keep=KEPT_MANIFESTS)
 
     def _write_parts(self, version: TableVersion, folder: str, rows: DataFrame, column: str) -> TableVersion:
         path, prefix = f"{self.root}/{folder}", f"{column}="
-        rows.write.format(version.file_format).partitionBy(column).save(path)
+        rows.write.save(path, version.file_format, mode="append", partitionBy=column)
         written = [child for child in Folder(self.spark, path).names() if child.startswith(prefix)]
         return replace(version, parts={child.removeprefix(prefix): [f"{folder}/{child}"] for child in written})
 
@@ -239,3 +286,10 @@ class Warehouse:
             return 0, {}
         entries = json.loads(self._manifests.read_text(latest))
         return int(latest.removesuffix(".json")), {entry["name"]: TableVersion(**entry) for entry in entries}
+
+
+def _dealt_by(period: str, rows: DataFrame) -> DataFrame:
+    """Rebalancing would leave a small table to one task, which would then create every period's folder in turn."""
+    if reads_little(rows):
+        return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, 32), period)
+    return rows.hint("rebalance", period)

@@ -1,4 +1,4 @@
-"""Making a job stop halfway, as it would if its application were lost."""
+"""Making a job stop halfway, as it would if its application were lost, and looking at what a job left."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,7 +6,7 @@ from itertools import count
 
 import pytest
 
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import TableVersion, Warehouse
 
 STOPPED = "stopped on purpose"
 
@@ -31,3 +31,9 @@ def stopping_at_commit(number: int, *, committed: bool = False) -> Iterator[None
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The warehouse as a new application finds it."""
     return Warehouse(warehouse.spark, warehouse.root, warehouse.file_format, warehouse.grain)
+
+
+def rows_written_since(warehouse: Warehouse, before: dict[str, TableVersion]) -> int:
+    """The number of stored rows that lie in other files than those of the tables ``before``."""
+    old = [folder for version in before.values() for folders in version.parts.values() for folder in folders]
+    return sum(warehouse.load(version.without_folders(old)).count() for version in warehouse.tables.values())

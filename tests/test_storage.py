@@ -6,10 +6,10 @@ import pytest
 
 from tallyhouse.session import small_frame
 from tallyhouse.storage import updates
-from tallyhouse.storage.scratch import materialized, scratch_folder
+from tallyhouse.storage.scratch import LoopState, materialized, scratch_folder
 from tallyhouse.storage.updates import stage_append, stage_upsert
 from tallyhouse.storage.views import register_views
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import FORMATS, KEPT_MANIFESTS, Warehouse
 from tests.comparing import values
 from tests.stops import reopened
 
@@ -62,8 +62,10 @@ def test_formats_and_grains(spark, tmp_path, sales, file_format, grain, part):
     warehouse.commit(warehouse.stage_partitioned(SALES, sales((1, JANUARY)), "day"))
     assert list(warehouse.tables[SALES].parts) == [part]
     assert values(Warehouse(spark, str(tmp_path)).read(SALES)) == [(1, JANUARY)]
+    assert stage_append(Warehouse(spark, str(tmp_path), file_format), SALES, sales((2, MARCH)), "day").grain == grain
+    (other_format,) = set(FORMATS) - {file_format}
     with pytest.raises(ValueError, match="same way"):
-        stage_append(Warehouse(spark, str(tmp_path)), SALES, sales((2, MARCH)), "day")
+        stage_append(Warehouse(spark, str(tmp_path), other_format), SALES, sales((2, MARCH)), "day")
 
 
 def test_a_date_filter_never_opens_the_folders_of_other_days(spark, tmp_path, sales):
@@ -118,6 +120,32 @@ def test_superseded_folders_spare_the_built_and_the_published(warehouse, sales):
     assert warehouse.superseded_manifests() == [f"{warehouse.root}/_manifests/built/0000000001.json"]
 
 
+def test_a_job_frees_only_its_own_files_that_nothing_reads(spark, warehouse, sales):
+    warehouse.commit(foreign := warehouse.stage(SALES, sales((0, JANUARY))))
+    job = Warehouse(spark, warehouse.root, keep_versions=2)
+    published, old, previous, built, uncommitted = (job.stage(SALES, sales((number, MARCH))) for number in range(5))
+    job.commit(published)
+    job.publish([SALES])
+    for version in (old, previous, built):
+        job.commit(version)
+    left = {str(folder.relative_to(job.root)) for folder in Path(job.root, built.home).iterdir()}
+    assert left == set().union(*(version.writes for version in (foreign, published, previous, built, uncommitted)))
+    assert values(spark.table(SALES)) == [(0, MARCH)]
+
+    job.publish([SALES])
+    assert values(spark.table(SALES)) == [(3, MARCH)] and not Path(job.root, *published.writes).exists()
+    for _ in range(KEPT_MANIFESTS):
+        job.commit(built)
+    assert len(list(Path(job.root, "_manifests/built").glob("*.json"))) == 1 + KEPT_MANIFESTS
+
+
+def test_a_loop_keeps_only_its_latest_result(sales):
+    state = LoopState()
+    first = state.store(sales((1, JANUARY)))
+    file = Path(first.inputFiles()[0].removeprefix("file:"))
+    assert values(state.store(first.union(first))) == [(1, JANUARY)] * 2 and not file.exists()
+
+
 def test_views_carry_rows_and_descriptions(spark, warehouse, sales):
     rows = sales((1, JANUARY), (2, MARCH)).withMetadata("day", {"comment": "The sale's day."})
     warehouse.commit(
