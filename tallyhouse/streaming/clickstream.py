@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import instant
 from tallyhouse.models.intermediate import FUNNEL_EVENTS, session_progress
 from tallyhouse.models.staging import EVENT_IDENTITY, stg_web_events
 from tallyhouse.operators.intervals import merge_intervals
@@ -13,10 +12,10 @@ from tallyhouse.optimizer import is_broadcastable
 from tallyhouse.storage.scratch import materialized
 from tallyhouse.storage.updates import parts_in, rows_on_days, stage_append, stage_change
 from tallyhouse.storage.warehouse import TableVersion, Warehouse
+from tallyhouse.streaming.folding import FoldedTable
 from tallyhouse.streaming.runner import follow
 
 LANDED_EVENTS = "live.web_events"
-SESSION_PROGRESS = "live.session_progress"
 ACTIVITY_SPELLS = "live.activity_spells"
 
 
@@ -42,39 +41,44 @@ def land_events(events: DataFrame, warehouse: Warehouse, every: str | None = Non
     follow(stg_web_events(events), warehouse, LANDED_EVENTS, stage, every=every)
 
 
+def _total_progress(progress: DataFrame) -> DataFrame:
+    return progress.groupBy("session_id").agg(
+        *(F.bool_or(flag).alias(flag) for flag in FUNNEL_EVENTS),
+        F.sum("event_count").alias("event_count"),
+        F.min("first_event_ts").alias("first_event_ts"),
+        *(F.max(column).alias(column) for column in ("last_event_ts", "purchase_order_id")),
+    )
+
+
+SESSION_PROGRESS = FoldedTable("live.session_progress", "session_id", _total_progress)
+
+
 def track_sessions(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
     """Record the funnel progress that each batch brings its sessions; ``session_funnel`` reads the outcome.
 
-    Progress adds up, so a batch appends one row per session that it mentions and never reads or rewrites the past.
+    Progress adds up, so a batch writes one row per session that it mentions, without looking at the past.
     """
 
     def stage(batch: DataFrame) -> list[TableVersion]:
         progress = batch.groupBy("session_id").agg(
             *session_progress(), F.min("event_ts").alias("first_event_ts"), F.max("event_ts").alias("last_event_ts")
         )
-        return [stage_append(warehouse, SESSION_PROGRESS, progress, "first_event_ts")]
+        return [SESSION_PROGRESS.stage(warehouse, _total_progress(progress))]
 
-    follow(stg_web_events(events), warehouse, SESSION_PROGRESS, stage, every=every)
+    follow(stg_web_events(events), warehouse, SESSION_PROGRESS.name, stage, every=every)
 
 
 def session_funnel(warehouse: Warehouse) -> DataFrame:
-    """Each session's funnel flags as of the latest batch."""
-    return (
-        warehouse.read(SESSION_PROGRESS)
-        .groupBy("session_id")
-        .agg(
-            *(F.bool_or(flag).alias(flag) for flag in FUNNEL_EVENTS),
-            F.sum("event_count").alias("event_count"),
-            F.min("first_event_ts").alias("first_event_ts"),
-            *(F.max(column).alias(column) for column in ("last_event_ts", "purchase_order_id")),
-        )
-    )
+    """Each session's funnel flags as of the latest batch. Only recently active sessions are grouped again."""
+    return SESSION_PROGRESS.read(warehouse)
 
 
 def track_activity(events: DataFrame, warehouse: Warehouse, every: str | None = None, idle_minutes: int = 30) -> None:
     """Cut each session into spells of activity that more than ``idle_minutes`` of silence separate.
 
     A late event may extend a stored spell or join two, so a batch is merged with the stored spells near it.
+    Spells are kept by the day on which they start. A batch opens only the days within reach of its events, for
+    which the table remembers its longest spell, and rewrites only those in which it replaces one.
     """
     gap = timedelta(minutes=idle_minutes)
     slot = F.floor((F.hour("event_ts") * 60 + F.minute("event_ts")) / idle_minutes).alias("slot")
@@ -93,21 +97,31 @@ def track_activity(events: DataFrame, warehouse: Warehouse, every: str | None =
         pieces = slots.drop("event_date", "slot")
         stored = warehouse.extendable(ACTIVITY_SPELLS)
         if stored is None:
-            return [warehouse.stage_partitioned(ACTIVITY_SPELLS, merged(pieces), "spell_start")]
-        with materialized(pieces) as new, materialized(_spells_near(warehouse.load(stored), new, gap)) as near:
-            spells = merged(new.unionByName(near))
+            with materialized(merged(pieces)) as spells:
+                version = warehouse.stage_partitioned(ACTIVITY_SPELLS, spells, "spell_start", "day")
+                return [version.with_properties(longest_days=_longest_days(spells))]
+        with (
+            materialized(pieces) as new,
+            materialized(_spells_near(warehouse, stored, new, gap)) as near,
+            materialized(merged(new.unionByName(near))) as spells,
+        ):
             replaced, periods = near.select("session_id", "spell_start"), parts_in(near, stored.period)
-            return [stage_change(warehouse, stored, add=spells, remove=replaced, from_periods=periods)]
+            version = stage_change(warehouse, stored, add=spells, remove=replaced, from_periods=periods)
+            return [version.with_properties(longest_days=max(_longest_days(spells), stored.properties["longest_days"]))]
 
     follow(stg_web_events(events), warehouse, ACTIVITY_SPELLS, stage, every=every)
 
 
-def _spells_near(stored: DataFrame, pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored spells that come within ``gap`` of the time that their session's ``pieces`` span."""
-    reach = [(F.min("spell_start") - F.lit(gap)).alias("earliest"), (F.max("spell_end") + F.lit(gap)).alias("latest")]
-    earliest, latest = pieces.agg(*reach).first()
-    if earliest is None:
-        return stored.where(F.lit(False))
-    in_period = stored.where((F.col("spell_end") >= instant(earliest)) & (F.col("spell_start") <= instant(latest)))
-    touched = in_period.join(pieces.groupBy("session_id").agg(*reach), "session_id")
-    return touched.where("spell_end >= earliest and spell_start <= latest").select(stored.columns)
+def _longest_days(spells: DataFrame) -> int:
+    return spells.agg(F.max(F.datediff("spell_end", "spell_start"))).first()[0] or 0
+
+
+def _spells_near(warehouse: Warehouse, stored: TableVersion, pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """At least the stored spells that come within ``gap`` of one of their session's ``pieces``."""
+    earliest, latest = F.col("spell_start") - F.lit(gap), F.col("spell_end") + F.lit(gap)
+    spans = pieces.select(F.date_sub(earliest, stored.properties["longest_days"]), F.to_date(latest)).distinct()
+    days = spans.toDF("first", "last").select(F.explode(F.sequence("first", "last")).alias("day"))
+    within_reach = warehouse.load(stored, parts_in(days, F.col("day")))
+    reach = pieces.groupBy("session_id").agg(F.min(earliest).alias("earliest"), F.max(latest).alias("latest"))
+    touched = within_reach.join(reach, "session_id")
+    return touched.where("spell_end >= earliest and spell_start <= latest").select(within_reach.columns)

@@ -1,5 +1,6 @@
 """Reading a source as a stream, and applying each batch to the warehouse exactly once."""
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.session import small_frame
 from tallyhouse.sources.formats import read_options
 from tallyhouse.sources.schemas import SourceTable
+from tallyhouse.storage.files import Folder
 from tallyhouse.storage.warehouse import TableVersion, Warehouse
 
 
@@ -37,18 +39,26 @@ def follow(
 ) -> None:
     """Keep the table ``name`` current, until the stream is drained or, given ``every`` ("1 minute"), for good.
 
-    ``stage_batch`` writes what a batch changes. That is committed together with the batch's number, so the batch
-    that Spark repeats after a stop is recognised and skipped. A stream that aggregates gives the number of its
-    ``state_partitions``; its batches then hold the groups that changed.
+    ``stage_batch`` writes what a batch changes. That is committed together with the batch's number and the id of the
+    stream's checkpoint, so the batch that Spark repeats after a stop is recognised and skipped. Any other batch than
+    that one or the next would lose or double rows, and stops the stream. A stream that aggregates gives the number
+    of its ``state_partitions``; its batches then hold the groups that changed.
     """
+    checkpoint = Folder(warehouse.spark, f"{warehouse.root}/_checkpoints/{name}")
+
+    def commit(batch: DataFrame, /, **progress: object) -> None:
+        warehouse.commit(*(version.with_properties(**progress) for version in stage_batch(batch)))
 
     def apply(batch: DataFrame, number: int) -> None:
-        stored = warehouse.tables.get(name)
-        applied = stored.properties["batch"] if stored else -1
-        if number < applied:
-            raise RuntimeError(f"{name} holds batch {applied} but was offered batch {number}; its checkpoint is lost.")
-        if number > applied or stored is None:
-            warehouse.commit(*(version.with_properties(batch=number) for version in stage_batch(batch)))
+        stream_id = json.loads(checkpoint.read_text("metadata"))["id"]
+        progress = warehouse.tables[name].properties if name in warehouse.tables else {}
+        applied = progress.get("batch", -1)
+        if progress.get("stream_id", stream_id) != stream_id:
+            raise RuntimeError(f"{name} was fed from another checkpoint than {checkpoint.path}, which must be lost.")
+        if number not in (applied, applied + 1):
+            raise RuntimeError(f"{name} is due batch {applied + 1}, but its checkpoint offers batch {number}.")
+        if number > applied:
+            commit(batch, batch=number, stream_id=stream_id)
         elif state_partitions:
             # The table has this batch, but the state store takes it in only when its rows are computed.
             batch.write.format("noop").mode("overwrite").save()
@@ -56,7 +66,7 @@ def follow(
     writer = (
         stream.writeStream.outputMode("update" if state_partitions else "append")
         .foreachBatch(apply)
-        .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
     with _shuffle_partitions(stream.sparkSession, state_partitions):
@@ -66,7 +76,7 @@ def follow(
     finally:
         query.stop()
     if name not in warehouse.tables:
-        apply(small_frame(warehouse.spark, [], stream.schema), -1)
+        commit(small_frame(warehouse.spark, [], stream.schema))
 
 
 @contextmanager

@@ -12,12 +12,12 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.schemas import EXTRACTED_AT
 from tallyhouse.storage.scratch import materialized
-from tallyhouse.storage.updates import parts_in, rows_on_days, stage_append, stage_upsert
+from tallyhouse.storage.updates import rows_on_days, stage_append, stage_upsert
 from tallyhouse.storage.warehouse import TableVersion, Warehouse
+from tallyhouse.streaming.folding import FoldedTable
 from tallyhouse.streaming.runner import follow
 
 DAILY_REVENUE = "live.revenue_daily"
-CURRENT_PRODUCTS = "live.products"
 CONFIRMED_CAPTURES = "live.confirmed_captures"
 SEEN_ORDERS = "live.seen_orders"
 UNMATCHED_CAPTURES = "live.unmatched_captures"
@@ -25,11 +25,6 @@ UNMATCHED_CAPTURES = "live.unmatched_captures"
 # Orders are added up before the shuffle, so the revenue state is small whatever the size of the cluster.
 REVENUE_STATE_PARTITIONS = 4
 
-# A million neighbouring product ids are stored together. The ranges wrap around, so scattered ids cannot make
-# a folder each.
-ID_RANGE_BITS = 20
-MAX_ID_RANGES = 64
-
 
 def track_revenue(orders: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
     """Keep completed revenue per day and channel current. A late order restates the day that it was placed on.
@@ -55,23 +50,31 @@ def track_revenue(orders: DataFrame, warehouse: Warehouse, every: str | None = N
     follow(daily, warehouse, DAILY_REVENUE, stage, every=every, state_partitions=REVENUE_STATE_PARTITIONS)
 
 
+def _newest_rows(changes: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*changes.columns), F.struct("updated_at", EXTRACTED_AT))
+    return changes.groupBy("product_id").agg(newest.alias("row")).select("row.*")
+
+
+CURRENT_PRODUCTS = FoldedTable("live.products", "product_id", _newest_rows)
+
+
 def track_products(changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
     """Keep each product's newest row from a change feed that may repeat rows or deliver them out of order.
 
-    The table is kept in ranges of product ids, and a batch rewrites only the ranges that it mentions.
+    A batch writes only its rows that beat the stored ones. ``CURRENT_PRODUCTS.read`` gives the outcome.
     """
-    id_range = F.pmod(F.shiftright("product_id", ID_RANGE_BITS), MAX_ID_RANGES).cast("string")
-    newest = F.max_by(F.struct(*changes.columns), F.struct("updated_at", EXTRACTED_AT))
+    recency = F.struct("updated_at", EXTRACTED_AT)
 
     def stage(batch: DataFrame) -> list[TableVersion]:
-        stored = warehouse.extendable(CURRENT_PRODUCTS)
-        touched = parts_in(batch, id_range) if stored else set()
-        candidates = warehouse.load(stored, touched).unionByName(batch) if stored else batch
-        current = candidates.groupBy("product_id").agg(newest.alias("row")).withColumn("id_range", id_range)
-        current = current.hint("rebalance", "id_range").select("row.*")
-        return [warehouse.stage_parts(CURRENT_PRODUCTS, current, id_range).on_top_of(stored, dropping=touched)]
-
-    follow(changes, warehouse, CURRENT_PRODUCTS, stage, every=every)
+        with materialized(_newest_rows(batch)) as winners:
+            if CURRENT_PRODUCTS.name in warehouse.tables:
+                rivals = warehouse.read(CURRENT_PRODUCTS.name).join(winners, "product_id", "left_semi")
+                to_beat = rivals.groupBy("product_id").agg(F.max(recency).alias("to_beat"))
+                wins = F.isnull("to_beat") | (recency > F.col("to_beat"))
+                winners = winners.join(to_beat, "product_id", "left").where(wins).drop("to_beat")
+            return [CURRENT_PRODUCTS.stage(warehouse, winners)]
+
+    follow(changes, warehouse, CURRENT_PRODUCTS.name, stage, every=every)
 
 
 def confirm_captures(

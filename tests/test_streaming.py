@@ -2,23 +2,26 @@
 
 import os
 import random
+import shutil
 from collections import defaultdict
 from collections.abc import Callable
-from datetime import timedelta
+from dataclasses import replace
+from datetime import datetime, timedelta
 from operator import itemgetter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.models.staging import EVENT_IDENTITY
 from tallyhouse.sources.schemas import ORDERS, PAYMENTS, PRODUCT_EXTRACTS, WEB_EVENTS, SourceTable
 from tallyhouse.statements import statement
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming import clickstream, sales
+from tallyhouse.streaming import clickstream, folding, sales
 from tallyhouse.streaming.runner import read_feed
 from tests.comparing import assert_rows, run_sql, values
 from tests.shops import rows_of, write_rows
-from tests.stops import reopened, stopping_at_commit
+from tests.stops import reopened, rows_written_since, stopping_at_commit
 
 
 def deliver(folder: Path, table: SourceTable, rows: list[dict]) -> None:
@@ -124,21 +127,84 @@ def test_captures_match_whichever_side_arrives_first(drain, awkward_shop):
     assert values(confirmed, "payment_id", "customer_id", "seconds_to_capture") == sorted(expected)
 
 
-def test_each_product_keeps_its_newest_row(drain, awkward_shop, monkeypatch):
-    monkeypatch.setattr(sales, "ID_RANGE_BITS", 3)
+def test_each_product_keeps_its_newest_row(drain, awkward_shop):
     changes = grouped(run_sql("select * from product_extracts", awkward_shop), "product_id")
     expected = [max(rows, key=itemgetter("updated_at", "extracted_at")) for rows in changes]
-    assert_rows(drain(sales.track_products, PRODUCT_EXTRACTS).read(sales.CURRENT_PRODUCTS), expected)
+    assert_rows(sales.CURRENT_PRODUCTS.read(drain(sales.track_products, PRODUCT_EXTRACTS)), expected)
 
 
-def test_a_product_batch_leaves_other_id_ranges_alone(spark, warehouse, tmp_path):
-    feed, parts = tmp_path / "feed", []
-    for batch in ([(1, "2025-01-01"), (2**20, "2025-01-01")], [(2**20, "2025-02-01")]):
-        deliver(feed, PRODUCT_EXTRACTS, rows_of("product_id updated_at", *batch))
-        sales.track_products(read_feed(spark, PRODUCT_EXTRACTS, str(feed)), warehouse)
-        parts.append(warehouse.tables[sales.CURRENT_PRODUCTS].parts)
-    assert parts[0]["0"] == parts[1]["0"]
-    assert parts[0]["1"] != parts[1]["1"]
+@pytest.fixture
+def feed_batch(spark, warehouse, tmp_path) -> Callable[[Callable, SourceTable, list[dict]], int]:
+    """Run a job over one more batch, and count the rows that it wrote."""
+
+    def run(job: Callable, table: SourceTable, rows: list[dict]) -> int:
+        before = warehouse.tables
+        deliver(tmp_path / "feed", table, rows)
+        job(read_feed(spark, table, str(tmp_path / "feed")), warehouse)
+        return rows_written_since(warehouse, before)
+
+    return run
+
+
+def test_a_product_batch_writes_only_the_rows_that_win(feed_batch, warehouse):
+    catalogue = [(number, "2025-02-01") for number in range(100)]
+    batches = [catalogue, [(7, "2025-03-01")], [*catalogue, (8, "2025-01-01"), (7, "2025-04-01"), (100, "2025-01-01")]]
+    written = [
+        feed_batch(sales.track_products, PRODUCT_EXTRACTS, rows_of("product_id updated_at", *rows)) for rows in batches
+    ]
+    assert written == [100, 1, 2]
+    months = [time.month for _, time in values(sales.CURRENT_PRODUCTS.read(warehouse), "product_id", "updated_at")]
+    assert months == [2] * 7 + [4] + [2] * 92 + [1]
+
+
+def test_reading_the_funnel_regroups_only_recent_sessions(feed_batch, warehouse, capsys):
+    def groups_on_reading() -> bool:
+        clickstream.session_funnel(warehouse).explain()
+        return "Aggregate" in capsys.readouterr().out
+
+    events = [{"session_id": f"{number:03d}"} for number in range(100)]
+    assert feed_batch(clickstream.track_sessions, WEB_EVENTS, events) == 100 and not groups_on_reading()
+    assert feed_batch(clickstream.track_sessions, WEB_EVENTS, events[:1]) == 1
+    regrouped = []
+    replace(clickstream.SESSION_PROGRESS, combine=lambda rows: regrouped.append(rows.count()) or rows).read(warehouse)
+    assert regrouped == [2]
+    assert values(clickstream.session_funnel(warehouse), "event_count") == [(1,)] * 99 + [(2,)]
+    assert feed_batch(clickstream.track_sessions, WEB_EVENTS, events[:30]) == 100 and not groups_on_reading()
+    assert values(clickstream.session_funnel(warehouse), "event_count") == [(1,)] * 70 + [(2,)] * 29 + [(3,)]
+
+
+def test_many_small_batches_are_combined_among_themselves(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(folding, "MAX_RECENT_BATCHES", 3)
+    visits = folding.FoldedTable("live.visits", "id", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    for size in (50, 1, 2, 1):
+        warehouse.commit(visits.stage(warehouse, spark.range(size).selectExpr("id", "1L as n")))
+    assert len(warehouse.tables[visits.name].parts[folding.RECENT]) == 1
+    assert values(visits.read(warehouse)) == [(0, 4), (1, 2), *((number, 1) for number in range(2, 50))]
+
+
+def test_a_spell_batch_rewrites_only_the_day_on_which_its_spell_began(feed_batch, warehouse):
+    start = datetime(2025, 1, 1)
+    daily = [{"session_id": f"day-{day}", "event_ts": start + timedelta(days=day)} for day in range(20)]
+    three_days = [{"session_id": "a", "event_ts": start + timedelta(minutes=30 * step)} for step in range(150)]
+    assert feed_batch(clickstream.track_activity, WEB_EVENTS, daily + three_days[:-1]) == 21
+    assert feed_batch(clickstream.track_activity, WEB_EVENTS, three_days[-1:]) == 2
+    assert values(warehouse.read(clickstream.ACTIVITY_SPELLS), "event_count") == [(1,)] * 20 + [(150,)]
+
+
+def test_a_checkpoint_lost_after_the_first_batch_stops_the_stream(feed_batch, warehouse):
+    feed_batch(clickstream.land_events, WEB_EVENTS, [{"session_id": "a"}])
+    shutil.rmtree(f"{warehouse.root}/_checkpoints")
+    with pytest.raises(Exception, match="another checkpoint"):
+        feed_batch(clickstream.land_events, WEB_EVENTS, [{"session_id": "b"}])
+
+
+def test_a_table_that_fell_behind_its_checkpoint_stops_the_stream(feed_batch, warehouse):
+    feed_batch(clickstream.land_events, WEB_EVENTS, [{"session_id": "a"}])
+    backup = warehouse.tables[clickstream.LANDED_EVENTS]
+    feed_batch(clickstream.land_events, WEB_EVENTS, [{"session_id": "b"}])
+    warehouse.commit(backup)
+    with pytest.raises(Exception, match="due batch 1, but its checkpoint offers batch 2"):
+        feed_batch(clickstream.land_events, WEB_EVENTS, [{"session_id": "c"}])
 
 
 def test_a_feed_without_files_leaves_an_empty_table(spark, warehouse, tmp_path):
