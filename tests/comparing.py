@@ -1,16 +1,29 @@
 """Comparing a Spark result with what DuckDB computes from the same files."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
 
 from tallyhouse.sources.formats import table_path
 from tallyhouse.sources.schemas import INPUTS
 
+# The columns, in order and with their types, on which readers of each result rely.
+RESULT_COLUMNS = dict(
+    line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+)
+
+
+def result_of(query: Callable[[SparkSession, str], DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result of ``query``, once its columns have proved to be those of ``RESULT_COLUMNS``, if it is listed."""
+    rows = query(spark, data_dir)
+    columns = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
+    assert columns == RESULT_COLUMNS.get(query.__name__, columns), columns
+    return rows
+
 
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """The rows of ``sql`` over the tables in ``data_dir``."""

@@ -12,7 +12,7 @@ from tallyhouse.functions.times import instant
 from tallyhouse.learning import churn, forecast, queries
 from tallyhouse.models.catalog import Models
 from tallyhouse.statements import with_definitions
-from tests.comparing import assert_rows, assert_same, run_sql
+from tests.comparing import assert_rows, assert_same, result_of, run_sql
 
 HOLDOUT_START = datetime(2025, 1, 31)
 
@@ -47,12 +47,12 @@ def offers_by_customer(spark, data_dir: str) -> dict[int, list[int]]:
 
 
 def test_churn_ranks_leavers_above_stayers(spark, large_shop):
-    scored = queries.predict_customer_churn(spark, large_shop).toPandas()
+    scored = result_of(queries.predict_customer_churn, spark, large_shop).toPandas()
     assert area_under_curve(scored.churned, scored.churn_probability) >= 0.75
 
 
 def test_churn_scores_every_earlier_buyer_without_looking_ahead(spark, awkward_shop):
-    scored = queries.predict_customer_churn(spark, awkward_shop)
+    scored = result_of(queries.predict_customer_churn, spark, awkward_shop)
     sql = """select customer_id, count(*) filter (order_ts < '2025-01-31') as prior_orders,
                     count(*) filter (order_ts >= '2025-01-31' and order_ts < '2025-05-01') = 0 as churned
              from completed_orders group by customer_id having prior_orders > 0"""
@@ -63,24 +63,24 @@ def test_churn_scores_every_earlier_buyer_without_looking_ahead(spark, awkward_s
 
 
 def test_purchase_intent_ranks_buyers_first_and_is_calibrated(spark, large_shop):
-    scored = queries.predict_session_purchase(spark, large_shop).toPandas()
+    scored = result_of(queries.predict_session_purchase, spark, large_shop).toPandas()
     assert area_under_curve(scored.purchased, scored.purchase_probability) >= 0.7
     assert scored.purchase_probability.mean() == pytest.approx(scored.purchased.mean(), abs=0.05)
 
 
 def test_purchase_intent_scores_every_recent_session(spark, awkward_shop):
-    scored = queries.predict_session_purchase(spark, awkward_shop)
+    scored = result_of(queries.predict_session_purchase, spark, awkward_shop)
     sql = "select session_id, reached_purchase as purchased from int_session_funnel where started_at >= '2025-02-01'"
     assert_rows(scored.drop("purchase_probability"), run_sql(with_definitions(sql), awkward_shop))
     assert all(0 <= row.purchase_probability <= 1 for row in scored.collect())
 
 
 def test_with_too_little_history_every_session_gets_the_base_rate(spark, tidy_shop):
-    assert queries.predict_session_purchase(spark, tidy_shop).collect() == [("a", True, 0.5)]
+    assert result_of(queries.predict_session_purchase, spark, tidy_shop).collect() == [("a", True, 0.5)]
 
 
 def test_clusters_are_tight_and_all_used(spark, sample_shop):
-    buyers = queries.cluster_customers_rfm(spark, sample_shop).toPandas()
+    buyers = result_of(queries.cluster_customers_rfm, spark, sample_shop).toPandas()
     spend = buyers.monetary.astype(float).clip(lower=0)
     points = np.column_stack([buyers.recency_days.clip(lower=0), np.log(buyers.frequency), np.log1p(spend)])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -94,7 +94,7 @@ def test_clusters_are_tight_and_all_used(spark, sample_shop):
 @pytest.mark.parametrize("name", ["awkward_shop", "tidy_shop"])
 def test_every_buyer_gets_a_cluster(spark, request, name):
     shop = request.getfixturevalue(name)
-    clustered = queries.cluster_customers_rfm(spark, shop)
+    clustered = result_of(queries.cluster_customers_rfm, spark, shop)
     sql = with_definitions("select customer_id, recency_days, frequency, monetary from rfm_measures")
     assert_rows(clustered.drop("cluster_id"), run_sql(sql, shop))
     assert all(row.cluster_id in range(7) for row in clustered.collect())
@@ -139,13 +139,13 @@ def test_the_forecast_beats_the_historical_mean(spark, large_shop):
     means = Counter()
     for row in history:
         means[row["order_channel"]] += float(row["gross_revenue"]) / days
-    april = queries.forecast_daily_revenue(spark, large_shop).toPandas().astype({"actual_revenue": float})
+    april = result_of(queries.forecast_daily_revenue, spark, large_shop).toPandas().astype({"actual_revenue": float})
     error = ((april.actual_revenue - april.forecast_revenue) ** 2).sum()
     assert error < ((april.actual_revenue - april.order_channel.map(means)) ** 2).sum()
 
 
 def test_the_forecast_covers_every_channel_and_day_without_looking_ahead(spark, awkward_shop):
-    april = queries.forecast_daily_revenue(spark, awkward_shop)
+    april = result_of(queries.forecast_daily_revenue, spark, awkward_shop)
     sql = """select order_date, order_channel, ifnull(gross_revenue, 0) as actual_revenue
              from (select distinct order_channel, date '2025-04-01' + unnest(range(30))::int as order_date
                    from completed_orders where order_ts < '2025-04-01')

@@ -9,7 +9,7 @@ from tallyhouse.models.glossary import GLOSSARY
 from tallyhouse.settings import Settings
 from tallyhouse.sources.schemas import INPUTS
 from tallyhouse.statements import statement
-from tests.comparing import assert_matches_sql, values
+from tests.comparing import assert_matches_sql, result_of, values
 from tests.shops import rows_of, write_shop
 
 VARIANTS = ("dim_customers_rfm_best5", "fct_channel_attribution_last_touch")
@@ -17,7 +17,7 @@ VARIANTS = ("dim_customers_rfm_best5", "fct_channel_attribution_last_touch")
 
 @pytest.mark.parametrize("name", [name for name in (*MODELS, *VARIANTS) if name != "dim_dates"])
 def test_matches_its_statement(spark, shop, name):
-    assert_matches_sql(getattr(queries, name)(spark, shop), statement(name), shop)
+    assert_matches_sql(result_of(getattr(queries, name), spark, shop), statement(name), shop)
 
 
 def test_the_calendar_matches_its_statement(spark, empty_shop):
