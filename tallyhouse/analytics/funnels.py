@@ -8,6 +8,7 @@ from tallyhouse.functions.times import SECOND, micros_between
 from tallyhouse.models.intermediate import FUNNEL_EVENTS
 from tallyhouse.models.marketing import FUNNEL_COUNTS
 from tallyhouse.operators.joins import lookup
+from tallyhouse.storage.scratch import materialize
 
 
 def ordered_funnel(stg_web_sessions: DataFrame, stg_web_events: DataFrame) -> DataFrame:
@@ -15,12 +16,15 @@ def ordered_funnel(stg_web_sessions: DataFrame, stg_web_events: DataFrame) -> Da
 
     Each stage is the earliest event of its kind at or after the stage before. That is a minimum, so a robot's
     session is reduced where its events are read and is never sorted or gathered.
+    The events are scanned once, into a narrow table with a folder for each stage.
     """
     first, *later = FUNNEL_COUNTS
+    names = {stage: FUNNEL_EVENTS[flag] for stage, flag in FUNNEL_COUNTS.items()}
+    in_funnel = stg_web_events.where(F.col("event_name").isin(*names.values()))
+    events = materialize(in_funnel.select("event_id", "session_id", "event_ts", "event_name"), "event_name")
 
     def events_of(stage: str) -> DataFrame:
-        named = stg_web_events.where(F.col("event_name") == FUNNEL_EVENTS[FUNNEL_COUNTS[stage]])
-        return named.select("event_id", "session_id", "event_ts")
+        return events.where(F.col("event_name") == names[stage]).drop("event_name")
 
     reached = events_of(first).groupBy("session_id").agg(F.min("event_ts").alias(first))
     sessions = stg_web_sessions.join(reached, "session_id", "left")
@@ -31,7 +35,7 @@ def ordered_funnel(stg_web_sessions: DataFrame, stg_web_events: DataFrame) -> Da
             ["session_id"],
             spread_by=["event_id"],
             condition=F.col("event_ts") >= F.col(before),
-            skew_like=stg_web_events,
+            skew_like=events,
         )
         reached = following.groupBy("session_id").agg(F.min("event_ts").alias(stage))
         sessions = sessions.join(reached, "session_id", "left")
@@ -43,16 +47,21 @@ def ordered_funnel(stg_web_sessions: DataFrame, stg_web_events: DataFrame) -> Da
 
 
 def cart_abandonment(stg_products: DataFrame, stg_web_events: DataFrame) -> DataFrame:
-    """Per product, the sessions that viewed it, that put it in the cart, and that then bought nothing at all."""
-    name = F.col("event_name")
-    buyers = stg_web_events.where(name == "purchase").select("session_id", F.lit(True).alias("bought")).distinct()
-    views, carts = (
-        stg_web_events.where(name == event).select("session_id", "product_id").distinct()
-        for event in ("view_product", "add_to_cart")
+    """Per product, the sessions that viewed it, that put it in the cart, and that then bought nothing at all.
+
+    One scan reduces the events to three flags per session and product.
+    """
+    name, flags = F.col("event_name"), {"viewed": "view_product", "carted": "add_to_cart", "bought": "purchase"}
+    touched = materialize(
+        stg_web_events.where(name.isin(*flags.values()))
+        .groupBy("session_id", F.when(name != "purchase", F.col("product_id")).alias("product_id"))
+        .agg(*(F.bool_or(name == event).alias(flag) for flag, event in flags.items()))
     )
-    viewed = views.groupBy("product_id").agg(F.count("*").alias("viewed_sessions"))
+    buyers = touched.where("bought").select("session_id", "bought")
+    carts = touched.where("carted").select("session_id", "product_id")
+    viewed = touched.where("viewed").groupBy("product_id").agg(F.count("*").alias("viewed_sessions"))
     carted = (
-        lookup(carts, buyers, ["session_id"], "left", spread_by=["product_id"], skew_like=stg_web_events)
+        lookup(carts, buyers, ["session_id"], "left", spread_by=["product_id"])
         .groupBy("product_id")
         .agg(F.count("*").alias("carted_sessions"), F.count_if(F.isnull("bought")).alias("abandoned_sessions"))
     )

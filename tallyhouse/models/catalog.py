@@ -3,16 +3,19 @@
 import inspect
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from graphlib import TopologicalSorter
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.models import core, finance, intermediate, marketing, staging
+from tallyhouse.models import core, finance, intermediate, marketing, recent, staging
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.formats import read_input_if_needed
-from tallyhouse.sources.schemas import CURRENCY_RATES
+from tallyhouse.sources.schemas import CURRENCY_RATES, INPUTS
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse, bare_name
 
 
@@ -75,6 +78,8 @@ MODELS = {
 STAGING_VIEWS = tuple(name for name, model in MODELS.items() if model.schema == "staging")
 MARTS = tuple(name for name, model in MODELS.items() if model.schema.startswith("mart_"))
 
+EVENTS_BY_SESSION = intermediate.events_by_session.__name__
+
 
 def stored_name(name: str) -> str:
     """``schema.table`` for a model or a landed source."""
@@ -117,7 +122,8 @@ class Models:
         self.spark = spark
         self.settings = settings
         self._read_source = read_source
-        self._stored: dict[str, Callable[[], DataFrame]] = {}
+        self._stored: dict[str, Callable[..., DataFrame]] = {}
+        self._derived: dict[str, Callable[[], DataFrame]] = {}
         self._frames: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
 
@@ -130,15 +136,34 @@ class Models:
 
     @classmethod
     def landed_in(cls, warehouse: Warehouse, settings: Settings = DEFAULTS) -> "Models":
-        """Models over the source tables that have been landed in ``warehouse``."""
-        return cls(warehouse.spark, lambda name: warehouse.read(stored_name(name)), settings)
+        """Models over the source tables landed in ``warehouse``. A column that no delivery has brought yet is null."""
+
+        def read(name: str) -> DataFrame:
+            rows = warehouse.read(stored_name(name))
+            absent = [column for column in INPUTS[name].fields if column.name not in rows.columns]
+            return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
+
+        return cls(warehouse.spark, read, settings)
 
     def with_marts_of(self, warehouse: Warehouse, marts: Iterable[str] = MARTS) -> "Models":
         """Models over the same sources that read ``marts`` from ``warehouse`` instead of computing them."""
         models = Models(self.spark, self.__getitem__, self.settings)
+        models._derived = {name: partial(self.__getitem__, name) for name in self._derived}
         models.use_stored(warehouse, map(stored_name, marts))
         return models
 
+    def since(self, day: date) -> "Models":
+        """Models whose facts are right from ``day`` on and may lack older rows, which they neither open nor group."""
+        models = Models(self.spark, self.__getitem__, self.settings)
+        models._derived = {build.__name__: partial(models.apply, build, day=day) for build in recent.MODELS}
+        models._stored = {name: partial(read, since=day) for name, read in self._stored.items()}
+        return models
+
+    def group_events_once(self) -> None:
+        """Store the events by session when first needed, for the funnel mart and the checks on sessions to share."""
+        self._derived[EVENTS_BY_SESSION] = lambda: materialize(self.apply(intermediate.events_by_session))
+        self._derived["int_session_funnel"] = partial(self.apply, intermediate.sessions_with_progress)
+
     def use_stored(self, warehouse: Warehouse, tables: Iterable[str]) -> None:
         """Offer each ``schema.table`` under its bare name. Its files are listed only if it is asked for."""
         self._stored |= {bare_name(table): partial(warehouse.read, table) for table in tables}
@@ -149,6 +174,9 @@ class Models:
                 self._frames[name] = self._open(name)
             return self._frames[name]
 
+    def __contains__(self, name: str) -> bool:
+        return any(name in known for known in (MODELS, INPUTS, self._stored, self._derived, self._frames))
+
     def __setitem__(self, name: str, rows: DataFrame) -> None:
         self._frames[name] = rows
 
@@ -166,6 +194,6 @@ class Models:
         return function(**inputs, **options)
 
     def _open(self, name: str) -> DataFrame:
-        if name in self._stored:
-            return self._stored[name]()
+        if provide := self._stored.get(name) or self._derived.get(name):
+            return provide()
         return self.apply(MODELS[name].build) if name in MODELS else self._read_source(name)

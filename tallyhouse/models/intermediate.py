@@ -73,8 +73,17 @@ def session_progress() -> list[Column]:
 
 def int_session_funnel(stg_web_sessions: DataFrame, stg_web_events: DataFrame) -> DataFrame:
     """Each session with the funnel stages it reached, in whatever order."""
-    progress = stg_web_events.groupBy("session_id").agg(*session_progress())
-    return stg_web_sessions.join(progress, "session_id", "left").select(
+    return sessions_with_progress(stg_web_sessions, events_by_session(stg_web_events))
+
+
+def events_by_session(stg_web_events: DataFrame) -> DataFrame:
+    """The ``session_progress`` of every session that has events, known or not."""
+    return stg_web_events.groupBy("session_id").agg(*session_progress())
+
+
+def sessions_with_progress(stg_web_sessions: DataFrame, events_by_session: DataFrame) -> DataFrame:
+    """``int_session_funnel`` from events that are grouped already."""
+    return stg_web_sessions.join(events_by_session, "session_id", "left").select(
         "session_id",
         "customer_id",
         "started_at",

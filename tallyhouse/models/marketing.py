@@ -84,6 +84,15 @@ def rfm_measures(dim_customers: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def rfm_scores(dim_customers: DataFrame, settings: Settings, tiles: int = RFM_TILES) -> DataFrame:
+    """Each buyer's recency, frequency and spend, scored in any number of ``tiles``, such as deciles."""
+    best_first = {"r_score": F.col("recency_days"), "f_score": -F.col("frequency"), "m_score": -in_cents("monetary")}
+    scored = with_tiles(materialize(rfm_measures(dim_customers, settings)), best_first, "customer_id", tiles)
+    if settings.rfm_best_is_five:
+        return scored.withColumns({score: tiles + 1 - F.col(score) for score in best_first})
+    return scored
+
+
 def rfm_segment() -> Column:
     """The segment for the columns ``r_score``, ``f_score`` and ``m_score``."""
     matches = []
@@ -101,11 +110,7 @@ def dim_customers_rfm(dim_customers: DataFrame, settings: Settings) -> DataFrame
     By default the best quintile scores 1, although the segment labels read as if it scored 5. Existing
     dashboards rely on that; ``Settings.rfm_best_is_five`` makes scores and labels agree.
     """
-    best_first = {"r_score": F.col("recency_days"), "f_score": -F.col("frequency"), "m_score": -in_cents("monetary")}
-    scored = with_tiles(materialize(rfm_measures(dim_customers, settings)), best_first, "customer_id", RFM_TILES)
-    if settings.rfm_best_is_five:
-        scored = scored.withColumns({score: RFM_TILES + 1 - F.col(score) for score in best_first})
-    return scored.withColumns(
+    return rfm_scores(dim_customers, settings).withColumns(
         {"rfm_score": F.col("r_score") * 100 + F.col("f_score") * 10 + F.col("m_score"), "rfm_segment": rfm_segment()}
     )
 
