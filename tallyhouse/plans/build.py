@@ -21,11 +21,11 @@ def built_marts(warehouse: Warehouse) -> list[str]:
     return [name for name in MARTS if stored_name(name) in warehouse.tables]
 
 
-def stage_mart(models: Models, warehouse: Warehouse, name: str) -> TableVersion:
+def stage_mart(models: Models, warehouse: Warehouse, name: str, grain: str | None = None) -> TableVersion:
     """Write one mart with its descriptions, uncommitted. From then on ``models`` reads it from those files."""
     model, rows = MODELS[name], described(name, models[name])
     if model.partition_by:
-        version = warehouse.stage_partitioned(stored_name(name), rows, model.partition_by)
+        version = warehouse.stage_partitioned(stored_name(name), rows, model.partition_by, grain)
     else:
         version = warehouse.stage(stored_name(name), rows)
     models[name] = warehouse.load(version)
@@ -48,8 +48,13 @@ def rebuild(models: Models, warehouse: Warehouse, marts: Sequence[str]) -> None:
 
 def rebuild_from(models: Models, warehouse: Warehouse, name: str) -> list[str]:
     """Rebuild the marts that depend on the source or model ``name``, itself included, and return their names."""
-    if name not in MODELS and name not in INPUTS:
-        raise LookupError(f"There is no model or source called {name}.")
-    stale = [model for model in downstream_of([name]) if model in MARTS]
+    stale = [model for model in dependents_of(name) if model in MARTS]
     rebuild(models, warehouse, stale)
     return stale
+
+
+def dependents_of(name: str) -> list[str]:
+    """The source or model ``name`` and every model that reads it, directly or not, in the order they are built."""
+    if name not in MODELS and name not in INPUTS:
+        raise LookupError(f"There is no model or source called {name}.")
+    return list(dict.fromkeys([name, *downstream_of([name])]))

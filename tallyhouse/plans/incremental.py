@@ -5,11 +5,12 @@ trails the others loses nothing. Rows and marks are committed together; a stoppe
 marks, and a repeated update finds nothing to do. The affected rows are computed by the same model functions as
 a full build, which is what keeps the two equal.
 
-This suits sources that add rows, or land a changed row again under a new stamp. A row that a source deletes
-leaves no trace to follow; that takes a full refresh.
+This suits sources that add rows, or replace a changed row by one with a new stamp. A row that a source deletes
+leaves no trace to follow, so after a full reload of a source the fact is built in full too.
 """
 
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -17,15 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant
-from tallyhouse.models import core, intermediate, staging
+from tallyhouse.models import core, staging
 from tallyhouse.models.catalog import MODELS, Models, stored_name
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.build import stage_mart
-from tallyhouse.session import union_all
-from tallyhouse.sources.schemas import INGESTED_AT, INPUTS
-from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.updates import stage_upsert
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.session import run_concurrently, union_all
+from tallyhouse.settings import Settings
+from tallyhouse.sources.drift import Appended, land_delivery
+from tallyhouse.sources.schemas import INGESTED_AT, INPUTS, RELOAD_ID, SourceTable
+from tallyhouse.storage.scratch import materialized
+from tallyhouse.storage.updates import parts_in, stage_change, stage_upsert
+from tallyhouse.storage.warehouse import TableVersion, Warehouse
+
+_HEADER = ("order_id", "customer_id", "order_date", "is_completed")
 
 
 @dataclass(frozen=True)
@@ -37,11 +42,11 @@ class Batch:
 
     def new(self, source: str) -> DataFrame:
         """The rows of ``source`` that the fact has not taken in."""
-        return self.arrived[source].where(self._is_new(source))
+        return self.arrived[source].where(self.is_new(source))
 
     def earlier(self, source: str) -> DataFrame:
         """The rows of ``source`` that had landed by its mark."""
-        return self.arrived[source].where(~self._is_new(source))
+        return self.arrived[source].where(~self.is_new(source))
 
     def new_values(self, column: str) -> DataFrame:
         """A column that all sources share, from all of their new rows, beside the name of its ``source``."""
@@ -51,17 +56,19 @@ class Batch:
         """The latest load time of each source that has new rows."""
         return dict(self.new_values(INGESTED_AT).groupBy("source").agg(F.max(INGESTED_AT)).collect())
 
-    def _is_new(self, source: str) -> Column:
+    def is_new(self, source: str) -> Column:
+        """Whether a row of ``source`` landed after its mark."""
         return F.col(INGESTED_AT) > instant(self.marks[source]) if source in self.marks else F.lit(True)
 
 
 @dataclass(frozen=True)
 class IncrementalFact:
-    """A mart, its sources, and the function that recomputes what a batch affects, given the stored rows."""
+    """A mart, its sources, and the function that stages what a batch changes. ``grain`` overrides the warehouse's."""
 
     name: str
     sources: tuple[str, ...]
-    affected_rows: Callable[[Batch, DataFrame], DataFrame]
+    stage_batch: Callable[[Batch, Warehouse, TableVersion], TableVersion]
+    grain: str | None = None
 
     def marks(self, warehouse: Warehouse) -> dict[str, datetime]:
         """The latest load time of each source that the stored fact has taken in. Without any it is built in full."""
@@ -72,45 +79,80 @@ class IncrementalFact:
     def update(self, models: Models, warehouse: Warehouse, landed_before: date | datetime | None = None) -> None:
         """Take in the source rows that landed after the marks and, if given, before ``landed_before``."""
         in_time = F.lit(True) if landed_before is None else F.col(INGESTED_AT) < instant(landed_before)
-        batch = Batch({source: models[source].where(in_time) for source in self.sources}, self.marks(warehouse))
+        stored = warehouse.extendable(stored_name(self.name))
+        reloads = [models[source].schema[INGESTED_AT].metadata.get(RELOAD_ID) for source in self.sources]
+        marks = self.marks(warehouse) if stored and stored.properties.get("reloads") == reloads else {}
+        batch = Batch({source: models[source].where(in_time) for source in self.sources}, marks)
         new_marks = batch.new_marks()
 
-        model, table = MODELS[self.name], stored_name(self.name)
-        if not batch.marks:
-            version = stage_mart(Models(models.spark, batch.new, models.settings), warehouse, self.name)
+        if not marks:
+            version = stage_mart(Models(models.spark, batch.new, models.settings), warehouse, self.name, self.grain)
         elif new_marks:
-            rows = self.affected_rows(batch, warehouse.read(table))
-            version = stage_upsert(warehouse, table, rows, model.key, model.partition_by)
+            version = self.stage_batch(batch, warehouse, stored)
         else:
             return
-        marks = {source: mark.isoformat() for source, mark in {**batch.marks, **new_marks}.items()}
-        warehouse.commit(version.with_properties(ingested_through=marks))
+        reached = {source: mark.isoformat() for source, mark in (marks | new_marks).items()}
+        warehouse.commit(version.with_properties(ingested_through=reached, reloads=reloads))
+
+
+def _stage_orders(batch: Batch, warehouse: Warehouse, stored: TableVersion) -> TableVersion:
+    """Recompute the orders that a new row names, and those that turn new or repeat as a customer's first day moves.
+
+    The stored fact is scanned once, in four columns, for the former state of re-sent orders. Every other day that
+    loses a row is known from the sources, and only those days are rewritten.
+    """
+
+    def headers(raw_orders: DataFrame) -> DataFrame:
+        return staging.stg_orders(raw_orders).select(*_HEADER)
+
+    earlier, new = headers(batch.earlier("raw_orders")), headers(batch.new("raw_orders"))
+    with ExitStack() as scratch:
+
+        def stored_copy(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(materialized(rows))
+
+        named = stored_copy(batch.new_values("order_id").distinct())
+        resent = warehouse.load(stored).select(*_HEADER).join(named.where("source = 'raw_orders'"), "order_id", "semi")
+        amended = earlier.join(named, "order_id", "semi")
+        touched = stored_copy(_with_presence(before=resent, after=new, throughout=amended))
+        first_days = stored_copy(_first_days(touched, earlier))
+
+        moved = first_days.where("not former_date <=> first_order_date")
+        turning = moved.select("customer_id", F.explode(F.array("former_date", "first_order_date")).alias("order_date"))
+        retyped = _with_presence(throughout=earlier.join(turning, ["customer_id", "order_date"], "semi"))
+        affected = stored_copy(touched.unionByName(retyped))
+        keys = affected.select("order_id")
 
+        def of_affected(source: str) -> DataFrame:
+            return lookup(batch.arrived[source], keys, ["order_id"], "left_semi", spread_by=[INPUTS[source].key])
 
-def _affected_orders(batch: Batch, stored: DataFrame) -> DataFrame:
-    """Orders that a new row names, and stored orders that turn new or repeat as their customer's first day moves."""
-    orders, named = batch.arrived["raw_orders"], batch.new_values("order_id").drop("source").distinct()
-    owners = stored.join(named, "order_id", "left_semi").select("customer_id")
-    customers = materialize(owners.union(batch.new("raw_orders").select("customer_id")).distinct())
+        models = Models(warehouse.spark, of_affected)
+        models["int_customer_first_order"] = first_days
+        days = parts_in(affected.where("before"), stored.period)
+        return stage_change(warehouse, stored, add=models["fct_orders"], remove=keys, from_periods=days)
 
-    def of_customers(rows: DataFrame) -> DataFrame:
-        return lookup(rows, customers, ["customer_id"], "left_semi", spread_by=["order_id"], skew_like=orders)
 
-    first_orders = materialize(intermediate.int_customer_first_order(staging.stg_orders(of_customers(orders))))
-    types = stored.select("order_id", "customer_id", "order_date", F.col("customer_order_type").alias("stored_type"))
-    retyped = core.with_order_type(of_customers(types), first_orders).where("customer_order_type != stored_type")
-    affected = materialize(named.union(retyped.select("order_id")).distinct())
+def _with_presence(**orders: DataFrame) -> DataFrame:
+    """Order headers that held only ``before`` the batch, only ``after`` it, or ``throughout``, with a flag for each."""
+    return union_all(
+        rows.withColumns({"before": F.lit(when != "after"), "after": F.lit(when != "before")})
+        for when, rows in orders.items()
+    )
 
-    def of_affected(source: str) -> DataFrame:
-        return lookup(batch.arrived[source], affected, ["order_id"], "left_semi", spread_by=[INPUTS[source].key])
 
-    models = Models(stored.sparkSession, of_affected)
-    models["int_customer_first_order"] = first_orders
-    return models["fct_orders"]
+def _first_days(touched: DataFrame, earlier: DataFrame) -> DataFrame:
+    """For the customers of ``touched`` orders, the day of the first completed order before the batch and after it."""
+    customers = touched.select("customer_id").distinct()
+    history = lookup(earlier, customers, ["customer_id"], "left_semi", spread_by=["order_id"])
+    completed = touched.unionByName(_with_presence(throughout=history)).where("is_completed")
+    return completed.groupBy("customer_id").agg(
+        F.min(F.when(F.col("before"), F.col("order_date"))).alias("former_date"),
+        F.min(F.when(F.col("after"), F.col("order_date"))).alias("first_order_date"),
+    )
 
 
-def _affected_lines(batch: Batch, _stored: DataFrame) -> DataFrame:
-    """New lines whose order has arrived, and earlier lines of new orders; until then those wait in the source.
+def _stage_lines(batch: Batch, warehouse: Warehouse, stored: TableVersion) -> TableVersion:
+    """Upsert new lines whose order has arrived, and earlier lines of new orders; until then those wait in the source.
 
     The new rows are stored first. That tells Spark their size, so a small batch shuffles neither whole source.
     """
@@ -118,11 +160,27 @@ def _affected_lines(batch: Batch, _stored: DataFrame) -> DataFrame:
     def fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
         return core.fct_order_items(staging.stg_order_items(lines), staging.stg_orders(orders))
 
-    new_lines, new_orders = (materialize(batch.new(source)) for source in ("raw_order_items", "raw_orders"))
-    return fact(new_lines, batch.arrived["raw_orders"]).union(fact(batch.earlier("raw_order_items"), new_orders))
+    with materialized(batch.new("raw_order_items")) as lines, materialized(batch.new("raw_orders")) as orders:
+        rows = fact(lines, batch.arrived["raw_orders"]).union(fact(batch.earlier("raw_order_items"), orders))
+        return stage_upsert(warehouse, stored.name, rows, MODELS["fct_order_items"].key, stored.partition_by)
 
 
 ORDER_FACT = IncrementalFact(
-    "fct_orders", ("raw_orders", "raw_order_items", "raw_payments", "raw_shipments"), _affected_orders
+    "fct_orders", ("raw_orders", "raw_order_items", "raw_payments", "raw_shipments"), _stage_orders, grain="day"
 )
-ORDER_LINE_FACT = IncrementalFact("fct_order_items", ("raw_order_items", "raw_orders"), _affected_lines)
+ORDER_LINE_FACT = IncrementalFact("fct_order_items", ("raw_order_items", "raw_orders"), _stage_lines)
+
+
+def append_delivery(
+    warehouse: Warehouse, table: SourceTable, delivery: str, rows: DataFrame, settings: Settings
+) -> Appended:
+    """Do ``land_delivery``, and then update each fact that reads ``table`` and has all of its sources landed."""
+    appended = land_delivery(warehouse, table, delivery, rows, settings.run_time)
+    models = Models.landed_in(warehouse, settings)
+    ready = [
+        fact
+        for fact in (ORDER_FACT, ORDER_LINE_FACT)
+        if table.name in fact.sources and all(stored_name(source) in warehouse.tables for source in fact.sources)
+    ]
+    run_concurrently(warehouse.spark, lambda fact: fact.update(models, warehouse), ready)
+    return appended

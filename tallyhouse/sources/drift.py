@@ -1,8 +1,9 @@
-"""Landing a source delivery by delivery while it gains columns."""
+"""Landing a source delivery by delivery, with its keys enforced, while it gains columns."""
 
 import logging
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,45 +11,74 @@ from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.functions.times import instant
 from tallyhouse.models.catalog import stored_name
-from tallyhouse.sources.landing import RejectedBatch, read_delivery
+from tallyhouse.sources.landing import STAMPED_THROUGH, RejectedBatch, stage_load, validate
 from tallyhouse.sources.schemas import INGESTED_AT, SourceTable
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import WHOLE_TABLE, TableVersion, Warehouse
 
 log = logging.getLogger(__name__)
 
 DELIVERY = "_delivery"
 
 
-def append_files(
-    warehouse: Warehouse, table: SourceTable, path: str, load_time: datetime, file_format: str = "parquet"
-) -> list[str]:
-    """Add the delivery at ``path`` to a raw table, stamped with ``load_time``, and return the columns that are new."""
-    rows = read_delivery(warehouse.spark, table, path, file_format, keep_new_columns=True)
-    return land_delivery(warehouse, stored_name(table.name), path, rows.withColumn(INGESTED_AT, instant(load_time)))
+class Appended(NamedTuple):
+    """What a delivery changed: its rows with new keys, those that replaced a stored row, and the columns it added."""
 
+    inserted: int
+    replaced: int
+    new_columns: list[str]
 
-def land_delivery(warehouse: Warehouse, name: str, delivery: str, rows: DataFrame) -> list[str]:
-    """Add ``rows`` to the table ``name`` under the label ``delivery``, and return the columns that are new.
 
-    New columns widen the table without rewriting it: earlier deliveries keep their files and read as null there.
-    Landing a label again replaces that delivery, so a repeated job doubles nothing. A column that changes its
-    type is refused, because someone has to decide what the old values mean.
+def land_delivery(
+    warehouse: Warehouse, table: SourceTable, delivery: str, rows: DataFrame, load_time: datetime
+) -> Appended:
+    """Add ``rows`` to a raw table under the label ``delivery``. A row whose key is stored already replaces that row.
+
+    So a repeated job doubles nothing. Only the earlier deliveries that lose a row are rewritten. New columns widen
+    the table, and older rows read as null there. Rows are stamped with ``load_time``, or just after the table's
+    last load if that is no earlier, so that incremental updates never overlook them.
+
+    ``RejectedBatch`` says why a delivery was refused whole: a repeated key, a unique value that another stored row
+    has, a null in a required column, or a column that changed its type.
     """
-    rows = rows.withColumn(DELIVERY, F.lit(delivery))
-    stored = warehouse.extendable(name)
-    known = stored.schema if stored else rows.schema
-    added = _added_columns(name, known, rows.schema)
+    stored = warehouse.extendable(stored_name(table.name))
+    if stored and (latest := stored.properties.get(STAMPED_THROUGH)):
+        load_time = max(load_time, datetime.fromisoformat(latest) + timedelta(microseconds=1))
+    rows = rows.withColumns({INGESTED_AT: instant(load_time), DELIVERY: F.lit(delivery)})
+    added = _added_columns(table, stored.schema, rows.schema) if stored else []
+    load = stage_load(warehouse, table, rows, load_time, part=delivery)
+    validate([load], warehouse)
+
+    version, replaced = load.version, 0
+    if stored:
+        widened = StructType([*stored.schema, *added]).toNullable().jsonValue()
+        rest, replaced = _without_resent(warehouse, table, replace(stored, columns=widened), warehouse.load(version))
+        version = replace(version.on_top_of(rest), columns=widened)
+    warehouse.commit(version)
     news = [column for column in added if column.name != DELIVERY]
     for column in news:
-        log.warning("%s gains the column %s with the delivery %s", name, column.simpleString(), delivery)
-    widened = StructType([*known, *added]).toNullable()
-    version = warehouse.stage(name, rows, part=delivery).on_top_of(stored, dropping=[delivery])
-    warehouse.commit(replace(version, columns=widened.jsonValue()))
-    return [column.name for column in news]
+        log.warning("%s gains the column %s with the delivery %s", table.name, column.simpleString(), delivery)
+    return Appended(load.rows - replaced, replaced, [column.name for column in news])
+
+
+def _without_resent(
+    warehouse: Warehouse, table: SourceTable, stored: TableVersion, delivered: DataFrame
+) -> tuple[TableVersion, int]:
+    """``stored`` less the rows whose keys are ``delivered`` again, and the number of those."""
+    keys, landed = delivered.select(table.key), warehouse.load(stored)
+    for column in table.unique[1:]:
+        if taken := landed.join(delivered, column, "left_semi").join(keys, table.key, "left_anti").count():
+            raise RejectedBatch(f"{table.name}.{column} repeats {taken} values of other stored rows")
+    resent = landed.join(keys, table.key, "left_semi")
+    losses = dict(resent.groupBy(F.coalesce(DELIVERY, F.lit(WHOLE_TABLE))).count().collect())
+    rest = stored
+    for part in losses:
+        kept = warehouse.load(stored, [part]).join(keys, table.key, "left_anti")
+        rest = warehouse.stage(stored.name, kept, part).on_top_of(rest, dropping=[part])
+    return rest, sum(losses.values())
 
 
-def _added_columns(name: str, known: StructType, delivered: StructType) -> list[StructField]:
+def _added_columns(table: SourceTable, known: StructType, delivered: StructType) -> list[StructField]:
     for column in delivered:
         if column.name in known.names and known[column.name].dataType != column.dataType:
-            raise RejectedBatch(f"{name} has {known[column.name].simpleString()}, not {column.simpleString()}")
+            raise RejectedBatch(f"{table.name} has {known[column.name].simpleString()}, not {column.simpleString()}")
     return [column for column in delivered if column.name not in known.names]

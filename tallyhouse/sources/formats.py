@@ -16,6 +16,8 @@ _MICROSECOND_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset this is NUL, which would then vanish wherever it stands before a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -45,11 +47,14 @@ def read_files(spark: SparkSession, path: str, schema: StructType, file_format:
     return spark.read.format(file_format).schema(schema).options(**read_options(file_format)).load(path)
 
 
-def export_files(rows: DataFrame, path: str, file_format: str) -> None:
-    """Write ``rows`` to the new folder ``path`` in a form that ``read_files`` gives back exactly.
+def columns_in(spark: SparkSession, path: str, file_format: str, *, every_file: bool) -> StructType:
+    """The columns that the files at ``path`` have. JSON takes a scan to tell; CSV has its header's, as text."""
+    reader = spark.read.format(file_format).options(**read_options(file_format))
+    return reader.load(path, mergeSchema=every_file).schema
 
-    The one exception is the NUL character, which does not always survive CSV.
-    """
+
+def export_files(rows: DataFrame, path: str, file_format: str) -> None:
+    """Write ``rows`` to the new folder ``path`` in a form that ``read_files`` gives back exactly."""
     rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {})).save(path)
 
 

@@ -20,6 +20,9 @@ from tallyhouse.functions.money import AMOUNT, PRICE
 INGESTED_AT = "_ingested_at"
 EXTRACTED_AT = "extracted_at"
 
+# A full reload gives all rows one stamp. It leaves an id of its own under this key of that column's metadata.
+RELOAD_ID = "reload_id"
+
 ID = LongType()
 TEXT = StringType()
 TIME = TimestampNTZType()
@@ -194,10 +197,24 @@ CURRENCY_RATES = SourceTable(
     stamp=None,
 )
 
+MARKETING_SPEND = SourceTable(
+    "marketing_spend",
+    (
+        _required("spend_id", ID),
+        _required("spend_date", DateType()),
+        _optional("marketing_channel", TEXT),
+        _optional("amount", AMOUNT),
+    ),
+    unique=("spend_id",),
+    stamp=None,
+)
+
 CUSTOMER_EXTRACTS = SourceTable("customer_extracts", CUSTOMERS.fields, stamp=EXTRACTED_AT)
 PRODUCT_EXTRACTS = SourceTable("product_extracts", PRODUCTS.fields, stamp=EXTRACTED_AT)
 
 # The daily batch, parents before the tables that point at them.
 RAW_TABLES = (CUSTOMERS, CATEGORIES, PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENTS, SHIPMENTS, WEB_SESSIONS, WEB_EVENTS)
 
-INPUTS = {table.name: table for table in (*RAW_TABLES, CURRENCY_RATES, CUSTOMER_EXTRACTS, PRODUCT_EXTRACTS)}
+INPUTS = {
+    table.name: table for table in (*RAW_TABLES, CURRENCY_RATES, MARKETING_SPEND, CUSTOMER_EXTRACTS, PRODUCT_EXTRACTS)
+}
