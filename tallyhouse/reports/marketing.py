@@ -1,6 +1,6 @@
 """Reports for marketing: segments, retention, the funnel and what each channel brings in."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import GRAND_TOTAL, or_zero, ratio, total
@@ -74,6 +74,40 @@ def channel_payback(stg_customers: DataFrame, fct_orders: DataFrame, settings: S
     )
 
 
+def acquisition_cost(
+    stg_customers: DataFrame, fct_orders: DataFrame, marketing_spend: DataFrame, settings: Settings
+) -> DataFrame:
+    """Per channel: spend and accounts won in finished months, the cost of an account, and when that is earned back.
+
+    ``payback_month`` is the first month after signing up, from 0, by whose end an average account's margin covers
+    its cost; null if none has yet. Credit notes lower the spend, and costs not yet invoiced add nothing.
+    Channels are matched whatever their case and padding.
+    """
+
+    def channel(name: str) -> Column:
+        return F.coalesce(F.nullif(F.lower(F.trim(name)), F.lit("")), F.lit("unknown"))
+
+    spend = (
+        marketing_spend.where(F.col("spend_date") < settings.month_start())
+        .groupBy(channel("marketing_channel").alias("acquisition_channel"))
+        .agg(F.sum("amount").alias("spend"))
+    )
+    customers = stg_customers.withColumn("acquisition_channel", channel("acquisition_channel"))
+    curves = channel_payback(customers, fct_orders, settings).groupBy("acquisition_channel")
+    curves = curves.agg(
+        F.max("accounts").alias("accounts"),
+        F.collect_list(F.struct("months_since_signup", "margin_to_date")).alias("curve"),
+    )
+    paid_back = F.filter("curve", lambda month: F.round(month["margin_to_date"], 6) >= F.col("cost_per_account"))
+    return (
+        curves.join(spend, "acquisition_channel", "full")
+        .withColumns({"accounts": F.zeroifnull("accounts"), "spend": or_zero("spend", GRAND_TOTAL)})
+        .withColumn("cost_per_account", ratio("spend", "accounts", places=2))
+        .withColumn("payback_month", F.array_min(paid_back["months_since_signup"]))
+        .drop("curve")
+    )
+
+
 def retention_rates(fct_customer_cohorts: DataFrame) -> DataFrame:
     """The share of each cohort that orders again, per month since the first order."""
     founders = F.when(F.col("months_since_first_order") == 0, F.col("active_customers"))

@@ -25,12 +25,17 @@ def fulfilment_times(fct_orders: DataFrame, settings: Settings) -> DataFrame:
 
 
 def overdue_orders(fct_orders: DataFrame, settings: Settings) -> DataFrame:
-    """Completed orders of which nothing has arrived and that are past a target now: the ones to chase today."""
+    """Completed orders of which nothing has arrived and that are past a target now: the ones to chase today.
+
+    What left or arrived after the run time has not happened yet, so a past run can be replayed.
+    """
+    now = instant(settings.run_time)
+    known = fct_orders.withColumns({at: F.when(F.col(at) <= now, F.col(at)) for at in ("shipped_at", "delivered_at")})
     has_left = F.isnotnull("shipped_at")
     waiting_since = F.coalesce("shipped_at", "order_ts")
     target = F.when(has_left, settings.deliver_within_days).otherwise(settings.ship_within_days)
-    days_overdue = micros_between(waiting_since, instant(settings.run_time)) / DAY - target
-    return fct_orders.where(F.col("is_completed") & F.isnull("delivered_at") & (days_overdue > 0)).select(
+    days_overdue = micros_between(waiting_since, now) / DAY - target
+    return known.where(F.col("is_completed") & F.isnull("delivered_at") & (days_overdue > 0)).select(
         "order_id",
         "customer_id",
         "order_channel",

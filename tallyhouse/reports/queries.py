@@ -7,21 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.catalog import Models
 from tallyhouse.reports import finance, marketing, merchandising, operations
+from tallyhouse.reports.running import run_report
 
 
 def bi_revenue_yesterday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yesterday's revenue, order value and margin per channel."""
-    return Models.over(spark, data_dir).apply(finance.revenue_yesterday)
+    return run_report(Models.over(spark, data_dir), finance.revenue_yesterday)
 
 
 def bi_revenue_ma7(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ninety days of revenue and margin with seven-point moving averages."""
-    return Models.over(spark, data_dir).apply(finance.revenue_trend)
+    return run_report(Models.over(spark, data_dir), finance.revenue_trend)
 
 
 def bi_margin_by_category_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty days of revenue and margin per parent category."""
-    return Models.over(spark, data_dir).apply(finance.recent_margin_by_category)
+    return run_report(Models.over(spark, data_dir), finance.recent_margin_by_category)
 
 
 def bi_capture_rate_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,11 @@ def bi_channel_payback(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models.over(spark, data_dir).apply(marketing.channel_payback)
 
 
+def bi_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an account costs to win in each channel, and the month in which its margin has paid that back."""
+    return Models.over(spark, data_dir).apply(marketing.acquisition_cost)
+
+
 def bi_retention_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each cohort that orders again, month by month."""
     return Models.over(spark, data_dir).apply(marketing.retention_rates)
@@ -76,17 +82,17 @@ def bi_cohort_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bi_funnel_waterfall_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty days of sessions per funnel stage."""
-    return Models.over(spark, data_dir).apply(marketing.funnel_waterfall)
+    return run_report(Models.over(spark, data_dir), marketing.funnel_waterfall)
 
 
 def bi_attribution_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty days of orders, revenue and margin share per traffic source."""
-    return Models.over(spark, data_dir).apply(marketing.recent_attribution)
+    return run_report(Models.over(spark, data_dir), marketing.recent_attribution)
 
 
 def bi_top_products_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty-five best-selling products of the last thirty days."""
-    return Models.over(spark, data_dir).apply(merchandising.top_products)
+    return run_report(Models.over(spark, data_dir), merchandising.top_products)
 
 
 def bi_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:

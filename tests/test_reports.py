@@ -4,8 +4,8 @@ import pytest
 
 from tallyhouse.reports import queries
 from tallyhouse.statements import statement
-from tests.comparing import assert_matches_sql, named, values
-from tests.shops import rows_of, write_shop
+from tests.comparing import assert_matches_sql, named, result_of, values
+from tests.shops import TIDY_SHOP, rows_of, write_shop
 
 STATEMENTS = {
     queries.bi_revenue_yesterday: "revenue_yesterday",
@@ -19,6 +19,7 @@ STATEMENTS = {
     queries.bi_cannot_lose_them: "top_of_segment",
     queries.bi_ltv_by_channel: "lifetime_value_by_channel",
     queries.bi_channel_payback: "channel_payback",
+    queries.bi_acquisition_cost: "acquisition_cost",
     queries.bi_retention_rate: "retention_rates",
     queries.bi_cohort_heatmap: "cohort_heatmap",
     queries.bi_funnel_waterfall_30d: "funnel_waterfall",
@@ -34,7 +35,7 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=named)
 def test_matches_its_statement(spark, shop, query):
-    assert_matches_sql(query(spark, shop), statement(STATEMENTS[query]), shop)
+    assert_matches_sql(result_of(query, spark, shop), statement(STATEMENTS[query]), shop)
 
 
 def test_the_waterfall_has_five_stages_even_without_sessions(spark, empty_shop):
@@ -50,3 +51,37 @@ def test_an_order_is_overdue_only_beyond_its_target(spark, tmp_path):
         (2, "not_shipped", datetime(2025, 4, 27, 7), 1.0),
         (3, "in_transit", datetime(2025, 4, 23, 19), 0.5),
     ]
+
+
+def test_what_happens_after_the_run_time_has_not_happened(spark, tmp_path):
+    orders = rows_of("order_ts", ("2025-04-01T07:00",), ("2025-04-01T07:00",))
+    parcels = rows_of("shipped_at delivered_at", ("2025-05-10", None), ("2025-04-02T07:00", "2025-05-20"))
+    overdue = queries.bi_overdue_orders(spark, write_shop(tmp_path, raw_orders=orders, raw_shipments=parcels))
+    assert values(overdue, "order_id", "stuck_at", "days_overdue") == [
+        (1, "not_shipped", 27.0), (2, "in_transit", 22.0)
+    ]
+
+
+def test_payback_and_acquisition_cost_by_hand(spark, tmp_path):
+    bookings = [
+        ("2025-02-01", " ADS", 30), ("2025-03-01", "ads", -6), ("2025-05-01", "ads", 99), ("2025-01-01", "tv", 5)
+    ]
+    shop = write_shop(
+        tmp_path,
+        raw_customers=rows_of("signup_ts marketing_channel", ("2025-02-20", "ads"), ("2025-04-01", "ads")),
+        raw_orders=rows_of(
+            "customer_id order_ts", (1, "2025-02-21"), (1, "2025-04-30"), (2, "2025-04-02"), (2, "2025-05-01")
+        ),
+        raw_order_items=rows_of("line_total", (10,), (7,), (4,), (100,)),
+        marketing_spend=rows_of("spend_date marketing_channel amount", *bookings),
+    )
+    months = values(queries.bi_channel_payback(spark, shop))
+    assert months == [("ads", 0, 2, 14, 7.0), ("ads", 1, 1, 0, 7.0), ("ads", 2, 1, 7, 14.0)]
+    assert values(queries.bi_acquisition_cost(spark, shop)) == [("ads", 2, 24, 12.0, 2), ("tv", 0, 5, None, None)]
+
+
+def test_refund_rates_by_hand(spark, tmp_path):
+    orders = rows_of("status", ("paid",), ("refunded",), ("cancelled",))
+    lines = rows_of("product_id line_total", (1, 30), (2, 10), (1, 500))
+    shop = write_shop(tmp_path, **TIDY_SHOP | {"raw_orders": orders, "raw_order_items": lines})
+    assert values(queries.bi_refund_rates(spark, shop), "parent_category_name", "refund_rate") == [("Home", 0.25)]
