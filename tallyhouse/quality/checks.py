@@ -22,6 +22,8 @@ class Tables(Protocol):
 
     def __getitem__(self, name: str) -> DataFrame: ...
 
+    def __contains__(self, name: str) -> bool: ...
+
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -97,13 +99,13 @@ class KeyCheck(Check):
     """A rule that is decided by how many rows of one table or two have each value of the column."""
 
     @property
-    def tables_read(self) -> tuple[str, ...]:
-        """The tables whose rows must be counted."""
-        return (self.table,)
+    def sides(self) -> dict[str, tuple[str, str]]:
+        """The tables and columns whose values must be counted, by the name of their count."""
+        return {self.table: (self.table, self.column)}
 
     @abstractmethod
     def failures(self) -> Column:
-        """The number of failures, as an aggregate over one row per value with a count named after each table."""
+        """The number of failures, as an aggregate over one row per value with a count for each of ``sides``."""
 
 
 @dataclass(frozen=True)
@@ -123,21 +125,27 @@ class Unique(KeyCheck):
 
 @dataclass(frozen=True)
 class Relationship(KeyCheck):
-    """Every value also occurs in the column of the same name in the table ``parent``."""
+    """Every value also occurs in the table ``parent``: in ``parent_column``, or else in the column of the same name."""
 
     kind = "relationships"
     parent: str
+    parent_column: str | None = None
+
+    @property
+    def parent_side(self) -> str:
+        """The name under which the parent's values are counted."""
+        return f"{self.parent}_by_{self.parent_column}" if self.parent_column else self.parent
 
     @property
-    def tables_read(self) -> tuple[str, ...]:
-        return self.table, self.parent
+    def sides(self) -> dict[str, tuple[str, str]]:
+        return super().sides | {self.parent_side: (self.parent, self.parent_column or self.column)}
 
     def failures(self) -> Column:
-        return F.zeroifnull(F.sum(F.when(F.col(self.parent) == 0, F.col(self.table))))
+        return F.zeroifnull(F.sum(F.when(F.col(self.parent_side) == 0, F.col(self.table))))
 
     def failing_rows(self, tables: Tables) -> DataFrame:
         children = tables[self.table].where(F.isnotnull(self.column))
-        parents = tables[self.parent].select(self.column)
+        parents = tables[self.parent].select(F.col(self.parent_column or self.column).alias(self.column))
         if is_broadcastable(parents):
             return children.join(parents, self.column, "left_anti").select(children.columns)
         sides = parents.withColumn("_is_parent", F.lit(True)).union(children.select(self.column, F.lit(False)))

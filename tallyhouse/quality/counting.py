@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tallyhouse.models.catalog import EVENTS_BY_SESSION
 from tallyhouse.optimizer import is_same_query
 from tallyhouse.quality.checks import Check, KeyCheck, Relationship, RowCheck, Tables, Unique
 from tallyhouse.session import run_concurrently, union_all
@@ -30,12 +31,15 @@ def rows_per_value(checks: Sequence[KeyCheck], tables: Tables) -> DataFrame:
 
     Children and parents meet in one aggregation, which shrinks a hot key where it is read; a join would not.
     """
-    sides = dict(enumerate(_distinct_columns(checks, tables)))
-    return (
-        union_all(values.withColumn("side", F.lit(side)) for side, (values, _) in sides.items())
-        .groupBy("value")
-        .agg(*(F.count_if(F.col("side") == side).alias(name) for side, (_, names) in sides.items() for name in names))
-    )
+    counted, totals = [], []
+    for side, (values, names) in enumerate(_distinct_columns(checks, tables)):
+        if checks[0].column == "session_id" and "stg_web_events" in names and EVENTS_BY_SESSION in tables:
+            values = tables[EVENTS_BY_SESSION].selectExpr("session_id as value", "event_count as weight")
+        else:
+            values = values.withColumn("weight", F.lit(1))
+        counted.append(values.withColumn("side", F.lit(side)))
+        totals += [F.expr(f"sum(if(side = {side}, weight, 0))").alias(name) for name in names]
+    return union_all(counted).groupBy("value").agg(*totals)
 
 
 def by_column(checks: Iterable[KeyCheck]) -> dict[str, list[KeyCheck]]:
@@ -122,10 +126,9 @@ def _distinct_columns(checks: Sequence[KeyCheck], tables: Tables) -> list[tuple[
 
     A view that hands its source's key on unchanged is the same query to Spark, so one scan answers for both.
     """
-    column = checks[0].column
     found: list[tuple[DataFrame, list[str]]] = []
-    for name in dict.fromkeys(name for check in checks for name in check.tables_read):
-        values = tables[name].select(F.col(column).alias("value")).where("value is not null")
+    for name, (table, column) in reduce(or_, (check.sides for check in checks)).items():
+        values = tables[table].select(F.col(column).alias("value")).where("value is not null")
         if sharers := next((names for known, names in found if is_same_query(known, values)), None):
             sharers.append(name)
         else:

@@ -6,16 +6,21 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import GRAND_TOTAL, or_zero, ratio
 from tallyhouse.functions.times import HOUR, instant, micros_between, month_of
 from tallyhouse.models.staging import EVENT_IDENTITY
+from tallyhouse.operators.hierarchy import trace_roots
 from tallyhouse.operators.intervals import fill_days
+from tallyhouse.operators.joins import lookup
 from tallyhouse.quality.checks import Relationship, Tables
 from tallyhouse.quality.counting import by_column, rows_per_value
 from tallyhouse.quality.suites import SOURCE
-from tallyhouse.session import union_all
+from tallyhouse.session import small_frame, union_all
 from tallyhouse.settings import Settings
-from tallyhouse.sources.schemas import INGESTED_AT, RAW_TABLES
+from tallyhouse.sources.schemas import INGESTED_AT, RAW_TABLES, RELOAD_ID
+
+CATEGORY_PARENT = Relationship("raw_categories", "parent_id", "raw_categories", "category_id")
 
 # Links between sources that the gate does not check, because the marts cope with their orphans.
 UNGATED_LINKS = (
+    CATEGORY_PARENT,
     Relationship("raw_products", "category_id", "raw_categories"),
     Relationship("raw_web_sessions", "customer_id", "raw_customers"),
     Relationship("raw_web_events", "product_id", "raw_products"),
@@ -34,15 +39,21 @@ BUSINESS_TIMES = {
 # The model in which each source's rows end up, and its column that counts them; without one, a row is a row.
 ROW_DESTINATIONS = {
     "raw_customers": ("dim_customers", None),
+    "raw_categories": ("stg_categories", None),
     "raw_products": ("dim_products", None),
     "raw_orders": ("fct_orders", None),
     "raw_order_items": ("fct_order_items", None),
     "raw_payments": ("fct_payments_summary", "attempt_count"),
+    "raw_shipments": ("stg_shipments", None),
     "raw_web_sessions": ("fct_funnel_daily", "sessions"),
     "raw_web_events": ("int_session_funnel", "event_count"),
 }
 
 
+class RestampedSource(ValueError):
+    """A monitor needs the times at which rows first arrived, but a full reload has overwritten them."""
+
+
 def freshness(tables: Tables, settings: Settings) -> DataFrame:
     """Each source's size and the age of its newest row, rated pass, warn or error. An empty source is an error."""
     figures = (F.count("*").alias("row_count"), F.max(INGESTED_AT).alias("newest"))
@@ -62,29 +73,57 @@ def freshness(tables: Tables, settings: Settings) -> DataFrame:
     )
 
 
-def load_volumes(tables: Tables, settings: Settings, days: int = 28, factor: int = 4) -> DataFrame:
-    """The rows that landed per source and day, beside the daily mean of the ``days`` before.
+def load_volumes(tables: Tables, settings: Settings, loads: int = 28, factor: float = 1.5) -> DataFrame:
+    """The rows that landed per source and day, beside the median of the source's last ``loads`` before that day.
 
-    Freshness sees only the latest load; this shows a lost or swollen one anywhere in the past. A day is
-    'missing' without rows, and 'low' or 'high' when it is off by more than ``factor``. A source that usually
-    brings fewer than ``factor`` rows a day is too 'quiet' to rate.
+    Freshness sees only the latest load; this shows a lost, short or doubled one anywhere in the past. A load is
+    'low' or 'high' when it is off by ``factor``, and by more than two rows and three times the median deviation.
+    A day without rows is 'quiet' within the source's usual pause between loads, and then 'missing' until rows
+    return. A source's 'first' load has nothing to be held against, and one without any is 'missing' today.
     """
     stamps = union_all(
-        tables[table.name].select(F.lit(table.name).alias("table_name"), F.to_date(INGESTED_AT).alias("load_date"))
+        _as_first_stamped(tables, table.name).select(F.lit(table.name).alias("name"), F.to_date(INGESTED_AT), F.lit(1))
         for table in RAW_TABLES
     )
-    loads = stamps.groupBy("table_name", "load_date").agg(F.count("*").alias("rows_landed"))
-    daily = fill_days(loads, "table_name", "load_date", "rows_landed", through=settings.as_of).fillna(0)
+    today = [(table.name, settings.as_of, 0) for table in RAW_TABLES]
+    sizes = small_frame(stamps.sparkSession, today, "table_name string, load_date date, size int").union(stamps)
+    in_order = Window.partitionBy("table_name").orderBy("load_date")
+    last_loads = in_order.rowsBetween(1 - loads, 0)
+    lately = [F.collect_list(name).over(last_loads).alias(f"{name}s") for name in ("size", "pause")]
+    described = (
+        sizes.groupBy("table_name", "load_date")
+        .agg(F.sum("size").alias("size"))
+        .withColumn("pause", F.datediff("load_date", F.lag("load_date").over(in_order)))
+        .withColumn("load", F.struct("load_date", "size", *lately))
+    )
     landed, usual = F.col("rows_landed"), F.col("usual_rows")
+    is_due = F.datediff("load_date", "before.load_date") >= _median(F.col("before.pauses"))
+    spread = _median(F.transform("before.sizes", lambda size: F.abs(size - usual)))
     status = (
-        F.when(F.zeroifnull(usual) < factor, "quiet")
-        .when(landed == 0, "missing")
-        .when(landed * factor < usual, "low")
-        .when(landed > usual * factor, "high")
+        F.when(landed == 0, F.when(~is_due, "quiet").otherwise("missing"))
+        .when(F.isnull(usual), "first")
+        .when(F.abs(landed - usual) <= F.greatest(3 * spread, F.lit(2)), "normal")
+        .when(landed * factor <= usual, "low")
+        .when(landed >= usual * factor, "high")
         .otherwise("normal")
     )
-    before = Window.partitionBy("table_name").orderBy("load_date").rowsBetween(-days, -1)
-    return daily.withColumn("usual_rows", F.avg(landed).over(before)).withColumn("status", status)
+    return (
+        fill_days(described, "table_name", "load_date", "load", through=settings.as_of)
+        .withColumn("before", F.lag(F.last("load", ignorenulls=True).over(in_order)).over(in_order))
+        .withColumns({"rows_landed": F.zeroifnull("load.size"), "usual_rows": _median(F.col("before.sizes"))})
+        .select("table_name", "load_date", landed, usual, status.alias("status"))
+    )
+
+
+def _median(values: Column) -> Column:
+    """The middle of an array, or the upper of its two middles."""
+    return F.get(F.sort_array(values), (F.size(values) / 2).cast("int"))
+
+
+def _as_first_stamped(tables: Tables, name: str) -> DataFrame:
+    if RELOAD_ID in tables[name].schema[INGESTED_AT].metadata:
+        raise RestampedSource(f"A full reload has restamped {name}; run this over source files that keep their stamps.")
+    return tables[name]
 
 
 def arrival_lags(tables: Tables) -> DataFrame:
@@ -93,7 +132,9 @@ def arrival_lags(tables: Tables) -> DataFrame:
     It tells how long a day's figures keep moving, and so when a month can be closed. Undated rows are left out.
     """
     lags = union_all(
-        tables[name].select(F.lit(name), F.datediff(INGESTED_AT, F.coalesce(*times))).toDF("table_name", "lag_days")
+        _as_first_stamped(tables, name).select(
+            F.lit(name).alias("table_name"), F.datediff(INGESTED_AT, F.coalesce(*times)).alias("lag_days")
+        )
         for name, times in BUSINESS_TIMES.items()
     )
     source = Window.partitionBy("table_name")
@@ -121,7 +162,7 @@ def link_health(tables: Tables) -> DataFrame:
             F.lit(link in gated).alias("is_gated"),
             F.zeroifnull(F.sum(link.table)).alias("linked_rows"),
             link.failures().alias("orphan_rows"),
-            F.count_if((F.col(link.table) > 0) & (F.col(link.parent) == 0)).alias("missing_keys"),
+            F.count_if((F.col(link.table) > 0) & (F.col(link.parent_side) == 0)).alias("missing_keys"),
         )
 
     health = union_all(
@@ -131,23 +172,46 @@ def link_health(tables: Tables) -> DataFrame:
     return health.withColumn("orphan_share", ratio("orphan_rows", "linked_rows"))
 
 
+def category_links(raw_categories: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """The categories that a lost parent or a loop cuts off from every root, with the number of their own products."""
+    orphans = CATEGORY_PARENT.failing_rows({"raw_categories": raw_categories})
+    false_roots = orphans.select(F.col("category_id").alias("root_id"), F.lit(True).alias("is_lost"))
+    traced = trace_roots(raw_categories, "category_id", "parent_id")
+    cut_off = lookup(traced, false_roots, ["root_id"], "left", spread_by=["category_id"])
+    finding = (
+        F.when(F.col("root_id") == F.col("category_id"), "unknown_parent")
+        .when(F.col("in_loop"), "in_loop")
+        .otherwise("broken_ancestor")
+    )
+    return (
+        raw_categories.join(cut_off.where("is_lost or root_id is null"), "category_id")
+        .join(raw_products.groupBy("category_id").count(), "category_id", "left")
+        .select("category_id", "parent_id", finding.alias("finding"), F.zeroifnull("count").alias("products"))
+    )
+
+
 def row_counts(tables: Tables) -> DataFrame:
-    """Each source's rows beside those that its model accounts for.
+    """Each source's rows beside those that its model accounts for, and beside the fewest that are plausible.
 
     Only lines of unknown orders and events of unknown sessions should be lost. Any other loss means a stale mart
-    or a wrong join, and a negative loss a join that multiplies rows.
+    or a wrong join, and a negative loss a join that multiplies rows. A source ``is_short`` if it is empty, or if
+    there are fewer lines than orders.
     """
-    counts = []
+
+    def figure(source: str, kind: str, table: str, count: Column) -> DataFrame:
+        return tables[table].agg(F.lit(source), F.lit(ROW_DESTINATIONS[source][0]), F.lit(kind), count)
+
+    figures = [figure("raw_order_items", "least_rows", "raw_orders", F.count("*"))]
     for source, (model, counter) in ROW_DESTINATIONS.items():
-        names = (F.lit(source).alias("table_name"), F.lit(model).alias("model_name"))
-        accounted = F.zeroifnull(F.sum(counter)) if counter else F.count("*")
-        counts.append(tables[source].agg(*names, F.count("*").alias("source_rows"), F.lit(0).alias("model_rows")))
-        counts.append(tables[model].agg(*names, F.lit(0).alias("source_rows"), accounted.alias("model_rows")))
+        figures.append(figure(source, "source_rows", source, F.count("*")))
+        figures.append(figure(source, "model_rows", model, F.zeroifnull(F.sum(counter)) if counter else F.count("*")))
     return (
-        union_all(counts)
+        union_all(rows.toDF("table_name", "model_name", "kind", "count") for rows in figures)
         .groupBy("table_name", "model_name")
-        .agg(*(F.sum(side).alias(side) for side in ("source_rows", "model_rows")))
-        .withColumn("rows_lost", F.col("source_rows") - F.col("model_rows"))
+        .pivot("kind", ["source_rows", "model_rows", "least_rows"])
+        .sum("count")
+        .withColumn("least_rows", F.greatest("least_rows", F.lit(1)))
+        .selectExpr("*", "source_rows - model_rows as rows_lost", "source_rows < least_rows as is_short")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import instant
 from tallyhouse.models.catalog import Models
 from tallyhouse.plans.build import refresh_marts
-from tallyhouse.quality import gate, invariants, monitors, suites
+from tallyhouse.quality import gate, invariants, monitors, quarantine, suites
 from tallyhouse.quality.checks import AcceptedValues, Between, Check, Relationship
 from tallyhouse.quality.compare import differences
 from tallyhouse.quality.counting import count_failures
@@ -43,8 +43,9 @@ def dq_reporting_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts in a temporary warehouse, put them through the gate, and sum up its results per suite."""
     models, warehouse = Models.over(spark, data_dir), Warehouse.temporary(spark)
+    models.group_events_once()
     refresh_marts(models, warehouse)
-    return gate.suite_summary(spark, gate.run_gate(models, warehouse))
+    return gate.suite_summary(spark, gate.check_build(models, warehouse))
 
 
 def dq_store_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +94,18 @@ def dq_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models.over(spark, data_dir).apply(monitors.link_health)
 
 
+def dq_category_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories that reach no root, and why."""
+    return Models.over(spark, data_dir).apply(monitors.category_links)
+
+
+def quarantine_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the sources into a temporary warehouse, and list the rows that were held back."""
+    warehouse = Warehouse.temporary(spark)
+    quarantine.split_sources(Models.over(spark, data_dir), warehouse)
+    return quarantine.quarantine_index(warehouse)
+
+
 def dq_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's rows beside those that reach its model."""
     return Models.over(spark, data_dir).apply(monitors.row_counts)

@@ -50,4 +50,9 @@ from (
            list(order_id::text) filter (order_id is not null
                and order_id not in (select order_id from raw_orders))
     from raw_web_events
+    union all
+    select 'raw_categories', 'parent_id', 'raw_categories', false, count(parent_id),
+           list(parent_id::text) filter (parent_id is not null
+               and parent_id not in (select category_id from raw_categories))
+    from raw_categories
 ) links(table_name, column_name, parent_table, is_gated, linked_rows, orphans)

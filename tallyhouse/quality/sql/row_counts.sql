@@ -1,9 +1,14 @@
-select *, source_rows - model_rows as rows_lost
+select * exclude (orders), greatest(if(table_name = 'raw_order_items', orders, 0), 1) as least_rows,
+       source_rows - model_rows as rows_lost, source_rows < least_rows as is_short
 from (
     select 'raw_customers' as table_name, 'dim_customers' as model_name,
            (select count(*) from raw_customers) as source_rows, count(*) as model_rows
     from dim_customers
     union all
+    select 'raw_categories', 'stg_categories', (select count(*) from raw_categories), count(*) from stg_categories
+    union all
+    select 'raw_shipments', 'stg_shipments', (select count(*) from raw_shipments), count(*) from stg_shipments
+    union all
     select 'raw_products', 'dim_products', (select count(*) from raw_products), count(*) from dim_products
     union all
     select 'raw_orders', 'fct_orders', (select count(*) from raw_orders), count(*) from fct_orders
@@ -21,4 +26,4 @@ from (
     select 'raw_web_events', 'int_session_funnel', (select count(*) from raw_web_events),
            coalesce(sum(event_count), 0)::bigint
     from int_session_funnel
-)
+), (select count(*) as orders from raw_orders)

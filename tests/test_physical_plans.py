@@ -10,14 +10,20 @@ import pytest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import funnels
 from tallyhouse.functions.times import instant
 from tallyhouse.history.snapshots import CUSTOMER_HISTORY
+from tallyhouse.models import recent
 from tallyhouse.models.catalog import MODELS, STAGING_VIEWS, Models
+from tallyhouse.plans.build import refresh_marts
 from tallyhouse.quality import invariants
 from tallyhouse.quality.checks import NotNull
-from tallyhouse.quality.counting import count_failures
-from tallyhouse.reports import merchandising
+from tallyhouse.quality.counting import count_failures, rows_per_value
+from tallyhouse.quality.suites import select_checks
+from tallyhouse.reports import finance, marketing, merchandising
+from tallyhouse.reports.running import run_report
 from tallyhouse.sources.formats import table_path
+from tests.comparing import assert_same
 
 GUEST = -1
 
@@ -106,6 +112,54 @@ def test_a_filter_reaches_the_files_through_the_order_fact(models, plan_of):
     assert "ReadSchema: struct<order_id:bigint,order_ts:timestamp_ntz>" in plan
 
 
+@pytest.mark.parametrize(
+    ("report", "key"),
+    [
+        (finance.revenue_yesterday, "order_id"),
+        (finance.revenue_trend, "order_id"),
+        (marketing.recent_attribution, "session_id"),
+        (marketing.funnel_waterfall, "session_id"),
+    ],
+)
+def test_a_recent_report_groups_only_the_children_of_its_window(as_if_large, models, plan_of, monkeypatch, report, key):
+    plan = plan_of(run_report(models, report))
+    assert "BroadcastHashJoin LeftSemi" in plan and re.search(rf"PushedFilters: .*LessThanOrEqual\({key}", plan)
+    monkeypatch.setattr(recent, "MAX_BROADCAST_KEYS", 0)
+    with_many_keys = run_report(models, report)
+    assert "Broadcast" not in plan_of(with_many_keys)
+    assert_same(with_many_keys, models.apply(report))
+
+
+def test_a_recent_report_opens_no_older_month_of_a_stored_fact(models, warehouse):
+    marts = ["fct_order_items", "dim_products"]
+    refresh_marts(models, warehouse, marts)
+    files = " ".join(run_report(models.with_marts_of(warehouse, marts), merchandising.top_products).inputFiles())
+    assert re.findall("part=([-0-9]+)", files) == ["2025-04-01"]
+
+
+@pytest.mark.parametrize("analysis", [funnels.ordered_funnel, funnels.cart_abandonment])
+def test_a_funnel_analysis_reads_each_event_once(spark, as_if_large, models, analysis):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    events = models["raw_web_events"]
+    models["raw_web_events"] = events.where(counted())
+    models.apply(analysis).collect()
+    assert reads.value == events.count()
+
+
+def test_the_funnel_mart_and_the_session_checks_share_one_grouping_of_the_events(models, warehouse, plan_of):
+    models.group_events_once()
+    checked = models.with_marts_of(warehouse, [])
+    links = [
+        *select_checks("relationships_raw_web_events_session_id"),
+        *select_checks("relationships_stg_web_events_session_id"),
+    ]
+    skipping = checked.apply(invariants.sessions_skipping_a_stage)
+    plans = list(map(plan_of, [models["fct_funnel_daily"], skipping, rows_per_value(links, checked)]))
+    assert all(tables_read(plan) == {"raw_web_sessions"} for plan in plans)
+    assert len(set(re.findall(r"step-\w+", " ".join(plans)))) == 1
+
+
 def test_a_top_list_is_not_a_full_sort(models, plan_of):
     assert "TakeOrderedAndProject" in plan_of(models.apply(merchandising.top_products))
 

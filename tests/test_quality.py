@@ -1,11 +1,13 @@
 from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.models.catalog import Models
-from tallyhouse.quality import monitors, queries
+from tallyhouse.quality import monitors, quarantine, queries
 from tallyhouse.quality.checks import AcceptedValues, Between, NotNull, Relationship, Unique
 from tallyhouse.quality.compare import differences, fingerprint
 from tallyhouse.quality.counting import count_failures, rows_per_value
@@ -13,8 +15,8 @@ from tallyhouse.quality.gate import audit_table, store_failures
 from tallyhouse.quality.suites import ALL_CHECKS, SUITES
 from tallyhouse.session import small_frame
 from tallyhouse.statements import statement
-from tests.comparing import assert_matches_sql, named, values
-from tests.shops import rows_of, write_shop
+from tests.comparing import assert_matches_sql, assert_same, named, result_of, values
+from tests.shops import TIDY_SHOP, rows_of, write_shop
 
 STATEMENTS = {
     queries.dq_source_checks: "source_checks",
@@ -29,6 +31,8 @@ STATEMENTS = {
     queries.dq_freshness: "freshness",
     queries.dq_load_volumes: "load_volumes",
     queries.dq_referential_integrity: "link_health",
+    queries.dq_category_links: "rootless_categories",
+    queries.quarantine_sources: "quarantined_rows",
     queries.dq_arrival_lags: "arrival_lags",
     queries.dq_row_counts: "row_counts",
     queries.dq_revenue_agreement: "revenue_agreement",
@@ -47,6 +51,7 @@ PLANTED = {
     Between("child", "number", -64, strictly=True): (2, [5, 6]),
     Relationship("child", "number", "parent"): (3, [4, 5, 6]),
     Relationship("child", "code", "parent"): (3, [2, 4, 6]),
+    Relationship("child", "row", "child", "number"): (8, [1, 2, 3, 4, 5, 6, 7, 8]),
 }
 
 
@@ -63,7 +68,7 @@ def planted_tables(spark):
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=named)
 def test_matches_its_statement(spark, shop, query):
-    assert_matches_sql(query(spark, shop), statement(STATEMENTS[query]), shop)
+    assert_matches_sql(result_of(query, spark, shop), statement(STATEMENTS[query]), shop)
 
 
 def test_the_suites_hold_139_distinct_checks():
@@ -129,13 +134,70 @@ def test_freshness_at_its_limits(spark, tmp_path):
     assert [status[table] for table in (*stamps, "raw_shipments")] == ["pass", "warn", "warn", "error", "error"]
 
 
-def test_lost_and_swollen_loads_stand_out(spark, tmp_path):
-    volumes = [8, 8, 0, 1, 50, 9]
-    first = datetime(2025, 5, 1, 6) - timedelta(days=len(volumes) - 1)
-    orders = [{"_ingested_at": first + timedelta(days=day)} for day, rows in enumerate(volumes) for _ in range(rows)]
-    rated = queries.dq_load_volumes(spark, write_shop(tmp_path, raw_orders=orders))
-    statuses = [status for _, status in values(rated, "load_date", "status")]
-    assert statuses == ["quiet", "normal", "missing", "low", "high", "normal"]
+def test_lost_short_and_doubled_loads_stand_out(spark, tmp_path):
+    def loads(*volumes: int) -> list[dict]:
+        first = datetime(2025, 5, 1, 6) - timedelta(days=len(volumes) - 1)
+        return [{"_ingested_at": first + timedelta(days=day)} for day, rows in enumerate(volumes) for _ in range(rows)]
+
+    shop = write_shop(
+        tmp_path,
+        raw_orders=loads(*[90, 100, 110, 100] * 7, 200, 50, 300, 30, 115),
+        raw_payments=loads(*[20] * 5, *[0] * 60, 20),
+        raw_products=loads(*[5, 0, 0] * 3, 0, 0),
+    )
+    rated = values(queries.dq_load_volumes(spark, shop), "table_name", "load_date", "status")
+    statuses = {name: [status for *_, status in days] for name, days in groupby(rated, itemgetter(0))}
+    assert statuses["raw_orders"] == ["first", *["normal"] * 27, "high", "low", "high", "low", "normal"]
+    assert statuses["raw_payments"] == ["first", *["normal"] * 4, *["missing"] * 60, "normal"]
+    assert statuses["raw_products"][3:] == ["normal", "quiet", "quiet"] * 2 + ["missing"] * 2
+    assert statuses["raw_shipments"] == ["missing"] and len(statuses) == 9
+
+
+def test_arrival_lags_by_hand(spark, tmp_path):
+    times = [("2025-01-01T23:00", "2025-01-02T06:00")] * 3 + [("2025-01-01", "2025-01-11")]
+    shop = write_shop(tmp_path, raw_orders=rows_of("order_ts _ingested_at", *times), raw_payments=[{"paid_at": None}])
+    assert values(queries.dq_arrival_lags(spark, shop)) == [("raw_orders", 1, 3, 0.75), ("raw_orders", 10, 1, 1.0)]
+
+
+def test_orphans_and_lost_rows_by_hand(spark, tmp_path):
+    lines = rows_of("order_id product_id", (1, 1), (8, 1), (8, 1), (9, 1))
+    categories = rows_of("category_id parent_id", (1, None), (2, 7))
+    planted = {"raw_order_items": lines, "raw_orders": [{"customer_id": 1}] * 5, "raw_categories": categories}
+    shop = write_shop(tmp_path, **TIDY_SHOP | planted | {"raw_shipments": []})
+    assert values(queries.dq_referential_integrity(spark, shop).where("orphan_rows > 0")) == [
+        ("raw_categories", "parent_id", "raw_categories", False, 1, 1, 1, 1.0),
+        ("raw_order_items", "order_id", "raw_orders", True, 4, 3, 2, 0.75),
+    ]
+    assert values(queries.dq_row_counts(spark, shop).where("is_short or rows_lost != 0")) == [
+        ("raw_order_items", "fct_order_items", 4, 1, 5, 3, True),
+        ("raw_shipments", "stg_shipments", 0, 0, 1, 0, True),
+    ]
+
+
+def test_categories_cut_off_by_a_lost_parent_or_a_loop(spark, tmp_path):
+    parents = {1: None, 2: 1, 3: 99, 4: 3, 5: 5, 6: 7, 7: 8, 8: 6, 9: 8, 10: 9}
+    shop = write_shop(
+        tmp_path,
+        raw_categories=rows_of("category_id parent_id", *parents.items()),
+        raw_products=rows_of("category_id", (4,), (4,), (2,)),
+    )
+    assert values(queries.dq_category_links(spark, shop), "category_id", "finding", "products") == [
+        *[(3, "unknown_parent", 0), (4, "broken_ancestor", 2)],
+        *[(category, "in_loop", 0) for category in (5, 6, 7, 8)],
+        *[(9, "broken_ancestor", 0), (10, "broken_ancestor", 0)],
+    ]
+
+
+def test_the_kept_rows_are_the_rest_and_pass_every_check(spark, sample_shop, warehouse):
+    sources = Models.over(spark, sample_shop)
+    quarantine.split_sources(sources, warehouse)
+    kept = {table.name: rows for table, rows in quarantine.kept_sources(warehouse).items()}
+    for name, rows in kept.items():
+        assert_same(rows.union(warehouse.read(f"quarantine.{name}").drop("reason")), sources[name])
+    kept["currency_rates"] = quarantine.passing_rows("currency_rates", sources["currency_rates"])
+    assert not any(count_failures(ALL_CHECKS, Models(spark, kept.get)).values())
+    quarantine.split_sources(Models(spark, kept.get), warehouse)
+    assert quarantine.quarantine_index(warehouse).isEmpty()
 
 
 def test_a_stale_mart_disagrees_on_revenue(spark, tidy_shop):
