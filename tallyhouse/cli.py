@@ -9,12 +9,13 @@ from datetime import date, datetime
 
 from tallyhouse import commands
 from tallyhouse.models.catalog import MARTS, MODELS
+from tallyhouse.quality.monitors import RestampedSource
 from tallyhouse.quality.suites import SUITES, select_checks
 from tallyhouse.session import start_session
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.formats import SOURCE_FORMATS
 from tallyhouse.sources.landing import RejectedBatch
-from tallyhouse.sources.schemas import INPUTS, RAW_TABLES
+from tallyhouse.sources.schemas import INPUTS, MARKETING_SPEND, RAW_TABLES
 from tallyhouse.storage.warehouse import FORMATS, GRAINS, MissingTable, Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,17 +30,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
             options.parameters = _parameters(commands.REPORTS[options.name], options.set)
         except ValueError as problem:
             parser.error(str(problem))
+    if options.command is commands.build and options.checked and options.only:
+        parser.error("--checked builds everything, or what --from names; it does not go with --only")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     run_time = options.run_time or datetime.now()
     settings = replace(options.settings, as_of=options.as_of or run_time.date(), run_time=run_time)
-    warehouse = Warehouse(start_session(), options.warehouse, options.storage_format, options.grain)
+    warehouse = Warehouse(
+        start_session(), options.warehouse, options.storage_format, options.grain, keep_versions=options.keep_versions
+    )
     try:
         return options.command(commands.Run(options, warehouse, settings)) or 0
     except RejectedBatch as problem:
         log.error("The batch was refused: %s", problem)
         return commands.CHECKS_FAILED
-    except MissingTable as problem:
+    except (MissingTable, RestampedSource) as problem:
         log.error("%s", problem)
         return 1
 
@@ -55,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--settings", type=_settings, default=DEFAULTS, help="TOML file of business thresholds")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
+    parser.set_defaults(keep_versions=None)
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
     def command(function: Callable[[commands.Run], int | None], needs_source: bool = False) -> argparse.ArgumentParser:
@@ -64,7 +70,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=function)
         return added
 
-    for function in (commands.daily, commands.land, commands.merge):
+    running = command(commands.daily, needs_source=True)
+    running.add_argument("--quarantine", action="store_true", help="set failing rows aside, and load only the rest")
+    command(commands.quarantine)
+    for function in (commands.land, commands.merge):
         command(function, needs_source=True)
     for function in (commands.gate, commands.freshness, commands.verify, commands.views, commands.superseded):
         command(function)
@@ -73,13 +82,14 @@ def _parser() -> argparse.ArgumentParser:
     command(commands.update).add_argument("--landed-before", type=datetime.fromisoformat, help="leave out later rows")
 
     appending = command(commands.append)
-    appending.add_argument("table", choices=[table.name for table in RAW_TABLES], metavar="TABLE")
-    appending.add_argument("path", help="file or folder of the delivery; given again, it replaces its earlier rows")
+    appending.add_argument("table", choices=[table.name for table in (*RAW_TABLES, MARKETING_SPEND)], metavar="TABLE")
+    appending.add_argument("path", help="file or folder of the delivery")
 
-    scope = command(commands.build).add_mutually_exclusive_group()
+    building = command(commands.build)
+    scope = building.add_mutually_exclusive_group()
     scope.add_argument("--only", nargs="+", choices=MARTS, metavar="MART", help="build just these marts")
     scope.add_argument("--from", dest="start", choices=[*INPUTS, *MODELS], metavar="MODEL", help="build its dependents")
-    scope.add_argument("--checked", action="store_true", help="skip whatever depends on a failed check")
+    building.add_argument("--checked", action="store_true", help="skip whatever depends on a failed check")
 
     checking = command(commands.check)
     checking.add_argument("--store-failures", action="store_true", help="write failing rows to the audit schema")
@@ -91,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("name", choices=commands.STREAMS, metavar="NAME")
     _list_in_help(streaming, {name: job for name, (job, _) in commands.STREAMS.items()})
     streaming.add_argument("--every", help="keep running, with a batch this often (default: stop when drained)")
+    streaming.add_argument("--keep-versions", type=int, help="free this run's files once so many batches have followed")
 
     reporting, querying, comparing = command(commands.report), command(commands.sql), command(commands.compare)
     reporting.add_argument("name", choices=commands.REPORTS, metavar="NAME")

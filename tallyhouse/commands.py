@@ -10,24 +10,26 @@ from tallyhouse.history import point_in_time, segments
 from tallyhouse.history.snapshots import CUSTOMER_HISTORY, PRODUCT_HISTORY
 from tallyhouse.learning import churn, clusters, forecast, intent, recommendations
 from tallyhouse.models.catalog import MARTS, Models
+from tallyhouse.models.marketing import rfm_scores
 from tallyhouse.plans import build as builds
 from tallyhouse.plans import inspection
-from tallyhouse.plans.checked import build_checked
+from tallyhouse.plans.checked import build_checked, rebuild_checked
 from tallyhouse.plans.daily import run_daily
-from tallyhouse.plans.incremental import ORDER_FACT, ORDER_LINE_FACT
+from tallyhouse.plans.incremental import ORDER_FACT, ORDER_LINE_FACT, append_delivery
 from tallyhouse.quality import gate as gates
 from tallyhouse.quality import monitors
 from tallyhouse.quality.counting import Results, count_failures
+from tallyhouse.quality.quarantine import quarantine_index, split_sources
 from tallyhouse.quality.suites import ALL_CHECKS, SUITES, select_checks
 from tallyhouse.reports import finance, marketing, merchandising, operations
+from tallyhouse.reports.running import run_report
 from tallyhouse.settings import Settings
 from tallyhouse.sources import landing, schemas
-from tallyhouse.sources.drift import append_files
 from tallyhouse.sources.formats import table_path
 from tallyhouse.sources.merging import MergedTable
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.views import register_session_views, register_views
-from tallyhouse.storage.warehouse import Warehouse, bare_name
+from tallyhouse.storage.views import register_session_views, register_views, session_view_name
+from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming import clickstream, sales
 from tallyhouse.streaming.runner import read_feed
 
@@ -44,10 +46,12 @@ REPORTS = {
         finance.revenue_in_usd,
         finance.monthly_books,
         finance.unreconciled_payments,
+        rfm_scores,
         marketing.rfm_summary,
         marketing.top_of_segment,
         marketing.lifetime_value_by_channel,
         marketing.channel_payback,
+        marketing.acquisition_cost,
         marketing.retention_rates,
         marketing.cohort_heatmap,
         marketing.funnel_waterfall,
@@ -61,6 +65,7 @@ REPORTS = {
         monitors.load_volumes,
         monitors.arrival_lags,
         monitors.link_health,
+        monitors.category_links,
         monitors.row_counts,
         monitors.revenue_agreement,
         monitors.duplicate_records,
@@ -98,6 +103,8 @@ STREAMS = {
     "products": (sales.track_products, [schemas.PRODUCT_EXTRACTS]),
 }
 
+FOLDED_TABLES = (clickstream.SESSION_PROGRESS, sales.CURRENT_PRODUCTS)
+
 ARCHIVES = {CUSTOMER_HISTORY: schemas.CUSTOMER_EXTRACTS, PRODUCT_HISTORY: schemas.PRODUCT_EXTRACTS}
 
 
@@ -122,7 +129,14 @@ class Run:
 
 def daily(run: Run) -> int:
     """Land a batch, extend the histories, build the marts, and publish them if all checks pass."""
-    return _verdict(run_daily(run.options.source, run.warehouse, run.settings, run.options.source_format))
+    source, file_format = run.options.source, run.options.source_format
+    return _verdict(run_daily(source, run.warehouse, run.settings, file_format, quarantine=run.options.quarantine))
+
+
+def quarantine(run: Run) -> None:
+    """Split the sources into the schemas kept and quarantine, and count the rows held back."""
+    split_sources(run.models(), run.warehouse)
+    _show(quarantine_index(run.warehouse).groupBy("table_name", "reason").count().orderBy("table_name", "reason"))
 
 
 def land(run: Run) -> None:
@@ -132,9 +146,11 @@ def land(run: Run) -> None:
 
 
 def append(run: Run) -> None:
-    """Add one delivery to a raw table, widening the table if the delivery has new columns."""
-    table = schemas.INPUTS[run.options.table]
-    append_files(run.warehouse, table, run.options.path, run.settings.run_time, run.options.source_format)
+    """Add one delivery to a raw table, replacing re-sent keys and keeping new columns, and update the two facts."""
+    table, path = schemas.INPUTS[run.options.table], run.options.path
+    rows = landing.read_delivery(run.warehouse.spark, table, path, run.options.source_format, may_drift=True)
+    appended = append_delivery(run.warehouse, table, path, rows, run.settings)
+    print(f"{appended.inserted} rows inserted, {appended.replaced} replaced")
 
 
 def seed(run: Run) -> int:
@@ -161,6 +177,8 @@ def snapshot(run: Run) -> None:
 
 def build(run: Run) -> int | None:
     """Build marts without publishing them."""
+    if run.options.checked and run.options.start:
+        return _outcome(rebuild_checked(run.models(), run.warehouse, run.options.start), failing="status != 'passed'")
     if run.options.checked:
         return _outcome(build_checked(run.models(), run.warehouse), failing="status != 'passed'")
     if run.options.start:
@@ -188,7 +206,9 @@ def check(run: Run) -> int:
 
 def gate(run: Run) -> int:
     """Run every check on the built marts, and publish them if all pass."""
-    return _verdict(gates.run_gate(run.models(), run.warehouse))
+    models = run.models()
+    models.group_events_once()
+    return _verdict(gates.run_gate(models, run.warehouse))
 
 
 def freshness(run: Run) -> int:
@@ -215,19 +235,23 @@ def report(run: Run) -> None:
     """Run a report, analysis or learned model: over the published marts or, with --source, straight over that."""
     models = run.models() if run.options.source else run.models().with_marts_of(run.marts())
     models.use_stored(run.warehouse, (history.name for history in ARCHIVES))
-    _deliver(models.apply(REPORTS[run.options.name], **run.options.parameters), run)
+    _deliver(run_report(models, REPORTS[run.options.name], **run.options.parameters), run)
 
 
 def sql(run: Run) -> None:
     """Run a statement on the published marts, as schema.table; with --unpublished, on any table by its bare name."""
     warehouse, statement = run.marts(), run.options.statement
     register = register_session_views if run.options.unpublished else register_views
-    register(warehouse, [name for name in warehouse.tables if bare_name(name) in statement.lower()])
+    mentioned = [name for name in warehouse.tables if session_view_name(name) in statement.lower()]
+    register(warehouse, mentioned)
+    for table in FOLDED_TABLES:
+        if table.name in mentioned:
+            table.read(warehouse).createOrReplaceTempView(session_view_name(table.name))
     _deliver(warehouse.spark.sql(statement), run)
 
 
 def views(run: Run) -> None:
-    """Point the catalog's views at the published marts, for dashboards that share the metastore."""
+    """Point the views of a new or restored catalog at the published marts. Publishing does so by itself."""
     published = run.warehouse.published()
     register_views(published, published.tables)
 

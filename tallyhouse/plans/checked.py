@@ -1,14 +1,14 @@
 """Building model by model, as far as the checks allow."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.models.catalog import MARTS, MODELS, Models, in_layers, inputs_of, stored_name
-from tallyhouse.plans.build import stage_mart
-from tallyhouse.quality.checks import Check
+from tallyhouse.plans.build import built_marts, dependents_of, stage_mart
+from tallyhouse.quality.checks import Check, Relationship
 from tallyhouse.quality.counting import Results, count_failures
 from tallyhouse.quality.suites import ALL_CHECKS
 from tallyhouse.session import run_concurrently, small_frame
@@ -60,17 +60,47 @@ def build_checked(models: Models, warehouse: Warehouse, checks: Sequence[Check]
     checks does not replace the stored one. The result has one ``Outcome`` per source and model.
     """
     sources = [table.name for table in (*RAW_TABLES, CURRENCY_RATES)]
+    own_checks = {name: [check for check in checks if check.table == name] for name in [*sources, *MODELS]}
+    outcomes = _build_in_order(models, warehouse, own_checks)
+    rows = (outcome.as_row(place) for place, outcome in enumerate(outcomes, start=1))
+    return small_frame(models.spark, rows, OUTCOME_COLUMNS)
+
+
+def rebuild_checked(models: Models, warehouse: Warehouse, start: str) -> DataFrame:
+    """Like ``build_checked``, for only the source or model ``start`` and its dependents; all else is read as stored.
+
+    The tables that point at a rebuilt model are not rebuilt with it, so their links are among its checks. The result
+    has each model's ``status``, and unless that is 'skipped', its ``failures`` and ``row_count``.
+    """
+    names = dependents_of(start)
+    models = models.with_marts_of(warehouse, [mart for mart in built_marts(warehouse) if mart not in names])
+
+    def concerns(check: Check, name: str) -> bool:
+        return check.table == name or isinstance(check, Relationship) and check.parent == name
+
+    def as_row(outcome: Outcome) -> tuple:
+        figures = (None, None) if outcome.blocked_by else (sum(outcome.results.values()), models[outcome.name].count())
+        return outcome.name, outcome.status, *figures, ", ".join(outcome.failed_checks) or None
+
+    checks = {name: [check for check in ALL_CHECKS if concerns(check, name)] for name in names}
+    rows = run_concurrently(models.spark, as_row, _build_in_order(models, warehouse, checks))
+    columns = "model_name string, status string, failures bigint, row_count bigint, failed_checks string"
+    return small_frame(models.spark, rows, columns)
+
+
+def _build_in_order(models: Models, warehouse: Warehouse, checks: Mapping[str, list[Check]]) -> list[Outcome]:
+    """Build and check the names in ``checks`` layer by layer, and commit the marts that pass."""
     outcomes: dict[str, Outcome] = {}
     staged = {}
-    for layer in in_layers([*sources, *MODELS]):
-        blockers = {name: set().union(*(outcomes[needed].culprits for needed in inputs_of(name))) for name in layer}
+    for layer in in_layers(list(checks)):
+        inputs = {name: [outcomes[needed] for needed in inputs_of(name) if needed in checks] for name in layer}
+        blockers = {name: set().union(*(outcome.culprits for outcome in inputs[name])) for name in layer}
         ready = [name for name in layer if not blockers[name]]
         marts = [name for name in ready if name in MARTS]
         staged.update(zip(marts, run_concurrently(models.spark, partial(stage_mart, models, warehouse), marts)))
-        results = count_failures([check for check in checks if check.table in ready], models)
+        results = count_failures(list(dict.fromkeys(check for name in ready for check in checks[name])), models)
         for name in layer:
-            own_results = {check: failures for check, failures in results.items() if check.table == name}
+            own_results = {check: results[check] for check in checks[name] if name in ready}
             outcomes[name] = Outcome(name, own_results, blockers[name])
     warehouse.commit(*(version for name, version in staged.items() if outcomes[name].status == "passed"))
-    rows = (outcome.as_row(place) for place, outcome in enumerate(outcomes.values(), start=1))
-    return small_frame(models.spark, rows, OUTCOME_COLUMNS)
+    return list(outcomes.values())

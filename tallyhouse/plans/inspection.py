@@ -1,6 +1,6 @@
 """Describing a stored build: its sizes and totals, its data dictionary, and whether the sources still give it."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,15 +32,17 @@ CONTROL_COLUMNS = {
 
 def table_sizes(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     """The number of rows that each of the tables ``names`` has now, counted from the files' footers."""
-    return union_all(_summary(warehouse, name) for name in names)
+    return union_all(_summary(warehouse.read, name) for name in names)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Each stored mart's number of rows and the sum of its control column."""
-    totals = {mart: or_zero(F.sum(CONTROL_COLUMNS[mart]), GRAND_TOTAL) for mart in built_marts(warehouse)}
-    return union_all(
-        _summary(warehouse, stored_name(mart), total.alias("control_total")) for mart, total in totals.items()
-    )
+    return _control_totals(warehouse.read, built_marts(warehouse))
+
+
+def dashboard_totals(warehouse: Warehouse) -> DataFrame:
+    """``control_totals`` of the published marts, read as a dashboard reads them: by their names in the catalog."""
+    return _control_totals(warehouse.spark.table, built_marts(warehouse.published()))
 
 
 def data_dictionary(warehouse: Warehouse) -> DataFrame:
@@ -53,7 +55,7 @@ def data_dictionary(warehouse: Warehouse) -> DataFrame:
             about = (column.dataType.simpleString(), column.metadata["comment"], ", ".join(checks))
             entries.append((mart, place, column.name, *about, ", ".join(MODELS[mart].inputs)))
         nulls = F.array(*(F.count_if(F.isnull(name)) for name in columns.names))
-        profiles.append(_summary(warehouse, stored_name(mart), nulls.alias("nulls")))
+        profiles.append(_summary(warehouse.read, stored_name(mart), nulls.alias("nulls")))
     described = small_frame(
         warehouse.spark,
         entries,
@@ -91,7 +93,12 @@ def unpublished_changes(warehouse: Warehouse, mart: str) -> DataFrame:
     return differences(published, built, key, {column: column for column in shared})
 
 
-def _summary(warehouse: Warehouse, name: str, *figures: Column) -> DataFrame:
+def _control_totals(read: Callable[[str], DataFrame], marts: Iterable[str]) -> DataFrame:
+    totals = {mart: or_zero(F.sum(CONTROL_COLUMNS[mart]), GRAND_TOTAL).alias("control_total") for mart in marts}
+    return union_all(_summary(read, stored_name(mart), total) for mart, total in totals.items())
+
+
+def _summary(read: Callable[[str], DataFrame], name: str, *figures: Column) -> DataFrame:
     schema_name, table_name = name.split(".")
     labels = (F.lit(schema_name).alias("schema_name"), F.lit(table_name).alias("table_name"))
-    return warehouse.read(name).agg(*labels, F.count("*").alias("row_count"), *figures)
+    return read(name).agg(*labels, F.count("*").alias("row_count"), *figures)

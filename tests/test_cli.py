@@ -24,7 +24,7 @@ def run(warehouse: Warehouse, *arguments: str, at: str = "2025-05-01T07:00") ->
 def test_a_day_from_landing_to_dashboards(spark, tidy_shop, warehouse, tmp_path, capsys):
     assert run(warehouse, "daily", "--source", tidy_shop, "--storage-format", "orc") == 0
     assert "139 of 139 checks passed" in capsys.readouterr().out
-    assert len(warehouse.published().tables) == len(MARTS)
+    assert len(warehouse.published().tables) == len(MARTS) + 1
 
     assert run(warehouse, "report", "revenue_yesterday", "--output", str(tmp_path / "yesterday")) == 0
     assert values(spark.read.parquet(str(tmp_path / "yesterday")), "order_channel", "gross_revenue") == [("web", 33)]
@@ -36,7 +36,9 @@ def test_a_day_from_landing_to_dashboards(spark, tidy_shop, warehouse, tmp_path,
     assert run(warehouse, "docs") == 0
     assert "Stock-keeping unit." in capsys.readouterr().out
     assert run(warehouse, "build", "--from", "stg_payments", "--storage-format", "orc") == 0
+    assert run(warehouse, "build", "--from", "stg_payments", "--checked") == 0
     assert run(warehouse, "superseded") == 0
+    assert [run(warehouse, "report", monitor) for monitor in ("load_volumes", "arrival_lags")] == [1, 1]
 
 
 def test_the_exit_status_tells_bad_data(warehouse, tmp_path, capsys):
@@ -50,6 +52,10 @@ def test_the_exit_status_tells_bad_data(warehouse, tmp_path, capsys):
     assert "1099" in capsys.readouterr().out
     assert run(warehouse, "check", "--source", shop, "--only", "raw_shipments") == CHECKS_FAILED
     assert "3 of 4 checks passed" in capsys.readouterr().out
+    assert run(warehouse, "build", "--source", shop, "--from", "raw_orders", "--checked") == CHECKS_FAILED
+    assert run(warehouse, "quarantine", "--source", shop) == 0
+    assert run(warehouse, "sql", "select upper(reason) from quarantine_raw_shipments", "--unpublished") == 0
+    assert "ORPHAN" in capsys.readouterr().out
     assert run(warehouse, "freshness", "--source", shop) == CHECKS_FAILED
 
     twins = write_shop(tmp_path / "twins", raw_orders=[{"order_id": 1}, {"order_id": 1}])
@@ -74,6 +80,24 @@ def test_a_delivery_with_a_new_column_reaches_the_facts_and_shows_as_a_change(sp
     assert changed == [(1, "changed", "repeat"), (4, "added", "new")]
 
 
+def test_a_resent_order_replaces_its_rows_and_a_reload_takes_a_deleted_one_away(spark, tidy_shop, warehouse, tmp_path):
+    def stored(table: str, *columns: str) -> list[tuple]:
+        return values(reopened(warehouse).read(table).where("order_id < 3"), "order_id", *columns)
+
+    assert run(warehouse, "land", "--source", tidy_shop) == run(warehouse, "update") == 0
+    resent = TIDY_SHOP["raw_orders"][0] | {"status": "cancelled"}
+    for name, order, status in (("good", resent, 0), ("bad", resent | {"grand_total": None}, CHECKS_FAILED)):
+        write_rows(tmp_path / name, ORDERS, [order])
+        assert run(warehouse, "append", "raw_orders", str(tmp_path / name)) == status
+    assert stored("raw.raw_orders", "status", "grand_total") == [(1, "cancelled", 22), (2, "paid", 33)]
+    assert stored("mart_core.fct_orders", "customer_order_type") == [(1, "repeat"), (2, "new")]
+    assert stored("mart_core.fct_order_items", "is_completed") == [(1, False), (2, True), (2, True)]
+
+    smaller = write_shop(tmp_path / "smaller", **TIDY_SHOP | {"raw_orders": TIDY_SHOP["raw_orders"][1:]})
+    assert run(warehouse, "land", "--source", smaller) == run(warehouse, "update") == 0
+    assert stored("mart_core.fct_orders") == [(2,)]
+
+
 def test_a_report_takes_its_parameters_from_the_command_line(spark, tidy_shop, warehouse, tmp_path):
     report = ("report", "top_products", "--source", tidy_shop, "--output", str(tmp_path / "top"))
     assert run(warehouse, *report, "--set", "days=365", "--set", "top=1") == 0
@@ -137,5 +161,5 @@ def test_every_report_runs_on_an_empty_shop(spark, empty_shop, name):
     models = Models.over(spark, empty_shop)
     for history, archive in ARCHIVES.items():
         models[bare_name(history.name)] = history.replay(models[archive.name])
-    fixed_rows = {"monthly_books": 60, "funnel_waterfall": 5, "link_health": 10, "row_counts": 7}
+    fixed_rows = {"monthly_books": 60, "funnel_waterfall": 5, "link_health": 11, "row_counts": 9, "load_volumes": 9}
     assert len(models.apply(REPORTS[name]).collect()) == fixed_rows.get(name, 0)

@@ -1,5 +1,6 @@
 from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -7,17 +8,17 @@ from tallyhouse.history.snapshots import CUSTOMER_HISTORY
 from tallyhouse.models.catalog import MARTS, STAGING_VIEWS, Models, stored_name
 from tallyhouse.plans import queries
 from tallyhouse.plans.build import built_marts, rebuild_from, refresh_marts
-from tallyhouse.plans.checked import build_checked
+from tallyhouse.plans.checked import build_checked, rebuild_checked
 from tallyhouse.plans.daily import DAILY_TABLES, run_daily
 from tallyhouse.plans.incremental import ORDER_FACT, ORDER_LINE_FACT
 from tallyhouse.plans.inspection import data_dictionary, table_sizes, verify_marts
-from tallyhouse.quality.gate import CHECK_RESULTS, passed
+from tallyhouse.quality.gate import CHECK_RESULTS, DICTIONARY, passed
 from tallyhouse.settings import DEFAULTS
 from tallyhouse.statements import statement
 from tallyhouse.storage.warehouse import Warehouse
-from tests.comparing import assert_matches_sql, assert_rows, named, run_sql, values
+from tests.comparing import assert_matches_sql, assert_rows, named, result_of, run_sql, values
 from tests.shops import TIDY_SHOP, rows_of, write_shop
-from tests.stops import reopened, stopping_at_commit
+from tests.stops import reopened, rows_written_since, stopping_at_commit
 
 
 def tidy_shop_with(folder, **extra_rows) -> str:
@@ -42,7 +43,7 @@ def built(spark, tidy_shop, tmp_path_factory) -> Warehouse:
     ids=named,
 )
 def test_whole_build_matches_its_statement(spark, sample_shop, query, sql):
-    assert_matches_sql(query(spark, sample_shop), statement(sql), sample_shop)
+    assert_matches_sql(result_of(query, spark, sample_shop), statement(sql), sample_shop)
 
 
 @pytest.mark.parametrize(
@@ -51,7 +52,7 @@ def test_whole_build_matches_its_statement(spark, sample_shop, query, sql):
     ids=named,
 )
 def test_incremental_fact_equals_the_full_one(spark, shop, query, sql):
-    assert_matches_sql(query(spark, shop), statement(sql), shop)
+    assert_matches_sql(result_of(query, spark, shop), statement(sql), shop)
 
 
 def test_a_daily_run_restarts_publishes_and_keeps_a_bad_day_unpublished(spark, tidy_shop, warehouse, tmp_path):
@@ -66,7 +67,7 @@ def test_a_daily_run_restarts_publishes_and_keeps_a_bad_day_unpublished(spark, t
     assert_rows(table_sizes(warehouse, DAILY_TABLES), clean_run)
     assert all(map(spark.catalog.tableExists, STAGING_VIEWS))
     publication = warehouse.published().tables
-    assert set(publication) == set(map(stored_name, MARTS))
+    assert set(publication) == {*map(stored_name, MARTS), DICTIONARY}
 
     next_day = replace(DEFAULTS, as_of=date(2025, 5, 2), run_time=DEFAULTS.run_time + timedelta(days=1))
     bad_day = tidy_shop_with(tmp_path / "bad", raw_orders=[{"customer_id": 99}], raw_customers=[{}])
@@ -78,6 +79,40 @@ def test_a_daily_run_restarts_publishes_and_keeps_a_bad_day_unpublished(spark, t
     assert values(failed, "table_name") == [("fct_orders",), ("raw_orders",), ("stg_orders",)]
 
 
+def test_over_three_days_the_views_follow_passing_builds_and_copies_stay_few(spark, tidy_shop, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), keep_versions=1)
+    dirty = tidy_shop_with(tmp_path / "dirty", raw_orders=[{"customer_id": 99}, {"customer_id": 1}])
+    seen = []
+    for day, (shop, quarantine) in enumerate([(tidy_shop, False), (dirty, False), (dirty, True)]):
+        settings = replace(DEFAULTS, run_time=DEFAULTS.run_time + timedelta(days=day))
+        verdict = passed(run_daily(shop, warehouse, settings, quarantine=quarantine))
+        described = spark.table(DICTIONARY).where("table_name = 'fct_orders'").first().row_count
+        copies = [
+            len(list(Path(warehouse.root, home).iterdir())) for home in ("raw/raw_orders", "mart_core/fct_orders")
+        ]
+        seen.append((verdict, spark.table("mart_core.fct_orders").count(), described, copies))
+    assert seen == [(True, 3, 3, [1, 1]), (False, 3, 3, [1, 2]), (True, 4, 4, [1, 1])]
+    assert warehouse.read(CUSTOMER_HISTORY.name).count() == 3
+    assert values(warehouse.read("quarantine.raw_orders"), "order_id", "reason") == [(4, "orphan")]
+
+
+def test_a_checked_rebuild_gets_as_far_as_the_sources_allow(spark, warehouse, tidy_shop, tmp_path):
+    refresh_marts(Models.over(spark, tidy_shop), warehouse)
+    before = warehouse.tables
+
+    def attempt(start: str, **tables) -> list[tuple]:
+        shop = write_shop(tmp_path / "-".join([start, *tables]), **TIDY_SHOP | tables)
+        return [row[1:4] for row in rebuild_checked(Models.over(spark, shop), warehouse, start).collect()]
+
+    skipped = ("skipped", None, None)
+    assert attempt("stg_products", raw_products=TIDY_SHOP["raw_products"][1:]) == [("failed", 3, 1), skipped, skipped]
+    assert warehouse.tables == before
+    assert attempt("stg_products", raw_categories=[]) == [("passed", 0, 2), ("passed", 0, 2), ("failed", 2, 2)]
+    assert [name for name in before if warehouse.tables[name] != before[name]] == ["mart_core.dim_products"]
+    assert attempt("stg_categories") == [("passed", 0, 2)] * 3
+    assert verify_marts(Models.over(spark, tidy_shop), warehouse).where("not is_same").isEmpty()
+
+
 def test_a_rebuild_touches_only_dependent_marts(spark, warehouse, tidy_shop, tmp_path):
     refresh_marts(Models.over(spark, tidy_shop), warehouse)
     before = warehouse.tables
@@ -135,7 +170,7 @@ def test_descriptions_are_stored_with_the_files(spark, built):
     assert version.properties["description"].startswith("Completed orders")
 
 
-def test_an_update_resumes_from_its_mark_and_leaves_other_months_alone(spark, warehouse, tmp_path):
+def test_an_update_resumes_from_its_mark_and_leaves_other_days_alone(spark, warehouse, tmp_path):
     orders = rows_of(
         "order_id customer_id order_ts _ingested_at",
         (1, 1, "2024-06-01", "2025-01-01"),
@@ -176,3 +211,12 @@ def test_an_update_takes_in_a_trailing_source_and_a_corrected_order(spark, wareh
     for shop in (early, later):
         fact.update(Models.over(spark, shop), warehouse)
         assert_matches_sql(warehouse.read(stored_name(fact.name)), statement(fact.name), shop)
+
+
+def test_one_days_load_rewrites_few_orders(spark, sample_shop, warehouse):
+    models = Models.over(spark, sample_shop)
+    ORDER_FACT.update(models, warehouse, landed_before=DEFAULTS.as_of)
+    before = warehouse.tables
+    ORDER_FACT.update(models, warehouse)
+    assert 0 < rows_written_since(warehouse, before) < 0.03 * models["raw_orders"].count()
+    assert_matches_sql(warehouse.read("mart_core.fct_orders"), statement("fct_orders"), sample_shop)
