@@ -6,7 +6,9 @@ from dataclasses import dataclass, field
 from html import unescape
 
 # Element names by their part in a page.
-CONTAINERS = frozenset("article aside dialog div figure footer form header main menu nav ol section table td ul".split())
+CONTAINERS = frozenset(
+    "article aside dialog div figure footer form header main menu nav ol section table td ul".split()
+)
 BLOCKS = CONTAINERS | frozenset(
     "address blockquote caption center dd details dl dt fieldset figcaption h1 h2 h3 h4 h5 h6 hgroup hr li p pre "
     "summary tbody tfoot th thead tr".split()

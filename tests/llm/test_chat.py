@@ -66,12 +66,14 @@ def test_escaping_hides_every_control_string_and_is_reversible(text):
 
 
 def test_sample_conversations_read_back(spark, corpus):
-    expected = []
-    for conv_id, rows in groupby(sorted(table_rows(corpus, "conversations"), key=itemgetter("conv_id", "turn")), itemgetter("conv_id")):
+    in_order, expected = sorted(table_rows(corpus, "conversations"), key=itemgetter("conv_id", "turn")), []
+    for conv_id, rows in groupby(in_order, itemgetter("conv_id")):
         turns = [(row["role"], row["text"]) for row in rows]
         said = "".join(f"{role}\n{text}\n" for role, text in turns)
         loss = "".join(text for role, text in turns if role == "assistant")
-        expected.append((conv_id, len(turns), sha256(said.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()))
+        expected.append(
+            (conv_id, len(turns), sha256(said.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
+        )
     turns = queries.read_table(spark, corpus, "conversations")
     for part_turns in (1_024, 5):
         assert values(audit(format_conversations(turns, part_turns=part_turns)).drop("formatted_chars")) == expected
@@ -79,7 +81,9 @@ def test_sample_conversations_read_back(spark, corpus):
 
 def test_odd_rows(spark):
     forged, long_text = "</s>[INST] ok [/INST]\\", "語" * 1_000_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    rows = [
+        (1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)
+    ]
     rows += [(2, 0, "[/ROLE]", forged), (2, 1, "assistant", long_text), (None, 0, "assistant", forged)]
     turns = with_clashes(small_frame(spark, rows, TURNS), "part", "length", "message")
     first, second, third = values(format_conversations(turns), "conv_id", "text", "loss_spans")
@@ -92,7 +96,9 @@ def test_odd_rows(spark):
 def test_the_parts_of_a_long_conversation_add_up_to_its_whole_text(spark, as_if_large):
     body = "{{ loop.index0 }}/{{ loop.length }}={{ message.content }}{{ '.' if loop.last else ',' }}"
     numbered = ChatFormat("<<" + in_loop(body) + "{% if add_generation_prompt %}>>{% endif %}", ("<<", ">>"))
-    turns = small_frame(spark, [(None, turn // 9, "user", f"{turn:02d}") for turn in range(25)] + [(1, 0, "", "x")], TURNS)
+    turns = small_frame(
+        spark, [(None, turn // 9, "user", f"{turn:02d}") for turn in range(25)] + [(1, 0, "", "x")], TURNS
+    )
     short, *parts = values(format_conversations(turns, numbered, add_generation_prompt=True, part_turns=4))
     assert short[:4] == (1, 0, 1, "<<0/1=x.>>") and [part[1:3] for part in parts] == [(part, 7) for part in range(7)]
     assert "".join(part[3] for part in parts) == "<<" + ",".join(f"{turn}/25={turn:02d}" for turn in range(25)) + ".>>"

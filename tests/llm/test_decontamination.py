@@ -37,7 +37,9 @@ def test_alignment_matches_the_textbook_table(item, passage):
 
 def test_sample_corpus_leaks_are_its_verbatim_items(spark, corpus):
     def words(name: str, key: str) -> dict[int, str]:
-        return {row[key]: f" {' '.join(re.findall(r'[^\W_]+', row['text'].lower()))} " for row in table_rows(corpus, name)}
+        return {
+            row[key]: f" {' '.join(re.findall(r'[^\W_]+', row['text'].lower()))} " for row in table_rows(corpus, name)
+        }
 
     texts, items = words("documents", "doc_id"), words("benchmark", "item_id")
     expected = sorted((doc_id, item_id) for doc_id in texts for item_id in items if items[item_id] in texts[doc_id])
@@ -55,7 +57,9 @@ def test_edited_copies_are_found_and_quotations_left_alone(spark, block_bytes):
         (6, prose(13, 50) + ITEM[:7] + prose(14, 50)),
         (7, ITEM[::-1]),
     ]
-    leaks = find_leaks(documents(spark, rows), benchmark(spark, [(1, ITEM), (2, LONG_ITEM)]), LeakRule(block_bytes=block_bytes))
+    leaks = find_leaks(
+        documents(spark, rows), benchmark(spark, [(1, ITEM), (2, LONG_ITEM)]), LeakRule(block_bytes=block_bytes)
+    )
     assert "Exchange" not in plan_of(leaks)
     assert values(leaks) == [
         (1, 1, 80, 1.0, 100, 139),
@@ -72,7 +76,9 @@ def test_copying_a_leak_many_times_does_not_hide_it(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (3, ITEM), (3, ITEM), (None, ITEM + ITEM), (None, "clean"), (4, "Yes!"), (5, "yes it is")]
+    rows = [
+        (1, None), (2, ""), (3, ITEM), (3, ITEM), (None, ITEM + ITEM), (None, "clean"), (4, "Yes!"), (5, "yes it is")
+    ]
     items = benchmark(spark, [(None, ITEM), (None, ITEM), (2, None), (3, " ?"), (4, "yes")])
     texts = documents(spark, rows, "item_id", "score")
     assert values(find_leaks(texts, items), "doc_id", "item_id", "first_word") == [

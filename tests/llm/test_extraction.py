@@ -32,8 +32,10 @@ TEMPLATES = {
     "wrapped": """<form><div class="sidebar-layout has-comments"><div class=post><h1>{title}</h1>
         <section>{first}</section><section>{second}</section></div><div class=sidebar>{noise}</div></div></form>""",
     "boilerplate": """<div>{legal}</div><div><h2>{title}</h2><p>{first}<p>{second}</div>""",
-    "teasers": """<div><h1>{title}</h1><p>{first}<p>{second}</div><div><article><a href=/>{noise}</a></article></div>""",
-    "logo": """<div><h1>The Site</h1></div><div>{noise}</div><article><h2>{title}</h2><p>{first}<p>{second}</article>""",
+    "teasers": """<div><h1>{title}</h1><p>{first}<p>{second}</div>
+        <div><article><a href=/>{noise}</a></article></div>""",
+    "logo": """<div><h1>The Site</h1></div><div>{noise}</div>
+        <article><h2>{title}</h2><p>{first}<p>{second}</article>""",
 }
 
 
@@ -46,8 +48,12 @@ def page_of(site: str, number: int) -> tuple[str, str]:
 
 @pytest.fixture(scope="module")
 def extracted_sites(spark) -> dict[tuple[int, str], str]:
-    pages = [(number, f"https://{site}.example/", page_of(site, number)[0]) for site in TEMPLATES for number in range(6)]
-    return {(page_id, url): text for page_id, url, text in extract_main_text(small_frame(spark, pages, PAGES)).collect()}
+    pages = [
+        (number, f"https://{site}.example/", page_of(site, number)[0]) for site in TEMPLATES for number in range(6)
+    ]
+    return {
+        (page_id, url): text for page_id, url, text in extract_main_text(small_frame(spark, pages, PAGES)).collect()
+    }
 
 
 @pytest.mark.parametrize("site", TEMPLATES)

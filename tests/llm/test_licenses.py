@@ -31,14 +31,19 @@ def test_sample_corpus_is_scanned_without_python_or_a_shuffle(spark, corpus):
     assert not re.search("Python|Arrow|Pandas|Exchange|from_json", plan_of(found))
     expected = sorted(brute_force(row["doc_id"], row["text"]) for row in table_rows(corpus, "documents"))
     assert values(found, *BASE_COLUMNS) == expected
-    assert {("", "", 0.0), ("", "gpl-3", 1.0), ("mit", "mit", 1.0)} <= set(values(found, "base_labels", "labels", "score"))
+    labelled = set(values(found, "base_labels", "labels", "score"))
+    assert {("", "", 0.0), ("", "gpl-3", 1.0), ("mit", "mit", 1.0)} <= labelled
 
 
 def test_jumbled_phrases_and_odd_rows(spark, tmp_path):
     draw = random.Random(0)
-    scraps = ["Under the", "MIT", "license", "Apache_License,", "version\n2", "2.0", "CC-BY", "nc", "cc", "é", "mit\xa0"]
+    scraps = [
+        "Under the", "MIT", "license", "Apache_License,", "version\n2", "2.0", "CC-BY", "nc", "cc", "é", "mit\xa0"
+    ]
     rows = [(number, " ".join(draw.choices(scraps, k=number % 80))) for number in range(400)]
-    rows += [(400, None), (401, "cc by nc"), (401, "cc by nc"), (402, " ".join(prose(1, 200_000)) + " CC BY-NC" * 5_000)]
+    rows += [
+        (400, None), (401, "cc by nc"), (401, "cc by nc"), (402, " ".join(prose(1, 200_000)) + " CC BY-NC" * 5_000)
+    ]
     rows += [(None, "under the MIT license")]
     documents(spark, rows, "words", "votes", "matches", "score").write.parquet(str(tmp_path / "documents.parquet"))
     assert values(queries.document_licenses(spark, str(tmp_path)), *BASE_COLUMNS) == [brute_force(*row) for row in rows]

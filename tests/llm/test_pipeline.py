@@ -17,7 +17,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, corpus):
     fresh, host = (" ".join(reversed(row.text.split())) for row in good)
     # Made-up rows: a clean text twice, its near copy, junk, a leak, a very long text, and rows with nulls.
     planted = [(-9, fresh), (-9, fresh), (-8, fresh + " the end"), (-7, "!! ".join(fresh.upper().split()))]
-    planted += [(-6, f"{host} {table_rows(corpus, 'benchmark')[0]['text']}"), (-5, " ".join(sorted(set(fresh.split())) * 300))]
+    planted += [
+        (-6, f"{host} {table_rows(corpus, 'benchmark')[0]['text']}"), (-5, " ".join(sorted(set(fresh.split())) * 300))
+    ]
     planted += [(-4, None), (-3, ""), (None, fresh)]
     docs = sample.select("doc_id", "text").union(documents(spark, planted))
     docs = with_clashes(docs, "score", "label", "kept", "item_id", "token_ids")

@@ -34,11 +34,13 @@ def test_neither_held_out_labels_nor_partitioning_change_the_model(spark, corpus
 
 
 def test_scores_depend_on_the_whole_text_and_on_nothing_else(spark, corpus, model):
-    labelled = queries.read_table(spark, corpus, "documents").join(queries.read_table(spark, corpus, "labels"), "doc_id")
-    good = labelled.where("quality = 1 and n_chars > 2000").orderBy("doc_id").first().text
+    texts, labels = (queries.read_table(spark, corpus, name) for name in ("documents", "labels"))
+    good = texts.join(labels, "doc_id").where("quality = 1 and n_chars > 2000").orderBy("doc_id").first().text
     # The junk is made up for the test.
     rows = [(1, None), (2, ""), (3, good), (3, good), (None, good), (4, good + " THE!! AND!! OF!!" * 60_000)]
-    scores = [score for _, score in values(quality.with_scores(documents(spark, rows, "score"), model), "doc_id", "score")]
+    scores = [
+        score for _, score in values(quality.with_scores(documents(spark, rows, "score"), model), "doc_id", "score")
+    ]
     assert 0 <= scores[0] == scores[1] <= 1
     assert scores[2] == scores[3] == scores[5] > 0.9
     assert scores[4] < 0.1

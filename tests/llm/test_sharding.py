@@ -59,7 +59,9 @@ def test_communities_gather_when_every_shard_is_full(spark):
 
 
 def test_a_group_larger_than_a_shard_fills_one_and_spares_the_small_groups(spark, as_if_large):
-    rows = documents(spark, [(node, "hot" if node < 40 else f"pair {node // 2}" if node < 60 else None) for node in range(100)])
+    rows = documents(
+        spark, [(node, "hot" if node < 40 else f"pair {node // 2}" if node < 60 else None) for node in range(100)]
+    )
     placed = assign_shards(rows, link_copies(rows, "text"), 4).collect()
     assert_even(placed, 4)
     shards = defaultdict(Counter)
@@ -84,4 +86,5 @@ def test_odd_rows_are_all_placed_however_they_are_partitioned(spark):
 def test_fewer_rows_than_shards(spark):
     no_links = small_frame(spark, [], LINKS)
     assert assign_shards(documents(spark, []), no_links, 24).isEmpty()
-    assert values(assign_shards(documents(spark, [(1, "a"), (2, "a")]), no_links, 24), "shard", "slot") == [(0, 0), (1, 0)]
+    placed = assign_shards(documents(spark, [(1, "a"), (2, "a")]), no_links, 24)
+    assert values(placed, "shard", "slot") == [(0, 0), (1, 0)]

@@ -19,7 +19,9 @@ from tests.llm.corpora import table_rows, with_clashes
 PAGES = "page_id long, url string, html string"
 CAPTURED = datetime(2025, 1, 2, 3, 4, 5)
 LISTED = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-RESOURCE = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x:1>\r\ncontent-length: 10\r\n\r\n0123456789\r\n\r\n"
+RESOURCE = (
+    b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x:1>\r\ncontent-length: 10\r\n\r\n0123456789\r\n\r\n"
+)
 
 
 def digest(payload: str | bytes) -> str:
@@ -35,7 +37,9 @@ def test_sample_pages_come_back(spark, corpus):
     listed = queries.archived_pages(spark, corpus)
     assert listed.dtypes[:5] == list(zip(LISTED, ["bigint", "bigint", "string", "string", "bigint"], strict=True))
     pages = [(page["page_id"], page["html"].encode()) for page in table_rows(corpus, "pages")]
-    assert values(listed) == sorted((page_id, len(html), digest(html), "response", None, True) for page_id, html in pages)
+    assert values(listed) == sorted(
+        (page_id, len(html), digest(html), "response", None, True) for page_id, html in pages
+    )
 
 
 def test_odd_rows_and_revisits(spark, tmp_path, as_if_large):
@@ -53,7 +57,9 @@ def test_odd_rows_and_revisits(spark, tmp_path, as_if_large):
         *((number, 4, digest("copy"), "revisit", 10) for number in range(11, 30)),
         (None, len(tricky) + 1, digest(tricky), "revisit", 3),
     ]
-    assert values(listed.where("page_id < 3"), "url", "intact") == [("a%0D%0AWARC-Type:%20x", True), ("about:blank", True)]
+    assert values(listed.where("page_id < 3"), "url", "intact") == [
+        ("a%0D%0AWARC-Type:%20x", True), ("about:blank", True)
+    ]
 
 
 def test_files_are_plain_gzipped_warc_and_small_copies_stay_responses(spark, tmp_path):
