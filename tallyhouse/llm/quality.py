@@ -61,7 +61,7 @@ def train(documents: DataFrame, labels: DataFrame, training: Training = Training
     order = [F.xxhash64("doc_id", F.lit(training.seed)), "doc_id", "label"]
     drawn = usable.join(documents.select("doc_id"), "doc_id", "left_semi").distinct().orderBy(*order)
     sample = documents.select("doc_id", "text").join(F.broadcast(drawn.limit(training.max_examples)), "doc_id")
-    sample = sample.repartition(1).sortWithinPartitions(*order, "text").select("text", "label")
+    sample = sample.repartition(1).select("text", "label").sortWithinPartitions(F.xxhash64("text"), "label")
     weights = sample.mapInArrow(partial(_train_task, training), "embeddings binary, output binary").first()
     if weights is None:
         return fit([], training)
