@@ -9,10 +9,11 @@ from html import unescape
 CONTAINERS = frozenset(
     "article aside dialog div figure footer form header main menu nav ol section table td ul".split()
 )
-BLOCKS = CONTAINERS | frozenset(
-    "address blockquote caption center dd details dl dt fieldset figcaption h1 h2 h3 h4 h5 h6 hgroup hr li p pre "
-    "summary tbody tfoot th thead tr".split()
-)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = frozenset(
+    "address blockquote caption center dd details dl dt fieldset figcaption hgroup hr li p pre summary tbody tfoot "
+    "th thead tr".split()
+).union(CONTAINERS, HEADINGS)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 FURNITURE_TAGS = frozenset("aside audio button dialog footer form menu nav object select svg video".split())
 
@@ -100,8 +101,11 @@ class Outline:
         if is_empty or tag in ("html", "head", "body") or len(self._stack) > MAX_DEPTH:
             return
 
-        names, is_furniture = _describe(attributes) if attributes else ("", False)
-        if tag in FURNITURE_TAGS or "header" in (tag, names) and not (self._open["article"] or self._open["main"]):
+        # The names of headings are made of their words, and those inside listings colour the syntax.
+        is_named = attributes and tag not in HEADINGS and not (self._open.get("pre") or self._open.get("code"))
+        names, is_furniture = _describe(attributes) if is_named else ("", False)
+        is_header = tag == "header" or names in ("header", "site header")
+        if tag in FURNITURE_TAGS or is_header and not (self._open["article"] or self._open["main"]):
             is_furniture = True
         node = self._stack[-1][1]
         if is_furniture or tag in CONTAINERS or names and tag in BLOCKS:

@@ -31,6 +31,8 @@ TEMPLATES = {
         <tr><td>The same line under every page</table>""",
     "wrapped": """<form><div class="sidebar-layout has-comments"><div class=post><h1>{title}</h1>
         <section>{first}</section><section>{second}</section></div><div class=sidebar>{noise}</div></div></form>""",
+    "manual": """<div class=site-header>{noise}</div><main><h2 id="related-work">{title}</h2><p>{first}
+        <pre><span class=comment>{second}</span></pre></main>""",
     "boilerplate": """<div>{legal}</div><div><h2>{title}</h2><p>{first}<p>{second}</div>""",
     "teasers": """<div><h1>{title}</h1><p>{first}<p>{second}</div>
         <div><article><a href=/>{noise}</a></article></div>""",
