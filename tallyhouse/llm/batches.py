@@ -15,20 +15,26 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 1 << 19
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of ``texts``, each of at most ``SLICE_BYTES`` besides its first text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 256
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1))
-    return (slice(start, end) for start, end in pairwise([*cuts.tolist(), len(texts)]))
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive runs of ``texts``, each of at most ``slice_bytes`` besides its first text."""
+    return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), slice_bytes)
 
 
-def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def slices_by_size(sizes: np.ndarray, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive runs of rows of so many bytes, each of at most ``slice_bytes`` besides its first row."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes.astype(np.int64) + 256) // slice_bytes, prepend=-1))
+    return (slice(start, end) for start, end in pairwise([*cuts.tolist(), len(sizes)]))
+
+
+def map_texts(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Apply ``work`` to slices of ``rows``, which have a column ``text``. It returns the columns of ``schema``."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"]):
+            for part in text_slices(batch["text"], slice_bytes):
                 yield pa.RecordBatch.from_pydict(work(batch[part]), arrow_schema)
 
     return rows.mapInArrow(run, schema)

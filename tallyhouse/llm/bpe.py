@@ -8,12 +8,10 @@ a seam is not confirmed, as in a run of letters longer than the overlap, the tex
 """
 
 import base64
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from hashlib import sha256
-from itertools import takewhile
+from itertools import chain, takewhile
 from pathlib import Path
 
 import numpy as np
@@ -24,15 +22,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import stream_rows
+from tallyhouse.llm.batches import map_texts, slices_by_size, stream_rows
+from tallyhouse.llm.hashing import offsets_of
+from tallyhouse.llm.merges import encode_pieces, merge_tables
 
 # The pre-tokeniser of the 50,000-token byte-level vocabularies: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 TOKEN_ID = np.dtype("<u4")
 
-# A task remembers the ids of this many pieces, each of at most this many characters.
-_CACHED_PIECES, _CACHED_LENGTH = 300_000, 32
+# Short texts are encoded so many bytes at a time, within which a repeated word is merged only once.
+BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -60,8 +60,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_7
     """
     if not 0 < overlap <= chunk_chars:
         raise ValueError("The overlap must be positive and no longer than a chunk.")
-    ranks = documents.sparkSession.sparkContext.broadcast(vocabulary.ranks)
-    work = _ChunkWork(ranks, vocabulary.pattern, chunk_chars, overlap)
+    tables = documents.sparkSession.sparkContext.broadcast(merge_tables(vocabulary.ranks))
+    work = _ChunkWork(tables, vocabulary.pattern, chunk_chars, overlap)
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     is_long = F.octet_length("text") > chunk_chars
     key, encoded = "doc_id long, digest binary", "doc_id long, token_ids array<int>"
@@ -71,7 +71,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_7
     parts = stream_rows(chunks, work.encode_chunks, f"{key}, copies long, number int, confirmed boolean, ids binary")
     in_order = F.sort_array(F.collect_list(F.struct("number", "confirmed", "ids")))
     stitched = stream_rows(parts.groupBy("doc_id", "digest", "copies").agg(in_order), work.stitch, encoded)
-    return stream_rows(texts.where(~is_long), work.encode_whole, encoded).union(stitched)
+    return map_texts(texts.where(~is_long), work.encode_whole, encoded, BATCH_BYTES).union(stitched)
 
 
 def with_decoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -85,64 +85,31 @@ def with_decoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     by_id = tokens.take(pc.index_in(pa.array(range(pc.max(ranks).as_py() + 2), pa.int32()), ranks))
     shared = rows.sparkSession.sparkContext.broadcast(by_id)
 
+    def concatenated(token_ids: pa.Array, counts: np.ndarray) -> pa.Array:
+        ids = token_ids.flatten().fill_null(-1).to_numpy().view(np.uint32)
+        pieces = shared.value.take(np.minimum(ids, len(shared.value) - 1))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets_of(counts), pieces, mask=token_ids.is_null()), b"")
+
     @F.arrow_udf("binary")
     def decoded(token_ids: pa.Array) -> pa.Array:
-        ids = token_ids.values.fill_null(-1).to_numpy().view(np.uint32)
-        pieces = shared.value.take(np.minimum(ids, len(shared.value) - 1))
-        joined = pc.binary_join(pa.ListArray.from_arrays(token_ids.offsets, pieces), b"")
-        return pc.if_else(token_ids.is_valid(), joined, None)
+        counts = token_ids.value_lengths().fill_null(0).to_numpy()
+        return pa.concat_arrays([concatenated(token_ids[part], counts[part]) for part in slices_by_size(counts)])
 
     return rows.withColumn("decoded", decoded(F.col("token_ids").cast("array<int>")))
 
 
-def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one pre-token: merge the neighbours whose union ranks lowest, leftmost first, while any can."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
-    merges = [(ranks[pair], at, at + 1, at + 2) for at in range(size - 1) if (pair := piece[at : at + 2]) in ranks]
-    heapq.heapify(merges)
-    while merges:
-        _, start, middle, end = heapq.heappop(merges)
-        if end_of[start] != middle or end_of[middle] != end:
-            continue
-        end_of[start], end_of[middle], start_before[end] = end, 0, start
-        if start and (rank := ranks.get(piece[start_before[start] : end])) is not None:
-            heapq.heappush(merges, (rank, start_before[start], start, end))
-        if end < size and (rank := ranks.get(piece[start : end_of[end]])) is not None:
-            heapq.heappush(merges, (rank, start, end, end_of[end]))
-    return [ranks[piece[start:end]] for start, end in enumerate(end_of) if end]
-
-
-class _PieceEncoder(dict):
-    """The packed ids of pre-tokens, worked out on first sight."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(merge_pairs(piece.encode(), self.ranks), TOKEN_ID).tobytes()
-        if len(self) >= _CACHED_PIECES:
-            self.clear()
-        if len(piece) <= _CACHED_LENGTH:
-            self[piece] = ids
-        return ids
-
-    def __call__(self, pieces: list[str]) -> bytes:
-        return b"".join(map(self.__getitem__, pieces))
-
-
 class _ChunkWork:
     """The steps of ``encode`` that run inside tasks."""
 
-    def __init__(self, ranks: Broadcast, pattern: str, chunk_chars: int, overlap: int):
-        self.ranks, self.pattern, self.chunk_chars, self.overlap = ranks, regex.compile(pattern), chunk_chars, overlap
+    def __init__(self, tables: Broadcast, pattern: str, chunk_chars: int, overlap: int):
+        self.tables, self.pattern = tables, regex.compile(pattern)
+        self.chunk_chars, self.overlap = chunk_chars, overlap
 
-    def encode_whole(self, rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = _PieceEncoder(self.ranks.value)
-        for doc_id, text in rows:
-            yield doc_id, np.frombuffer(encoder(self.pattern.findall(text)), "<i4")
+    def encode_whole(self, rows: pa.RecordBatch) -> dict:
+        pieces = list(map(self._split, rows["text"].to_pylist()))
+        ids = encode_pieces(list(chain.from_iterable(pieces)), self.tables.value)
+        offsets = ids.offsets[offsets_of(np.array(list(map(len, pieces))))]
+        return {"doc_id": rows["doc_id"], "token_ids": pa.ListArray.from_arrays(offsets, ids.values)}
 
     def cut(self, rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
@@ -152,29 +119,34 @@ class _ChunkWork:
                 yield doc_id, digest, number, start == starts[-1], text[start : start + self.chunk_chars + self.overlap]
 
     def encode_chunks(self, rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = _PieceEncoder(self.ranks.value)
         for doc_id, digest, number, is_last, text, copies in rows:
-            pieces = self.pattern.findall(text)
+            pieces = self._split(text)
             boundaries = np.cumsum([0, *map(len, pieces)])
             start = self._seam(text[: self.overlap]) if number else 0
             end = len(text) if is_last else self.chunk_chars + self._seam(text[self.chunk_chars :])
             first, beyond = np.searchsorted(boundaries, [start, end])
             confirmed = boundaries[first] == start and end in (boundaries if is_last else boundaries[:-2])
-            own = pieces[first:beyond] if confirmed else self.pattern.findall(text[start:end])
-            yield doc_id, digest, copies, number, bool(confirmed), encoder(own)
+            own = pieces[first:beyond] if confirmed else self._split(text[start:end])
+            yield doc_id, digest, copies, number, bool(confirmed), self._packed(own)
 
     def stitch(self, rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder, tokens = _PieceEncoder(self.ranks.value), {}
+        tokens = {}
         for doc_id, _, copies, parts in rows:
             packed = [part["ids"] for part in takewhile(lambda part: part["confirmed"], parts)]
             if doubtful := b"".join(part["ids"] for part in parts[len(packed) :]):
-                tokens = tokens or {rank: token for token, rank in self.ranks.value.items()}
+                tokens = tokens or {rank: token for token, rank in self.tables.value["ranks"].items()}
                 rest = b"".join(map(tokens.get, np.frombuffer(doubtful, TOKEN_ID).tolist())).decode()
-                packed.append(encoder(self.pattern.findall(rest)))
+                packed.append(self._packed(self._split(rest)))
             ids = np.frombuffer(b"".join(packed), "<i4")
             for _ in range(copies):
                 yield doc_id, ids
 
+    def _split(self, text: str) -> list[str]:
+        return self.pattern.findall(text, concurrent=False)
+
+    def _packed(self, pieces: list[str]) -> bytes:
+        return encode_pieces(pieces, self.tables.value).values.astype(TOKEN_ID).tobytes()
+
     def _seam(self, overlap: str) -> int:
         """The last two pre-tokens could still change if the text went on, so the seam lies before them."""
-        return sum(map(len, self.pattern.findall(overlap)[:-2]))
+        return sum(map(len, self._split(overlap)[:-2]))

@@ -12,7 +12,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import bpe, queries
+from tallyhouse.llm import bpe, merges, queries
 from tallyhouse.session import small_frame
 from tests.comparing import values
 from tests.llm.corpora import documents, table_rows
@@ -31,11 +31,17 @@ def library(vocabulary) -> tiktoken.Encoding:
     return tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
 
 
+@pytest.fixture(scope="module")
+def tables(vocabulary) -> dict:
+    return merges.merge_tables(vocabulary.ranks)
+
+
 @settings(deadline=None, database=None)
 @given(text=st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ab =", max_size=300))
-def test_merging_matches_the_library(vocabulary, library, text):
+def test_both_ways_of_merging_match_the_library(vocabulary, tables, library, text):
     pieces = regex.findall(vocabulary.pattern, text)
-    assert sum((bpe.merge_pairs(piece.encode(), vocabulary.ranks) for piece in pieces), []) == library.encode_ordinary(text)
+    one_by_one = [token for piece in pieces for token in merges.merge_by_heap(piece.encode(), vocabulary.ranks)]
+    assert merges.encode_pieces(pieces, tables).values.tolist() == one_by_one == library.encode_ordinary(text)
 
 
 def test_sample_corpus_matches_the_library(spark, corpus, library):
@@ -44,7 +50,8 @@ def test_sample_corpus_matches_the_library(spark, corpus, library):
         return row["doc_id"], len(ids), sha256(ids).hexdigest(), sha256(row["text"].encode()).hexdigest()
 
     found = queries.token_digests(spark, corpus)
-    assert found.schema.simpleString() == "struct<doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
+    columns = "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string"
+    assert found.schema.simpleString() == f"struct<{columns}>"
     assert values(found) == sorted(map(digests, table_rows(corpus, "documents")))
 
 
