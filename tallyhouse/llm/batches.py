@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 # Array code needs some tens of bytes of working memory per byte of text; at this size that stays near the CPU.
 SLICE_BYTES = 1 << 19
 
+# Spark's own limit, ten thousand rows or 64 MB a batch, is held several times over by the JVM and each worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of ``texts``, each of at most ``slice_bytes`` besides its first text."""
@@ -37,6 +40,7 @@ def map_texts(
             for part in text_slices(batch["text"], slice_bytes):
                 yield pa.RecordBatch.from_pydict(work(batch[part]), arrow_schema)
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -46,6 +50,7 @@ def text_function(work: Callable[[pa.Array], pa.Array], result_type: str) -> Cal
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(texts[part]) for part in text_slices(texts)])
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(run, result_type)
 
 
@@ -67,9 +72,15 @@ def stream_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tupl
         if held:
             yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Bound the batches that the session sends to Python, unless it has a limit of its own. No result changes."""
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))
+
+
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         step = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, SLICE_BYTES))
