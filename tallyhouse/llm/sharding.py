@@ -1,6 +1,6 @@
 """Even shards that keep linked documents together, by balanced label propagation (Ugander and Backstrom, 2013).
 
-Linked documents start evenly dealt. In each round a join shows every document where its neighbours are, and it
+Linked documents start evenly dealt. In each pass a join shows every document where its neighbours are, and it
 wishes for the shard that holds most of them. The wishes are counted per pair of shards and turned into quotas that
 no shard's capacity contradicts, and the documents that gain most move. Unlinked documents cut no edge anywhere, so
 they come last and fill every shard exactly.

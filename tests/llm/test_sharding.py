@@ -33,7 +33,7 @@ def test_quotas_never_overfill_a_shard(wishes, room):
     assert (granted.sum(axis=0) - granted.sum(axis=1) <= room).all()
 
 
-def test_full_shards_can_pass_documents_round_a_cycle():
+def test_full_shards_can_pass_documents_along_a_cycle():
     wishes = np.array([[0, 5, 0], [0, 0, 3], [9, 0, 0]]) * 10**10
     assert quotas(wishes, np.zeros(3, np.int64)).tolist() == (3 * 10**10 * (wishes > 0)).tolist()
 
