@@ -11,7 +11,6 @@ The index is as large as the list of notices and is part of the plan, so the doc
 import json
 import math
 import re
-import string
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,7 +21,8 @@ from pyspark.sql import functions as F
 # A word is a run of lower-case ASCII letters, digits and anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-ANCHORS_PER_NOTICE = 6
+# A notice is indexed by the rarer half of its words, up to so many. Of a reworded one, this many must be in place.
+MAX_ANCHORS = 6
 VOTES_NEEDED = 2
 MIN_SCORE = 0.6
 
@@ -104,11 +104,12 @@ def scan_licenses(documents: DataFrame, notices: Sequence[Notice] = NOTICES) ->
     """Per row of ``doc_id`` and ``text``: ``doc_id``, ``n_words`` and its ``matches``, by notice and then by place.
 
     A match has the ``notice``'s position in ``notices``, its ``label``, the ``word`` (from 0) at which it starts, and
-    a ``score`` up to 1. Every place counts, also where matches overlap. A-Z are lowered and ASCII punctuation is
+    a ``score`` up to 1. Every place counts, also where matches overlap. Case and ASCII punctuation are
     ignored. A null or empty text has no words. Each row is judged by its own whole text, whatever its id and however
     often it repeats. Other columns are ignored.
     """
-    lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    # The Kelvin sign alone would be lowered to a plain ASCII letter, and so pass for one.
+    lowered = F.lower(F.replace(F.coalesce("text", F.lit("")), F.lit("\N{KELVIN SIGN}"), F.lit("\N{DEGREE SIGN}")))
     worded = documents.select("doc_id", _once(F.regexp_extract_all(lowered, F.lit(WORD), 0)).alias("words"))
     wordings = [_words(notice.wording) for notice in notices]
     if not wordings or not all(wordings):
@@ -125,20 +126,24 @@ def scan_licenses(documents: DataFrame, notices: Sequence[Notice] = NOTICES) ->
 
 def inverse_document_frequencies(worded: DataFrame, vocabulary: list[str]) -> dict[str, float]:
     """The smoothed IDF of each word of ``vocabulary`` over all arrays of ``words``."""
-    present = F.filter("words", lambda word: word.isin(vocabulary))
-    counted = worded.select(F.explode(F.array_append(F.array_distinct(present), "")).alias("word"))
+    present = F.array_intersect("words", _constant(vocabulary, "array<string>"))
+    counted = worded.select(F.explode(F.array_append(present, "")).alias("word"))
     counts = dict(counted.groupBy("word").count().collect())
     return {word: math.log((counts.get("", 0) + 2) / (counts.get(word, 0) + 1)) for word in vocabulary}
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(WORD, text.encode().lower().decode())
+    return re.findall(WORD, text.lower())
+
+
+def _anchor_count(words: list[str]) -> int:
+    return min(MAX_ANCHORS, math.ceil(len(words) / 2))
 
 
 def _postings(wordings: list[list[str]], idf: dict[str, float]) -> dict[str, list[dict]]:
     postings = defaultdict(list)
     for notice, words in enumerate(wordings):
-        for offset, word in sorted(enumerate(words), key=lambda entry: -idf[entry[1]])[:ANCHORS_PER_NOTICE]:
+        for offset, word in sorted(enumerate(words), key=lambda entry: -idf[entry[1]])[: _anchor_count(words)]:
             postings[word].append({"notice": notice, "offset": offset})
     return postings
 
@@ -151,7 +156,7 @@ def _profile(notice: Notice, idf: dict[str, float]) -> dict:
         "label": notice.label,
         "length": len(words),
         "slack": SLACK_WORDS if notice.key_phrases else 0,
-        "votes": min(len(words), VOTES_NEEDED if notice.key_phrases else ANCHORS_PER_NOTICE),
+        "votes": min(_anchor_count(words), VOTES_NEEDED if notice.key_phrases else MAX_ANCHORS),
         "phrases": [f" {' '.join(_words(phrase))} " for phrase in notice.key_phrases or [notice.wording]],
         "shares": [{"word": f" {word} ", "share": weight / sum(weights.values())} for word, weight in weights.items()],
     }
@@ -168,7 +173,8 @@ def _votes(words: Column, postings: dict[str, list[dict]]) -> Column:
             lambda posting: F.struct(posting["notice"].alias("notice"), (place - posting["offset"]).alias("start")),
         )
 
-    return F.sort_array(F.flatten(F.transform(places, cast_from)))
+    votes = F.sort_array(F.flatten(F.transform(places, cast_from)))
+    return F.when(F.arrays_overlap(words, F.map_keys(index)), votes).otherwise(F.array())
 
 
 def _meetings(votes: Column, profiles: Column) -> Column:
