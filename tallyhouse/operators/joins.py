@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import hot_key_test
+from tallyhouse.operators.skew import ways_to_deal
 from tallyhouse.optimizer import is_broadcastable
 
 _SALT = "_salt"
@@ -24,7 +24,7 @@ def lookup(
     """Join ``rows`` to a ``table`` that has few rows per key; ``how`` is inner, left, left_semi or left_anti.
 
     Where Spark finds a side small enough to broadcast, this is a plain join. Beyond that size the hot keys of
-    ``rows`` are salted: their rows are dealt over all shuffle partitions by a hash of ``spread_by``, and the few
+    ``rows`` are salted: their rows are dealt over enough partitions by a hash of ``spread_by``, and the few
     matching rows of ``table`` are copied to each. Which keys count as hot changes the speed, never the result.
 
     ``condition`` must hold besides equal keys. ``skew_like`` is searched for hot keys in place of ``rows``;
@@ -33,12 +33,10 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
     keys = list(keys)
-    is_hot = None if is_broadcastable(table) else hot_key_test(rows if skew_like is None else skew_like, keys)
-    if is_hot is not None:
-        ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(is_hot, ways).otherwise(1).cast("bigint")
-        rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
-        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    ways = None if is_broadcastable(table) else ways_to_deal(rows if skew_like is None else skew_like, keys)
+    if ways is not None:
+        rows = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), ways))
+        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
         keys.append(_SALT)
     return _join(rows, table, keys, how, condition).drop(_SALT)
 

@@ -1,44 +1,81 @@
 """Finding the keys that hold too many rows for one task. What is found changes a job's speed, never its result."""
 
+import math
+from collections import defaultdict, deque
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from threading import Lock
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.optimizer import is_broadcastable
+from tallyhouse.optimizer import estimated_bytes, is_broadcastable, query_hash
 
+# The sample is this share of the rows, or more if that would be fewer than about so many per shuffle partition.
 SAMPLE_FRACTION = 0.001
-HOT_KEY_ROWS = 20_000
+SAMPLE_ROWS_PER_PARTITION = 100
 
-# A key that is not among this many largest holds too small a share of the rows to matter.
-MAX_HOT_KEYS = 1_000
+# A key is hot with this many rows, if they are also this many times a partition's fair share.
+HOT_KEY_ROWS = 500
+HOT_KEY_SHARES = 1.0
 
-_searches: WeakKeyDictionary[DataFrame, tuple[Lock, dict[tuple[str, ...], list[int]]]] = WeakKeyDictionary()
 
+@dataclass
+class _Search:
+    """The hot keys of some key columns, by the number of ways to deal them, once they have been looked for."""
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on ``keys`` that holds for the hot keys of ``rows`` and is never null; None if there are none.
+    keys: DataFrame
+    fingerprint: tuple
+    lock: Lock = field(default_factory=Lock)
+    hashes: dict[int, list[int]] | None = None
 
-    Finding them takes one scan of the key columns, which all callers that pass the same DataFrame share.
+
+_latest_searches: deque[_Search] = deque(maxlen=256)
+_searches_lock = Lock()
+
+
+def ways_to_deal(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """For a value of ``keys``, over how many tasks its ``rows`` should be dealt; None if that is one for all of them.
+
+    A hot key gets a few ways for each fair share that it holds. So there are never more hot keys than partitions,
+    nor more than a few times as many ways in all. Finding them takes one scan of the key columns, which is shared
+    by all callers whose key columns come down to the same query, as those of a table and of its views do.
     """
-    lock, found = _searches.setdefault(rows, (Lock(), {}))
-    with lock:
-        if tuple(keys) not in found:
-            found[tuple(keys)] = [] if is_broadcastable(rows) else _hot_key_hashes(rows, keys)
-    if not (hashes := found[tuple(keys)]):
+    search = _search_of(rows.select(*keys))
+    with search.lock:
+        if search.hashes is None:
+            search.hashes = {} if is_broadcastable(rows) else _hot_key_hashes(search.keys)
+    if not search.hashes:
         return None
-    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(hashes)
+    key = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    return F.coalesce(*(F.when(key.isin(hashes), ways) for ways, hashes in search.hashes.items()), F.lit(1))
 
 
 def without_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` with the exact copies under hot keys reduced to one. Other rows keep theirs and are not shuffled."""
-    is_hot = hot_key_test(rows, keys)
-    return rows if is_hot is None else rows.where(~is_hot).union(rows.where(is_hot).distinct())
+    ways = ways_to_deal(rows, keys)
+    return rows if ways is None else rows.where(ways == 1).union(rows.where(ways > 1).distinct())
+
+
+def _search_of(keys: DataFrame) -> _Search:
+    spark = keys.sparkSession
+    settings = map(spark.conf.get, ("spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold"))
+    fingerprint = (spark, query_hash(keys), *settings)
+    with _searches_lock:
+        if not (search := next((known for known in _latest_searches if known.fingerprint == fingerprint), None)):
+            _latest_searches.append(search := _Search(keys, fingerprint))
+        return search
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    sampled = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    hot = sampled.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION).orderBy(F.desc("count"))
-    return [row.key for row in hot.take(MAX_HOT_KEYS)]
+def _hot_key_hashes(keys: DataFrame) -> dict[int, list[int]]:
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    likely_rows = max(1, estimated_bytes(keys) // 8)
+    fraction = min(1.0, max(SAMPLE_FRACTION, SAMPLE_ROWS_PER_PARTITION * partitions / likely_rows))
+    counts = keys.sample(fraction, seed=0).select(F.xxhash64(*keys.columns).alias("key")).rollup("key").count()
+    largest = counts.orderBy(F.desc("count"), "key").take(1 + math.ceil(partitions / HOT_KEY_SHARES))
+    hashes = defaultdict(list)
+    for key, count in largest[1:]:
+        shares = count / largest[0]["count"] * partitions
+        if shares >= HOT_KEY_SHARES and count >= max(5, HOT_KEY_ROWS * fraction):
+            hashes[2 << math.ceil(shares).bit_length()].append(key)
+    return hashes

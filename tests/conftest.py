@@ -19,6 +19,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     conf = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
@@ -36,6 +38,7 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Send small data down the routes of large data: nothing is broadcast, and a few rows make a key hot."""
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
+    monkeypatch.setattr(skew, "HOT_KEY_SHARES", 0.05)
     monkeypatch.setattr(cooccurrence, "BLOCK_ITEMS", 3)
     monkeypatch.setattr(attribution, "MAX_LISTED_SESSIONS", 3)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -43,16 +46,23 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def sample_folder(scale: str) -> str:
+    """The sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_shop() -> str:
     """A realistic shop of a few thousand orders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop() -> str:
     """A realistic shop with enough history to measure a learned model on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
