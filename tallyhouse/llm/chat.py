@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from functools import partial
 from hashlib import sha256
 from itertools import groupby
-from operator import itemgetter
+from operator import add, itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +63,7 @@ _INSTRUCT_ROLES = {"INST": "user", "SYS": "system", "REPLY": "assistant"}
 _INSTRUCT_TURN = re.compile(r"(?s)\[(?:(INST|SYS|REPLY)|ROLE\](.*?)\[/ROLE)\](.*?)(?:\[/(?:INST|SYS|TURN)\]|</s>)")
 
 _PARTS = "conv_id long, part long, parts long, text string, loss_spans array<struct<start: long, end: long>>"
+_READ_BACK = "conv_id long, part long, is_digested boolean, said binary, loss binary, counts array<long>"
 _AUDIT = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
@@ -100,10 +101,12 @@ def audit(formatted: DataFrame) -> DataFrame:
 
     ``n_turns`` and ``turns_sha256`` cover the role, a line break, the text and a line break of each turn found.
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss. ``formatted_chars`` is the whole length.
-    A digest cannot be split, so one task streams a conversation's parts, holding one at a time.
+
+    Parts are parsed where they are rendered, and a conversation of one part moves on only as its digests. A digest
+    cannot be split, so the parts of a longer one are streamed through one task, which holds one at a time.
     """
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return stream_rows(ordered.select("conv_id", "text", "loss_spans"), _audit, _AUDIT)
+    found = stream_rows(formatted.select("conv_id", "part", "parts", "text", "loss_spans"), _read_back, _READ_BACK)
+    return stream_rows(found.repartition("conv_id").sortWithinPartitions("conv_id", "part"), _add_up_parts, _AUDIT)
 
 
 def read_turns(text: str) -> list[tuple[str, str]]:
@@ -136,13 +139,23 @@ def _render(renderers: list, escape, part_turns: int, rows: Iterator[tuple]) ->
         yield conv_id, part, parts, "".join(out.pieces), out.spans
 
 
-def _audit(rows: Iterator[tuple]) -> Iterator[tuple]:
+def _read_back(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for conv_id, part, parts, text, spans in rows:
+        turns = read_turns(text)
+        said = "".join(f"{role}\n{content}\n" for role, content in turns)
+        loss = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
+        packed = [sha256(found.encode()).digest() if parts == 1 else found.encode() for found in (said, loss)]
+        yield conv_id, part, parts == 1, *packed, [len(turns), len(loss), len(text)]
+
+
+def _add_up_parts(rows: Iterator[tuple]) -> Iterator[tuple]:
     for conv_id, parts in groupby(rows, itemgetter(0)):
-        turns_digest, loss_digest, turns, loss_chars, chars = sha256(), sha256(), 0, 0, 0
-        for _, text, spans in parts:
-            found = read_turns(text)
-            loss = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
-            turns_digest.update("".join(f"{role}\n{said}\n" for role, said in found).encode())
-            loss_digest.update(loss.encode())
-            turns, loss_chars, chars = turns + len(found), loss_chars + len(loss), chars + len(text)
-        yield conv_id, turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), chars
+        all_said, all_loss, totals = sha256(), sha256(), [0, 0, 0]
+        for _, _, is_digested, said, loss, counts in parts:
+            all_said.update(said)
+            all_loss.update(loss)
+            totals = list(map(add, totals, counts))
+        if not is_digested:
+            said, loss = all_said.digest(), all_loss.digest()
+        turns, loss_chars, chars = totals
+        yield conv_id, turns, said.hex(), loss_chars, loss.hex(), chars
