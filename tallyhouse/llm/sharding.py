@@ -38,7 +38,8 @@ def assign_shards(documents: DataFrame, links: DataFrame, shards: int, max_passe
     both_ways = links.toDF("a", "b").where("a != b").selectExpr("stack(2, a, b, b, a) as (node, neighbour)")
     with materialized(both_ways.distinct()) as edges:
         single = rows.groupBy("node").count().where("count = 1")
-        linked = edges.groupBy("node").agg(F.count("*").alias("degree")).join(single, "node", "left_semi")
+        # Spark would move a semi-join below the count, and so bring all edges of a hub into one task.
+        linked = edges.groupBy("node").agg(F.count("*").alias("degree")).join(single.select("node"), "node")
         dealt = with_position(linked, [F.xxhash64("node"), "node"])
         dealt = dealt.select("node", "degree", (F.col("position") % shards).cast("int").alias("shard"))
         placed, loads = _propagate(dealt, edges, capacity, max_passes)
