@@ -9,6 +9,7 @@ This suits sources that add rows, or replace a changed row by one with a new sta
 leaves no trace to follow, so after a full reload of a source the fact is built in full too.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -30,6 +31,9 @@ from tallyhouse.storage.scratch import materialized
 from tallyhouse.storage.updates import parts_in, stage_change, stage_upsert
 from tallyhouse.storage.warehouse import TableVersion, Warehouse
 
+# New order ids are matched with the stored days' ranges of ids in at most about 2^12 buckets.
+ID_BUCKET_BITS = 12
+
 _HEADER = ("order_id", "customer_id", "order_date", "is_completed")
 
 
@@ -63,12 +67,16 @@ class Batch:
 
 @dataclass(frozen=True)
 class IncrementalFact:
-    """A mart, its sources, and the function that stages what a batch changes. ``grain`` overrides the warehouse's."""
+    """A mart, its sources, and the function that stages what a batch changes.
+
+    ``grain`` overrides the warehouse's. ``index`` extends, by a batch, a small summary that is stored with the mart.
+    """
 
     name: str
     sources: tuple[str, ...]
     stage_batch: Callable[[Batch, Warehouse, TableVersion], TableVersion]
     grain: str | None = None
+    index: Callable[[Batch, dict], dict] | None = None
 
     def marks(self, warehouse: Warehouse) -> dict[str, datetime]:
         """The latest load time of each source that the stored fact has taken in. Without any it is built in full."""
@@ -91,6 +99,8 @@ class IncrementalFact:
             version = self.stage_batch(batch, warehouse, stored)
         else:
             return
+        if self.index:
+            version = version.with_properties(index=self.index(batch, stored.properties["index"] if marks else {}))
         reached = {source: mark.isoformat() for source, mark in (marks | new_marks).items()}
         warehouse.commit(version.with_properties(ingested_through=reached, reloads=reloads))
 
@@ -98,8 +108,8 @@ class IncrementalFact:
 def _stage_orders(batch: Batch, warehouse: Warehouse, stored: TableVersion) -> TableVersion:
     """Recompute the orders that a new row names, and those that turn new or repeat as a customer's first day moves.
 
-    The stored fact is scanned once, in four columns, for the former state of re-sent orders. Every other day that
-    loses a row is known from the sources, and only those days are rewritten.
+    The former state of re-sent orders is looked for only on the days whose range of ids could hold them. Every
+    other day that loses a row is known from the sources, and only those days are rewritten.
     """
 
     def headers(raw_orders: DataFrame) -> DataFrame:
@@ -112,7 +122,9 @@ def _stage_orders(batch: Batch, warehouse: Warehouse, stored: TableVersion) -> T
             return scratch.enter_context(materialized(rows))
 
         named = stored_copy(batch.new_values("order_id").distinct())
-        resent = warehouse.load(stored).select(*_HEADER).join(named.where("source = 'raw_orders'"), "order_id", "semi")
+        new_ids = named.where("source = 'raw_orders'")
+        suspects = warehouse.load(stored, _days_that_may_hold(new_ids, stored.properties["index"]))
+        resent = suspects.select(*_HEADER).join(new_ids, "order_id", "semi")
         amended = earlier.join(named, "order_id", "semi")
         touched = stored_copy(_with_presence(before=resent, after=new, throughout=amended))
         first_days = stored_copy(_first_days(touched, earlier))
@@ -132,6 +144,28 @@ def _stage_orders(batch: Batch, warehouse: Warehouse, stored: TableVersion) -> T
         return stage_change(warehouse, stored, add=models["fct_orders"], remove=keys, from_periods=days)
 
 
+def _id_ranges(batch: Batch, known: dict[str, list[int]]) -> dict[str, list[int]]:
+    """The lowest and highest order id that each day has had, the batch included."""
+    days = staging.stg_orders(batch.new("raw_orders")).groupBy(F.col("order_date").cast("string"))
+    ranges = dict(known)
+    for day, *ids in days.agg(F.min("order_id"), F.max("order_id")).collect():
+        ids += known.get(day, [])
+        ranges[day] = [min(ids), max(ids)]
+    return ranges
+
+
+def _days_that_may_hold(orders: DataFrame, ranges: dict[str, list[int]]) -> list[str]:
+    ends = [end for pair in ranges.values() for end in pair] or [0]
+    shift = max(0, (max(ends) - min(ends)).bit_length() - ID_BUCKET_BITS)
+    within = orders.where(F.col("order_id").between(min(ends), max(ends)))
+    buckets = sorted(bucket for (bucket,) in within.select(F.shiftright("order_id", shift)).distinct().collect())
+    return [
+        day
+        for day, (lowest, highest) in ranges.items()
+        if bisect_left(buckets, lowest >> shift) < bisect_right(buckets, highest >> shift)
+    ]
+
+
 def _with_presence(**orders: DataFrame) -> DataFrame:
     """Order headers that held only ``before`` the batch, only ``after`` it, or ``throughout``, with a flag for each."""
     return union_all(
@@ -166,7 +200,11 @@ def _stage_lines(batch: Batch, warehouse: Warehouse, stored: TableVersion) -> Ta
 
 
 ORDER_FACT = IncrementalFact(
-    "fct_orders", ("raw_orders", "raw_order_items", "raw_payments", "raw_shipments"), _stage_orders, grain="day"
+    "fct_orders",
+    ("raw_orders", "raw_order_items", "raw_payments", "raw_shipments"),
+    _stage_orders,
+    grain="day",
+    index=_id_ranges,
 )
 ORDER_LINE_FACT = IncrementalFact("fct_order_items", ("raw_order_items", "raw_orders"), _stage_lines)
 
