@@ -8,7 +8,7 @@ a seam is not confirmed, as in a run of letters longer than the overlap, the tex
 """
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 from itertools import chain, takewhile
@@ -17,7 +17,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import map_texts, slices_by_size, stream_rows
 from tallyhouse.llm.hashing import offsets_of
 from tallyhouse.llm.merges import encode_pieces, merge_tables
+from tallyhouse.llm.pretokens import splitter
 
 # The pre-tokeniser of the 50,000-token byte-level vocabularies: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -61,7 +61,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_7
     if not 0 < overlap <= chunk_chars:
         raise ValueError("The overlap must be positive and no longer than a chunk.")
     tables = documents.sparkSession.sparkContext.broadcast(merge_tables(vocabulary.ranks))
-    work = _ChunkWork(tables, vocabulary.pattern, chunk_chars, overlap)
+    work = _ChunkWork(tables, splitter(vocabulary.pattern), chunk_chars, overlap)
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     is_long = F.octet_length("text") > chunk_chars
     key, encoded = "doc_id long, digest binary", "doc_id long, token_ids array<int>"
@@ -101,12 +101,12 @@ def with_decoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 class _ChunkWork:
     """The steps of ``encode`` that run inside tasks."""
 
-    def __init__(self, tables: Broadcast, pattern: str, chunk_chars: int, overlap: int):
-        self.tables, self.pattern = tables, regex.compile(pattern)
+    def __init__(self, tables: Broadcast, split: Callable[[str], list[str]], chunk_chars: int, overlap: int):
+        self.tables, self.split = tables, split
         self.chunk_chars, self.overlap = chunk_chars, overlap
 
     def encode_whole(self, rows: pa.RecordBatch) -> dict:
-        pieces = list(map(self._split, rows["text"].to_pylist()))
+        pieces = list(map(self.split, rows["text"].to_pylist()))
         ids = encode_pieces(list(chain.from_iterable(pieces)), self.tables.value)
         offsets = ids.offsets[offsets_of(np.array(list(map(len, pieces))))]
         return {"doc_id": rows["doc_id"], "token_ids": pa.ListArray.from_arrays(offsets, ids.values)}
@@ -120,13 +120,13 @@ class _ChunkWork:
 
     def encode_chunks(self, rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, digest, number, is_last, text, copies in rows:
-            pieces = self._split(text)
+            pieces = self.split(text)
             boundaries = np.cumsum([0, *map(len, pieces)])
             start = self._seam(text[: self.overlap]) if number else 0
             end = len(text) if is_last else self.chunk_chars + self._seam(text[self.chunk_chars :])
             first, beyond = np.searchsorted(boundaries, [start, end])
             confirmed = boundaries[first] == start and end in (boundaries if is_last else boundaries[:-2])
-            own = pieces[first:beyond] if confirmed else self._split(text[start:end])
+            own = pieces[first:beyond] if confirmed else self.split(text[start:end])
             yield doc_id, digest, copies, number, bool(confirmed), self._packed(own)
 
     def stitch(self, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -136,17 +136,14 @@ class _ChunkWork:
             if doubtful := b"".join(part["ids"] for part in parts[len(packed) :]):
                 tokens = tokens or {rank: token for token, rank in self.tables.value["ranks"].items()}
                 rest = b"".join(map(tokens.get, np.frombuffer(doubtful, TOKEN_ID).tolist())).decode()
-                packed.append(self._packed(self._split(rest)))
+                packed.append(self._packed(self.split(rest)))
             ids = np.frombuffer(b"".join(packed), "<i4")
             for _ in range(copies):
                 yield doc_id, ids
 
-    def _split(self, text: str) -> list[str]:
-        return self.pattern.findall(text, concurrent=False)
-
     def _packed(self, pieces: list[str]) -> bytes:
         return encode_pieces(pieces, self.tables.value).values.astype(TOKEN_ID).tobytes()
 
     def _seam(self, overlap: str) -> int:
         """The last two pre-tokens could still change if the text went on, so the seam lies before them."""
-        return sum(map(len, self._split(overlap)[:-2]))
+        return sum(map(len, self.split(overlap)[:-2]))

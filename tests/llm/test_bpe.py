@@ -2,17 +2,18 @@
 
 import os
 import random
+import sys
 from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
 import pytest
-import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import bpe, merges, queries
+from tallyhouse.llm.pretokens import splitter
 from tallyhouse.session import small_frame
 from tests.comparing import values
 from tests.llm.corpora import documents, table_rows
@@ -37,13 +38,32 @@ def tables(vocabulary) -> dict:
 
 
 @settings(deadline=None, database=None)
-@given(text=st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ab =", max_size=300))
+@given(text=st.text(st.characters(exclude_categories=["Cs"])) | st.text("ab =", max_size=300))
 def test_both_ways_of_merging_match_the_library(vocabulary, tables, library, text):
-    pieces = regex.findall(vocabulary.pattern, text)
+    pieces = splitter(vocabulary.pattern)(text)
     one_by_one = [token for piece in pieces for token in merges.merge_by_heap(piece.encode(), vocabulary.ranks)]
     assert merges.encode_pieces(pieces, tables).values.tolist() == one_by_one == library.encode_ordinary(text)
 
 
+def test_every_character_is_split_as_the_library_splits_it(vocabulary):
+    # With these ranks, a probe merges with the first byte of the next character just when both are in one pre-token.
+    probes = "a1\t"
+    tokens = [bytes([byte]) for byte in range(256)]
+    tokens += [probe.encode() + token for probe in probes for token in tokens]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    library = tiktoken.Encoding("probes", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    split, tables = splitter(vocabulary.pattern), merges.merge_tables(ranks)
+    for start in range(0, sys.maxunicode, 0x10000):
+        plane = [chr(code) for code in range(start, start + 0x10000) if not 0xD800 <= code < 0xE000]
+        text = "".join(f"{probe}{character}\n\n" for probe in probes for character in plane)
+        assert np.array_equal(merges.encode_pieces(split(text), tables).values, library.encode_ordinary(text))
+
+
+def test_other_patterns_keep_their_escapes_and_negated_classes():
+    split = splitter(r"\\s|\[\d\]|[\]\p{Lu}]++|\P{L}")
+    assert split("\\s[٣]É]x🙂 ") == ["\\s", "[٣]", "É]", "🙂", " "]
+
+
 def test_sample_corpus_matches_the_library(spark, corpus, library):
     def digests(row: dict) -> tuple:
         ids = np.array(library.encode_ordinary(row["text"]), "<u4")
