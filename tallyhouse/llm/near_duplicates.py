@@ -10,6 +10,9 @@ pairs are never listed, because one bucket may hold a third of the corpus. Inste
 * A *scouting* pass gives each outsider one tile. That is linear work, and it gathers most of any large group into
   its anchor. The last pass gives the remaining outsiders every tile, so no candidate pair goes undecided. Nodes of
   the anchor are never compared with each other.
+* Pages around one boilerplate share buckets without being linked, so scouting cannot gather them. Where the last
+  pass would be long, each node's shingles that other components hold too are counted first. Nodes with too few of
+  them provably have no links among each other, and a crowd of those takes the anchor's place.
 """
 
 import math
@@ -137,7 +140,10 @@ def _components(buckets: DataFrame, texts: DataFrame, likeness: Likeness) -> Dat
             ).first()
             if not tiles:
                 return components
-            last = tiles_before < math.inf and (tiles <= 4 * blocks or tiles > 0.75 * tiles_before)
+            is_short = tiles <= 4 * blocks
+            last = tiles_before < math.inf and (is_short or tiles > 0.75 * tiles_before)
+            if last and not is_short:
+                members = _with_crowds_inside(members, _shared_shingles(members, texts, likeness), likeness)
             placed = _tiles(members if last else _nearest_only(members), likeness, every_tile=last)
             with materialized(_verified_links(placed, texts, likeness)) as links:
                 components = group_links(links.union(components))
@@ -157,27 +163,59 @@ def _labelled(buckets: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(labelled: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Each ``anchor`` with the nodes of its open buckets, and the number of ``bands`` in which each is there."""
+    """Each ``anchor`` with the nodes of its open buckets: in how many ``bands``, and whether each ``is_inside`` it."""
     largest = F.min(F.struct(-F.col("followers"), "component"))["component"]
     anchors = labelled.groupBy("bucket").agg(largest.alias("anchor"), F.expr("min(component) < max(component) as open"))
     anchored = lookup(labelled, anchors.where("open"), ["bucket"], spread_by=["node"], skew_like=buckets)
-    return anchored.groupBy("anchor", "node", "component", "n_shingles").agg(F.count("*").alias("bands"))
+    members = anchored.groupBy("anchor", "node", "component", "n_shingles").agg(F.count("*").alias("bands"))
+    return members.withColumn("is_inside", F.col("component") == F.col("anchor"))
+
+
+def _shared_shingles(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Per ``node`` that has any, the number of its shingles that are ``shared`` with another component."""
+
+    def listed(rows: pa.RecordBatch) -> dict:
+        sets = shingle_sets(rows["text"], likeness.shingle_words)
+        holders = {name: rows[name].take(sets.owners) for name in ("node", "component")}
+        return holders | {"shingle": sets.values.view(np.int64)}
+
+    held = texts.join(members.select("node", "component").distinct(), "node")
+    shingles = map_texts(held, listed, f"{FOREST}, shingle long")
+    spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) as is_shared"))
+    with materialized(spread.where("is_shared").select("shingle")) as common:
+        shared = lookup(shingles, common, ["shingle"], "left_semi", spread_by=["node"])
+        return materialize(shared.groupBy("node").agg(F.count("*").alias("shared")))
+
+
+def _with_crowds_inside(members: DataFrame, shared: DataFrame, likeness: Likeness) -> DataFrame:
+    """Leave out the nodes that can link with no other component, and put the aloof ones inside where they are more.
+
+    Two sets of different components meet in no more shingles than either has ``shared``. A node is *aloof* if that
+    is too few for a partner of its own size or larger. Of two aloof nodes one is not the larger, so they are no link.
+    """
+    size, most = F.col("n_shingles"), F.col("shared")
+    hopeful = members.join(shared, "node").where(100 * most >= likeness.percent * size)
+    hopeful = hopeful.withColumn("is_aloof", 100 * most < likeness.percent * (2 * size - most))
+    crowds = hopeful.groupBy("anchor").agg(F.expr("count_if(is_aloof) > count_if(is_inside) as is_crowd"))
+    judged = lookup(hopeful, crowds, ["anchor"], spread_by=["node"], skew_like=members)
+    placed = judged.withColumn("is_inside", F.expr("if(is_crowd, is_aloof, is_inside)"))
+    return materialize(placed.select(*members.columns))
 
 
 def _nearest_only(members: DataFrame) -> DataFrame:
     """Leave each outsider only in the neighbourhood with which it shares the most bands."""
     nearest = F.min_by(F.struct("*"), F.struct(-F.col("bands"), "anchor", "n_shingles")).alias("member")
-    outsiders = members.where("component != anchor").groupBy("node").agg(nearest).select("member.*")
-    return members.where("component = anchor").unionByName(outsiders)
+    outsiders = members.where("not is_inside").groupBy("node").agg(nearest).select("member.*")
+    return members.where("is_inside").unionByName(outsiders)
 
 
 def _block_counts(members: DataFrame, likeness: Likeness) -> DataFrame:
     """Per anchor with outsiders, the blocks needed ``outside`` and ``inside`` it: each for 4 to 1,024 nodes."""
     share = F.least(F.greatest(F.col("n_shingles") / likeness.block_shingles, F.lit(1 / 1024)), F.lit(1 / 4))
-    load, is_inside = F.ceil(share * 1024), F.col("component") == F.col("anchor")
+    load, is_inside = F.ceil(share * 1024), F.col("is_inside")
     counts = members.groupBy("anchor").agg(
         F.ceil(F.sum(F.when(~is_inside, load)) / 1024).alias("outside"),
-        F.ceil(F.sum(F.when(is_inside, load)) / 1024).alias("inside"),
+        F.greatest(F.ceil(F.sum(F.when(is_inside, load)) / 1024), F.lit(1)).alias("inside"),
     )
     return counts.where("outside > 0")
 
@@ -185,7 +223,7 @@ def _block_counts(members: DataFrame, likeness: Likeness) -> DataFrame:
 def _tiles(members: DataFrame, likeness: Likeness, every_tile: bool) -> DataFrame:
     """Each member once per tile (``anchor``, ``low``, ``high``) of its block; the outside blocks number lowest."""
     outside, inside, block = F.col("outside"), F.col("inside"), F.col("block")
-    is_inside, lot = F.col("component") == F.col("anchor"), F.xxhash64("node")
+    is_inside, lot = F.col("is_inside"), F.xxhash64("node")
     if every_tile:
         partners = F.array_remove(F.sequence(F.lit(0), outside - 1 + F.when(is_inside, 0).otherwise(inside)), block)
     else:

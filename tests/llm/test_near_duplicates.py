@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.llm import near_duplicates as grouping
 from tallyhouse.llm import queries, union_find
 from tallyhouse.llm.hashing import GOLDEN, Ragged, mix, offsets_of
 from tallyhouse.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicates, shingle_sets
@@ -87,6 +88,24 @@ def test_a_large_family_of_edits_is_grouped_exactly_across_many_tiles(spark):
     assert values(near_duplicates(documents(spark, rows), Likeness(block_shingles=600))) == expected
 
 
+def test_pages_around_one_boilerplate_are_not_compared_with_each_other(spark, monkeypatch):
+    boilerplate, verify, compared = prose(1, 100), grouping._verified_links, []
+    pages = [boilerplate + prose(seed, 22 + seed % 16) for seed in range(2, 402)]
+    # The short page links with some pages, which share nothing else; the edited ones link with their originals.
+    pages += [boilerplate + prose(500, 9), *(edited(page, [110]) for page in pages[10:14])]
+    rows = list(enumerate(pages))
+
+    def counted(placed, *others):
+        compared.append(placed.count())
+        return verify(placed, *others)
+
+    monkeypatch.setattr(grouping, "_verified_links", counted)
+    expected, likeness = brute_force(rows), Likeness(block_shingles=600)
+    assert 300 < sum(kept for *_, kept in expected) < 380
+    assert values(near_duplicates(documents(spark, rows), likeness)) == expected
+    assert max(compared) < 10 * len(rows)
+
+
 def test_odd_rows_and_the_threshold(spark):
     long_text = prose(5, 150_000)
     rows = [
