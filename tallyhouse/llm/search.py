@@ -6,7 +6,8 @@ contribution, and adds them to one accumulator per vector. After each wave, what
 quantising rounded away give an upper bound on every score, and exact scores of the leaders give a lower bound on
 the k-th. Only vectors that these bounds prove to be out are ever dropped; the rest are rescored exactly.
 
-Queries are dealt into blocks, and a task searches one shard for one block. Nothing is broadcast.
+Queries are dealt into blocks, and a task searches one shard for one block. Nothing is broadcast. Each block is
+sent a copy of the whole index, so blocks are large, and are made smaller only to give idle cores work.
 """
 
 import math
@@ -25,6 +26,9 @@ IMPACT_LEVELS = 64
 # The shares of a query's postings after which it tries to prove that it may stop.
 WAVES = (0.5, 0.7, 0.85)
 
+# Fewer queries than this are not worth another copy of the index.
+MIN_BLOCK_ROWS = 256
+
 _INDEX = """shard long, vec_ids array<long>, components array<long>, step long,
     dimensions array<long>, impacts array<long>, sizes array<long>, members array<int>"""
 _HITS = "query_id long, vec_id long, score long"
@@ -36,11 +40,12 @@ def build_index(vectors: DataFrame, shard_rows: int = 16_384) -> DataFrame:
     Rows with a null id, a null vector or a null component take no part. Components that a shorter vector lacks
     count as zero. Repeated rows count once. Other columns are ignored.
     """
-    dealt, _ = _deal(vectors, shard_rows, "shard")
+    usable = _usable(vectors)
+    dealt = _deal(usable, max(1, math.ceil(usable.count() / shard_rows)), "shard")
     return materialize(dealt.groupBy("shard").applyInArrow(_index_shard, _INDEX))
 
 
-def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = 512) -> DataFrame:
+def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = 8_192) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     ``queries`` are read as ``build_index`` reads vectors. A query does not find its own id. Ties go to the lower
@@ -48,8 +53,9 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = 512)
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    asked, blocks = _deal(queries, block_rows, "block")
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    usable, shards = _usable(queries), (index.agg(F.max("shard")).first()[0] or 0) + 1
+    blocks = block_count(usable.count(), block_rows, shards, index.sparkSession.sparkContext.defaultParallelism)
+    asked = _deal(usable, blocks, "block")
     per_block = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long"))))
     per_shard = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1).cast("long"))))
     tiles = per_block.groupBy("shard", "block").cogroup(per_shard.groupBy("shard", "block"))
@@ -58,6 +64,11 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = 512)
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def block_count(queries: int, block_rows: int, shards: int, cores: int) -> int:
+    """The fewest blocks of about ``block_rows`` queries at most, or more if that would leave cores without a task."""
+    return max(1, math.ceil(queries / block_rows), min(math.ceil(cores / shards), queries // MIN_BLOCK_ROWS))
+
+
 class ShardIndex:
     """One row of the index. Its segments lie by dimension, and within one by descending size of impact."""
 
@@ -112,12 +123,14 @@ class ShardIndex:
         return np.concatenate([self.members[start:end] for start, end in zip(starts, ends, strict=True)])
 
 
-def _deal(vectors: DataFrame, group_rows: int, name: str) -> tuple[DataFrame, int]:
-    """The usable rows, each once and with the number of its group as ``name``; and the number of groups."""
-    usable = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    usable = usable.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
-    groups = max(1, math.ceil(usable.count() / group_rows))
-    return usable.distinct().withColumn(name, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups))), groups
+def _usable(vectors: DataFrame) -> DataFrame:
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    return typed.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
+
+
+def _deal(vectors: DataFrame, groups: int, name: str) -> DataFrame:
+    """Each row once, with the number of its group as ``name``."""
+    return vectors.distinct().withColumn(name, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups)))
 
 
 def _matrix(vectors: pa.ChunkedArray, least_width: int) -> np.ndarray:

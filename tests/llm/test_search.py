@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.search import ShardIndex, build_index, search
+from tallyhouse.llm.search import ShardIndex, block_count, build_index, search
 from tallyhouse.session import small_frame
 from tallyhouse.statements import statement
 from tests.comparing import assert_rows, values
@@ -37,6 +37,12 @@ def test_many_shards_and_blocks_match_brute_force(spark, shape):
     assert values(search(build_index(vectors, 300), vectors.where("vec_id % 10 = 0"), 5, block_rows=40)) == expected
 
 
+def test_the_index_is_copied_only_for_full_blocks_or_idle_cores():
+    assert block_count(queries=1_000_000, block_rows=10_000, shards=5_000, cores=4_000) == 100
+    assert block_count(queries=5_000, block_rows=10_000, shards=2, cores=8) == 4
+    assert block_count(queries=100, block_rows=10_000, shards=1, cores=4_000) == 1
+
+
 def test_the_bounds_rule_out_most_vectors(spark):
     matrix = SHAPES["dense"]
     index = ShardIndex(build_index(small_frame(spark, enumerate(matrix.tolist()), VECTORS)).toArrow())
