@@ -4,6 +4,9 @@ One scan of the corpus measures how common each of the benchmark's word n-grams
 ones, the seeds, to the documents, and aligns the passage around them with the item by Smith-Waterman. The corpus
 is never shuffled: the benchmark is broadcast, one block of bounded size at a time.
 
+On either side an n-gram may pass over one word before its last. So a copy still has seeds where words were replaced,
+inserted or left out so often that no n of them stand together any more.
+
 An n-gram's frequency is the number of different surroundings in which it stands. A stock phrase has many. A leaked
 passage has few however often it was copied, so copying cannot hide it.
 """
@@ -16,18 +19,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_texts, text_function
-from tallyhouse.llm.hashing import ALPHANUMERIC, GOLDEN, Ragged, ngram_hashes, ranges, word_hashes
+from tallyhouse.llm.hashing import ALPHANUMERIC, GOLDEN, Ragged, ngram_hashes, ranges, skipgram_hashes, word_hashes
 from tallyhouse.session import union_all
 from tallyhouse.storage.scratch import materialize
 
 # Alignment points for an equal word, for a replaced one, and for one that was inserted or left out.
 MATCH, MISMATCH, GAP = 2, -1, -1
 
+# So many words at a time are held as bit masks, which take memory by the square of their number.
+_STRIP_WORDS = 4_096
+
 _LEAKS = "array<struct<item_id: long, score: long, similarity: double, first_word: long, last_word: long>>"
 _LEAK = pa.struct(
     {"item_id": "int64", "score": "int64", "similarity": "float64", "first_word": "int64", "last_word": "int64"}
@@ -42,8 +49,9 @@ class LeakRule:
     ``enough_words`` equal words would earn, nor less than ``min_words`` would, unless the item is shorter.
 
     An n-gram of ``seed_words`` is a seed if it has at most ``rare_surroundings``, or no more than the median n-gram
-    of its item; so every item keeps half of its n-grams at any size of corpus. Passages extend ``reach`` words
-    beyond their seeds. ``block_bytes`` of benchmark text are broadcast at once, which changes no result.
+    of its item. So is the rarest n-gram of every stretch that is long enough to be a leak, so that a verbatim one is
+    found in a corpus of any size. Passages extend ``reach`` words beyond their seeds. ``block_bytes`` of benchmark
+    text are broadcast at once, which changes no result.
     """
 
     min_similarity: float = 0.5
@@ -101,6 +109,22 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return *divmod(int(best[end]), scale), end - 1
 
 
+def most_equal_words(item: list[int], passage: list[int]) -> int:
+    """A bound on the equal words of any alignment: the longest common subsequence, by Allison and Dix's bit masks."""
+    shorter, longer = sorted((item, passage), key=len)
+    total = 0
+    for start in range(0, len(shorter), _STRIP_WORDS):
+        strip, places = shorter[start : start + _STRIP_WORDS], {}
+        for place, word in enumerate(strip):
+            places[word] = places.get(word, 0) | 1 << place
+        every = unused = (1 << len(strip)) - 1
+        for mask in filter(None, map(places.get, longer)):
+            equal = unused & mask
+            unused = ((unused + equal) | (unused - equal)) & every
+        total += len(strip) - unused.bit_count()
+    return total
+
+
 def _leak_finders(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Iterator[Callable[[str], Column]]:
     """For each block of the benchmark, a column function from a text to its leaks."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
@@ -112,31 +136,48 @@ def _leak_finders(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) ->
 
 
 def _seed_index(documents: DataFrame, items: pa.Table, rule: LeakRule) -> dict:
-    """The items' words, and their seeds in ascending order with the item and the place of each."""
+    """The items' words, and their seeds in ascending order, each with its item and its first and last place there."""
     words = _words(items["text"].combine_chunks())
-    grams = ngram_hashes(words, rule.seed_words)
-    distinct, which = np.unique(grams.values, return_inverse=True)
-    frequency = Ragged(_count_surroundings(documents, distinct, rule)[which], grams.offsets)
-    medians = [np.median(frequency[item]) if length else 0 for item, length in enumerate(grams.lengths)]
-    seeds = np.flatnonzero(frequency.values <= np.maximum(medians, rule.rare_surroundings)[grams.owners])
-    seeds = seeds[np.argsort(grams.values[seeds])]
-    return _searchable(grams.values[seeds]) | {
-        "places": grams.locate(seeds),
+    shapes = _ngrams(words, rule)
+    distinct = np.unique(np.concatenate([grams.values for grams in shapes]))
+    surroundings = _count_surroundings(documents, distinct, rule)
+    seeds = []
+    for grams in shapes:
+        which = np.searchsorted(distinct, grams.values)
+        rare = _rare(Ragged(surroundings[which], grams.offsets), words.lengths, rule)
+        seeds.append(np.stack([which[rare], *grams.locate(rare)]))
+    seeds = np.hstack(seeds)
+    gram, item, place = seeds[:, np.lexsort(seeds[::-1])]
+    firsts = np.flatnonzero(np.diff(gram, prepend=-1) | np.diff(item, prepend=-1))
+    return _searchable(distinct[gram[firsts]]) | {
+        "places": (item[firsts], place[firsts], np.maximum.reduceat(place, firsts)),
         "item_ids": items["item_id"].to_pylist(),
         "words": (words.values, words.offsets),
     }
 
 
+def _rare(frequency: Ragged, item_words: np.ndarray, rule: LeakRule) -> np.ndarray:
+    """Where the seeds are among the items' n-grams, given the ``frequency`` of each."""
+    is_seed = Ragged(frequency.values <= rule.rare_surroundings, frequency.offsets)
+    for item in np.unique(frequency.owners[~is_seed.values]):
+        counts = frequency[item]
+        leak_words = math.ceil(rule.points_needed(item_words[item]) / MATCH)
+        stretches = sliding_window_view(counts, np.clip(leak_words - rule.seed_words + 1, 1, len(counts)))
+        is_seed[item][stretches.argmin(axis=1) + np.arange(len(stretches))] = True
+        is_seed[item][counts <= np.median(counts)] = True
+    return np.flatnonzero(is_seed.values)
+
+
 def _count_surroundings(documents: DataFrame, grams: np.ndarray, rule: LeakRule) -> np.ndarray:
     """For each of the ascending ``grams``, about how many different pairs of words enclose it in the whole corpus."""
     wanted = documents.sparkSession.sparkContext.broadcast(_searchable(grams))
 
     def surroundings(rows: pa.RecordBatch) -> dict:
         words = _words(rows["text"])
-        text, place, gram = _occurrences(words, wanted.value, rule)
+        text, place, span, gram = _occurrences(words, wanted.value, rule)
         start = words.offsets[text] + place
         before = words.values[np.maximum(start - 1, words.offsets[text])]
-        after = words.values[np.minimum(start + rule.seed_words, words.offsets[text + 1] - 1)]
+        after = words.values[np.minimum(start + span, words.offsets[text + 1] - 1)]
         return {"gram": gram, "around": (before * GOLDEN + after).view(np.int64)}
 
     seen = map_texts(documents.select("text"), surroundings, "gram long, around long")
@@ -154,7 +195,7 @@ def _leaks(shared: Broadcast, rule: LeakRule, texts: pa.Array) -> pa.Array:
     for text, item, in_text, in_item in _passages(words, index, rule):
         passage, part, length = words[text][in_text], items[item][in_item], len(items[item])
         needed = found[text][item][1] + 1 if item in found[text] else rule.points_needed(length)
-        if MATCH * sum(map(set(passage.tolist()).__contains__, part.tolist())) < needed:
+        if MATCH * most_equal_words(part.tolist(), passage.tolist()) < needed:
             continue
         score, first, last = align(part, passage)
         if score >= needed:
@@ -165,18 +206,19 @@ def _leaks(shared: Broadcast, rule: LeakRule, texts: pa.Array) -> pa.Array:
 
 def _passages(words: Ragged, index: dict, rule: LeakRule) -> Iterator[tuple[int, int, slice, slice]]:
     """Chain the nearby seeds that a text shares with an item, and give the words around each chain in both."""
-    text, in_text, seed = _occurrences(words, index, rule)
-    item, in_item = (column[seed] for column in index["places"])
-    text, item, in_text, in_item = np.stack([text, item, in_text, in_item])[:, np.lexsort((in_text, item, text))]
+    text, in_text, _, seed = _occurrences(words, index, rule)
+    item, first, last = (column[seed] for column in index["places"])
+    order = np.lexsort((in_text, item, text))
+    text, item, in_text, first, last = (column[order] for column in (text, item, in_text, first, last))
     other_pair = (np.diff(text, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0)
     chains = np.flatnonzero(other_pair | (np.diff(in_text, prepend=0) > 2 * rule.reach))
 
-    def around(places: np.ndarray) -> Iterator[slice]:
-        starts = np.maximum(np.minimum.reduceat(places, chains) - rule.reach, 0)
-        ends = np.maximum.reduceat(places, chains) + rule.seed_words + rule.reach
+    def around(firsts: np.ndarray, lasts: np.ndarray) -> Iterator[slice]:
+        starts = np.maximum(np.minimum.reduceat(firsts, chains) - rule.reach, 0)
+        ends = np.maximum.reduceat(lasts, chains) + rule.seed_words + rule.reach
         return map(slice, starts.tolist(), ends.tolist())
 
-    return zip(text[chains].tolist(), item[chains].tolist(), around(in_text), around(in_item), strict=True)
+    return zip(text[chains].tolist(), item[chains].tolist(), around(in_text, in_text), around(first, last), strict=True)
 
 
 def _words(texts: pa.Array) -> Ragged:
@@ -184,6 +226,11 @@ def _words(texts: pa.Array) -> Ragged:
     return word_hashes(plain, ALPHANUMERIC)
 
 
+def _ngrams(words: Ragged, rule: LeakRule) -> tuple[Ragged, Ragged]:
+    """The n-grams that pass over no word, and those that pass over one."""
+    return ngram_hashes(words, rule.seed_words), skipgram_hashes(words, rule.seed_words)
+
+
 def _searchable(grams: np.ndarray) -> dict:
     """Ascending ``grams``, with a table over their leading bits that rules out most other values in one read."""
     bits = max(18, len(grams).bit_length() + 3)
@@ -192,9 +239,12 @@ def _searchable(grams: np.ndarray) -> dict:
     return {"grams": grams, "sieve": sieve, "shift": 64 - bits}
 
 
-def _occurrences(words: Ragged, index: dict, rule: LeakRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join the texts' n-grams with those of ``index``: the text, the place in it, and the entry of the index."""
-    grams = ngram_hashes(words, rule.seed_words)
-    likely = np.flatnonzero(index["sieve"].take((grams.values >> index["shift"]).view(np.int64)))
-    first, beyond = (np.searchsorted(index["grams"], grams.values[likely], side) for side in ("left", "right"))
-    return *grams.locate(np.repeat(likely, beyond - first)), ranges(first, beyond - first)
+def _occurrences(words: Ragged, index: dict, rule: LeakRule) -> np.ndarray:
+    """Join the texts' n-grams with those of ``index``: the text, the place and span in it, and the index's entry."""
+    found = []
+    for span, grams in enumerate(_ngrams(words, rule), rule.seed_words):
+        likely = np.flatnonzero(index["sieve"].take((grams.values >> index["shift"]).view(np.int64)))
+        first, beyond = (np.searchsorted(index["grams"], grams.values[likely], side) for side in ("left", "right"))
+        text, place = grams.locate(np.repeat(likely, beyond - first))
+        found.append(np.stack([text, place, np.full_like(place, span), ranges(first, beyond - first)]))
+    return np.hstack(found)

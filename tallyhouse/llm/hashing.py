@@ -96,6 +96,17 @@ def ngram_hashes(words: Ragged, size: int) -> Ragged:
     return Ragged(mix(rolled[ranges(offsets_of(lengths + missing)[:-1], counts)]), offsets_of(counts))
 
 
+def skipgram_hashes(words: Ragged, size: int) -> Ragged:
+    """Like ``ngram_hashes``, and equal for equal words, but each passes over one word before its last."""
+    counts = np.maximum(words.lengths - size, 0)
+    starts = ranges(words.offsets[:-1], counts)
+    rolled = np.zeros(len(starts), np.uint64)
+    for shift in (*range(size - 1), size):
+        rolled *= GOLDEN
+        rolled += words.values[shift:].take(starts)
+    return Ragged(mix(rolled), offsets_of(counts))
+
+
 def _spaced_bytes(texts: pa.Array) -> Ragged:
     """The UTF-8 bytes of each text and a space, so that no word runs on into the next text."""
     nothing, space = (pa.scalar(text, pa.large_binary()) for text in (b"", b" "))

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import decontamination, queries
 from tallyhouse.llm.decontamination import GAP, MATCH, MISMATCH, LeakRule, align, drop_leaks, find_leaks
 from tests.comparing import values
 from tests.llm.corpora import documents, edited, plan_of, prose, table_rows
@@ -35,6 +35,18 @@ def test_alignment_matches_the_textbook_table(item, passage):
     assert score == textbook_score(item, passage) == textbook_score(item, passage[first : last + 1])
 
 
+@settings(deadline=None, database=None)
+@given(*[st.lists(st.integers(0, 3), max_size=14)] * 2, st.sampled_from([3, 100]))
+def test_no_alignment_beats_the_bound(item, passage, strip_words):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(decontamination, "_STRIP_WORDS", strip_words)
+        assert textbook_score(item, passage) <= MATCH * decontamination.most_equal_words(item, passage)
+
+
+def test_the_bound_counts_only_words_in_order():
+    assert decontamination.most_equal_words([1, 2, 3, 4, 5], [5, 4, 1, 9, 3, 3, 2, 5]) == 3
+
+
 def test_sample_corpus_leaks_are_its_verbatim_items(spark, corpus):
     def words(name: str, key: str) -> dict[int, str]:
         return {
@@ -75,6 +87,27 @@ def test_copying_a_leak_many_times_does_not_hide_it(spark):
     assert find_leaks(documents(spark, rows), benchmark(spark, [(1, ITEM)])).count() == 300
 
 
+def test_copies_without_three_words_in_a_row_are_found(spark):
+    replaced = edited(ITEM, range(2, 40, 3))
+    padded = [word for place in range(0, 40, 2) for word in (*ITEM[place : place + 2], "um")]
+    shortened = [word for place, word in enumerate(ITEM) if place % 3 != 2]
+    leaks = find_leaks(documents(spark, enumerate([replaced, padded, shortened])), benchmark(spark, [(1, ITEM)]))
+    assert values(leaks, "doc_id", "score") == [(0, 2 * 27 - 13), (1, 2 * 40 - 19), (2, 2 * 27 - 13)]
+
+
+def test_a_leak_made_of_common_phrases_is_found(spark):
+    stretch = LONG_ITEM[100:113]
+    phrases = [stretch[start : start + 4] for start in range(10)] * 30
+    rows = [(seed, prose(seed, 3) + phrase + prose(seed + 500, 3)) for seed, phrase in enumerate(phrases, 100)]
+    leaks = find_leaks(documents(spark, [*rows, (1, stretch)]), benchmark(spark, [(2, LONG_ITEM)]))
+    assert values(leaks, "doc_id", "item_id", "score") == [(1, 2, 26)]
+
+
+def test_a_repeated_word_does_not_pair_all_its_places(spark):
+    leaks = find_leaks(documents(spark, [(1, ["0"] * 100_000)]), benchmark(spark, [(1, ["0"] * 1_000)]))
+    assert values(leaks) == [(1, 1, 2_000, 1.0, 0, 999)]
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None), (2, ""), (3, ITEM), (3, ITEM), (None, ITEM + ITEM), (None, "clean"), (4, "Yes!"), (5, "yes it is")
