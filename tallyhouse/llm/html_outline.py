@@ -15,7 +15,9 @@ BLOCKS = frozenset(
     "th thead tr".split()
 ).union(CONTAINERS, HEADINGS)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-FURNITURE_TAGS = frozenset("aside audio button dialog footer form menu nav object select svg video".split())
+FURNITURE_TAGS = frozenset(
+    "aside audio button datalist dialog fieldset footer form label menu nav object select svg video".split()
+)
 
 # An opening tag ends these elements, unless one of those lies between.
 IMPLIED_ENDS = {
@@ -30,10 +32,16 @@ IMPLIED_ENDS = {
 
 # Words with which a class, id or role says that an element is not the article.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies search share sharing sidebar social sponsor "
-    "sponsored subscribe widget".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies reply search share sharing sidebar "
+    "signup social sponsor sponsored subscribe widget".split()
+)
+
+# Words of a name that say only where an element is or what shape it has.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons container form global item left links list main page panel post "
+    "posts reader right section side site slot stories thread top unit user wrap wrapper".split()
 )
 
 # Like browsers, the outline treats elements nested deeper than this as siblings. Their text is all kept.
@@ -47,8 +55,9 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_DESCRIBING_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_DESCRIBING_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+", re.IGNORECASE)
+_PLAIN_WORD, _CAMEL_CASE_WORD = re.compile("[a-z]+"), re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 @dataclass(eq=False)
@@ -68,6 +77,7 @@ class Outline:
     """The ``nodes`` of a page, parents first, and its ``blocks`` in page order: node, text and characters in links.
 
     Scripts, styles, comments and the title are left out. References are decoded and white space is collapsed.
+    A headline often links to its own page, and is not counted as a link.
     """
 
     def __init__(self, html: str):
@@ -80,7 +90,7 @@ class Outline:
         for text, closing, name, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5], strict=True):
             if text:
                 self._pending.append(unescape(text))
-                self._linked += len(text.strip()) if self._open.get("a") else 0
+                self._linked += len(text.strip()) if self._open.get("a") and not self._open.get("h1") else 0
             if closing:
                 self._close(name.lower())
             elif name:
@@ -103,7 +113,7 @@ class Outline:
 
         # The names of headings are made of their words, and those inside listings colour the syntax.
         is_named = attributes and tag not in HEADINGS and not (self._open.get("pre") or self._open.get("code"))
-        names, is_furniture = _describe(attributes) if is_named else ("", False)
+        names, is_furniture = _describe(tag, attributes) if is_named else ("", False)
         is_header = tag == "header" or names in ("header", "site header")
         if tag in FURNITURE_TAGS or is_header and not (self._open["article"] or self._open["main"]):
             is_furniture = True
@@ -139,12 +149,23 @@ class Outline:
             self._pending, self._linked = [], 0
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
+def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """The words of an element's class, id and role, and whether they or its hiding mark it as furniture."""
-    values = {name: "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes.lower())}
+    values = {name.lower(): "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes)}
     if values.keys().isdisjoint(("class", "id", "role", "hidden", "aria-hidden", "style")):
         return "", False
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = re.findall("[a-z]+", _DESCRIBING_NAME.sub("", names))
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    return " ".join(words), bool(hidden) or not FURNITURE_WORDS.isdisjoint(words)
+    is_furniture = "hidden" in values or values.get("aria-hidden", "").lower() == "true"
+    is_furniture |= bool(_HIDING_STYLE.search(values.get("style", "")))
+    words = []
+    for attribute in ("class", "id", "role"):
+        is_anchor = (tag, attribute) == ("section", "id")
+        for name in _DESCRIBING_NAME.sub("", values.get(attribute, "")).split():
+            words += (own := _PLAIN_WORD.findall(name.lower()))
+            is_furniture |= not (is_anchor or FURNITURE_WORDS.isdisjoint(own)) or _names_only_furniture(name)
+    return " ".join(words), is_furniture
+
+
+def _names_only_furniture(name: str) -> bool:
+    """A section's id may be made of its heading, and camel case may be generated, so there one word proves nothing."""
+    telling = set(map(str.lower, _CAMEL_CASE_WORD.findall(name))) - LAYOUT_WORDS
+    return bool(telling) and telling <= FURNITURE_WORDS

@@ -38,6 +38,11 @@ TEMPLATES = {
         <div><article><a href=/>{noise}</a></article></div>""",
     "logo": """<div><h1>The Site</h1></div><div>{noise}</div>
         <article><h2>{title}</h2><p>{first}<p>{second}</article>""",
+    "camel": """<article><h1>{title}</h1><p>{first}<div class=adBox>{noise}</div><div class=kXAdQz>{second}</div>
+        <label>{noise}</label><DIV ID=CommentList>{chatter}</DIV></article>""",
+    "permalink": """<article><header><h1><a href=/self>{title}</a></h1></header><p>{first}<p>{second}</article>""",
+    "anchors": """<article><h1>{title}</h1><section id=binary-search>{first}</section>
+        <section id=related-work>{second}</section><section id=reader-comments>{chatter}</section></article>""",
 }
 
 
