@@ -4,7 +4,8 @@ Vectors are dealt into shards of bounded size. In a shard's index each dimension
 grouped into segments of one quantised impact. A query takes the segments of all its terms by descending
 contribution, and adds them to one accumulator per vector. After each wave, what is still unread and what
 quantising rounded away give an upper bound on every score, and exact scores of the leaders give a lower bound on
-the k-th. Only vectors that these bounds prove to be out are ever dropped; the rest are rescored exactly.
+the k-th. A vector has at most one posting per term, so the more of its postings were read, the less it can still gain.
+Only vectors that these bounds prove to be out are ever dropped; the rest are rescored exactly.
 
 Queries are dealt into blocks, and a task searches one shard for one block. Nothing is broadcast. Each block is
 sent a copy of the whole index, so blocks are large, and are made smaller only to give idle cores work.
@@ -26,6 +27,9 @@ IMPACT_LEVELS = 64
 # The shares of a query's postings after which it tries to prove that it may stop.
 WAVES = (0.5, 0.7, 0.85)
 
+# After each wave, so many times k of the vectors ahead are scored exactly.
+LEADERS = 8
+
 # Fewer queries than this are not worth another copy of the index.
 MIN_BLOCK_ROWS = 256
 
@@ -97,17 +101,24 @@ class ShardIndex:
             raise OverflowError(f"The scores of query {query_id} may not fit in 64 bits.")
         possible = np.flatnonzero(self.ids != query_id)
         gains = weights[self.dimensions] * self.impacts * self.step
-        rounding = np.abs(weights).sum() * (self.step // 2) + reach * 1e-9
-        sums = np.where(self.ids == query_id, -np.inf, 0)
+        # Every posting adds a tick that outweighs any score, so one accumulator both counts and sums.
+        tick = 8 * reach + 1
+        rounding = np.abs(weights).sum() * (self.step // 2) + tick * (len(query) + 4) ** 2 * np.finfo(float).eps
+        accumulators = np.zeros(len(self.ids))
         for wave in self._waves(gains):
             if len(possible) <= k or len(possible) * len(query) <= self.sizes[wave].sum():
                 break
-            sums += np.bincount(self._postings(wave), np.repeat(gains[wave], self.sizes[wave]), len(sums))
+            added = np.repeat(gains[wave] + tick, self.sizes[wave])
+            accumulators += np.bincount(self._postings(wave), added, len(accumulators))
             gains[wave] = 0
             unread = np.zeros(len(query))
             np.maximum.at(unread, self.dimensions, gains)
-            leaders = possible[np.argpartition(sums[possible], -k)[-k:]]
-            possible = possible[sums[possible] + unread.sum() + rounding >= (self.vectors[leaders] @ query).min()]
+            still_to_gain = np.append(np.cumsum(np.sort(unread)[::-1])[::-1], 0)
+            read = np.rint(accumulators[possible] / tick)
+            sums = accumulators[possible] - read * tick
+            leaders = possible[np.argpartition(sums, -min(LEADERS * k, len(sums)))[-LEADERS * k :]]
+            kth = np.partition(self.vectors[leaders] @ query, -k)[-k]
+            possible = possible[sums + still_to_gain[read.astype(np.intp)] + rounding >= kth]
         return possible
 
     def _waves(self, gains: np.ndarray) -> list[np.ndarray]:
