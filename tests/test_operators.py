@@ -16,7 +16,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cooccurrence import frequent_pairs
 from tallyhouse.operators.hierarchy import roll_up
 from tallyhouse.operators.intervals import fill_days, merge_intervals
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, sieve
 from tallyhouse.operators.ordered import with_position, with_previous, with_running_totals, with_tiles
 from tallyhouse.operators.skew import without_hot_copies
 from tallyhouse.session import small_frame
@@ -179,3 +179,14 @@ def test_a_walk_that_circles_a_million_times_is_solved(spark):
     states = [("a", 0.5, 1e-6), ("b", 0.0, 0.0), ("c", 0.5, 0.5)]
     shares = shares_through(spark, states, [("a", "b", 1 - 1e-6), ("b", "a", 1.0)])
     assert shares == pytest.approx({"a": 2 / 3, "b": 2 / 3 * (1 - 1e-6), "c": 1 / 3}, abs=1e-9)
+
+
+@pytest.mark.parametrize(("words", "most_suspects"), [(1, 5001), (1024, 110)])
+def test_a_sieve_keeps_every_match_among_few_suspects(spark, as_if_large, monkeypatch, words, most_suspects):
+    monkeypatch.setattr("tallyhouse.operators.joins.SIEVE_WORDS", words)
+    rows = spark.range(-2500, 2501).selectExpr("nullif(id, 1) as key")
+    table = rows.where("key % 50 = 0").selectExpr("int(key) as key")
+    suspects, others = sieve(rows, table.union(table), "key")
+    assert_same(suspects.union(others), rows)
+    assert others.join(table, "key").isEmpty()
+    assert suspects.count() <= most_suspects

@@ -16,14 +16,17 @@ from tallyhouse.history.snapshots import CUSTOMER_HISTORY
 from tallyhouse.models import recent
 from tallyhouse.models.catalog import MODELS, STAGING_VIEWS, Models
 from tallyhouse.plans.build import refresh_marts
+from tallyhouse.plans.daily import run_daily
 from tallyhouse.quality import invariants
 from tallyhouse.quality.checks import NotNull
 from tallyhouse.quality.counting import count_failures, rows_per_value
 from tallyhouse.quality.suites import select_checks
 from tallyhouse.reports import finance, marketing, merchandising
 from tallyhouse.reports.running import run_report
+from tallyhouse.settings import DEFAULTS
 from tallyhouse.sources.formats import table_path
 from tests.comparing import assert_same
+from tests.shops import write_shop
 
 GUEST = -1
 
@@ -160,6 +163,16 @@ def test_the_funnel_mart_and_the_session_checks_share_one_grouping_of_the_events
     assert len(set(re.findall(r"step-\w+", " ".join(plans)))) == 1
 
 
+def test_a_large_day_joins_orders_and_sessions_without_a_shuffle(spark, as_if_large, warehouse, tmp_path, plan_of):
+    links = {"order_id": ("orders", "order_items"), "session_id": ("web_sessions", "web_events")}
+    tables = {f"raw_{name}": [{}] * 3000 for pair in links.values() for name in pair}
+    run_daily(write_shop(tmp_path / "shop", **tables), warehouse, DEFAULTS)
+    for key, (parents, children) in links.items():
+        joined = spark.table(f"stg_{parents}").join(spark.table(f"stg_{children}").groupBy(key).count(), key)
+        assert joined.count() == 3000
+        assert "Exchange" not in plan_of(joined)
+
+
 def test_a_top_list_is_not_a_full_sort(models, plan_of):
     assert "TakeOrderedAndProject" in plan_of(models.apply(merchandising.top_products))
 
